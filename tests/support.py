@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
+from io import StringIO
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import CALENDAR, FEEDS, FILE_LINES, Feed
+from tillhouse.schemas import CALENDAR, FEEDS, FILE_LINES, Feed, TableSpec
+from tillhouse.sources.warehouse import Table, Warehouse
 
 SCHEMAS = {
     **{feed.name: feed.schema for feed in FEEDS},
@@ -134,13 +138,54 @@ def write_extract(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def fill(warehouse: Warehouse, feed: Feed, rows: Sequence[dict]) -> None:
+    warehouse.table(feed.table).replace(frame(warehouse.spark, feed.schema, rows))
+
+
+def lines_of(spark: SparkSession, feed: Feed, **files: Sequence[dict | str]) -> DataFrame:
+    """The lines of these files, which get a header and arrive in the order given."""
+    numbered = enumerate(files.items(), start=1)
+    deliveries = [delivery(name, [header(feed), *rows], n) for n, (name, rows) in numbered]
+    return frame(spark, FILE_LINES, [line for lines in deliveries for line in lines])
+
+
+def land(source: Path, feed: Feed, name: str, rows: Sequence[dict | str]) -> None:
+    """Put a real file with a header into a feed's folder."""
+    (source / feed.stem).mkdir(parents=True, exist_ok=True)
+    (source / feed.stem / name).write_text("\n".join([header(feed), *map(as_text, rows)]), "utf-8")
+
+
+def reopen(warehouse: Warehouse, new_catalog: bool = False) -> Warehouse:
+    """The warehouse as a later run finds it; with ``new_catalog``, by its folder alone."""
+    prefix = warehouse.schema_prefix + ("later_" if new_catalog else "")
+    return Warehouse(warehouse.spark, warehouse.path, prefix)
+
+
+class Stopped(RuntimeError):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_commit(spec: TableSpec) -> Iterator[None]:
+    """Kill a job when it has written this table's files, but has not yet committed them."""
+    commit = Table.commit
+
+    def stop(table: Table, *args, **marks) -> None:
+        if table.spec == spec:
+            raise Stopped
+        commit(table, *args, **marks)
+
+    with mock.patch.object(Table, "commit", stop):
+        yield
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(rows: DataFrame, *names: str) -> list[tuple]:
@@ -172,3 +217,9 @@ def _is_close(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-10, abs_tol=1e-10) or math.isnan(a) and math.isnan(b)
     return a == b
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
