@@ -137,11 +137,26 @@ def test_a_stopped_or_repeated_merge_ends_with_the_same_table(spark, warehouse):
         assert quarantined(warehouse) == [("z_early", 4, "keyless"), ("z_early", 5, "width")]
 
 
+def test_a_merge_rewrites_only_the_loads_that_it_corrects(spark, warehouse):
+    load_new_files(warehouse, TRANS, lines_of(spark, TRANS, f1=[sale("o1")]))
+    load_new_files(warehouse, TRANS, lines_of(spark, TRANS, f2=[sale("o2"), sale("o3")]))
+    raw = warehouse.table(TRANS.table)
+    before = raw.folders
+
+    merge_lines(warehouse, TRANS, lines_of(spark, TRANS, f3=[sale("o4")]))
+    assert before.items() < raw.folders.items()
+
+    merge_lines(warehouse, TRANS, lines_of(spark, TRANS, f4=[sale("o3"), sale("o4")]))
+    assert raw.folders["1"] == before["1"] and raw.folders["2"] != before["2"]
+    origins = rows_of(rows_with_origin(warehouse, TRANS), "order_id", "file_name")
+    assert origins == [("o1", "f1"), ("o2", "f2"), ("o3", "f4"), ("o4", "f4")]
+
+
 def test_a_product_is_unchanged_only_if_all_its_rows_equal_the_line(spark, warehouse):
     stored = [product("a"), product("a"), product("b"), product("b", isnfs=None), product("d")]
     fill(warehouse, PRODUCTS, [*stored, product("e", cat_id=None)])
     delivered = lines_of(spark, PRODUCTS, f=[*map(product, "abc"), product("e", cat_id="")])
-    merged = merge_lines(warehouse, PRODUCTS, delivered, detect_unchanged=True)
+    merged = merge_lines(warehouse, PRODUCTS, delivered, note=PRODUCTS.names).rows()
     assert rows_of(merged, "sku_id", "action", "replaced_rows") == [
         ("a", "unchanged", 2),
         ("b", "updated", 2),

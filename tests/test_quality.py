@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import cost, fill, product, refund, rows_of, sale
 from tillhouse.quality.repair import SET_ASIDE, keep_one_per_line
-from tillhouse.quality.report import REPORT, QualityError, run_checks
+from tillhouse.quality.report import REPORT, QualityError, run_checks, violations_table
 from tillhouse.schemas import COSTS, PRODUCTS, TRANS
 
 
@@ -30,8 +30,9 @@ def test_findings_are_kept_and_only_warned_of(clean, caplog):
     fill(clean, COSTS, [cost("a", landed="n/a"), cost("b")])
     failed = run_checks(clean).where("NOT passed")
     assert rows_of(failed, "check_name", "violations") == [("data_type", 1), ("foreign_key", 1)]
-    assert rows_of(clean.table(COSTS.audit_table("foreign_key")).read(), "sku_id") == [("b",)]
-    assert rows_of(clean.table(COSTS.audit_table("data_type")).read(), "sku_id") == [("a",)]
+    offenders = clean.table(violations_table(COSTS)).read()
+    assert rows_of(offenders.where("breaks_foreign_key"), "sku_id") == [("b",)]
+    assert rows_of(offenders.where("breaks_data_type"), "sku_id") == [("a",)]
     assert "fact_avgs fails foreign_key in 1 rows" in caplog.text
 
 

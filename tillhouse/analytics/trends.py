@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.retail import discount, dollars, is_sale
 from tillhouse.functions.values import date_of_time, is_filled, ratio, sum_or_zero
 from tillhouse.loading.merge import keyed_lines, latest_per_key
-from tillhouse.marts.sales import sums_of_amounts, sums_of_totals
+from tillhouse.marts.sales import line_amounts, sums_of_totals
 from tillhouse.operators.frames import greatest_per_key, rollup_by_depth, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import DELIVERY_ORDER, PRODUCTS
@@ -20,8 +20,8 @@ def sales_rollup(trans: DataFrame, products: DataFrame) -> DataFrame:
     """Lines and totals by subcategory, category, department and company; all depths add up."""
     path = ["dept_id", "cat_id", "subcat_id"]
     known = products.where(is_filled("sku_id")).select("sku_id", *path)
-    placed = lookup(trans, greatest_per_key(known, ["sku_id"], path), ["sku_id"])
-    leaves = materialize(placed.groupBy(*path).agg(F.count("*").alias("lines"), *sums_of_amounts()))
+    placed = lookup(line_amounts(trans), greatest_per_key(known, ["sku_id"], path), ["sku_id"])
+    leaves = materialize(placed.groupBy(*path).agg(F.count("*").alias("lines"), *sums_of_totals()))
     lines = F.coalesce(F.sum("lines"), F.lit(0)).alias("lines")
     return rollup_by_depth(leaves, path, lines, *sums_of_totals())
 

@@ -42,11 +42,24 @@ def is_outbound() -> Column:
     return F.col("type").isin("sale", "exchange")
 
 
+def fiscal_month() -> Column:
+    """The ``yyyyMM`` of a row's fiscal day as a number, by which large tables are partitioned.
+
+    It is 0 for an id that doesn't begin like a day, so there are at most 2,401 such values.
+    """
+    begins_like_day = F.col("fscldt_id").rlike(r"\A(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])")
+    return F.when(begins_like_day, F.substring("fscldt_id", 1, 6).try_cast(INT)).otherwise(0)
+
+
 def has_key(feed: Feed) -> Column:
     """Whether no part of a row's key is blank."""
     return ~any_of(is_blank(feed.schema[name]) for name in feed.key)
 
 
+def has_blank(feed: Feed) -> Column:
+    return any_of(is_blank(field) for field in feed.schema)
+
+
 def has_unreadable_amount(feed: Feed) -> Column:
     return any_of(is_unreadable(feed.schema[name]) for name in feed.amounts)
 

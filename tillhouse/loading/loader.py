@@ -1,8 +1,8 @@
 """Appending delivered lines to a raw table, without ever loading anything twice.
 
-A load inspects its lines, quarantines the bad ones, logs a status per file, and only then writes
-rows. Loads are numbered, and the raw table records the number together with the rows. A load that
-stops earlier never happened: the next one takes its number and replaces its log entries.
+A load quarantines its bad lines and logs a status per file before it commits its rows. Loads are
+numbered, and the raw table records the number together with the rows. A load that stops earlier
+never happened: the next one takes its number and replaces its log entries.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from tillhouse.loading.quarantine import quarantine
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import AUDIT, LONG, STRING, Feed, TableSpec, columns
+from tillhouse.session import run_together
 from tillhouse.sources.delimited import SKIPPED, good_lines, is_good, is_rejected, parse_lines
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize_and_total
 from tillhouse.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,6 +29,9 @@ log = logging.getLogger(__name__)
 FINISHED = "FINISHED"
 FAILED = "FAILED"
 
+# Stored beside a raw table's own columns: where each row came from, and with which load.
+LINEAGE = columns(file_name=STRING, line_no=LONG, load_no=STRING)
+
 _LOG_COLUMNS = columns(
     file_name=STRING,
     status=STRING,
@@ -108,10 +113,39 @@ def load_lines(
     on_bad_line = OnBadLine(on_bad_line)
     raw = warehouse.table(feed.table)
     load_no = last_load_no(raw) + 1
+    audit = partial(_audit, warehouse, feed, lines, on_bad_line, load_no)
+
+    def write(accepted: DataFrame) -> str:
+        rows = good_lines(accepted, feed).drop("arrived_at")
+        return raw.write(rows.withColumn("load_no", F.lit(str(load_no))))
+
+    if on_bad_line is OnBadLine.SKIP_LINE:
+        (counts, _), folder = run_together(warehouse.spark, [audit, partial(write, lines)])
+    else:
+        counts, failed_files = audit()
+        if counts.rejected and on_bad_line is OnBadLine.FAIL_LOAD:
+            raw.commit(raw.folders, load_no=load_no)
+            raise LoadError(f"{feed.name}: {counts.rejected} bad lines; nothing is loaded")
+        folder = write(_without_files(lines, failed_files))
+
+    raw.commit(raw.folders | {str(load_no): folder}, load_no=load_no, **marks)
+    log.info("%s, load %d: %s", feed.name, load_no, counts)
+    return counts
+
+
+def rows_with_origin(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """A raw table, with the file and line that each row was loaded from, where that is known."""
+    rows = warehouse.table(feed.table).read(also=LINEAGE)
+    return rows.select("file_name", "line_no", *feed.names)
+
 
-    findings = materialize(_inspect(lines, feed))
-    totals = findings.agg(_lines(is_good()), _lines(is_rejected()), _lines(_is_skipped()))
-    good, rejected, skipped = totals.first()
+def _audit(
+    warehouse: Warehouse, feed: Feed, lines: DataFrame, on_bad_line: OnBadLine, load_no: int
+) -> tuple[LoadCounts, DataFrame]:
+    """Quarantine a load's bad lines and log its files. Returns its counts and its failed files."""
+    findings, (good, rejected, skipped) = materialize_and_total(
+        _inspect(lines, feed), _lines(is_good()), _lines(is_rejected()), _lines(_is_skipped())
+    )
     if rejected:
         rejects = findings.where(is_rejected()).withColumnRenamed("verdict", "reason")
         quarantine(warehouse, feed, rejects)
@@ -121,26 +155,13 @@ def load_lines(
         OnBadLine.FAIL_FILE: F.col("bad_lines") > 0,
         OnBadLine.FAIL_LOAD: F.lit(rejected > 0),
     }[on_bad_line]
-    statuses = warehouse.table(load_log_table(feed)).append(_statuses(findings, fails), str(load_no))
+    files = warehouse.table(load_log_table(feed)).append(_statuses(findings, fails), str(load_no))
 
     loaded = good
-    if rejected and on_bad_line is OnBadLine.FAIL_LOAD:
-        raw.commit(raw.folders, load_no=load_no)
-        raise LoadError(f"{feed.name}: {rejected} bad lines were quarantined; nothing is loaded")
-    if rejected and on_bad_line is OnBadLine.FAIL_FILE:
-        lines = _without_files(lines, statuses.where(F.col("status") == FAILED))
-        loaded = statuses.agg(F.sum("loaded_rows")).first()[0]
-    raw.append(good_lines(lines, feed).drop("arrived_at"), str(load_no), load_no=load_no, **marks)
-
+    if rejected and on_bad_line is not OnBadLine.SKIP_LINE:
+        loaded = files.agg(F.sum("loaded_rows")).first()[0]
     counts = LoadCounts(loaded, rejected, good - loaded, skipped)
-    log.info("%s, load %d: %s", feed.name, load_no, counts)
-    return counts
-
-
-def rows_with_origin(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """A raw table, with the file and line that each row was loaded from, where that is known."""
-    rows = warehouse.table(feed.table).read(also=columns(file_name=STRING, line_no=LONG))
-    return rows.select("file_name", "line_no", *feed.names)
+    return counts, files.where(F.col("status") == FAILED)
 
 
 def _inspect(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -165,7 +186,7 @@ def _statuses(findings: DataFrame, fails: Column) -> DataFrame:
 
 
 def _without_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    return lookup(lines, files.select("file_name").distinct(), ["file_name"], "left_anti")
+    return lookup(lines, files.select("file_name"), ["file_name"], "left_anti")
 
 
 def _is_skipped() -> Column:

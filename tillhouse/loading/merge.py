@@ -1,19 +1,27 @@
-"""Upserting deliveries into a raw table, so that corrections replace what they correct."""
+"""Upserting deliveries into a raw table, so that corrections replace what they correct.
+
+A merge first looks for the stored rows that it replaces, reading little more than their keys. Only
+the loads that hold such rows are rewritten; a delivery of new keys alone rewrites nothing.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import has_key
+from tillhouse.loading.loader import LINEAGE
 from tillhouse.loading.quarantine import quarantine, rejected_lines
-from tillhouse.operators.frames import greatest_per_key
-from tillhouse.operators.keys import upsert
+from tillhouse.operators.frames import greatest_per_key, union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.schemas import DELIVERY_ORDER, Feed
 from tillhouse.session import run_together
 from tillhouse.sources.delimited import good_lines
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import BASE, Warehouse
 
 KEPT = "kept"
 INSERTED = "inserted"
@@ -21,6 +29,47 @@ UPDATED = "updated"
 UNCHANGED = "unchanged"
 
 
+@dataclass(frozen=True)
+class MergeResult:
+    """The merged table in two parts, ``kept`` rows and ``applied`` lines, and what went.
+
+    ``replaced`` has the key and the ``noted`` columns of the rows that went, and their ``count``.
+    """
+
+    feed: Feed
+    noted: Sequence[str]
+    kept: DataFrame
+    applied: DataFrame
+    replaced: DataFrame
+
+    def rows(self) -> DataFrame:
+        """The merged table, with each row's ``action``, ``source_file`` and ``replaced_rows``.
+
+        A line that changes nothing is 'unchanged' if all columns were noted, and else 'updated'.
+        """
+        key, content = list(self.feed.key), F.struct(*self.noted)
+        measures = [F.sum("count").alias("replaced_rows")]
+        is_unchanged = F.lit(False)
+        if {*key, *self.noted} == set(self.feed.names):
+            measures += [F.min(content).alias("least"), F.max(content).alias("greatest")]
+            is_unchanged = (F.col("least") == content) & (F.col("greatest") == content)
+        action = (
+            F.when(F.col("replaced_rows").isNull(), INSERTED)
+            .when(is_unchanged, UNCHANGED)
+            .otherwise(UPDATED)
+        )
+        applied = self.applied.join(self.replaced.groupBy(*key).agg(*measures), key, "left")
+        both = union_all(
+            [self.kept.withColumn("action", F.lit(KEPT)), applied.withColumn("action", action)]
+        )
+        return both.select(
+            *self.feed.names,
+            "action",
+            F.col("file_name").alias("source_file"),
+            F.coalesce("replaced_rows", F.lit(0)).alias("replaced_rows"),
+        )
+
+
 def keyed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The good lines that name a whole key."""
     return good_lines(lines, feed).where(has_key(feed))
@@ -32,34 +81,35 @@ def latest_per_key(changes: DataFrame, feed: Feed) -> DataFrame:
 
 
 def merge_lines(
-    warehouse: Warehouse, feed: Feed, lines: DataFrame, *, detect_unchanged: bool = False
-) -> DataFrame:
+    warehouse: Warehouse, feed: Feed, lines: DataFrame, note: Sequence[str] = ()
+) -> MergeResult:
     """Replace the stored rows of each delivered key by its latest line, and add new keys.
 
     Bad and keyless lines are quarantined. The table switches to its merged state in one step, so
-    a merge that stopped or ran before can simply be run again.
-
-    Returns the merged table with what happened to each row: its ``action``, the ``source_file``
-    of an applied line, and how many ``replaced_rows`` that stands for. A line that changes
-    nothing counts as an update, unless ``detect_unchanged`` pays for comparing all columns.
+    a merge that stopped or ran before can simply be run again. ``note`` names the columns of the
+    replaced rows that the result should remember.
     """
     table = warehouse.table(feed.table)
-    latest = latest_per_key(keyed_lines(lines, feed), feed)
-    changes, _ = run_together(
+    partition = f"merge{table.version + 1}"
+    latest = latest_per_key(keyed_lines(lines, feed), feed).drop("arrived_at")
+    folder, _ = run_together(
         warehouse.spark,
         [
-            lambda: materialize(latest.select(*feed.names, F.col("file_name").alias("source_file"))),
+            lambda: table.write(latest.withColumn("load_no", F.lit(partition))),
             lambda: quarantine(warehouse, feed, rejected_lines(lines, feed, need_key=True)),
         ],
     )
-    merged = upsert(table.read(), changes, feed.key, feed.names if detect_unchanged else ())
-    action = (
-        F.when(F.col("replaced_rows").isNull(), KEPT)
-        .when(F.col("replaced_rows") == 0, INSERTED)
-        .when(F.lit(detect_unchanged) & (F.col("differing_rows") == 0), UNCHANGED)
-        .otherwise(UPDATED)
-    )
-    replaced_rows = F.coalesce("replaced_rows", F.lit(0)).alias("replaced_rows")
-    return table.replace(
-        merged.select(*feed.names, action.alias("action"), "source_file", replaced_rows)
-    )
+    applied = table.scan([folder], also=LINEAGE)
+
+    noted = [name for name in note if name not in feed.key]
+    load_no = F.coalesce("load_no", F.lit(BASE))
+    matches = lookup(table.read(also=LINEAGE), applied.select(*feed.key), feed.key, "left_semi")
+    replaced = materialize(matches.groupBy(*feed.key, *noted, load_no.alias("load_no")).count())
+
+    touched = {row.load_no for row in replaced.select("load_no").distinct().collect()}
+    replaced_keys = replaced.select(*feed.key).distinct()
+    survivors = lookup(table.read(touched, LINEAGE), replaced_keys, feed.key, "left_anti")
+    kept = table.folders_except(touched) | table.write_split(survivors, load_no)
+
+    table.commit(kept | {partition: folder})
+    return MergeResult(feed, noted, table.scan(list(kept.values())), applied, replaced)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.loading.deliveries import check_headers, find_resent_files, mistyped_fields
@@ -77,7 +79,7 @@ def merge_fact_avgs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_hier_prod(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert delivered products, telling new, changed and unchanged ones apart."""
-    merged = _merge(spark, data_dir, PRODUCTS, detect_unchanged=True)
+    merged = _merge(spark, data_dir, PRODUCTS, note=PRODUCTS.names)
     return merged.select(*PRODUCTS.names, "action")
 
 
@@ -87,6 +89,6 @@ def _load(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return warehouse.table(feed.table).read()
 
 
-def _merge(spark: SparkSession, data_dir: str, feed: Feed, **options: bool) -> DataFrame:
+def _merge(spark: SparkSession, data_dir: str, feed: Feed, note: Sequence[str] = ()) -> DataFrame:
     data = Extract(spark, data_dir)
-    return merge_lines(data.as_warehouse(feed), feed, data.lines(feed), **options)
+    return merge_lines(data.as_warehouse(feed), feed, data.lines(feed), note).rows()

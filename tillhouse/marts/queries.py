@@ -69,7 +69,7 @@ def weekly_sales_restate(spark: SparkSession, data_dir: str) -> DataFrame:
 def fiscal_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll sales up to true fiscal weeks, and return the written table."""
     data = Extract(spark, data_dir)
-    weeks = sales.sum_by_week(sales.sum_sales(data.trans), data.calendar)
+    weeks = sales.sum_by_week(sales.line_amounts(data.trans), data.calendar)
     return decimals_as_doubles(data.as_warehouse().table(WEEK_MART).replace(weeks))
 
 

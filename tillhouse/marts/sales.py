@@ -7,15 +7,13 @@ of them. It is stored by month, so that late rows and corrections rewrite only t
 from __future__ import annotations
 
 from enum import StrEnum
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.retail import discount, dollars, units
-from tillhouse.loading.loader import last_load_no
+from tillhouse.functions.retail import discount, dollars, fiscal_month, units
 from tillhouse.schemas import DATE, INT, STAGES, STRING, TOTAL, TRANS, TableSpec, columns
-from tillhouse.sources.warehouse import BASE, Table, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.dimensions import with_calendar
 
 MART_KEYS = ("pos_site_id", "sku_id", "fscldt_id", "price_substate_id", "type")
@@ -58,49 +56,47 @@ class MartExistsError(RuntimeError):
     """The mart was to be created, and is there already."""
 
 
-def month_partition() -> Column:
-    """The ``yyyyMM`` of a row's fiscal day, or 'other'. There are at most 2,401 such values."""
-    looks_like_day = F.col("fscldt_id").rlike(r"\A(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])")
-    return F.when(looks_like_day, F.substring("fscldt_id", 1, 6)).otherwise("other")
-
-
-def sums_of_amounts() -> list[Column]:
-    """The three totals over transactions. They are exact, and null without a readable value."""
-    return [F.sum(v).alias(name) for name, v in zip(TOTALS, (units(), dollars(), discount()))]
+def line_amounts(trans: DataFrame) -> DataFrame:
+    """Each transaction as a row of the mart's shape, ready to be summed with stored rows."""
+    amounts = (units(), dollars(), discount())
+    return trans.select(*MART_KEYS, *(value.alias(name) for name, value in zip(TOTALS, amounts)))
 
 
 def sums_of_totals() -> list[Column]:
-    """The three totals over rows that hold totals already."""
+    """The three totals over rows of the mart's shape. They are exact, and null without a value."""
     return [F.sum(name).cast(TOTAL).alias(name) for name in TOTALS]
 
 
 def sum_sales(trans: DataFrame) -> DataFrame:
     """The mart's rows. No transaction is left out, and returns keep rows of their own."""
-    return trans.groupBy(*MART_KEYS).agg(*sums_of_amounts())
+    return line_amounts(trans).groupBy(*MART_KEYS).agg(*sums_of_totals())
 
 
 def build_mart(
     warehouse: Warehouse, mode: BuildMode = BuildMode.REFRESH, spec: TableSpec = MART
 ) -> str:
-    """Build the mart from the raw transactions, and say whether it was 'built' or 'kept'."""
+    """Build the mart from the raw transactions, and say whether it was 'built' or 'kept'.
+
+    The mart records which folders of the raw table it has ``summed``, to be extended later.
+    """
     mode, mart = BuildMode(mode), warehouse.table(spec)
     if mart.is_written and mode is BuildMode.IF_ABSENT:
         return KEPT
     if mart.is_written and mode is BuildMode.CREATE:
         raise MartExistsError(f"{spec.namespace}.{spec.name} exists already")
     raw = warehouse.table(TRANS.table)
-    mart.commit(mart.write_split(sum_sales(raw.read()), month_partition()), **covering(raw))
+    mart.commit(mart.write_split(sum_sales(raw.read()), fiscal_month()), summed=raw.folders)
     return BUILT
 
 
-def covering(raw: Table) -> dict[str, Any]:
-    """Marks for a mart that has summed all that the raw table holds now."""
-    return {"raw_base": raw.folders.get(BASE), "raw_load_no": last_load_no(raw)}
-
+def sum_by_week(amounts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Roll the mart's rows, or :func:`line_amounts`, up to fiscal weeks in a single shuffle.
 
-def sum_by_week(mart: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Roll the mart's days up to fiscal weeks. Days that the calendar lacks have a null week."""
+    Days that the calendar lacks have a null week. ``active_days`` counts a week's distinct days
+    as bits, one per weekday, which unlike a distinct count needs no shuffle of its own.
+    """
     keys = ["week_start" if key == "fscldt_id" else key for key in MART_KEYS]
-    days = with_calendar(mart, calendar, "week_start", keep_undated=True)
-    active_days = F.count("week_start").cast(INT).alias("active_days")
+    weekdays = calendar.withColumn("weekday_bit", F.expr("shiftleft(1, dayofweek(cal_date))"))
+    days = with_calendar(amounts, weekdays, "week_start", "weekday_bit", keep_undated=True)
+    active_days = F.coalesce(F.bit_count(F.bit_or("weekday_bit")), F.lit(0)).alias("active_days")
     return days.groupBy(*keys).agg(*sums_of_totals(), active_days)

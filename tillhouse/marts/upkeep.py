@@ -5,48 +5,49 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.loading import merge
+from tillhouse.functions.retail import fiscal_month
 from tillhouse.loading.loader import LoadCounts, load_new_files
+from tillhouse.loading.merge import merge_lines
 from tillhouse.marts.sales import (
     KEPT,
     MART,
     MART_KEYS,
     build_mart,
-    covering,
-    month_partition,
+    line_amounts,
     sum_sales,
     sums_of_totals,
 )
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import TRANS
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import BASE, Table, Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.staging.dimensions import months_of
 
 EXTENDED = "extended"
 
 
-def add_transactions(mart: Table, trans: DataFrame, **marks: Any) -> None:
-    """Add transactions to the stored totals, reading and rewriting only their months."""
-    months = _months_of(trans)
-    both = mart.read(months).unionByName(sum_sales(trans))
-    _replace_months(mart, months, both.groupBy(*MART_KEYS).agg(*sums_of_totals()), marks)
+def add_amounts(mart: Table, amounts: DataFrame, **marks: Any) -> None:
+    """Add ``line_amounts`` to the stored totals, reading and rewriting only their months."""
+    months = months_of(amounts) if mart.folders else set()
+    totals = mart.read(months).unionByName(amounts).groupBy(*MART_KEYS).agg(*sums_of_totals())
+    mart.commit(mart.folders | mart.write_split(totals, fiscal_month()), **marks)
 
 
 def catch_up(warehouse: Warehouse) -> str:
     """Bring the mart level with the raw table; says if it was 'kept', 'extended' or 'built'.
 
-    The mart records the last load that it has summed in the same commit as the sums, so no load
-    counts twice. It is built anew only if it is absent, or the raw table was rewritten since.
+    The mart records the loads that it has summed in the same commit as the sums, so no load counts
+    twice. It is built anew only if it is absent, or one of those loads was rewritten since.
     """
     raw, mart = warehouse.table(TRANS.table), warehouse.table(MART)
-    if "raw_load_no" not in mart.marks or mart.marks["raw_base"] != raw.folders.get(BASE):
+    summed = mart.marks.get("summed")
+    if summed is None or not summed.items() <= raw.folders.items():
         return build_mart(warehouse)
-    new_loads = [load_no for load_no in raw.folders if int(load_no) > mart.marks["raw_load_no"]]
+    new_loads = raw.folders.keys() - summed.keys()
     if not new_loads:
         return KEPT
-    add_transactions(mart, raw.read(new_loads), **covering(raw))
+    add_amounts(mart, line_amounts(raw.read(new_loads)), summed=raw.folders)
     return EXTENDED
 
 
@@ -62,29 +63,16 @@ def restate(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     A correction touches its own day and the day of each row that it replaces. Returns the mart's
     rows for those days. If the job stops after the merge, the next :func:`catch_up` sees that the
-    raw table was rewritten and builds the mart anew.
+    raw table has changed and makes up for it.
     """
     catch_up(warehouse)
-    raw, mart = warehouse.table(TRANS.table), warehouse.table(MART)
-    before = raw.read().select(*TRANS.key, "fscldt_id")
-    applied = merge.merge_lines(warehouse, TRANS, lines).where(F.col("action") != merge.KEPT)
-    corrected_keys = applied.where(F.col("action") == merge.UPDATED).select(*TRANS.key)
-    replaced = lookup(before, corrected_keys, TRANS.key, "left_semi")
-    days = materialize(applied.select("fscldt_id").union(replaced.select("fscldt_id")).distinct())
-
-    months = _months_of(days)
-    rebuilt = sum_sales(lookup(raw.read(), days, ["fscldt_id"], "left_semi"))
-    untouched = lookup(mart.read(months), days, ["fscldt_id"], "left_anti")
-    _replace_months(mart, months, untouched.unionByName(rebuilt), covering(raw))
-    return lookup(mart.read(months), days, ["fscldt_id"], "left_semi")
-
-
-def _months_of(rows: DataFrame) -> set[str]:
-    days = rows.select("fscldt_id").distinct()
-    return {month for (month,) in days.select(month_partition()).distinct().collect()}
-
-
-def _replace_months(mart: Table, months: set[str], rows: DataFrame, marks: dict[str, Any]) -> None:
-    """Put ``rows`` in the place of these months. A month that gets no rows is dropped."""
-    others = {month: folder for month, folder in mart.folders.items() if month not in months}
-    mart.commit(others | mart.write_split(rows, month_partition()), **marks)
+    raw, mart, day = warehouse.table(TRANS.table), warehouse.table(MART), ["fscldt_id"]
+    merged = merge_lines(warehouse, TRANS, lines, note=day)
+    days = materialize(merged.applied.select(day).union(merged.replaced.select(day)).distinct())
+
+    months = months_of(days)
+    rebuilt = sum_sales(lookup(raw.read(), days, day, "left_semi"))
+    untouched = lookup(mart.read(months), days, day, "left_anti")
+    rewritten = mart.write_split(untouched.unionByName(rebuilt), fiscal_month())
+    mart.commit(mart.folders_except(months) | rewritten, summed=raw.folders)
+    return lookup(mart.read(months), days, day, "left_semi")

@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import ArrayType, DecimalType, StructType
 
 from tillhouse.schemas import DOUBLE, INT
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that joins and unions with it are free."""
+    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
+def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows of a report as a frame. Unlike ``createDataFrame``, this needs no Python task."""
+    records = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.inline(F.from_json(F.lit(records), ArrayType(schema))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Missing columns are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -1,6 +1,7 @@
-"""Primary and foreign keys: finding rows that break them, and replacing rows by key.
+"""Primary and foreign keys: finding the keys and rows that break them.
 
-Keys compare exactly. Null and ``''`` are two values, each equal to itself.
+Keys compare exactly. Null and ``''`` are two values, each equal to itself. Offending keys are
+found first, from the key columns alone. Where they are few, the wide rows are never shuffled.
 """
 
 from __future__ import annotations
@@ -10,52 +11,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import join_null_safe, lookup
+from tillhouse.operators.joins import fits_broadcast, join_null_safe, lookup
 from tillhouse.sources.scratch import materialize
 
 
-def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row that shares its key with another, the first one included.
-
-    Only keys are counted and shuffled; where few of them repeat, the wide rows are just scanned.
-    """
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key that more than one row has."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
-    repeated = materialize(counts.where(F.col("_copies") > 1).select(*keys))
-    return lookup(rows, repeated, keys, "left_semi")
+    return materialize(counts.where(F.col("_copies") > 1).select(*keys))
 
 
-def orphan_rows(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row whose key occurs in no row of ``parents``."""
-    return lookup(rows, parents.select(*keys).distinct(), keys, "left_anti")
+def unknown_keys(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key of ``rows`` that no row of ``parents`` has."""
+    used = rows.select(*keys, F.lit(False).alias("_is_known"))
+    known = parents.select(*keys, F.lit(True).alias("_is_known"))
+    both = used.unionByName(known).groupBy(*keys).agg(F.bool_or("_is_known").alias("_is_known"))
+    return materialize(both.where(~F.col("_is_known")).select(*keys))
 
 
-def with_parent_flag(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows, with ``has_parent`` saying whether their key occurs in ``parents``."""
-    known = parents.select(*keys).distinct().withColumn("has_parent", F.lit(True))
-    return lookup(rows, known, keys).withColumn("has_parent", F.col("has_parent").isNotNull())
+def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row that shares its key with another, the first one included."""
+    return lookup(rows, repeated_keys(rows, keys), keys, "left_semi")
+
+
+def orphan_rows(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose key occurs in no row of ``parents``."""
+    known = parents.select(*keys)
+    if fits_broadcast(known):
+        return join_null_safe(rows, F.broadcast(known), keys, "left_anti")
+    return lookup(rows, unknown_keys(rows, known, keys), keys, "left_semi")
 
 
-def upsert(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], compare: Sequence[str] = ()
+def with_key_flag(
+    rows: DataFrame, listed: DataFrame, flag: str, *, keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """``stored``, with each row of ``changes`` in the place of all rows that have its key.
-
-    ``changes`` has one row per key and is read several times. On its rows, ``replaced_rows``
-    counts the rows that went, and ``differing_rows`` those of them that weren't equal to it in
-    the ``compare`` columns. On rows that stay, both are null.
-    """
-    content = F.struct(F.lit(True).alias("_present"), *compare)
-    matched = lookup(stored, changes.select(*keys, content.alias("_change")), keys)
-    is_replaced = F.col("_change").isNotNull()
-    replaced = (
-        matched.where(is_replaced)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("replaced_rows"),
-            F.count_if(~content.eqNullSafe(F.col("_change"))).alias("differing_rows"),
-        )
-    )
-    applied = join_null_safe(changes, replaced, keys, "left")
-    kept = matched.where(~is_replaced).drop("_change")
-    return union_all([kept, applied.fillna(0, ["replaced_rows", "differing_rows"])])
+    """All rows, with a ``flag`` saying whether their key is among the distinct ``listed`` ones."""
+    side = listed.withColumn(flag, F.lit(True))
+    flagged = lookup(rows, side, listed.columns, keys_like=keys_like)
+    return flagged.withColumn(flag, F.col(flag).isNotNull())

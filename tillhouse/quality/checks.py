@@ -1,62 +1,93 @@
-"""The rules that the raw tables are meant to keep. Each check returns the rows that break it."""
+"""The rules that the raw tables are meant to keep.
+
+A row rule can be judged from a row alone. A key rule needs the whole table: it finds the offending
+keys first, and rows are then looked up in those. So one scan judges a table by all its rules.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.retail import has_unreadable_amount, landed_cost, standard_cost
-from tillhouse.functions.values import any_of, is_blank, is_unreadable
-from tillhouse.operators.keys import duplicate_rows, orphan_rows
+from tillhouse.functions.retail import has_blank, has_unreadable_amount, landed_cost, standard_cost
+from tillhouse.functions.values import is_unreadable
+from tillhouse.operators.keys import duplicate_rows, repeated_keys, unknown_keys, with_key_flag
 from tillhouse.schemas import COSTS, FEEDS, PRODUCTS, STRING, TRANS, Feed
+from tillhouse.session import run_together
 
 # Gives a feed's raw table.
 Reader = Callable[[Feed], DataFrame]
 
 
 @dataclass(frozen=True)
-class Check:
-    """A rule, the tables that it holds for, and whether the rows that break it are stored."""
+class RowRule:
+    """A rule for these ``feeds``, and the condition under which a row breaks it."""
 
     name: str
     feeds: tuple[Feed, ...]
-    offenders: Callable[[Reader, Feed], DataFrame]
-    keeps_rows: bool = True
+    is_broken: Callable[[Feed], Column]
 
 
-def rows_with_blanks(read: Reader, feed: Feed) -> DataFrame:
-    return read(feed).where(any_of(is_blank(field) for field in feed.schema))
+@dataclass(frozen=True)
+class KeyRule:
+    """A rule for these ``feeds``, and how to find the distinct keys whose rows break it."""
 
+    name: str
+    feeds: tuple[Feed, ...]
+    offending_keys: Callable[[Reader, Feed], DataFrame]
 
-def rows_sharing_sku(read: Reader, feed: Feed) -> DataFrame:
-    return duplicate_rows(read(feed), ["sku_id"])
 
+def _repeated_products(read: Reader, feed: Feed) -> DataFrame:
+    return repeated_keys(read(feed), PRODUCTS.key)
 
-def rows_sharing_grain(read: Reader, feed: Feed) -> DataFrame:
-    return duplicate_rows(read(feed), feed.key)
 
+def _repeated_grains(read: Reader, feed: Feed) -> DataFrame:
+    return repeated_keys(read(feed), feed.key)
 
-def rows_without_product(read: Reader, feed: Feed) -> DataFrame:
-    return orphan_rows(read(feed), read(PRODUCTS), ["sku_id"])
 
+def _unknown_products(read: Reader, feed: Feed) -> DataFrame:
+    return unknown_keys(read(feed), read(PRODUCTS), PRODUCTS.key)
 
-def rows_with_unreadable_amounts(read: Reader, feed: Feed) -> DataFrame:
-    return read(feed).where(has_unreadable_amount(feed))
 
+NOT_NULL = "not_null"
 
-CHECKS = (
-    # Every plain sale leaves its original line blank, so these rows would be most of the table.
-    Check("not_null", FEEDS, rows_with_blanks, keeps_rows=False),
-    Check("unique_sku", (COSTS, PRODUCTS), rows_sharing_sku),
-    Check("unique_grain", (TRANS, COSTS), rows_sharing_grain),
-    Check("foreign_key", (TRANS, COSTS), rows_without_product),
-    Check("data_type", (TRANS, COSTS), rows_with_unreadable_amounts),
+ROW_RULES = (
+    RowRule(NOT_NULL, FEEDS, has_blank),
+    RowRule("data_type", (TRANS, COSTS), has_unreadable_amount),
+)
+KEY_RULES = (
+    KeyRule("unique_sku", (COSTS, PRODUCTS), _repeated_products),
+    KeyRule("unique_grain", (TRANS, COSTS), _repeated_grains),
+    KeyRule("foreign_key", (TRANS, COSTS), _unknown_products),
 )
 
 
+def rule_names(feed: Feed) -> list[str]:
+    return [rule.name for rule in (*ROW_RULES, *KEY_RULES) if feed in rule.feeds]
+
+
+def breaks(rule_name: str) -> str:
+    """The name of the column that says whether a row breaks this rule."""
+    return f"breaks_{rule_name}"
+
+
+def judged_rows(read: Reader, feed: Feed) -> DataFrame:
+    """A raw table with a :func:`breaks` column for each of its rules."""
+    rows = read(feed)
+    key_rules = [rule for rule in KEY_RULES if feed in rule.feeds]
+    searches = [partial(rule.offending_keys, read, feed) for rule in key_rules]
+    judged = rows
+    for rule, keys in zip(key_rules, run_together(rows.sparkSession, searches)):
+        judged = with_key_flag(judged, keys, breaks(rule.name), keys_like=rows)
+    return judged.withColumns(
+        {breaks(rule.name): rule.is_broken(feed) for rule in ROW_RULES if feed in rule.feeds}
+    )
+
+
 def unreadable_cells(rows: DataFrame, feed: Feed) -> DataFrame:
     """A row for each amount that would drop out of sums: its ``column_name`` and ``raw_value``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import decimals_as_doubles
+from tillhouse.operators.keys import duplicate_rows, orphan_rows
 from tillhouse.quality import checks, profile
 from tillhouse.quality.repair import keep_one_per_line
 from tillhouse.quality.report import run_checks
@@ -43,22 +44,22 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pk_dups_fact_avgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cost rows that share a product, whatever their day."""
-    return checks.rows_sharing_sku(Extract(spark, data_dir).rows, COSTS)
+    return duplicate_rows(Extract(spark, data_dir).costs, PRODUCTS.key)
 
 
 def pk_dups_fact_avgs_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cost rows that share both day and product."""
-    return checks.rows_sharing_grain(Extract(spark, data_dir).rows, COSTS)
+    return duplicate_rows(Extract(spark, data_dir).costs, COSTS.key)
 
 
 def pk_dups_hier_prod(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hierarchy rows that share a product id."""
-    return checks.rows_sharing_sku(Extract(spark, data_dir).rows, PRODUCTS)
+    return duplicate_rows(Extract(spark, data_dir).products, PRODUCTS.key)
 
 
 def pk_dups_fact_trans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transactions that share an order and line number."""
-    return checks.rows_sharing_grain(Extract(spark, data_dir).rows, TRANS)
+    return duplicate_rows(Extract(spark, data_dir).trans, TRANS.key)
 
 
 def cost_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +69,14 @@ def cost_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fk_orphans_avgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cost rows that point at no product."""
-    return checks.rows_without_product(Extract(spark, data_dir).rows, COSTS)
+    data = Extract(spark, data_dir)
+    return orphan_rows(data.costs, data.products, PRODUCTS.key)
 
 
 def fk_orphans_trans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transactions that point at no product."""
-    return checks.rows_without_product(Extract(spark, data_dir).rows, TRANS)
+    data = Extract(spark, data_dir)
+    return orphan_rows(data.trans, data.products, PRODUCTS.key)
 
 
 def type_violations_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,34 +6,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import has_key
-from tillhouse.operators.frames import greatest_per_key, stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.frames import greatest_per_key
+from tillhouse.operators.keys import repeated_keys, with_key_flag
 from tillhouse.schemas import LONG, STAGES, STRING, TRANS, TableSpec, columns
 from tillhouse.sources.warehouse import Warehouse
 
-UNIQUE_TRANS = TableSpec(STAGES, "unique_trans_tbl", columns(*TRANS.schema, copies=LONG))
+# The repaired table's partitions: lines that had one row, and lines whose row had to be chosen.
+_SINGLE = "single"
+_CHOSEN = "chosen"
+
+UNIQUE_TRANS = TableSpec(
+    STAGES, "unique_trans_tbl", columns(*TRANS.schema, copies=LONG), partition_column="origin"
+)
 SET_ASIDE = TRANS.audit_table("set_aside", reason=STRING, copies=LONG)
 
 
 def keep_one_per_line(warehouse: Warehouse) -> DataFrame:
-    """Write and return one transaction per order line: the latest by till time, with its ``copies``.
+    """Write and return one transaction per order line: the latest by till time.
+
+    Ties go to the greatest remaining values, so the choice never depends on row order. ``copies``
+    counts the line's rows. All other rows are set aside as 'keyless' or 'discarded', identical
+    ones as one row with their number.
 
-    Ties go to the greatest remaining values, so the choice never depends on row order. All other
-    rows are set aside as 'keyless' or 'discarded', identical ones as one row with their number.
+    Nearly all lines have a single row. Those are written as they are read; only the rest is sorted.
     """
-    trans = warehouse.table(TRANS.table).read()
-    keyed = trans.where(has_key(TRANS))
-    latest = greatest_per_key(keyed, TRANS.key, ["dt"], F.count("*").alias("copies"))
-    kept = warehouse.table(UNIQUE_TRANS).replace(latest)
-
-    winners = kept.where(F.col("copies") > 1)
-    rivals = lookup(keyed, winners.select(*TRANS.key), TRANS.key, "left_semi")
-    tally = rivals.withColumn("copies", F.lit(1)).unionByName(winners.withColumn("copies", F.lit(-1)))
-    keyless = trans.where(~has_key(TRANS)).withColumn("copies", F.lit(1))
-    warehouse.table(SET_ASIDE).replace(
-        stack("reason", {"keyless": keyless, "discarded": tally})
-        .groupBy(*TRANS.names, "reason")
+    trans, repaired = warehouse.table(TRANS.table).read(), warehouse.table(UNIQUE_TRANS)
+    flagged = with_key_flag(trans, repeated_keys(trans, TRANS.key), "is_repeated")
+    is_single = has_key(TRANS) & ~F.col("is_repeated")
+    folders = repaired.write_split(
+        flagged.withColumn("copies", F.lit(1)), F.when(is_single, _SINGLE).otherwise(_CHOSEN)
+    )
+
+    doubtful = repaired.scan([folders[_CHOSEN]] if _CHOSEN in folders else [])
+    rivals = doubtful.where(has_key(TRANS)).drop("copies")
+    latest = greatest_per_key(rivals, TRANS.key, ["dt"], F.count("*").alias("copies"))
+    chosen = repaired.write(latest)
+
+    warehouse.table(SET_ASIDE).replace(_left_over(doubtful, repaired.scan([chosen])))
+    repaired.commit(folders | {_CHOSEN: chosen})
+    return repaired.read()
+
+
+def _left_over(doubtful: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The doubtful rows, less one copy of each chosen row."""
+    reason = F.when(has_key(TRANS), "discarded").otherwise("keyless")
+    return (
+        doubtful.unionByName(chosen.withColumn("copies", F.lit(-1)))
+        .groupBy(*TRANS.names)
         .agg(F.sum("copies").alias("copies"))
         .where(F.col("copies") > 0)
+        .withColumn("reason", reason)
     )
-    return kept

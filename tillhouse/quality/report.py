@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import union_all
-from tillhouse.quality.checks import CHECKS, Check
-from tillhouse.schemas import AUDIT, BOOLEAN, LONG, STRING, Feed, TableSpec, columns
+from tillhouse.functions.values import any_of
+from tillhouse.operators.frames import literal_rows
+from tillhouse.quality.checks import NOT_NULL, breaks, judged_rows, rule_names
+from tillhouse.schemas import AUDIT, BOOLEAN, FEEDS, LONG, STRING, Feed, TableSpec, columns
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
 
@@ -27,20 +28,26 @@ class QualityError(RuntimeError):
     """Checks found violations, and the run was told not to go on with them."""
 
 
+def violations_table(feed: Feed) -> TableSpec:
+    """Where a feed's offending rows are kept, each with the rules that it breaks."""
+    return feed.audit_table("violations", **{breaks(name): BOOLEAN for name in rule_names(feed)})
+
+
 def run_checks(warehouse: Warehouse, *, fail_on_violations: bool = False) -> DataFrame:
     """Check the raw tables, and write and return the report: a row per table and check.
 
-    Offending rows go to a table each, such as ``audit.fact_avgs_foreign_key``. Findings are logged
-    as warnings. With ``fail_on_violations`` they also end the run, once everything is written.
+    Offending rows go to each table's :func:`violations_table`. Findings are logged as warnings.
+    With ``fail_on_violations`` they also end the run, once everything is written.
     """
-    steps = [partial(_run_check, warehouse, c, feed) for c in CHECKS for feed in c.feeds]
-    results = union_all(run_together(warehouse.spark, steps))
-    report = warehouse.table(REPORT).replace(results.coalesce(1))
-
-    failures = [
-        f"{row.table_name} fails {row.check_name} in {row.violations} rows"
-        for row in report.where(~F.col("passed")).take(len(steps))
+    counts = run_together(warehouse.spark, [partial(_check, warehouse, feed) for feed in FEEDS])
+    results = [
+        (feed.name, check, violations, violations == 0)
+        for feed, by_check in zip(FEEDS, counts)
+        for check, violations in by_check.items()
     ]
+    report = warehouse.table(REPORT).replace(literal_rows(warehouse.spark, REPORT.schema, results))
+
+    failures = [f"{table} fails {check} in {n} rows" for table, check, n, _ in results if n]
     for failure in failures:
         log.warning(failure)
     if failures and fail_on_violations:
@@ -48,13 +55,12 @@ def run_checks(warehouse: Warehouse, *, fail_on_violations: bool = False) -> Dat
     return report
 
 
-def _run_check(warehouse: Warehouse, check: Check, feed: Feed) -> DataFrame:
-    offenders = check.offenders(lambda f: warehouse.table(f.table).read(), feed)
-    if check.keeps_rows:
-        offenders = warehouse.table(feed.audit_table(check.name)).replace(offenders)
-    return offenders.agg(
-        F.lit(feed.name).alias("table_name"),
-        F.lit(check.name).alias("check_name"),
-        F.count("*").alias("violations"),
-        (F.count("*") == 0).alias("passed"),
-    )
+def _check(warehouse: Warehouse, feed: Feed) -> dict[str, int]:
+    """Store a table's offending rows, and count them by rule in the same scan."""
+    names, counts = rule_names(feed), Observation()
+    judged = judged_rows(lambda f: warehouse.table(f.table).read(), feed)
+    observed = judged.observe(counts, *(F.count_if(breaks(name)).alias(name) for name in names))
+    # Every plain sale leaves its original line blank, so blanks alone don't get a row stored.
+    is_kept = any_of(F.col(breaks(name)) for name in names if name != NOT_NULL)
+    warehouse.table(violations_table(feed)).replace(observed.where(is_kept))
+    return counts.get

@@ -7,6 +7,7 @@ which line. So files are read as text and split here.
 
 from __future__ import annotations
 
+import re
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -41,7 +42,8 @@ def read_files(spark: SparkSession, folder: str, paths: list[str] | None = None)
     # Both passes must cut files at the same places, even if executors come or go in between.
     parallelism = str(spark.sparkContext.defaultParallelism)
     session = with_defaults(spark, {"spark.sql.files.minPartitionNum": parallelism})
-    text = session.read.text(paths or folder, recursiveFileLookup=True).select(
+    patterns = [_literal_pattern(path) for path in paths or [folder]]
+    text = session.read.text(patterns, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("modified"),
@@ -69,6 +71,11 @@ def read_files(spark: SparkSession, folder: str, paths: list[str] | None = None)
     )
 
 
+def _literal_pattern(path: str) -> str:
+    """Spark takes every path for a glob pattern. This one matches just the path as it is."""
+    return re.sub(r"[][\\*?{}]", r"\\\g<0>", path)
+
+
 def _entry_name(folder: Folder) -> Column:
     """The name of the entry of ``folder`` that the URI in ``path`` lies in.
 

@@ -13,7 +13,7 @@ from tillhouse.schemas import CALENDAR, COSTS, FEEDS, FILE_LINES, PRODUCTS, TRAN
 from tillhouse.session import run_together
 from tillhouse.sources.delimited import read_files
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import BASE, Warehouse
 
 
 class Extract:
@@ -66,10 +66,10 @@ class Extract:
         return self._stream(_archive_entry(feed), FILE_LINES, options)
 
     def as_warehouse(self, *feeds: Feed) -> Warehouse:
-        """A temporary warehouse that starts with these raw tables. The extract is never changed."""
+        """A temporary warehouse that starts with these raw tables, neither copied nor changed."""
         warehouse = Warehouse.temporary(self.spark)
         for feed in feeds:
-            warehouse.table(feed.table).attach(self.folder.child(_table_entry(feed)))
+            warehouse.table(feed.table).commit({BASE: self.folder.child(_table_entry(feed))})
         return warehouse
 
     def _read(self, entry: str, schema: StructType) -> DataFrame:

@@ -19,6 +19,10 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether this path is a folder, rather than a file or nothing."""
+        return self._fs.isDirectory(self._new_path(self.path))
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self.child(name)))
 

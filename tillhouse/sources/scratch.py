@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.sources.folders import Folder
 
@@ -32,3 +32,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_total(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize`, and the values of some aggregates that are taken while writing."""
+    observation = Observation()
+    named = [total.alias(f"total_{n}") for n, total in enumerate(totals)]
+    stored = materialize(rows.observe(observation, *named))
+    return stored, [observation.get[f"total_{n}"] for n in range(len(totals))]

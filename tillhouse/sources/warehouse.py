@@ -1,9 +1,10 @@
 """Warehouse tables: plain Parquet that a stopped job can't leave half changed.
 
-Spark writes every change into a new folder. A small commit note then lists the folders that make
-up the table, and the catalog is pointed at them. Files that no note lists are not part of the
-table, so an unfinished write is never taken for data, and a job may rewrite a table that it reads.
-Each table has one writer at a time.
+Spark's overwrite mode deletes the old files first, and its append mode shows new files one by one.
+Neither survives a job that is killed halfway. So Spark writes every change into a new folder, a
+small commit note then lists the folders that make up the table, and the catalog is pointed at them.
+Files that no note lists are not part of the table: an unfinished write is never taken for data, and
+a job may rewrite a table that it reads. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillhouse.operators.frames import no_rows
 from tillhouse.schemas import TableSpec
 from tillhouse.sources.catalog import CatalogEntry, ensure_schema
 from tillhouse.sources.folders import Folder
@@ -27,10 +29,6 @@ from tillhouse.sources.scratch import scratch_folder
 BASE = "0"
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-
-
 class Table:
     """One stored table.
 
@@ -47,7 +45,7 @@ class Table:
         self.marks: dict[str, Any] = {}
         self._entry = CatalogEntry(spark, schema_name, spec, self.home.child("empty"))
         if notes := self.home.names("commit-*.json"):
-            self._take(**json.loads(self.home.read_note(notes[-1])))
+            self._switch_to(**json.loads(self.home.read_note(notes[-1])))
 
     @property
     def is_written(self) -> bool:
@@ -60,30 +58,48 @@ class Table:
     def read(
         self, partitions: Collection[str] | None = None, also: Iterable[StructField] = ()
     ) -> DataFrame:
-        """The rows as they are now. Later writes don't change what the result holds.
+        """The rows as they are now, of all partitions or some. Later writes don't change them.
 
         ``also`` asks for columns that were written beyond the declared ones, such as lineage.
         """
-        schema = StructType([*self.spec.schema, *also])
         paths = [path for p, path in self.folders.items() if partitions is None or p in partitions]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.scan(paths, also)
 
-    def attach(self, path: str) -> None:
-        """Make existing Parquet data the table's content, without copying or ever changing it."""
-        self.commit({BASE: path})
+    def scan(self, folders: Collection[str], also: Iterable[StructField] = ()) -> DataFrame:
+        """The rows in folders that were written for this table, whether committed or not."""
+        schema = StructType([*self.spec.schema, *also])
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def replace(self, rows: DataFrame, **marks: Any) -> DataFrame:
-        """Replace all rows. Returns them as written, with any columns beyond the declared ones."""
-        return self._write(rows, BASE, {}, marks)
+        """Replace all rows, and return the table."""
+        self.commit({BASE: self.write(rows)}, **marks)
+        return self.read()
 
     def append(self, rows: DataFrame, partition: str, **marks: Any) -> DataFrame:
-        """Add rows as one partition. Adding that partition again replaces it, so retries are safe."""
-        return self._write(rows, partition, self.folders, marks)
+        """Add rows as one partition, and return it. Adding it again replaces it, so retry freely."""
+        self.commit(self.folders | {partition: self.write(rows)}, **marks)
+        return self.read([partition])
+
+    def attach(self, path: str) -> None:
+        """Make existing Parquet data the table's content, without ever changing that data.
+
+        A folder is used where it lies. A single file is copied, as the catalog takes only folders.
+        """
+        if Folder(self.spark, path).exists():
+            self.commit({BASE: path})
+        else:
+            self.replace(self.scan([path]))
+
+    def write(self, rows: DataFrame) -> str:
+        """Write rows into a new folder, ready to be committed."""
+        folder = self.home.new_child("data")
+        self._conform(rows).write.parquet(folder)
+        return folder
 
     def write_split(self, rows: DataFrame, by: Column) -> dict[str, str]:
-        """Write rows in one pass into a folder for each value of ``by``, ready to be committed.
+        """Write rows in one pass into a new folder for each value of ``by``, ready to be committed.
 
         ``by`` must give a small number of plain words or numbers.
         """
@@ -95,25 +111,21 @@ class Table:
         """Switch the table to these folders in one step. Fails if another writer came between."""
         state = {"version": self.version + 1, "folders": folders, "marks": self.marks | marks}
         self.home.add_note(f"commit-{state['version']:010d}.json", json.dumps(state))
-        self._take(**state)
+        self._switch_to(**state)
+
+    def folders_except(self, partitions: Collection[str]) -> dict[str, str]:
+        """What stays of ``folders`` when these partitions are rewritten or dropped."""
+        return {p: folder for p, folder in self.folders.items() if p not in partitions}
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. Removing them is left to the operator."""
         written = [self.home.child(name) for name in self.home.names("data-*")]
         return [w for w in written if not any(f.startswith(w) for f in self.folders.values())]
 
-    def _take(self, version: int, folders: Mapping[str, str], marks: dict[str, Any]) -> None:
+    def _switch_to(self, version: int, folders: Mapping[str, str], marks: dict[str, Any]) -> None:
         self.version, self.folders, self.marks = version, dict(folders), marks
         self._entry.point_at(self.folders)
 
-    def _write(
-        self, rows: DataFrame, partition: str, others: Mapping[str, str], marks: dict[str, Any]
-    ) -> DataFrame:
-        rows, path = self._conform(rows), self.home.new_child("data")
-        rows.write.parquet(path)
-        self.commit({**others, partition: path}, **marks)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = rows.schema
         differing = [f for f in self.spec.schema if given[f.name].dataType != f.dataType]
@@ -131,6 +143,7 @@ class Warehouse:
         self.spark = spark
         self.path = Folder(spark, path).path
         self.schema_prefix = schema_prefix
+        self._schemas: set[str] = set()
         self._tables: dict[str, Table] = {}
         self._opening = threading.Lock()
 
@@ -145,7 +158,9 @@ class Warehouse:
         schema_path = f"{self.path}/{spec.namespace}"
         path = f"{schema_path}/{spec.name}"
         with self._opening:
-            if path not in self._tables:
+            if schema_name not in self._schemas:
                 ensure_schema(self.spark, schema_name, schema_path)
+                self._schemas.add(schema_name)
+            if path not in self._tables:
                 self._tables[path] = Table(self.spark, spec, path, schema_name)
             return self._tables[path]

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.retail import fiscal_month
 from tillhouse.functions.values import is_filled
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.keys import with_key_flag
 
 
 def with_calendar(
@@ -27,3 +29,14 @@ def product_levels(products: DataFrame, *names: str) -> DataFrame:
 def with_product_levels(rows: DataFrame, products: DataFrame, *names: str) -> DataFrame:
     """Add :func:`product_levels` by ``sku_id``; they are null for a blank or unknown one."""
     return lookup(rows, product_levels(products, *names), ["sku_id"])
+
+
+def with_product_flag(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``has_product``: whether the hierarchy has the row's ``sku_id``, be it null or ``''``."""
+    return with_key_flag(rows, products.select("sku_id").distinct(), "has_product")
+
+
+def months_of(rows: DataFrame) -> set[str]:
+    """The monthly partitions that rows fall into."""
+    days = rows.select("fscldt_id").distinct()
+    return {str(month) for month in days.agg(F.collect_set(fiscal_month())).first()[0]}

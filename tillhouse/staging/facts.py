@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.retail import has_unreadable_amount, landed_cost, standard_cost
 from tillhouse.operators.frames import greatest_per_key
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.keys import with_parent_flag
 from tillhouse.schemas import AMOUNT, COSTS, PRODUCTS, STAGES, STRING, TRANS, TableSpec, columns
 from tillhouse.sources.warehouse import BASE, Warehouse
+from tillhouse.staging.dimensions import with_product_flag
 
 ORPHAN = "orphan"
 BAD_TYPE = "bad_type"
@@ -46,8 +46,8 @@ def stage_transactions(warehouse: Warehouse) -> None:
 def stage_costs(warehouse: Warehouse) -> None:
     """Turn costs into decimals, and reject those of unknown products or with unreadable text."""
     costs, products = warehouse.table(COSTS.table).read(), warehouse.table(PRODUCTS.table).read()
-    reason = F.when(~F.col("has_parent"), ORPHAN).when(has_unreadable_amount(COSTS), BAD_TYPE)
-    judged = with_parent_flag(costs, products, ["sku_id"]).select(
+    reason = F.when(~F.col("has_product"), ORPHAN).when(has_unreadable_amount(COSTS), BAD_TYPE)
+    judged = with_product_flag(costs, products).select(
         *COSTS.names,
         standard_cost().alias("standard_cost"),
         landed_cost().alias("landed_cost"),

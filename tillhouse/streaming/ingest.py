@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.retail import has_key, has_unreadable_amount
+from tillhouse.functions.retail import fiscal_month, has_key, has_unreadable_amount
 from tillhouse.functions.values import all_of
 from tillhouse.loading.loader import load_lines
-from tillhouse.operators.keys import with_parent_flag
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.schemas import AUDIT, BOOLEAN, LONG, STAGES, STRING, TRANS, Feed, TableSpec, columns
 from tillhouse.sources.delimited import is_data_line, is_good, is_rejected, parse_lines, read_files
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.sinks import append_to, once_per_batch
+from tillhouse.staging.dimensions import months_of, with_product_flag
+from tillhouse.streaming.sinks import once_per_batch
 
 _FAULTS = ("rejected", "keyless", "bad_amounts", "orphans")
 
@@ -28,7 +29,9 @@ SCORECARD = TableSpec(
     columns(file_name=STRING, data_lines=LONG, **dict.fromkeys(_FAULTS, LONG), passed=BOOLEAN),
 )
 
-DISTINCT_TRANS = TableSpec(STAGES, "distinct_trans_tbl", TRANS.schema, partition_column="batch_no")
+DISTINCT_TRANS = TableSpec(
+    STAGES, "distinct_trans_tbl", TRANS.schema, partition_column="month_and_batch"
+)
 
 
 def load_line_stream(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataStreamWriter:
@@ -61,12 +64,23 @@ def load_landing_folder(
 
 
 def drop_copies(warehouse: Warehouse, trans: DataFrame) -> DataStreamWriter:
-    """Store each distinct transaction when it is first seen, however late its copies come."""
-    # State compares bytes. This makes all NaNs one value, and 0.0 and -0.0 another.
-    discount = F.nanvl(F.col("discount_dollars") + 0.0, F.lit(float("nan")))
-    identity = [name for name in TRANS.names if name != "discount_dollars"]
-    firsts = trans.withColumn("_discount", discount).dropDuplicates([*identity, "_discount"])
-    return append_to(firsts.drop("_discount"), warehouse.table(DISTINCT_TRANS))
+    """Store each distinct transaction when it is first seen, however late its copies come.
+
+    Spark's streaming ``dropDuplicates`` would hold the whole history a second time, as state, and
+    send all copies of a row to one task. Here copies within a batch collapse before the shuffle,
+    and the table itself says what was seen. Copies share their day, so only its month is read.
+    """
+    table = warehouse.table(DISTINCT_TRANS)
+
+    def append_unseen(batch: DataFrame, stream_batch: int) -> None:
+        months = months_of(batch) if table.folders else set()
+        seen = table.read({p for p in table.folders if p.partition("-")[0] in months})
+        unseen = join_null_safe(batch.distinct(), seen, TRANS.names, "left_anti")
+        written = table.write_split(unseen, fiscal_month())
+        added = {f"{month}-{stream_batch}": folder for month, folder in written.items()}
+        table.commit(table.folders | added, stream_batch=stream_batch)
+
+    return once_per_batch(trans, table, append_unseen)
 
 
 def monitor_quality(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> DataStreamWriter:
@@ -92,6 +106,6 @@ def _line_scores(lines: DataFrame, products: DataFrame) -> DataFrame:
         (is_good() & ~has_key(TRANS)).alias("keyless"),
         (is_good() & has_unreadable_amount(TRANS)).alias("bad_amounts"),
     )
-    flagged = with_parent_flag(judged, products, ["sku_id"])
-    scores = flagged.withColumn("orphans", is_good() & ~F.col("has_parent"))
+    flagged = with_product_flag(judged, products)
+    scores = flagged.withColumn("orphans", is_good() & ~F.col("has_product"))
     return scores.select("file_name", *(F.col(n).cast(LONG) for n in ("data_lines", *_FAULTS)))

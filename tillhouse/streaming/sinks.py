@@ -46,15 +46,6 @@ def once_per_batch(stream: DataFrame, table: Table, apply: Callable[..., object]
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
 
-def append_to(stream: DataFrame, table: Table) -> DataStreamWriter:
-    """A writer that adds each batch to the table as a partition."""
-
-    def append(batch: DataFrame, stream_batch: int) -> None:
-        table.append(batch, str(stream_batch + 1), stream_batch=stream_batch)
-
-    return once_per_batch(stream, table, append)
-
-
 def upsert_into(
     totals: DataFrame, table: Table, keys: Sequence[str], keep: Column | None = None
 ) -> DataStreamWriter:

@@ -13,10 +13,22 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions import retail
 from tillhouse.functions.values import date_of_time, hour_of_time, is_filled
-from tillhouse.marts.sales import MART
-from tillhouse.marts.upkeep import add_transactions
+from tillhouse.marts.sales import MART, line_amounts
+from tillhouse.marts.upkeep import add_amounts
 from tillhouse.operators.frames import greatest_per_key, with_columns_once
-from tillhouse.schemas import AMOUNT, AUDIT, DATE, INT, LONG, STAGES, STRING, TOTAL, TRANS, TableSpec, columns
+from tillhouse.schemas import (
+    AMOUNT,
+    AUDIT,
+    DATE,
+    INT,
+    LONG,
+    STAGES,
+    STRING,
+    TOTAL,
+    TRANS,
+    TableSpec,
+    columns,
+)
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.dimensions import with_calendar
 from tillhouse.streaming.sinks import once_per_batch, upsert_into
@@ -50,7 +62,7 @@ OVER_RETURNS = TableSpec(
 def maintain_mart(warehouse: Warehouse, trans: DataFrame) -> DataStreamWriter:
     """Add each batch of transactions to the stored mart, rewriting only the months in it."""
     mart = warehouse.table(MART)
-    return once_per_batch(trans, mart, partial(add_transactions, mart))
+    return once_per_batch(line_amounts(trans), mart, partial(add_amounts, mart))
 
 
 def maintain_hourly_sales(warehouse: Warehouse, trans: DataFrame) -> DataStreamWriter:
