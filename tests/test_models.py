@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -23,8 +24,10 @@ from tests.support import (
 )
 from tillhouse.definitions import with_common_views
 from tillhouse.models import queries, seasons
+from tillhouse.models.promotions import promotion_effects
 from tillhouse.schemas import PRODUCTS
 from tillhouse.sources.extract import Extract
+from tillhouse.staging.dimensions import with_calendar, with_product_levels
 
 # The part of each model's result that doesn't depend on what it learns.
 FIXED_PARTS = {
@@ -124,6 +127,13 @@ def test_return_scores_ignore_what_became_of_the_scored_lines(spark, tmp_path, e
     assert scores("returned", refund("r9", "new")) == pytest.approx(expected)
 
 
+def test_lines_are_scored_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    sales = [sale("o0"), sale("o1"), refund("r0", "o0"), sale("new", fscldt_id=day(400))]
+    assert len(rows_of(queries.return_propensity(session, write_extract(tmp_path, fact_trans=sales)))) == 1
+
+
 @pytest.mark.parametrize("data", ["small_data", "large_data"])
 def test_season_clusters_are_tight_and_settled(request, spark, data):
     extract = Extract(spark, request.getfixturevalue(data))
@@ -183,8 +193,6 @@ def test_a_promotion_gets_no_credit_for_the_season(spark, tmp_path):
 
 
 def test_sham_promotions_show_far_less_lift_than_real_ones(spark, large_data):
-    from tillhouse.models.promotions import promotion_effects
-
     data = Extract(spark, large_data)
 
     def overall_lift(trans) -> float:
@@ -192,7 +200,12 @@ def test_sham_promotions_show_far_less_lift_than_real_ones(spark, large_data):
         promotions = events.where(F.col("price_substate_id") == "PRM")
         return promotions.selectExpr("sum(extra_units) / sum(baseline_units)").first()[0]
 
-    print(overall_lift(data.trans))
+    # One in ten of each style's weeks is merely called a promotion, with its sales unchanged.
+    regular = with_calendar(data.trans.where("price_substate_id = 'REG'"), data.calendar, "week_start")
+    label = F.when(F.pmod(F.hash("styl_id", "week_start"), 10) == 0, "PRM").otherwise("REG")
+    sham = with_product_levels(regular, data.products, "styl_id").withColumn("price_substate_id", label)
+    real_lift, sham_lift = overall_lift(data.trans), overall_lift(sham.select(data.trans.columns))
+    assert abs(sham_lift) < real_lift / 3
 
 
 @pytest.mark.parametrize("data", ["awkward_data", "empty_data"])

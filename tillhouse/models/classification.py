@@ -50,12 +50,12 @@ def new_products(lines: DataFrame, products: DataFrame) -> DataFrame:
 def suggest(rules: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add a ``suggested_subcat_id`` to distinct rows, going by their ``sku_label`` alone."""
     words = materialize(labelled).select("*", _each_word())
-    surest = F.max_by("subcat_id", F.struct("confidence", "subcat_id"))
+    surest = F.max_by("subcat_id", F.struct(is_filled("word"), "confidence", "subcat_id"))
     clues = lookup(words, materialize(rules), ["word"])
     return clues.groupBy(*labelled.columns).agg(surest.alias("suggested_subcat_id"))
 
 
 def _each_word() -> Column:
-    """A row per word of the label. All labels have the empty word, which serves as the fallback."""
+    """A row per word of the label, and one for the empty word, which decides if no other can."""
     words = F.split(F.lower("sku_label"), r"[^\p{L}\p{M}\p{N}]+")
     return F.explode(F.array_union(F.coalesce(words, F.lit([""])), F.lit([""]))).alias("word")

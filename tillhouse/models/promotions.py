@@ -22,8 +22,8 @@ from tillhouse.staging.dimensions import with_calendar
 REGULAR = "REG"
 PRICE_STATES = (REGULAR, "PRM", "MKD", "CLR")
 
-# A week's index starts from 1 with the weight of this many units, which steadies thin weeks.
-INDEX_PRIOR_UNITS = 10.0
+# Rates and indexes are each fitted given the other, in turn, this many times.
+FITTING_PASSES = 2
 
 _MEASURES = ("lines", "units", "dollars", "costed_units", "cost")
 
@@ -123,32 +123,57 @@ def _fill_quiet_weeks(weeks: DataFrame) -> DataFrame:
 
 
 def _with_baseline(weeks: DataFrame) -> DataFrame:
-    """Add each style's ``regular_price`` and each week's ``baseline_units``."""
-    style = Window.partitionBy("styl_id")
-    index = (F.sum("units") + INDEX_PRIOR_UNITS) / (F.sum("usual") + INDEX_PRIOR_UNITS)
-    indexes = (
-        weeks.where(_is_regular())
-        .withColumn("usual", F.avg("units").over(style))
-        .groupBy("cat_id", "week_start")
-        .agg(index.alias("index"))
-    )
-
-    def regular(name: str) -> Column:
-        return F.sum(F.when(_is_regular(), F.col(name))).over(style)
-
+    """Add each style's ``regular_price``, and the ``baseline_units`` of each week with a sale."""
     # A reduced price shows only in weeks with a sale. So the fair baseline is what a regular week
     # sells given that it sells at all, with lines taken to be Poisson. Otherwise every promotion
     # of a slow seller would look like a success.
-    expected_lines = ratio(regular("lines"), regular("index")) * F.col("index")
-    lines_if_any = ratio(expected_lines, -F.expm1(-expected_lines))
-    return lookup(weeks, materialize(indexes), ["cat_id", "week_start"]).withColumn(
-        "index", F.coalesce("index", F.lit(1.0))
-    ).select(
+    expected_lines = _regular_rate("lines", per="index") * F.col("index")
+    lines_if_any = F.when(F.col("lines") > 0, ratio(expected_lines, -F.expm1(-expected_lines)))
+    expected = _with_season_index(weeks).withColumn("expected", lines_if_any)
+    return expected.select(
         "*",
-        ratio(regular("dollars"), regular("units")).alias("regular_price"),
-        (lines_if_any * ratio(regular("units"), regular("lines"))).alias("baseline_units"),
+        _regular_rate("dollars", per="units").alias("regular_price"),
+        (F.col("expected") * _regular_rate("units", per="expected")).alias("baseline_units"),
     )
 
 
+def _with_season_index(weeks: DataFrame) -> DataFrame:
+    """Add the ``index`` of each category and week, by iterative proportional fitting.
+
+    After a single pass, a style that was reduced all through the high season would look like a
+    slow seller, and would inflate the index of its other weeks.
+    """
+    season = ["cat_id", "week_start"]
+    indexed = weeks.withColumn("index", F.lit(1.0))
+    for _ in range(FITTING_PASSES):
+        totals = (
+            indexed.where(_is_regular())
+            .withColumn("usual", _regular_rate("lines", per="index"))
+            .groupBy(*season)
+            .agg(F.sum("lines").alias("lines"), F.sum("usual").alias("usual"))
+        )
+        indexes = materialize(totals.select(*season, _steadied_index().alias("index")))
+        indexed = lookup(weeks, indexes, season).fillna({"index": 1.0})
+    return indexed
+
+
+def _steadied_index() -> Column:
+    """A week's ``lines`` by its ``usual`` ones, drawn towards 1 as far as chance explains the gap.
+
+    This is the empirical Bayes estimate for Poisson counts: the more a category's weeks vary
+    beyond chance, the more each of them is believed.
+    """
+    lines, usual, category = F.col("lines"), F.col("usual"), Window.partitionBy("cat_id")
+    excess = F.sum((lines - usual) ** 2 - usual).over(category)
+    variance = F.greatest(ratio(excess, F.sum(usual**2).over(category)), F.lit(0.0))
+    return (lines * variance + 1) / (usual * variance + 1)
+
+
+def _regular_rate(measure: str, per: str) -> Column:
+    """One measure by another, over a style's weeks at the regular price."""
+    style = Window.partitionBy("styl_id")
+    return ratio(*(F.sum(F.when(_is_regular(), F.col(n))).over(style) for n in (measure, per)))
+
+
 def _is_regular() -> Column:
     return F.col("price_substate_id") == REGULAR

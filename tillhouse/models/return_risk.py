@@ -7,8 +7,8 @@ many for that; each gets a correction of its own that stays small until it has s
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ from tillhouse.functions.retail import (
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import TRANS
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_and_total, scratch_folder
 from tillhouse.staging.dimensions import product_levels, with_calendar
 
 FACTORS = ["subcat_id", "pos_site_id", "price_substate_id"]
@@ -54,10 +54,11 @@ def labelled_sales(trans: DataFrame, calendar: DataFrame) -> DataFrame:
 def score_latest_year(trans: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each line sold in the latest year, with its chance of return as its ``score``.
 
-    Whether these lines were ``returned`` is given for judging the scores, and plays no part in them.
+    ``returned`` is given for judging the scores, and plays no part in them.
     """
-    sales = materialize(labelled_sales(trans, calendar))
-    first_year, last_year = sales.agg(F.min("fiscal_year"), F.max("fiscal_year")).first()
+    sales, (first_year, last_year) = materialize_and_total(
+        labelled_sales(trans, calendar), F.min("fiscal_year"), F.max("fiscal_year")
+    )
     if first_year == last_year:
         return sales.select(*TRANS.key, "returned", F.lit(UNINFORMED_SCORE).alias("score"))
 
@@ -83,11 +84,14 @@ def _fit(history: DataFrame) -> PipelineModel:
         F.sum("came_back").alias("1"), F.sum(F.col("sold") - F.col("came_back")).alias("0")
     )
     outcomes = cells.unpivot(FACTORS, ["0", "1"], "label", "weight")
-    stages = [
-        FeatureHasher(inputCols=FACTORS, outputCol="features", numFeatures=2**14),
-        LogisticRegression(weightCol="weight", family="binomial", regParam=1e-3, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(outcomes.withColumn("label", F.col("label").cast("double")))
+    hasher = FeatureHasher(inputCols=FACTORS, outputCol="features", numFeatures=2**14)
+    examples = hasher.transform(outcomes.withColumn("label", F.col("label").cast("double")))
+    regression = LogisticRegression(weightCol="weight", family="binomial", regParam=1e-3, tol=1e-4)
+    # A freshly fitted model holds on to the session through its training summary, and a session
+    # that has observed metrics can't be sent to executors. A stored model has no such ties.
+    path = f"{scratch_folder(history.sparkSession, 'model')}/regression"
+    regression.fit(examples).save(path)
+    return PipelineModel([hasher, LogisticRegressionModel.load(path)])
 
 
 def _with_chance(model: PipelineModel, rows: DataFrame) -> DataFrame:

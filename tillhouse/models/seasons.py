@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import is_sale
 from tillhouse.functions.values import is_filled
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize_and_total
 from tillhouse.staging.dimensions import with_calendar
 
 PERIODS = range(1, 13)
 
 
 def season_profiles(trans: DataFrame, calendar: DataFrame, min_lines: int = 20) -> DataFrame:
-    """Per product with enough sale ``lines``, its ``profile``: their share in each fiscal period."""
+    """Per product with enough sale ``lines``, its ``profile``: their share in each period."""
     sales = with_calendar(trans.where(is_sale() & is_filled("sku_id")), calendar, "fiscal_period")
     shares = [F.count_if(F.col("fiscal_period") == period) / F.count("*") for period in PERIODS]
     return (
@@ -28,8 +28,10 @@ def season_profiles(trans: DataFrame, calendar: DataFrame, min_lines: int = 20)
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 8) -> DataFrame:
     """Give each product the ``cluster_id`` of the nearest of at most so many k-means centres."""
-    points = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    if points.isEmpty():
-        return points.select("sku_id", "lines", F.lit(0).alias("cluster_id"))
+    shape = F.xxhash64("profile")
+    stored, (any_differ,) = materialize_and_total(profiles, F.min(shape) < F.max(shape))
+    if not any_differ:
+        return stored.select("sku_id", "lines", F.lit(0).alias("cluster_id"))
+    points = stored.withColumn("features", array_to_vector(F.col("profile")))
     k_means = KMeans(k=clusters, seed=1, maxIter=40, tol=2e-3, predictionCol="cluster_id")
     return k_means.fit(points).transform(points).select("sku_id", "lines", "cluster_id")
