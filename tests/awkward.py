@@ -20,8 +20,8 @@ ORDERS = [*BLANKS, "O1", *(f"o{n}" for n in range(45))]
 DAYS = [*BLANKS, "0", "2023-02-01", "20230230", *map(day, (0, 1, 6, 7, 40, 95, 364, 365, 404, 730))]
 NUMBERS = ["1", "2", "3", "-1", "0", "1.5", " 1.50 ", "+4", ".5", "5.", "1e1", "2.5E-1", "120"]
 ROUNDED = ["0.00005", "-0.00005", "0.00004", "1.23456789"]
-JUNK = [*BLANKS, " ", "-", ".", "NaN", "Infinity", "1,299.00", "$1", "1d", "\t1", "١", "1e15", "1 1"]
-AMOUNTS = 3 * NUMBERS + ROUNDED + JUNK
+JUNK = [" ", "-", ".", "NaN", "Infinity", "1,299.00", "$1", "1d", "\t1", "١", "1e15", "1 1"]
+AMOUNTS = 3 * NUMBERS + ROUNDED + BLANKS + JUNK
 DOUBLES = [None, 0.0, 0.0, 1.5, 1 / 3, -2.0, 0.00005, 1.00005, 1e15, math.nan, math.inf]
 TIMES = [
     *BLANKS,

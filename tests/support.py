@@ -195,7 +195,7 @@ def rows_of(rows: DataFrame, *names: str) -> list[tuple]:
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
-    """Sorted with nulls first, and by floats last, whose final digits may differ between engines."""
+    """Sorted with nulls first, and by floats last, as engines differ in their final digits."""
 
     def rank(row: tuple) -> tuple:
         exact = [(v is not None, 0 if isinstance(v, float) else v) for v in row]

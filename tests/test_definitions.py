@@ -49,9 +49,5 @@ def results(request) -> Iterator[dict[str, Future]]:
 )
 def test_query_returns_what_its_definition_says(request, results, name, data, session):
     expected = run_sql(request.getfixturevalue(data), definition_of(QUERIES[name]))
+    assert expected.num_rows > 0 or data != "awkward_data", "the query should find something here"
     assert_same_table(results[request.node.name].result(), expected)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_data_gives_the_query_something_to_find(awkward_data, name):
-    assert run_sql(awkward_data, definition_of(QUERIES[name])).num_rows > 0

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from tests.support import delivery, frame, rows_of
 from tillhouse.schemas import DOUBLE, FILE_LINES, INT, STRING, Feed, columns
-from tillhouse.sources.delimited import good_lines, parse_lines, read_files
+from tillhouse.sources.delimited import is_good, parse_lines, read_files
 
 NOTES = Feed("notes", "notes", columns(id=STRING, n=INT, label=STRING, rate=DOUBLE), key=("id",))
 PLACE_AND_TEXT = ("file_name", "line_no", "line_text")
@@ -17,7 +17,7 @@ PLACE_AND_TEXT = ("file_name", "line_no", "line_text")
 def test_fields_keep_quotes_spaces_and_empty_text(spark):
     content = ["h|1|h|1", 'o1|1|5" pipe "x"|1.5', "o2||  |", "|||", '"q| 2 |z"| 3e0 ']
     lines = frame(spark, FILE_LINES, delivery("f", content))
-    assert rows_of(good_lines(lines, NOTES), "line_no", *NOTES.names) == [
+    assert rows_of(parse_lines(lines, NOTES).where(is_good()), "line_no", *NOTES.names) == [
         (2, "o1", 1, '5" pipe "x"', 1.5),
         (3, "o2", None, "  ", None),
         (4, "", None, "", None),

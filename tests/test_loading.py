@@ -16,16 +16,8 @@ from tests.support import (
     stopping_before_commit,
 )
 from tillhouse.loading.deliveries import earliest_files, find_resent_files
-from tillhouse.loading.loader import (
-    LoadCounts,
-    LoadError,
-    OnBadLine,
-    load_if_empty,
-    load_log,
-    load_log_table,
-    load_new_files,
-    rows_with_origin,
-)
+from tillhouse.loading.load_log import LoadCounts, OnBadLine, load_log, load_log_table
+from tillhouse.loading.loader import LoadError, load_if_empty, load_new_files, rows_with_origin
 from tillhouse.loading.merge import merge_lines
 from tillhouse.loading.quarantine import quarantine, quarantine_table, rejected_lines
 from tillhouse.schemas import PRODUCTS, TRANS
@@ -152,6 +144,12 @@ def test_a_merge_rewrites_only_the_loads_that_it_corrects(spark, warehouse):
     assert origins == [("o1", "f1"), ("o2", "f2"), ("o3", "f4"), ("o4", "f4")]
 
 
+def test_a_merged_file_is_not_appended_by_a_later_load(spark, warehouse):
+    merge_lines(warehouse, TRANS, lines_of(spark, TRANS, f1=[sale("o1")]))
+    load_new_files(warehouse, TRANS, lines_of(spark, TRANS, f1=[sale("o1")], f2=[sale("o2")]))
+    assert rows_of(warehouse.table(TRANS.table).read(), "order_id") == [("o1",), ("o2",)]
+
+
 def test_a_product_is_unchanged_only_if_all_its_rows_equal_the_line(spark, warehouse):
     stored = [product("a"), product("a"), product("b"), product("b", isnfs=None), product("d")]
     fill(warehouse, PRODUCTS, [*stored, product("e", cat_id=None)])
@@ -167,7 +165,7 @@ def test_a_product_is_unchanged_only_if_all_its_rows_equal_the_line(spark, wareh
 
 
 def test_equal_checksums_do_not_make_a_resend(spark):
-    files = {"a": ["x", "x"], "b": ["y", "y"], "c": ["x", "y"], "d": ["y", "x"], "e": ["y", "", "x"]}
+    files = dict(a=["x", "x"], b=["y", "y"], c=["x", "y"], d=["y", "x"], e=["y", "", "x"])
     found = find_resent_files(lines_of(spark, TRANS, **files))
     assert [first for _, first in rows_of(found, "file_name", "first_file")] == list("abcdd")
 

@@ -81,7 +81,8 @@ def test_the_forecast_repeats_a_season_and_ignores_the_test_weeks(spark, tmp_pat
         units = 44 * [100] + 4 * [300] + 4 * [100] + 44 * [200] + 8 * [test_week_units]
         units[40] = units[50] = 5000
         sales = [sale(fscldt_id=day(7 * week), sales_units=str(n)) for week, n in enumerate(units)]
-        data = write_extract(tmp_path / str(test_week_units), fact_trans=sales, hier_prod=[product()])
+        folder = tmp_path / str(test_week_units)
+        data = write_extract(folder, fact_trans=sales, hier_prod=[product()])
         return [row[-1] for row in rows_of(queries.category_demand_forecast(spark, data))]
 
     expected = forecast(1)
@@ -91,9 +92,9 @@ def test_the_forecast_repeats_a_season_and_ignores_the_test_weeks(spark, tmp_pat
 
 def test_a_planted_elasticity_is_recovered(spark, tmp_path):
     sales = [
-        sale(sku_id=sku, fscldt_id=day(7 * n), sales_units=str(u), sales_dollars=str(u * price * level))
+        sale(sku_id=sku, fscldt_id=day(7 * n), sales_units=str(u), sales_dollars=str(u * price))
         for sku, level in (("a", 1), ("b", 50))
-        for n, (price, u) in enumerate([(1, 16), (2, 4), (4, 1)])
+        for n, (price, u) in enumerate([(level, 16), (2 * level, 4), (4 * level, 1)])
     ]
     products = [product("a"), product("b"), product("c", cat_id="c2")]
     data = write_extract(tmp_path, fact_trans=[*sales, sale(sku_id="c")], hier_prod=products)
@@ -119,7 +120,8 @@ def test_return_scores_ignore_what_became_of_the_scored_lines(spark, tmp_path, e
     scored = [sale("new", fscldt_id=day(400)), sale("odd", fscldt_id=day(400), sku_id=None)]
 
     def scores(name: str, *more: dict) -> list[float]:
-        data = write_extract(tmp_path / name, fact_trans=[*history, *scored, *more], hier_prod=[product()])
+        rows = [*history, *scored, *more]
+        data = write_extract(tmp_path / name, fact_trans=rows, hier_prod=[product()])
         return [row[-1] for row in rows_of(queries.return_propensity(spark, data))]
 
     expected = scores("kept")
@@ -131,14 +133,16 @@ def test_lines_are_scored_in_a_session_that_has_observed_metrics(spark, tmp_path
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()
     sales = [sale("o0"), sale("o1"), refund("r0", "o0"), sale("new", fscldt_id=day(400))]
-    assert len(rows_of(queries.return_propensity(session, write_extract(tmp_path, fact_trans=sales)))) == 1
+    data = write_extract(tmp_path, fact_trans=sales)
+    assert len(rows_of(queries.return_propensity(session, data))) == 1
 
 
 @pytest.mark.parametrize("data", ["small_data", "large_data"])
 def test_season_clusters_are_tight_and_settled(request, spark, data):
     extract = Extract(spark, request.getfixturevalue(data))
     profiles = seasons.season_profiles(extract.trans, extract.calendar)
-    skus = queries.sku_season_clusters(spark, extract.folder.path).join(profiles, "sku_id").toPandas()
+    clusters = queries.sku_season_clusters(spark, extract.folder.path)
+    skus = clusters.join(profiles, "sku_id").toPandas()
     points = np.stack(skus.profile)
     ids, own = np.unique(skus.cluster_id, return_inverse=True)
     means = np.stack([points[own == n].mean(axis=0) for n in range(len(ids))])
@@ -164,7 +168,8 @@ def test_most_new_products_get_the_subcategory_that_they_came_with(spark, large_
 def test_a_brand_with_many_sizes_does_not_outweigh_the_kind_of_product(spark, tmp_path):
     known = [product(f"a{n}", sku_label=f"Acme Clog, size {n}") for n in range(30, 50)]
     known += [product(s, sku_label=f"{s} Mug", styl_id=s, subcat_id="mugs") for s in ("Bo", "Cy")]
-    new = [product(f"n{n}", sku_label=text) for n, text in enumerate(["ACME mug", "clog", "?!", ""])]
+    labels = ["ACME mug", "clog", "?!", ""]
+    new = [product(f"n{n}", sku_label=text) for n, text in enumerate(labels)]
     lines = delivery("f", [header(PRODUCTS), *new])
     data = write_extract(tmp_path, hier_prod=known, hier_file_lines=lines)
     suggested = [row[-1] for row in rows_of(queries.subcategory_suggestions(spark, data))]
@@ -181,12 +186,12 @@ def test_a_promotion_gets_no_credit_for_the_season(spark, tmp_path):
 
     data = write_extract(
         tmp_path,
-        fact_trans=[row for sku in "abcd" for week in range(12) for row in week_of_sales(sku, week)],
+        fact_trans=[row for sku in "abcd" for n in range(12) for row in week_of_sales(sku, n)],
         fact_avgs=[cost("a", landed="5")],
         hier_prod=[product(sku, styl_id=sku) for sku in "abcd"],
     )
-    measures = ("weeks", "price_cut", "units", "baseline_units", "lift", "margin", "baseline_margin")
-    assert rows_of(queries.promotion_lift(spark, data), *measures) == [
+    measures = ("weeks", "price_cut", "units", "baseline_units", "lift")
+    assert rows_of(queries.promotion_lift(spark, data), *measures, "margin", "baseline_margin") == [
         pytest.approx((1, 0.2, 100, 50, 1, 300, 250), rel=0.07),
         pytest.approx((2, 0.2, 600, 300, 1, 1800, 1500), rel=0.07),
     ]
@@ -201,9 +206,11 @@ def test_sham_promotions_show_far_less_lift_than_real_ones(spark, large_data):
         return promotions.selectExpr("sum(extra_units) / sum(baseline_units)").first()[0]
 
     # One in ten of each style's weeks is merely called a promotion, with its sales unchanged.
-    regular = with_calendar(data.trans.where("price_substate_id = 'REG'"), data.calendar, "week_start")
+    regular = data.trans.where("price_substate_id = 'REG'")
+    weeks = with_calendar(regular, data.calendar, "week_start")
+    styles = with_product_levels(weeks, data.products, "styl_id")
     label = F.when(F.pmod(F.hash("styl_id", "week_start"), 10) == 0, "PRM").otherwise("REG")
-    sham = with_product_levels(regular, data.products, "styl_id").withColumn("price_substate_id", label)
+    sham = styles.withColumn("price_substate_id", label)
     real_lift, sham_lift = overall_lift(data.trans), overall_lift(sham.select(data.trans.columns))
     assert abs(sham_lift) < real_lift / 3
 

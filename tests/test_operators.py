@@ -149,7 +149,8 @@ def test_a_giant_basket_counts_without_being_paired(spark):
 
 def test_frequent_itemsets_of_every_size(spark):
     random = Random(0)
-    baskets = Counter(tuple(sorted(random.sample(range(9), random.randint(1, 5)))) for _ in range(200))
+    picks = [random.sample(range(9), random.randint(1, 5)) for _ in range(200)]
+    baskets = Counter(tuple(sorted(items)) for items in picks)
     baskets.update({tuple(range(9)): 2, (0, 2, 4, 6, 8): 5})
     counts = Counter()
     for items, copies in baskets.items():

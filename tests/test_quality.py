@@ -1,12 +1,14 @@
-"""The quality report, and the repair of transaction keys."""
+"""The quality report, the repair of transaction keys, and the checks beyond keys and types."""
 
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import pytest
 
-from tests.support import cost, fill, product, refund, rows_of, sale
+from tests.support import cost, day, fill, product, refund, rows_of, sale, write_extract
+from tillhouse.quality import queries
 from tillhouse.quality.repair import SET_ASIDE, keep_one_per_line
 from tillhouse.quality.report import REPORT, QualityError, run_checks, violations_table
 from tillhouse.schemas import COSTS, PRODUCTS, TRANS
@@ -36,6 +38,13 @@ def test_findings_are_kept_and_only_warned_of(clean, caplog):
     assert "fact_avgs fails foreign_key in 1 rows" in caplog.text
 
 
+def test_a_blank_original_line_is_counted_but_only_other_blanks_are_kept(clean):
+    fill(clean, TRANS, [sale("o1"), sale("o2", pos_site_id="")])
+    failed = run_checks(clean).where("NOT passed")
+    assert rows_of(failed, "check_name", "violations") == [("not_null", 2)]
+    assert rows_of(clean.table(violations_table(TRANS)).read(), "order_id") == [("o2",)]
+
+
 def test_a_strict_run_fails_after_it_has_reported(clean):
     fill(clean, PRODUCTS, [product("a"), product("a")])
     with pytest.raises(QualityError, match="hier_prod fails unique_sku in 2 rows"):
@@ -59,3 +68,20 @@ def test_repairing_keys_accounts_for_every_row(warehouse):
         ("o2", "discarded", 1),
         ("o2", "discarded", 1),
     ]
+
+
+def test_a_gap_lies_between_a_sites_own_trading_days(spark, tmp_path):
+    days = {"WEB": [0, 0, 0, 1, 4, 4], "late opener": [3, 4]}
+    sales = [sale(pos_site_id=site, fscldt_id=day(n)) for site in days for n in days[site]]
+    gaps = queries.site_trading_gaps(spark, write_extract(tmp_path, fact_trans=sales))
+    assert rows_of(gaps) == [("WEB", date(2023, 1, 31), date(2023, 2, 1), 2, 4.0)]
+
+
+def test_a_cost_of_exactly_ten_times_the_usual_is_still_plausible(spark, tmp_path):
+    landed = [*5 * ["5"], "50", "50.01", "3", "0", "n/a"]
+    data = write_extract(tmp_path, fact_avgs=[cost(landed=text) for text in landed])
+    assert rows_of(queries.cost_anomalies(spark, data), "finding", "landed_cost", "usual_cost") == [
+        ("below_standard", 3, 5),
+        ("far_from_usual", 50.01, 5),
+        ("not_positive", 0, 5),
+    ]

@@ -8,6 +8,7 @@ from tests.support import cost, fill, lines_of, product, rows_of, sale, stopping
 from tillhouse.schemas import COSTS, PRODUCTS, TRANS
 from tillhouse.staging import facts, hierarchy, products
 from tillhouse.staging.hierarchy import ALL_LEVELS, PRODUCT, STYLE, LevelRows, stage_levels
+from tillhouse.staging.integrity import check_foreign_keys
 
 
 def test_levels_are_written_under_their_source_column_names(spark, warehouse):
@@ -67,7 +68,8 @@ def test_rejected_transactions_are_staged_once_their_product_is_known(warehouse)
 
 def test_rejected_costs_keep_their_text(warehouse):
     fill(warehouse, PRODUCTS, [product("a")])
-    fill(warehouse, COSTS, [cost("a", landed=" 1.5"), cost("a", landed="$2"), cost("b", landed="?")])
+    costs = [cost("a", landed=" 1.5"), cost("a", landed="$2"), cost("b", landed="?")]
+    fill(warehouse, COSTS, costs)
     facts.stage_costs(warehouse)
     staged, rejects = (warehouse.table(t).read() for t in (facts.STAGED_COSTS, facts.COST_REJECTS))
     assert dict(staged.dtypes)["landed_cost"] == "decimal(18,4)"
@@ -78,6 +80,15 @@ def test_rejected_costs_keep_their_text(warehouse):
     ]
 
 
+def test_a_majority_vote_trades_ambiguous_keys_for_dangling_blank_ones(warehouse):
+    products = [product("a"), product("b", styl_label="Mule"), product("c", styl_id="")]
+    fill(warehouse, PRODUCTS, products)
+    for form, expected in ((LevelRows.DISTINCT, (0, 2)), (LevelRows.MAJORITY, (1, 0))):
+        stage_levels(warehouse, form)
+        broken = check_foreign_keys(warehouse).where("dangling + ambiguous > 0")
+        assert rows_of(broken) == [("product_tbl", "styl_id", "style_tbl", 3, *expected)]
+
+
 def test_placeholders_are_added_once(spark, warehouse):
     fill(warehouse, PRODUCTS, [product("a")])
     stage_levels(warehouse, levels=[PRODUCT])
@@ -95,4 +106,8 @@ def test_going_back_to_earlier_values_is_a_new_version_and_a_rerun_is_not(spark,
     for _ in range(2):
         history = products.write_history(warehouse, lines)
     days = history.selectExpr("version", "cat_id", "day(valid_from)", "day(valid_to)", "is_current")
-    assert rows_of(days) == [(1, "c1", 1, 4, False), (2, "c2", 4, 4, False), (3, "c1", 4, None, True)]
+    assert rows_of(days) == [
+        (1, "c1", 1, 4, False),
+        (2, "c2", 4, 4, False),
+        (3, "c1", 4, None, True),
+    ]

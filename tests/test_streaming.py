@@ -93,7 +93,9 @@ def stopping_after_commit(spec: TableSpec) -> Iterator[None]:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_stream_resumes_without_losing_or_doubling(spark, warehouse, awkward_data, tmp_path, name):
+def test_a_stream_resumes_without_losing_or_doubling(
+    spark, warehouse, awkward_data, tmp_path, name
+):
     source, target, set_up = JOBS[name]
     rows = awkward_tables(seed=1)[source]
     Random(0).shuffle(rows)

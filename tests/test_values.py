@@ -42,8 +42,10 @@ def test_amounts_in_text(evaluate):
         "1e-999999999": "0",
     }
     unreadable = [None, "", " ", ".", "-", "1 1", "1.2.3", "7.5-", "(4.00)", "$1", "1,299.00", "1e"]
-    unreadable += ["NaN", "Infinity", "1d", "\t1", "1\n", "١", "99999999999999.99995", "1e999999999"]
-    expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
+    unreadable += ["NaN", "Infinity", "1d", "\t1", "1\n", "١"]
+    unreadable += ["99999999999999.99995", "1e999999999"]
+    expected = {text: Decimal(value) for text, value in readable.items()}
+    expected |= dict.fromkeys(unreadable)
     assert evaluate(values.text_amount, expected) == expected
 
 

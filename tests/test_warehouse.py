@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from importlib import import_module
 from pathlib import Path
+from pkgutil import walk_packages
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+import tillhouse
 from tests.support import Stopped, reopen, rows_of, stopping_before_commit, write_parquet
 from tillhouse.schemas import LONG, TableSpec, columns
-from tillhouse.session import with_defaults
-from tillhouse.sources.scratch import materialize, shared_root
+from tillhouse.session import run_together, with_defaults
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
+from tillhouse.tables import ALL_TABLES
 
 NUMBERS = TableSpec("stages", "numbers", columns(id=LONG))
 BATCHES = TableSpec("stages", "batches", columns(id=LONG), partition_column="batch")
@@ -101,6 +106,32 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(root in Path(f.removeprefix("file:")).parents for f in files)
 
 
+def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
+    before = materialize(spark.range(2))
+    with scratch_scope():
+        made = run_together(spark, 2 * [lambda: scratch_folder(spark, "step")])
+        assert all(Folder(spark, path).exists() for path in made)
+    after = scratch_folder(spark, "after")
+    assert not any(Folder(spark, path).exists() for path in made)
+    assert ids(before) == [0, 1] and Folder(spark, after).exists()
+
+
+def test_replaced_partitions_are_reported_as_unused(spark, warehouse):
+    table = warehouse.table(BATCHES)
+    first = table.write_split(spark.range(4), F.col("id") % 2)
+    table.commit(first)
+    table.append(spark.range(1), "0")
+    assert table.unused_folders() == [first["0"]]
+
+
+def test_every_declared_table_is_listed_once():
+    names = [found.name for found in walk_packages(tillhouse.__path__, "tillhouse.")]
+    modules = [import_module(name) for name in names if name != "tillhouse.__main__"]
+    declared = [v for module in modules for v in vars(module).values() if isinstance(v, TableSpec)]
+    assert all(spec in ALL_TABLES for spec in declared)
+    assert len({(spec.namespace, spec.name) for spec in ALL_TABLES}) == len(ALL_TABLES)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

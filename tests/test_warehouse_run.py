@@ -4,14 +4,25 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import Stopped, cost, land, product, reopen, rows_of, sale, stopping_before_commit
+from tests.support import (
+    Stopped,
+    cost,
+    fill,
+    land,
+    product,
+    reopen,
+    rows_of,
+    sale,
+    stopping_before_commit,
+    write_extract,
+)
 from tillhouse.cli import main
 from tillhouse.marts.sales import MART
 from tillhouse.plans.warehouse_run import RunOptions, run_warehouse
 from tillhouse.quality.report import REPORT
 from tillhouse.registry import named_queries
 from tillhouse.schemas import COSTS, PRODUCTS, TRANS
-from tillhouse.staging.facts import STAGED_TRANS
+from tillhouse.staging.facts import STAGED_TRANS, TRANS_REJECTS, stage_transactions
 
 
 @pytest.fixture
@@ -29,7 +40,11 @@ def run(source, warehouse) -> dict[str, tuple]:
 
 
 def command(name, source, warehouse, *flags) -> int:
-    return main([name, str(source), warehouse.path, "--schema-prefix", warehouse.schema_prefix, *flags])
+    return main([name, str(source), *located(warehouse), *flags])
+
+
+def located(warehouse) -> list[str]:
+    return [warehouse.path, "--schema-prefix", warehouse.schema_prefix]
 
 
 def mart_dollars(warehouse) -> list[tuple]:
@@ -76,6 +91,33 @@ def test_strict_checks_stop_the_run_before_the_mart(source, warehouse):
     assert warehouse.table(REPORT).has_rows() and not warehouse.table(MART).is_written
 
 
+def test_a_mistyped_source_folder_stops_the_run_before_it_builds_an_empty_mart(source, warehouse):
+    assert command("run", source / "nowhere", warehouse) == 1
+    assert not warehouse.has(MART)
+
+
+def test_existing_tables_are_adopted_once_and_can_be_queried_in_sql(spark, warehouse, tmp_path):
+    for name, dollars in (("first", "7"), ("second", "9")):
+        given = write_extract(tmp_path / name, fact_trans=[sale(sales_dollars=dollars)])
+        assert command("adopt", given, warehouse) == 0
+    create = ["mart", *located(warehouse), "--public", "--mode", "create"]
+    assert [main(create), main(create)] == [0, 1]
+
+    later = reopen(warehouse, new_catalog=True)
+    select = f"SELECT total_sales_dollars FROM {later.schema_prefix}public.mview_weekly_sales"
+    assert main(["sql", *located(later), select, "--output", str(tmp_path / "out")]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(7,)]
+
+
+def test_a_folder_that_holds_only_rejects_is_still_in_use(warehouse, capsys):
+    fill(warehouse, TRANS, [sale(sku_id="unknown")])
+    stage_transactions(warehouse)
+    (earlier,) = warehouse.table(TRANS_REJECTS).folders.values()
+    stage_transactions(warehouse)
+    assert main(["unused", *located(warehouse)]) == 0
+    assert capsys.readouterr().out.split() == [earlier.rpartition("/")[0]]
+
+
 def test_a_named_query_can_be_written_out(spark, source, tmp_path):
     assert main(["query", "load_rejects", str(source), "--output", str(tmp_path / "out")]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [

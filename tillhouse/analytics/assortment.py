@@ -41,7 +41,8 @@ def abc_classes(trans: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     less than ``b_percent``, and otherwise 'C'.
     """
     net = F.col("net_dollars")
-    totals = trans.where(is_filled("sku_id")).groupBy("sku_id").agg(F.sum(dollars()).alias("net_dollars"))
+    named = trans.where(is_filled("sku_id"))
+    totals = named.groupBy("sku_id").agg(F.sum(dollars()).alias("net_dollars"))
     # All products form one group, which is sliced like any other that is too large for a task.
     entrants = totals.where(net > 0).withColumns({"ranking": F.lit("all"), "negated": -net})
     ranking = OrderedGroups.of(materialize(entrants), ["ranking"], ["negated", "sku_id"])
@@ -64,7 +65,7 @@ def abc_classes(trans: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 def dormant(
     products: DataFrame, trans: DataFrame, calendar: DataFrame, min_idle_days: int = 91
 ) -> DataFrame:
-    """Sellable goods that never sold, or not for ``min_idle_days`` before the latest sale of all."""
+    """Sellable goods that never sold, or not for ``min_idle_days`` before the last sale of all."""
     sales = with_calendar(trans.where(is_sale()), calendar, "cal_date")
     last_sales = materialize(sales.groupBy("sku_id").agg(F.max("cal_date").alias("last_sold")))
     report_date = last_sales.agg(F.max("last_sold")).scalar()
@@ -90,12 +91,12 @@ def priced_sales(trans: DataFrame) -> DataFrame:
 
 
 def price_outliers(trans: DataFrame, factor: float = 3) -> DataFrame:
-    """Sales priced at over ``factor`` times their product's exact median, or under that part of it."""
+    """Sales priced above or below their product's exact median by more than ``factor``."""
     price, median = F.col("unit_price"), F.col("median_price")
     unit_price = ratio(F.col("dollars"), F.col("units")).alias("unit_price")
     lines = priced_sales(trans).select("order_id", "line_id", "sku_id", unit_price)
     counts = materialize(lines.groupBy("sku_id", "unit_price").count())
-    medians = exact_medians(counts, ["sku_id"], "unit_price", "count").toDF("sku_id", "median_price")
+    medians = exact_medians(counts, ["sku_id"], "unit_price", "count", name="median_price")
     limit = factor * _ROUNDING_ALLOWANCE
     compared = lookup(lines, materialize(medians), ["sku_id"], keys_like=trans.where(is_sale()))
     return compared.where((price > median * limit) | (price * limit < median))

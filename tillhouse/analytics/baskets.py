@@ -13,7 +13,7 @@ from tillhouse.operators.ordered import exact_medians
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.schemas import DOUBLE
 from tillhouse.sources.scratch import materialize
-from tillhouse.staging.dimensions import product_levels
+from tillhouse.staging.dimensions import with_product_levels
 
 
 def basket_metrics(trans: DataFrame) -> DataFrame:
@@ -29,7 +29,9 @@ def basket_metrics(trans: DataFrame) -> DataFrame:
     )
     by_value = materialize(
         baskets.groupBy("pos_site_id", "value").agg(
-            F.count("*").alias("baskets"), F.sum("lines").alias("lines"), F.sum("skus").alias("skus")
+            F.count("*").alias("baskets"),
+            F.sum("lines").alias("lines"),
+            F.sum("skus").alias("skus"),
         )
     )
     count = F.sum("baskets")
@@ -39,9 +41,8 @@ def basket_metrics(trans: DataFrame) -> DataFrame:
         ratio(F.sum("skus"), count).alias("mean_skus"),
         ratio(F.sum(F.col("value") * F.col("baskets")), count).alias("mean_dollars"),
     )
-    medians = exact_medians(by_value, ["pos_site_id"], "value", "baskets")
-    both = join_null_safe(means, medians, ["pos_site_id"], "inner")
-    return both.withColumnRenamed("median", "median_dollars")
+    medians = exact_medians(by_value, ["pos_site_id"], "value", "baskets", name="median_dollars")
+    return join_null_safe(means, medians, ["pos_site_id"], "inner")
 
 
 def style_pairs(trans: DataFrame, products: DataFrame, min_baskets: int = 5) -> DataFrame:
@@ -52,7 +53,8 @@ def style_pairs(trans: DataFrame, products: DataFrame, min_baskets: int = 5) ->
     members = materialize(_basket_items(trans, products, "styl_id").distinct())
     basket_count = members.agg(F.count_distinct("basket")).scalar()
     popularity = materialize(members.groupBy("item").count())
-    pairs = materialize(frequent_pairs(members, min_baskets)).toDF("style_a", "style_b", "baskets_both")
+    found = frequent_pairs(members, min_baskets)
+    pairs = materialize(found.toDF("style_a", "style_b", "baskets_both"))
     described = pairs
     for side in ("a", "b"):
         counts = popularity.toDF(f"style_{side}", f"baskets_{side}")
@@ -65,7 +67,7 @@ def style_pairs(trans: DataFrame, products: DataFrame, min_baskets: int = 5) ->
 def subcategory_sets(
     trans: DataFrame, products: DataFrame, min_baskets: int = 10, one_in: int = 1000
 ) -> DataFrame:
-    """All sets of subcategories found in at least ``min_baskets`` orders, and ``one_in`` so many."""
+    """All sets of subcategories in at least ``min_baskets`` orders, and ``one_in`` so many."""
     # However long an order is, its set is bounded by the number of subcategories.
     contents = (
         _basket_items(trans, products, "subcat_id")
@@ -88,6 +90,5 @@ def _basket_lines(trans: DataFrame) -> DataFrame:
 
 def _basket_items(trans: DataFrame, products: DataFrame, level: str) -> DataFrame:
     """A (``basket``, ``item``) row for each sale whose product has an id at this level."""
-    items = product_levels(products, level).dropna()
-    lines = lookup(_basket_lines(trans), items, ["sku_id"], "inner")
-    return lines.select(F.col("order_id").alias("basket"), F.col(level).alias("item"))
+    lines = with_product_levels(_basket_lines(trans), products, level)
+    return lines.select(F.col("order_id").alias("basket"), F.col(level).alias("item")).dropna()

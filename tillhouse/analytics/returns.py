@@ -20,7 +20,7 @@ from tillhouse.operators.chains import trace_roots
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import INT, TRANS
 from tillhouse.sources.scratch import materialize
-from tillhouse.staging.dimensions import with_calendar, with_product_levels
+from tillhouse.staging.dimensions import product_levels, with_calendar
 
 # The line that a row points at, or under which it is pointed at.
 _TARGET = ["target_order", "target_line"]
@@ -81,12 +81,19 @@ def chain_roots(trans: DataFrame) -> DataFrame:
 
 
 def return_rates(trans: DataFrame, products: DataFrame) -> DataFrame:
-    """Per style, units sold and returned and dollars refunded. Returns count whatever their sign."""
-    lines = with_product_levels(trans.where(is_outbound() | is_return()), products, "styl_id")
-    styles = lines.groupBy("styl_id").agg(
-        sum_or_zero(F.when(is_outbound(), units())).alias("sold_units"),
-        sum_or_zero(F.when(is_return(), F.abs(units()))).alias("returned_units"),
-        sum_or_zero(F.when(is_return(), F.abs(dollars()))).alias("refunded_dollars"),
+    """Per style, units sold and returned and dollars refunded. Returns count with either sign."""
+    measures = {
+        "sold_units": F.when(is_outbound(), units()),
+        "returned_units": F.when(is_return(), F.abs(units())),
+        "refunded_dollars": F.when(is_return(), F.abs(dollars())),
+    }
+    styles = (
+        trans.where(is_outbound() | is_return())
+        .groupBy("sku_id")
+        .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
+        .join(product_levels(products, "styl_id"), "sku_id", "left")
+        .groupBy("styl_id")
+        .agg(*(sum_or_zero(name).alias(name) for name in measures))
     )
     sold = F.col("sold_units")
     return styles.withColumn("return_rate", F.when(sold > 0, ratio(F.col("returned_units"), sold)))
@@ -99,4 +106,5 @@ def _with_target(rows: DataFrame) -> DataFrame:
 def _pointed_at(lines: DataFrame, pointers: DataFrame) -> DataFrame:
     """The few ``lines`` that any of the ``pointers`` names, with their key as a target."""
     targets = materialize(pointers.select(*_TARGET).dropna().distinct())
-    return lookup(lines.withColumnsRenamed(dict(zip(TRANS.key, _TARGET))), targets, _TARGET, "left_semi")
+    renamed = lines.withColumnsRenamed(dict(zip(TRANS.key, _TARGET)))
+    return lookup(renamed, targets, _TARGET, "left_semi")

@@ -7,23 +7,27 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import discount, dollars, is_sale
 from tillhouse.functions.values import date_of_time, is_filled, ratio, sum_or_zero
-from tillhouse.loading.merge import keyed_lines, latest_per_key
+from tillhouse.loading.merge import latest_per_key
 from tillhouse.marts.sales import line_amounts, sums_of_totals
 from tillhouse.operators.frames import greatest_per_key, rollup_by_depth, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import DELIVERY_ORDER, PRODUCTS
+from tillhouse.sources.delimited import keyed_lines
 from tillhouse.sources.scratch import materialize
 from tillhouse.staging.dimensions import product_levels, with_calendar, with_product_levels
 
 
 def sales_rollup(trans: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines and totals by subcategory, category, department and company; all depths add up."""
+    """Lines and totals by subcategory, category, department and company; all depths add up.
+
+    Products are totalled first, so the hierarchy meets a row per product, however hot that is.
+    """
     path = ["dept_id", "cat_id", "subcat_id"]
+    sold = line_amounts(trans).groupBy("sku_id").agg(F.count("*").alias("lines"), *sums_of_totals())
     known = products.where(is_filled("sku_id")).select("sku_id", *path)
-    placed = lookup(line_amounts(trans), greatest_per_key(known, ["sku_id"], path), ["sku_id"])
-    leaves = materialize(placed.groupBy(*path).agg(F.count("*").alias("lines"), *sums_of_totals()))
-    lines = F.coalesce(F.sum("lines"), F.lit(0)).alias("lines")
-    return rollup_by_depth(leaves, path, lines, *sums_of_totals())
+    placed = sold.join(greatest_per_key(known, ["sku_id"], path), "sku_id", "left")
+    totals = [F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"), *sums_of_totals()]
+    return rollup_by_depth(materialize(placed.groupBy(*path).agg(*totals)), path, *totals)
 
 
 def category_moves(trans: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
+from enum import StrEnum
 
-from tillhouse.loading.loader import LoadError, OnBadLine
-from tillhouse.loading.merge import merge_lines
-from tillhouse.marts.sales import BuildMode, MartExistsError
-from tillhouse.marts.upkeep import restate
+from pyspark.sql import DataFrame
+
+from tillhouse.loading.load_log import OnBadLine
+from tillhouse.loading.loader import LoadError
+from tillhouse.marts.sales import MART, PUBLIC_MART, BuildMode, MartExistsError, build_mart
+from tillhouse.plans.corrections import merge_new_files
 from tillhouse.plans.warehouse_run import RunOptions, run_warehouse
 from tillhouse.quality.report import QualityError
 from tillhouse.registry import named_queries
-from tillhouse.schemas import FEEDS, TRANS
 from tillhouse.session import build_session
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.hierarchy import LevelRows, StagingError
+from tillhouse.tables import open_warehouse, unused_folders
 
 log = logging.getLogger("tillhouse")
 
@@ -30,13 +33,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.command(args)
-    except (LoadError, QualityError, StagingError, MartExistsError) as error:
+    except (LoadError, QualityError, StagingError, MartExistsError, FileNotFoundError) as error:
         log.error("stopped: %s", error)
         return 1
     return 0
 
 
 def _run(args: argparse.Namespace) -> None:
+    """Load, check and stage the data, and build the mart."""
     options = RunOptions(**{field.name: getattr(args, field.name) for field in fields(RunOptions)})
     report = run_warehouse(build_session(args.master), args.source, args.warehouse, options)
     report.tables.show(truncate=False)
@@ -44,49 +48,80 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _merge(args: argparse.Namespace) -> None:
-    spark = build_session(args.master)
-    source = Extract(spark, args.source)
-    warehouse = Warehouse(spark, args.warehouse, args.schema_prefix)
-    for feed in filter(source.has_deliveries, FEEDS):
-        if feed is TRANS:
-            restate(warehouse, source.lines(feed))
-        else:
-            merge_lines(warehouse, feed, source.lines(feed))
-        log.info("%s: merged", feed.name)
+    """Apply new files as corrections, and restate the mart."""
+    merge_new_files(_source(args), _warehouse(args))
+
+
+def _adopt(args: argparse.Namespace) -> None:
+    """Fill empty raw tables with existing Parquet tables."""
+    for feed in _source(args).attach_to(_warehouse(args)):
+        log.info("%s: adopted", feed.name)
+
+
+def _mart(args: argparse.Namespace) -> None:
+    """Build the sales mart alone."""
+    spec = PUBLIC_MART if args.public else MART
+    log.info("%s.%s: %s", spec.namespace, spec.name, build_mart(_warehouse(args), args.mode, spec))
+
+
+def _sql(args: argparse.Namespace) -> None:
+    """Run a SQL query on the warehouse's tables."""
+    warehouse = open_warehouse(build_session(args.master), args.warehouse, args.schema_prefix)
+    _deliver(warehouse.spark.sql(args.statement), args)
+
+
+def _unused(args: argparse.Namespace) -> None:
+    """List the folders that no table uses any more."""
+    for folder in unused_folders(_warehouse(args)):
+        print(folder)
 
 
 def _query(args: argparse.Namespace) -> None:
-    result = named_queries()[args.name](build_session(args.master), args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    """Run a named query on an input folder."""
+    _deliver(named_queries()[args.name](build_session(args.master), args.data), args)
 
 
 def _list(args: argparse.Namespace) -> None:
+    """List the named queries."""
     for name, query in named_queries().items():
         print(f"{name:<29}{query.__doc__.splitlines()[0]}")
 
 
+def _source(args: argparse.Namespace) -> Extract:
+    return Extract(build_session(args.master), args.source)
+
+
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(args.master), args.warehouse, args.schema_prefix)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail warehouse on Spark.")
     parser.add_argument("--master", help="Spark master; by default, what spark-submit was given")
     commands = parser.add_subparsers(required=True)
 
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("source", help="folder with the deliveries in trans/, avgs/ and hier/")
-    folders.add_argument("warehouse", help="folder of the warehouse; created if absent")
-    folders.add_argument("--schema-prefix", default="", help="put before the SQL schema names")
-
-    run = commands.add_parser("run", parents=[folders], help="load, check, stage and aggregate")
-    run.set_defaults(command=_run)
-    for flag, default, meaning in [
-        ("--on-bad-line", OnBadLine.SKIP_LINE, "what a line that can't be loaded takes with it"),
-        ("--level-rows", LevelRows.DISTINCT, "which rows the hierarchy's level tables get"),
-        ("--mart-mode", BuildMode.IF_ABSENT, "what to do if the mart exists"),
-    ]:
-        kind = type(default)
-        run.add_argument(flag, type=kind, choices=list(kind), default=default, help=meaning)
+    source, warehouse, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    source.add_argument("source", help="input folder, with deliveries in trans/, avgs/ and hier/")
+    warehouse.add_argument("warehouse", help="folder of the warehouse")
+    warehouse.add_argument("--schema-prefix", default="", help="put before the SQL schema names")
+    output.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
+
+    def command(name: str, action: Callable, *shared: argparse.ArgumentParser):
+        added = commands.add_parser(name, parents=shared, help=action.__doc__)
+        added.set_defaults(command=action)
+        return added
+
+    run = command("run", _run, source, warehouse)
+    _add_choice(run, "--on-bad-line", OnBadLine.SKIP_LINE, "what a bad line takes with it")
+    _add_choice(run, "--level-rows", LevelRows.DISTINCT, "which rows the level tables get")
+    _add_choice(run, "--mart-mode", BuildMode.IF_ABSENT, "what to do if the mart exists")
     for flag, meaning in [
         ("--fail-on-violations", "stop after the quality report if any check fails"),
         ("--stage-facts", "also stage transactions and costs"),
@@ -94,14 +129,24 @@ def _parser() -> argparse.ArgumentParser:
     ]:
         run.add_argument(flag, action="store_true", help=meaning)
 
-    merge = commands.add_parser("merge", parents=[folders], help="apply deliveries as corrections")
-    merge.set_defaults(command=_merge)
+    command("merge", _merge, source, warehouse)
+    command("adopt", _adopt, source, warehouse)
+
+    mart = command("mart", _mart, warehouse)
+    _add_choice(mart, "--mode", BuildMode.REFRESH, "what to do if the mart exists")
+    mart.add_argument("--public", action="store_true", help="build it beside the raw tables")
 
-    query = commands.add_parser("query", help="run a named query")
-    query.set_defaults(command=_query)
+    command("sql", _sql, warehouse, output).add_argument("statement", help="a SELECT statement")
+    command("unused", _unused, warehouse)
+
+    query = command("query", _query, output)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("data", help="input folder")
-    query.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
 
-    commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
+    command("list", _list)
     return parser
+
+
+def _add_choice(parser: argparse.ArgumentParser, flag: str, default: StrEnum, meaning: str) -> None:
+    kind, explained = type(default), f"{meaning} (default: {default})"
+    parser.add_argument(flag, type=kind, choices=list(kind), default=default, help=explained)

@@ -60,6 +60,10 @@ def has_blank(feed: Feed) -> Column:
     return any_of(is_blank(field) for field in feed.schema)
 
 
+def lacks_required(feed: Feed) -> Column:
+    return any_of(is_blank(field) for field in feed.schema if field.name not in feed.optional)
+
+
 def has_unreadable_amount(feed: Feed) -> Column:
     return any_of(is_unreadable(feed.schema[name]) for name in feed.amounts)
 

@@ -20,7 +20,7 @@ from tillhouse.sources.scratch import materialize
 
 
 def earliest_files(lines: DataFrame, share: float) -> DataFrame:
-    """All lines of about this ``share`` of the files, oldest first, to work off a backlog in steps."""
+    """The lines of the oldest files, about this ``share`` of all, to take a backlog in steps."""
     arrivals = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
     cutoff = arrivals.agg(F.percentile_approx("arrived_at", share)).scalar()
     earliest = arrivals.where(F.col("arrived_at") <= cutoff).select("file_name")
@@ -114,7 +114,7 @@ def find_resent_files(lines: DataFrame) -> DataFrame:
 
 
 def _digests(content: DataFrame) -> DataFrame:
-    """Per file, the sum of the hashes of each line with its position, so that tasks can share it."""
+    """Per file, the sum of the hashes of each line with its position. Tasks can share a sum."""
     in_order = OrderedGroups.of(content, ["file_name"], ["line_no"])
     numbered = in_order.with_running_sums(position=F.lit(1)).rows
     line_hash = F.sha2(F.concat_ws(":", F.col("position").cast(STRING), "line_text"), 256)

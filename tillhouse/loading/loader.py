@@ -1,90 +1,37 @@
-"""Appending delivered lines to a raw table, without ever loading anything twice.
-
-A load quarantines its bad lines and logs a status per file before it commits its rows. Loads are
-numbered, and the raw table records the number together with the rows. A load that stops earlier
-never happened: the next one takes its number and replaces its log entries.
-"""
+"""Appending delivered lines to a raw table, without ever loading anything twice."""
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
-from enum import StrEnum
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.loading.quarantine import quarantine
-from tillhouse.operators.joins import lookup
-from tillhouse.schemas import AUDIT, LONG, STRING, Feed, TableSpec, columns
+from tillhouse.loading.load_log import (
+    LoadCounts,
+    OnBadLine,
+    last_load_no,
+    record_load,
+    unloaded_lines,
+    without_files,
+)
+from tillhouse.schemas import LONG, STRING, Feed, columns
 from tillhouse.session import run_together
-from tillhouse.sources.delimited import SKIPPED, good_lines, is_good, is_rejected, parse_lines
-from tillhouse.sources.scratch import materialize_and_total
+from tillhouse.sources.delimited import is_good, parse_lines
 from tillhouse.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-FINISHED = "FINISHED"
-FAILED = "FAILED"
-
 # Stored beside a raw table's own columns: where each row came from, and with which load.
 LINEAGE = columns(file_name=STRING, line_no=LONG, load_no=STRING)
 
-_LOG_COLUMNS = columns(
-    file_name=STRING,
-    status=STRING,
-    data_lines=LONG,
-    bad_lines=LONG,
-    first_bad_line=LONG,
-    loaded_rows=LONG,
-)
-
-
-class OnBadLine(StrEnum):
-    """What a line that can't be loaded takes with it. It is quarantined in any case."""
-
-    SKIP_LINE = "skip_line"
-    FAIL_FILE = "fail_file"
-    FAIL_LOAD = "fail_load"
-
 
 class LoadError(RuntimeError):
     """A strict load met a bad line, and loaded nothing."""
 
 
-@dataclass(frozen=True)
-class LoadCounts:
-    """What became of a load's lines. The four counts add up to all of them."""
-
-    loaded: int
-    rejected: int
-    withheld: int  # good lines of files that failed
-    skipped: int  # headers and empty lines
-
-
-def load_log_table(feed: Feed) -> TableSpec:
-    return TableSpec(AUDIT, f"{feed.name}_loads", _LOG_COLUMNS, partition_column="load_no")
-
-
-def last_load_no(raw: Table) -> int:
-    return raw.marks.get("load_no", 0)
-
-
-def load_log(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The status of each file in each load that ran to its end."""
-    last = last_load_no(warehouse.table(feed.table))
-    return warehouse.table(load_log_table(feed)).read({str(n) for n in range(1, last + 1)})
-
-
-def unloaded_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFrame:
-    """The lines of the files that no load has finished yet."""
-    if not last_load_no(warehouse.table(feed.table)):
-        return lines
-    return _without_files(lines, load_log(warehouse, feed).where(F.col("status") == FINISHED))
-
-
 def load_if_empty(
     warehouse: Warehouse, feed: Feed, lines: DataFrame, on_bad_line: OnBadLine = OnBadLine.SKIP_LINE
 ) -> LoadCounts | None:
@@ -111,87 +58,33 @@ def load_lines(
 ) -> LoadCounts:
     """Append lines as one load. ``marks`` are committed to the raw table with the rows."""
     on_bad_line = OnBadLine(on_bad_line)
-    raw = warehouse.table(feed.table)
+    raw, parsed = warehouse.table(feed.table), parse_lines(lines, feed)
     load_no = last_load_no(raw) + 1
-    audit = partial(_audit, warehouse, feed, lines, on_bad_line, load_no)
-
-    def write(accepted: DataFrame) -> str:
-        rows = good_lines(accepted, feed).drop("arrived_at")
-        return raw.write(rows.withColumn("load_no", F.lit(str(load_no))))
+    record = partial(record_load, warehouse, feed, parsed, load_no, on_bad_line)
+    good = parsed.where(is_good())
 
     if on_bad_line is OnBadLine.SKIP_LINE:
-        (counts, _), folder = run_together(warehouse.spark, [audit, partial(write, lines)])
+        write = partial(write_load, raw, good, load_no)
+        (counts, _), folder = run_together(warehouse.spark, [record, write])
     else:
-        counts, failed_files = audit()
+        counts, failed_files = record()
         if counts.rejected and on_bad_line is OnBadLine.FAIL_LOAD:
             raw.commit(raw.folders, load_no=load_no)
             raise LoadError(f"{feed.name}: {counts.rejected} bad lines; nothing is loaded")
-        folder = write(_without_files(lines, failed_files))
+        folder = write_load(raw, without_files(good, failed_files), load_no)
 
     raw.commit(raw.folders | {str(load_no): folder}, load_no=load_no, **marks)
     log.info("%s, load %d: %s", feed.name, load_no, counts)
     return counts
 
 
+def write_load(raw: Table, lines: DataFrame, load_no: int) -> str:
+    """Write good, parsed lines with their lineage into a folder that is ready to be committed."""
+    rows = lines.withColumn("load_no", F.lit(str(load_no)))
+    return raw.write(rows.select(*raw.spec.names, *LINEAGE.names))
+
+
 def rows_with_origin(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """A raw table, with the file and line that each row was loaded from, where that is known."""
     rows = warehouse.table(feed.table).read(also=LINEAGE)
     return rows.select("file_name", "line_no", *feed.names)
-
-
-def _audit(
-    warehouse: Warehouse, feed: Feed, lines: DataFrame, on_bad_line: OnBadLine, load_no: int
-) -> tuple[LoadCounts, DataFrame]:
-    """Quarantine a load's bad lines and log its files. Returns its counts and its failed files."""
-    findings, (good, rejected, skipped) = materialize_and_total(
-        _inspect(lines, feed), _lines(is_good()), _lines(is_rejected()), _lines(_is_skipped())
-    )
-    if rejected:
-        rejects = findings.where(is_rejected()).withColumnRenamed("verdict", "reason")
-        quarantine(warehouse, feed, rejects)
-
-    fails = {
-        OnBadLine.SKIP_LINE: F.lit(False),
-        OnBadLine.FAIL_FILE: F.col("bad_lines") > 0,
-        OnBadLine.FAIL_LOAD: F.lit(rejected > 0),
-    }[on_bad_line]
-    files = warehouse.table(load_log_table(feed)).append(_statuses(findings, fails), str(load_no))
-
-    loaded = good
-    if rejected and on_bad_line is not OnBadLine.SKIP_LINE:
-        loaded = files.agg(F.sum("loaded_rows")).first()[0]
-    counts = LoadCounts(loaded, rejected, good - loaded, skipped)
-    return counts, files.where(F.col("status") == FAILED)
-
-
-def _inspect(lines: DataFrame, feed: Feed) -> DataFrame:
-    """In one pass, a row for each rejected line, and per file a count of the others by verdict."""
-    details = ("line_no", "field_count", "line_text")
-    if_rejected = [F.when(is_rejected(), F.col(name)).alias(name) for name in details]
-    groups = parse_lines(lines, feed).groupBy("file_name", "verdict", *if_rejected)
-    return groups.agg(F.count("*").alias("lines"))
-
-
-def _statuses(findings: DataFrame, fails: Column) -> DataFrame:
-    files = findings.groupBy("file_name").agg(
-        _lines(~_is_skipped()).alias("data_lines"),
-        _lines(is_rejected()).alias("bad_lines"),
-        F.min("line_no").alias("first_bad_line"),
-    )
-    outcome = {
-        "status": F.when(fails, FAILED).otherwise(FINISHED),
-        "loaded_rows": F.when(fails, 0).otherwise(F.col("data_lines") - F.col("bad_lines")),
-    }
-    return files.withColumns(outcome).select(*_LOG_COLUMNS.names)
-
-
-def _without_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    return lookup(lines, files.select("file_name"), ["file_name"], "left_anti")
-
-
-def _is_skipped() -> Column:
-    return F.col("verdict") == SKIPPED
-
-
-def _lines(condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col("lines"))), F.lit(0))

@@ -8,18 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.retail import has_key
-from tillhouse.loading.loader import LINEAGE
-from tillhouse.loading.quarantine import quarantine, rejected_lines
+from tillhouse.loading.load_log import last_load_no, record_load
+from tillhouse.loading.loader import LINEAGE, write_load
 from tillhouse.operators.frames import greatest_per_key, union_all
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.keys import with_key_flag
 from tillhouse.schemas import DELIVERY_ORDER, Feed
 from tillhouse.session import run_together
-from tillhouse.sources.delimited import good_lines
+from tillhouse.sources.delimited import keyed_lines, parse_lines
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import BASE, Warehouse
 
@@ -70,11 +71,6 @@ class MergeResult:
         )
 
 
-def keyed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The good lines that name a whole key."""
-    return good_lines(lines, feed).where(has_key(feed))
-
-
 def latest_per_key(changes: DataFrame, feed: Feed) -> DataFrame:
     """Of the lines with one key, the one that was delivered last."""
     return greatest_per_key(changes, feed.key, DELIVERY_ORDER)
@@ -85,31 +81,51 @@ def merge_lines(
 ) -> MergeResult:
     """Replace the stored rows of each delivered key by its latest line, and add new keys.
 
-    Bad and keyless lines are quarantined. The table switches to its merged state in one step, so
-    a merge that stopped or ran before can simply be run again. ``note`` names the columns of the
-    replaced rows that the result should remember.
+    A merge is logged like a load, and its bad and keyless lines are quarantined. The table switches
+    to its merged state in one step, so a merge that stopped or ran before can simply be run again.
+    ``note`` names the columns of the replaced rows that the result should remember.
     """
-    table = warehouse.table(feed.table)
-    partition = f"merge{table.version + 1}"
-    latest = latest_per_key(keyed_lines(lines, feed), feed).drop("arrived_at")
+    raw = warehouse.table(feed.table)
+    load_no = last_load_no(raw) + 1
     folder, _ = run_together(
         warehouse.spark,
         [
-            lambda: table.write(latest.withColumn("load_no", F.lit(partition))),
-            lambda: quarantine(warehouse, feed, rejected_lines(lines, feed, need_key=True)),
+            partial(write_load, raw, latest_per_key(keyed_lines(lines, feed), feed), load_no),
+            partial(record_load, warehouse, feed, parse_lines(lines, feed, need_key=True), load_no),
         ],
     )
-    applied = table.scan([folder], also=LINEAGE)
+    applied = raw.scan([folder], also=LINEAGE)
 
     noted = [name for name in note if name not in feed.key]
-    load_no = F.coalesce("load_no", F.lit(BASE))
-    matches = lookup(table.read(also=LINEAGE), applied.select(*feed.key), feed.key, "left_semi")
-    replaced = materialize(matches.groupBy(*feed.key, *noted, load_no.alias("load_no")).count())
+    own_load = F.coalesce("load_no", F.lit(BASE))
+    matches = lookup(raw.read(also=LINEAGE), applied.select(*feed.key), feed.key, "left_semi")
+    replaced = materialize(matches.groupBy(*feed.key, *noted, own_load.alias("load_no")).count())
+
+    touched = set(replaced.agg(F.collect_set("load_no")).first()[0])
+    keys = replaced.select(*feed.key)
+    stored = raw.read(touched, LINEAGE)
+    survivors = lookup(stored, keys.distinct(), feed.key, "left_anti", size_like=keys)
+    kept = raw.folders_except(touched) | raw.write_split(survivors, own_load)
+
+    raw.commit(kept | {str(load_no): folder}, load_no=load_no)
+    return MergeResult(feed, noted, raw.scan(list(kept.values())), applied, replaced)
 
-    touched = {row.load_no for row in replaced.select("load_no").distinct().collect()}
-    replaced_keys = replaced.select(*feed.key).distinct()
-    survivors = lookup(table.read(touched, LINEAGE), replaced_keys, feed.key, "left_anti")
-    kept = table.folders_except(touched) | table.write_split(survivors, load_no)
 
-    table.commit(kept | {partition: folder})
-    return MergeResult(feed, noted, table.scan(list(kept.values())), applied, replaced)
+def preview_merge(stored: DataFrame, lines: DataFrame, feed: Feed) -> DataFrame:
+    """Per file, how many keyed lines are new to the ``stored`` table, repeat it or correct it.
+
+    Nothing is changed. A file can't tell null from ``''``, so for text the two count as equal.
+    """
+    delivered = materialize(keyed_lines(lines, feed).select("file_name", *feed.names))
+    keys = delivered.select(*feed.key)
+    addressed = lookup(stored, keys.distinct(), feed.key, "left_semi", size_like=keys)
+    rivals = materialize(addressed.fillna("").distinct())
+
+    flagged = with_key_flag(delivered, rivals.select(*feed.key).distinct(), "is_known")
+    flagged = with_key_flag(flagged, rivals, "is_repeat", keys_like=delivered)
+    is_known, is_repeat = F.col("is_known"), F.col("is_repeat")
+    return flagged.groupBy("file_name").agg(
+        F.count_if(~is_known).alias("new_lines"),
+        F.count_if(is_repeat).alias("repeats"),
+        F.count_if(is_known & ~is_repeat).alias("corrections"),
+    )

@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.functions.retail import has_key
 from tillhouse.schemas import AUDIT, INT, LONG, STRING, Feed, TableSpec, columns
-from tillhouse.sources.delimited import is_good, is_rejected, parse_lines
+from tillhouse.sources.delimited import is_rejected, parse_lines
 from tillhouse.sources.warehouse import Warehouse
 
-KEYLESS = "keyless"
-
 _COLUMNS = columns(file_name=STRING, line_no=LONG, reason=STRING, field_count=INT, line_text=STRING)
 
 
@@ -19,13 +15,10 @@ def quarantine_table(feed: Feed) -> TableSpec:
     return TableSpec(AUDIT, f"{feed.name}_quarantine", _COLUMNS, partition_column="batch_no")
 
 
-def rejected_lines(lines: DataFrame, feed: Feed, *, need_key: bool = False) -> DataFrame:
-    """The lines that can't be loaded. With ``need_key``, also those that can't be merged."""
-    reason = F.when(is_rejected(), F.col("verdict"))
-    if need_key:
-        reason = reason.when(is_good() & ~has_key(feed), KEYLESS)
-    judged = parse_lines(lines, feed).withColumn("reason", reason)
-    return judged.where(F.col("reason").isNotNull()).select(*_COLUMNS.names)
+def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The lines that can't be loaded."""
+    rejects = parse_lines(lines, feed).where(is_rejected())
+    return rejects.withColumnRenamed("verdict", "reason").select(*_COLUMNS.names)
 
 
 def quarantine(warehouse: Warehouse, feed: Feed, rejects: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.loading.deliveries import check_headers, find_resent_files, mistyped_fields
-from tillhouse.loading.loader import OnBadLine, load_if_empty, load_log, load_new_files
-from tillhouse.loading.merge import merge_lines
+from tillhouse.loading.load_log import OnBadLine, load_log
+from tillhouse.loading.loader import load_if_empty, load_new_files
+from tillhouse.loading.merge import merge_lines, preview_merge
 from tillhouse.loading.quarantine import quarantine, rejected_lines
 from tillhouse.schemas import COSTS, PRODUCTS, TRANS, Feed
 from tillhouse.sources.extract import Extract, for_each_feed
@@ -67,6 +68,12 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_feed(spark, lambda feed: find_resent_files(data.lines(feed)))
 
 
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before merging, count each file's new lines, repeats and corrections of loaded rows."""
+    data = Extract(spark, data_dir)
+    return for_each_feed(spark, lambda feed: preview_merge(data.rows(feed), data.lines(feed), feed))
+
+
 def merge_fact_trans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert delivered transactions by order line; each row is kept, inserted or updated."""
     return _merge(spark, data_dir, TRANS).select(*TRANS.names, "action")

@@ -6,13 +6,14 @@ of them. It is stored by month, so that late rows and corrections rewrite only t
 
 from __future__ import annotations
 
+from dataclasses import replace
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import discount, dollars, fiscal_month, units
-from tillhouse.schemas import DATE, INT, STAGES, STRING, TOTAL, TRANS, TableSpec, columns
+from tillhouse.schemas import DATE, INT, PUBLIC, STAGES, STRING, TOTAL, TRANS, TableSpec, columns
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.dimensions import with_calendar
 
@@ -26,6 +27,9 @@ MART = TableSpec(
     partition_column="month",
 )
 
+# A separate snapshot of the same shape, for readers who see only the raw tables' schema.
+PUBLIC_MART = replace(MART, namespace=PUBLIC)
+
 WEEK_MART = TableSpec(
     STAGES,
     "fiscal_week_sales",

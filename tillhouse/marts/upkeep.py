@@ -7,7 +7,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.retail import fiscal_month
-from tillhouse.loading.loader import LoadCounts, load_new_files
+from tillhouse.loading.load_log import LoadCounts
+from tillhouse.loading.loader import load_new_files
 from tillhouse.loading.merge import merge_lines
 from tillhouse.marts.sales import (
     KEPT,

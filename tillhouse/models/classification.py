@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import is_filled
-from tillhouse.loading.merge import keyed_lines
 from tillhouse.operators.frames import greatest_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import DELIVERY_ORDER, PRODUCTS
+from tillhouse.sources.delimited import keyed_lines
 from tillhouse.sources.scratch import materialize
 
 # Each word is taken to have been seen this often with other subcategories, so rare ones count less.

@@ -28,16 +28,19 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     *,
+    size_like: DataFrame | None = None,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Null-safe left, inner, semi or anti join to a ``side`` that has one row per key, or a few.
 
     The side is measured. If it is small, it is broadcast and ``rows`` aren't shuffled at all.
-    Otherwise both are shuffled, with the hot keys of ``rows`` salted. Measuring evaluates the
-    side, so materialize one that is costly. Finding hot keys evaluates ``rows``; if they are
-    costly, name a cheaper frame with the same mix of keys as ``keys_like``.
+    Otherwise both are shuffled, with the hot keys of ``rows`` salted.
+
+    Measuring evaluates the side. If that is costly, materialize it, or name a cheap frame that is
+    at least as large as ``size_like``. Finding hot keys evaluates ``rows``; if they are costly,
+    name a cheap frame with the same mix of keys as ``keys_like``.
     """
-    if fits_broadcast(side):
+    if fits_broadcast(side if size_like is None else size_like):
         return join_null_safe(rows, F.broadcast(side), keys, how)
     # The hint keeps Spark from broadcasting after all, on the strength of compressed file sizes.
     hot = find_hot_keys(rows if keys_like is None else keys_like, keys)

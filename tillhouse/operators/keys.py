@@ -42,10 +42,10 @@ def orphan_rows(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, unknown_keys(rows, known, keys), keys, "left_semi")
 
 
-def with_key_flag(
-    rows: DataFrame, listed: DataFrame, flag: str, *, keys_like: DataFrame | None = None
-) -> DataFrame:
-    """All rows, with a ``flag`` saying whether their key is among the distinct ``listed`` ones."""
-    side = listed.withColumn(flag, F.lit(True))
-    flagged = lookup(rows, side, listed.columns, keys_like=keys_like)
+def with_key_flag(rows: DataFrame, listed: DataFrame, flag: str, **cheaper: DataFrame) -> DataFrame:
+    """All rows, with a ``flag`` saying whether their key is among the distinct ``listed`` ones.
+
+    ``cheaper`` takes the ``size_like`` and ``keys_like`` of :func:`lookup`.
+    """
+    flagged = lookup(rows, listed.withColumn(flag, F.lit(True)), listed.columns, **cheaper)
     return flagged.withColumn(flag, F.col(flag).isNotNull())

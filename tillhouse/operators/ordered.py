@@ -111,8 +111,10 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def exact_medians(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Each group's ``median``: its middle value, or the mean of the middle two.
+def exact_medians(
+    counts: DataFrame, keys: Sequence[str], value: str, weight: str, name: str = "median"
+) -> DataFrame:
+    """Each group's median as ``name``: its middle value, or the mean of the middle two.
 
     ``counts`` has a row per group and distinct ``value``, whose ``weight`` says how often it
     occurs. Unlike Spark's ``median``, this never holds a group's values in memory.
@@ -120,4 +122,4 @@ def exact_medians(counts: DataFrame, keys: Sequence[str], value: str, weight: st
     ranked = OrderedGroups.of(counts, keys, [value]).with_running_sums(through=F.col(weight)).rows
     through, total = F.col("through"), F.col("through_total")
     middle = ranked.where((2 * through >= total) & (2 * (through - F.col(weight)) <= total))
-    return middle.groupBy(*keys).agg(((F.min(value) + F.max(value)) / 2).alias("median"))
+    return middle.groupBy(*keys).agg(((F.min(value) + F.max(value)) / 2).alias(name))

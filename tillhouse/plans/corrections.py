@@ -1,0 +1,30 @@
+"""Taking new deliveries as corrections: each line replaces the stored rows with its key."""
+
+from __future__ import annotations
+
+import logging
+from functools import partial
+
+from tillhouse.loading.load_log import unloaded_lines
+from tillhouse.loading.merge import merge_lines
+from tillhouse.marts.upkeep import restate
+from tillhouse.schemas import FEEDS, TRANS, Feed
+from tillhouse.session import run_together
+from tillhouse.sources.extract import Extract
+from tillhouse.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+def merge_new_files(source: Extract, warehouse: Warehouse) -> None:
+    """Upsert the files that no load or merge has taken, and restate the mart's touched days."""
+
+    def merge(feed: Feed) -> None:
+        lines = unloaded_lines(warehouse, feed, source.lines(feed))
+        if feed is TRANS:
+            restate(warehouse, lines)
+        else:
+            merge_lines(warehouse, feed, lines)
+        log.info("%s: merged", feed.name)
+
+    run_together(source.spark, [partial(merge, f) for f in filter(source.has_deliveries, FEEDS)])

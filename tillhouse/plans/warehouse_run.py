@@ -13,7 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.loading.loader import OnBadLine, load_lines, load_new_files
+from tillhouse.loading.load_log import OnBadLine
+from tillhouse.loading.loader import load_lines, load_new_files
 from tillhouse.marts.sales import MART, BuildMode, build_mart
 from tillhouse.marts.upkeep import catch_up
 from tillhouse.operators.frames import count_rows, stack

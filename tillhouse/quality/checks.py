@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.retail import has_blank, has_unreadable_amount, landed_cost, standard_cost
 from tillhouse.functions.values import is_unreadable
 from tillhouse.operators.keys import duplicate_rows, repeated_keys, unknown_keys, with_key_flag
-from tillhouse.schemas import COSTS, FEEDS, PRODUCTS, STRING, TRANS, Feed
+from tillhouse.schemas import COSTS, FACTS, FEEDS, PRODUCTS, STRING, Feed
 from tillhouse.session import run_together
 
 # Gives a feed's raw table.
@@ -57,12 +57,12 @@ NOT_NULL = "not_null"
 
 ROW_RULES = (
     RowRule(NOT_NULL, FEEDS, has_blank),
-    RowRule("data_type", (TRANS, COSTS), has_unreadable_amount),
+    RowRule("data_type", FACTS, has_unreadable_amount),
 )
 KEY_RULES = (
     KeyRule("unique_sku", (COSTS, PRODUCTS), _repeated_products),
-    KeyRule("unique_grain", (TRANS, COSTS), _repeated_grains),
-    KeyRule("foreign_key", (TRANS, COSTS), _unknown_products),
+    KeyRule("unique_grain", FACTS, _repeated_grains),
+    KeyRule("foreign_key", FACTS, _unknown_products),
 )
 
 

@@ -43,8 +43,8 @@ def missing_values(rows: DataFrame) -> DataFrame:
             (F.count_if(cell.isNull()) + empty > 0).alias("has_missing"),
         ]
 
-    anywhere = F.exists("columns", lambda column: column["has_missing"])
-    return _per_column(rows, counts).select(F.inline("columns"), anywhere.alias("table_has_missing"))
+    anywhere = F.exists("columns", lambda column: column["has_missing"]).alias("table_has_missing")
+    return _per_column(rows, counts).select(F.inline("columns"), anywhere)
 
 
 def cardinalities(rows: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import decimals_as_doubles
 from tillhouse.operators.keys import duplicate_rows, orphan_rows
-from tillhouse.quality import checks, profile
+from tillhouse.quality import checks, completeness, plausibility, profile
 from tillhouse.quality.repair import keep_one_per_line
 from tillhouse.quality.report import run_checks
-from tillhouse.schemas import COSTS, FEEDS, PRODUCTS, TRANS
+from tillhouse.schemas import COSTS, FACTS, FEEDS, PRODUCTS, TRANS
 from tillhouse.sources.extract import Extract, for_each_feed
 
 
@@ -82,12 +82,34 @@ def fk_orphans_trans(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_violations_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the loaded amounts that aren't usable numbers."""
     data = Extract(spark, data_dir)
-    cells = for_each_feed(
-        spark, lambda feed: checks.unreadable_cells(data.rows(feed), feed), [TRANS, COSTS]
-    )
+    cells = for_each_feed(spark, lambda feed: checks.unreadable_cells(data.rows(feed), feed), FACTS)
     return cells.select("table_name", "column_name", *TRANS.key, *COSTS.key, "raw_value")
 
 
+def calendar_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fiscal days that facts name and the calendar lacks."""
+    data = Extract(spark, data_dir)
+    return for_each_feed(
+        spark, lambda feed: completeness.unknown_days(data.rows(feed), data.calendar), FACTS
+    )
+
+
+def site_trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which an open site booked nothing, a sign of lost till uploads."""
+    data = Extract(spark, data_dir)
+    return completeness.trading_gaps(data.trans, data.calendar)
+
+
+def code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find type, site and price state codes whose case or padding splits the mart's groups."""
+    return plausibility.misspelled_codes(Extract(spark, data_dir).trans)
+
+
+def cost_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag costs that aren't positive, are far from the product's usual, or fall with freight."""
+    return decimals_as_doubles(plausibility.implausible_costs(Extract(spark, data_dir).costs))
+
+
 def dedupe_fact_trans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one transaction per order line, and return the repaired table."""
     return keep_one_per_line(Extract(spark, data_dir).as_warehouse(TRANS))

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.functions.retail import lacks_required
 from tillhouse.functions.values import any_of
 from tillhouse.operators.frames import literal_rows
 from tillhouse.quality.checks import NOT_NULL, breaks, judged_rows, rule_names
@@ -60,7 +61,8 @@ def _check(warehouse: Warehouse, feed: Feed) -> dict[str, int]:
     names, counts = rule_names(feed), Observation()
     judged = judged_rows(lambda f: warehouse.table(f.table).read(), feed)
     observed = judged.observe(counts, *(F.count_if(breaks(name)).alias(name) for name in names))
-    # Every plain sale leaves its original line blank, so blanks alone don't get a row stored.
-    is_kept = any_of(F.col(breaks(name)) for name in names if name != NOT_NULL)
-    warehouse.table(violations_table(feed)).replace(observed.where(is_kept))
+    # Every plain sale leaves its original line blank. That counts, but doesn't get it stored.
+    breaks_another = any_of(F.col(breaks(name)) for name in names if name != NOT_NULL)
+    offenders = observed.where(lacks_required(feed) | breaks_another)
+    warehouse.table(violations_table(feed)).replace(offenders)
     return counts.get

@@ -47,6 +47,7 @@ class Feed:
 
     ``name`` labels the table in reports, ``stem`` names the folder that its files land in,
     ``key`` is the grain that rows are meant to have, and ``amounts`` hold quantities or money.
+    The ``optional`` columns are blank in most sound rows.
     """
 
     name: str
@@ -54,6 +55,7 @@ class Feed:
     schema: T.StructType
     key: tuple[str, ...]
     amounts: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -88,6 +90,7 @@ TRANS = Feed(
     ),
     key=("order_id", "line_id"),
     amounts=("sales_units", "sales_dollars", "discount_dollars"),
+    optional=("original_order_id", "original_line_id"),
 )
 
 COSTS = Feed(
@@ -126,7 +129,8 @@ PRODUCTS = Feed(
     key=("sku_id",),
 )
 
-FEEDS = (TRANS, COSTS, PRODUCTS)
+FACTS = (TRANS, COSTS)
+FEEDS = (*FACTS, PRODUCTS)
 
 FILE_LINES = columns(file_name=STRING, line_no=LONG, arrived_at=TIMESTAMP, line_text=STRING)
 

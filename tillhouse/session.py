@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,7 +33,7 @@ def build_session(
 
 
 def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
-    """A sibling of ``spark`` that uses ``defaults`` wherever ``spark`` has no setting of its own."""
+    """A sibling of ``spark`` that uses ``defaults`` wherever ``spark`` has no setting."""
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
     for key, value in {**defaults, **spark.conf.getAll}.items():
@@ -46,6 +47,7 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
 
     Results come back in order. Every step runs to its end before the first failure is raised.
     """
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

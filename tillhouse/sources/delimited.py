@@ -16,18 +16,19 @@ from pyspark.sql import functions as F
 from tillhouse.functions.values import any_of, is_double, is_int
 from tillhouse.operators.frames import with_columns_once
 from tillhouse.operators.joins import lookup
-from tillhouse.schemas import DOUBLE, FILE_LINES, INT, TIMESTAMP, Feed
+from tillhouse.schemas import DELIVERY_ORDER, DOUBLE, FILE_LINES, INT, TIMESTAMP, Feed
 from tillhouse.session import with_defaults
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import materialize
 
 DELIMITER = "|"
 
-# Verdicts on a line. The last two are the reasons for rejecting one.
+# Verdicts on a line. The last three are the reasons for rejecting one.
 SKIPPED = "skipped"
 GOOD = "good"
 BAD_WIDTH = "width"
 BAD_TYPE = "type"
+KEYLESS = "keyless"
 
 _FIELD_RULES = {INT: is_int, DOUBLE: is_double}
 
@@ -107,11 +108,11 @@ def field_text(feed: Feed, name: str) -> Column:
     return F.get("fields", feed.names.index(name))
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+def parse_lines(lines: DataFrame, feed: Feed, *, need_key: bool = False) -> DataFrame:
     """Every line with its ``verdict``, its ``field_count`` and the feed's typed columns.
 
     The typed columns mean something on good lines only. Text stays as it is, and empty int and
-    double fields become null. Works on streams too.
+    double fields become null. With ``need_key``, a line with an empty key field isn't good.
     """
     mistyped = any_of(
         (field_text(feed, f.name) != "") & ~_FIELD_RULES[f.dataType](field_text(feed, f.name))
@@ -122,6 +123,7 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         F.when(~is_data_line(), SKIPPED)
         .when(F.size("fields") != len(feed.schema), BAD_WIDTH)
         .when(mistyped, BAD_TYPE)
+        .when(any_of(field_text(feed, name) == "" for name in feed.key if need_key), KEYLESS)
         .otherwise(GOOD)
     )
     return with_fields(lines).select(
@@ -136,11 +138,15 @@ def is_good() -> Column:
     return F.col("verdict") == GOOD
 
 
+def is_skipped() -> Column:
+    return F.col("verdict") == SKIPPED
+
+
 def is_rejected() -> Column:
-    return F.col("verdict").isin(BAD_WIDTH, BAD_TYPE)
+    return F.col("verdict").isin(BAD_WIDTH, BAD_TYPE, KEYLESS)
 
 
-def good_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The lines that can be loaded: their place of origin and the feed's typed columns."""
-    parsed = parse_lines(lines, feed)
-    return parsed.where(is_good()).select("file_name", "line_no", "arrived_at", *feed.names)
+def keyed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The good lines that name a whole key: their place of origin and the feed's typed columns."""
+    parsed = parse_lines(lines, feed, need_key=True)
+    return parsed.where(is_good()).select(*DELIVERY_ORDER, *feed.names)

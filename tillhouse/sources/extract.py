@@ -28,6 +28,8 @@ class Extract:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        if not self.folder.exists():
+            raise FileNotFoundError(f"there is no input folder {self.folder.path}")
 
     @property
     def trans(self) -> DataFrame:
@@ -65,6 +67,14 @@ class Extract:
         """A feed's archive of lines as a stream."""
         return self._stream(_archive_entry(feed), FILE_LINES, options)
 
+    def attach_to(self, warehouse: Warehouse) -> list[Feed]:
+        """Make this folder's tables the content of the empty raw tables, and name those."""
+        offered = [feed for feed in FEEDS if self.folder.has(_table_entry(feed))]
+        taken = [feed for feed in offered if not warehouse.table(feed.table).has_rows()]
+        for feed in taken:
+            warehouse.table(feed.table).attach(self.folder.child(_table_entry(feed)))
+        return taken
+
     def as_warehouse(self, *feeds: Feed) -> Warehouse:
         """A temporary warehouse that starts with these raw tables, neither copied nor changed."""
         warehouse = Warehouse.temporary(self.spark)

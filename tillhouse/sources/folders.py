@@ -53,9 +53,16 @@ class Folder:
         """The path of an entry that nothing else uses."""
         return self.child(f"{label}-{uuid.uuid4().hex}")
 
-    def new_temporary_child(self, label: str) -> str:
-        """Make a subfolder that nothing else uses and that goes when the application ends."""
-        path = self.new_child(label)
-        self._fs.mkdirs(self._new_path(path))
-        self._fs.deleteOnExit(self._new_path(path))
-        return path
+
+class TemporaryFolder(Folder):
+    """A new folder under ``parent`` that goes when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, Folder(spark, parent).new_child(label))
+        self._made = self._new_path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import TemporaryFolder
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -22,8 +27,22 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty, shared folder that lasts as long as the application."""
-    return Folder(spark, shared_root(spark)).new_temporary_child(f"tillhouse-{label}")
+    """A new, empty, shared folder. It lasts as long as the application, or its scratch scope."""
+    folder = TemporaryFolder(spark, shared_root(spark), f"tillhouse-{label}")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends.
+
+    A job that runs for ever does each piece of work in such a scope, or it would fill the disk.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

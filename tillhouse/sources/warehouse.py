@@ -78,7 +78,7 @@ class Table:
         return self.read()
 
     def append(self, rows: DataFrame, partition: str, **marks: Any) -> DataFrame:
-        """Add rows as one partition, and return it. Adding it again replaces it, so retry freely."""
+        """Add rows as one partition, and return it. A retry replaces that partition."""
         self.commit(self.folders | {partition: self.write(rows)}, **marks)
         return self.read([partition])
 
@@ -117,10 +117,14 @@ class Table:
         """What stays of ``folders`` when these partitions are rewritten or dropped."""
         return {p: folder for p, folder in self.folders.items() if p not in partitions}
 
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self, used_elsewhere: Collection[str] = ()) -> list[str]:
         """Folders of replaced or unfinished writes. Removing them is left to the operator."""
-        written = [self.home.child(name) for name in self.home.names("data-*")]
-        return [w for w in written if not any(f.startswith(w) for f in self.folders.values())]
+        in_use, unused = {*self.folders.values(), *used_elsewhere}, []
+        for name in self.home.names("data-*"):
+            written = Folder(self.spark, self.home.child(name))
+            parts = [written.child(part) for part in written.names("part=*")]
+            unused += parts if in_use.intersection(parts) else [written.path]
+        return [folder for folder in unused if folder not in in_use]
 
     def _switch_to(self, version: int, folders: Mapping[str, str], marks: dict[str, Any]) -> None:
         self.version, self.folders, self.marks = version, dict(folders), marks
@@ -152,6 +156,10 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder, under schema names of its own."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"tmp_{uuid.uuid4().hex[:12]}_")
 
+    def has(self, spec: TableSpec) -> bool:
+        """Whether a job has ever begun to write this table."""
+        return Folder(self.spark, self.path).has(f"{spec.namespace}/{spec.name}")
+
     def table(self, spec: TableSpec) -> Table:
         """Open a table as the last finished write left it, creating schema and table if absent."""
         schema_name = self.schema_prefix + spec.namespace

@@ -14,7 +14,7 @@ from tillhouse.operators.keys import with_key_flag
 def with_calendar(
     rows: DataFrame, calendar: DataFrame, *names: str, keep_undated: bool = False
 ) -> DataFrame:
-    """Add calendar columns by ``fscldt_id``. Rows of days that it lacks go, unless they are kept."""
+    """Add calendar columns by ``fscldt_id``. Rows of days that it lacks go, unless kept."""
     # One row per day: a century takes about a megabyte, whatever the size of the facts.
     days = F.broadcast(calendar.select("fscldt_id", *names))
     return rows.join(days, "fscldt_id", "left" if keep_undated else "inner")
@@ -28,12 +28,14 @@ def product_levels(products: DataFrame, *names: str) -> DataFrame:
 
 def with_product_levels(rows: DataFrame, products: DataFrame, *names: str) -> DataFrame:
     """Add :func:`product_levels` by ``sku_id``; they are null for a blank or unknown one."""
-    return lookup(rows, product_levels(products, *names), ["sku_id"])
+    source = products.select("sku_id", *names)
+    return lookup(rows, product_levels(source, *names), ["sku_id"], size_like=source)
 
 
 def with_product_flag(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``has_product``: whether the hierarchy has the row's ``sku_id``, be it null or ``''``."""
-    return with_key_flag(rows, products.select("sku_id").distinct(), "has_product")
+    known = products.select("sku_id")
+    return with_key_flag(rows, known.distinct(), "has_product", size_like=known)
 
 
 def months_of(rows: DataFrame) -> set[str]:

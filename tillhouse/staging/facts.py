@@ -37,7 +37,7 @@ def stage_transactions(warehouse: Warehouse) -> None:
     """
     products = warehouse.table(PRODUCTS.table).read().select("sku_id", *LEVEL_KEYS)
     known = greatest_per_key(products, ["sku_id"], LEVEL_KEYS).withColumn("known", F.lit(True))
-    keyed = lookup(warehouse.table(TRANS.table).read(), known, ["sku_id"])
+    keyed = lookup(warehouse.table(TRANS.table).read(), known, ["sku_id"], size_like=products)
     reason = F.when(F.col("known").isNull(), ORPHAN)
     judged = keyed.select(*STAGED_TRANS.names, reason.alias("reason"))
     _split(warehouse, judged, STAGED_TRANS, TRANS_REJECTS)

@@ -39,7 +39,8 @@ class Level:
     @property
     def table(self) -> TableSpec:
         taken = {self.member_id, self.label, self.parent_id, *self.others}
-        return TableSpec(STAGES, self.name, columns(*(f for f in PRODUCTS.schema if f.name in taken)))
+        fields = [field for field in PRODUCTS.schema if field.name in taken]
+        return TableSpec(STAGES, self.name, columns(*fields))
 
     def member_columns(self) -> list[Column]:
         """Id, label and parent under names that all levels share."""
@@ -129,7 +130,10 @@ def require_staged(outcomes: dict[str, Exception | None]) -> None:
 
 def find_conflicts(products: DataFrame) -> DataFrame:
     """The ids of each upper level that come with more than one label or parent."""
-    members = [F.struct(F.lit(v.name).alias("table_name"), *v.member_columns()) for v in UPPER_LEVELS]
+    members = [
+        F.struct(F.lit(level.name).alias("table_name"), *level.member_columns())
+        for level in UPPER_LEVELS
+    ]
     stacked = products.select(F.inline(F.array(*members)))
     variants = stacked.groupBy(*stacked.columns).count()
     # Wrapped in a struct, null counts as a value.

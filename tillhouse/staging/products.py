@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import bare_sku, label_key
 from tillhouse.functions.values import is_filled
-from tillhouse.loading.merge import keyed_lines
 from tillhouse.operators.frames import union_all, with_columns_once
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import OrderedGroups
@@ -21,6 +20,7 @@ from tillhouse.schemas import (
     TableSpec,
     columns,
 )
+from tillhouse.sources.delimited import keyed_lines
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.dimensions import with_calendar

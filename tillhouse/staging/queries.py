@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql.types import StructField
 
 from tillhouse.functions.retail import landed_cost, standard_cost
 from tillhouse.operators.frames import decimals_as_doubles, stack
-from tillhouse.schemas import COSTS, PRODUCTS, TRANS
+from tillhouse.schemas import COSTS, FEEDS, PRODUCTS, TRANS
+from tillhouse.session import run_together
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging import facts, hierarchy, products
+from tillhouse.staging import facts, hierarchy, integrity, products
 from tillhouse.staging.hierarchy import ALL_LEVELS, PRODUCT, UPPER_LEVELS, Level, LevelRows
 
 
@@ -72,6 +74,15 @@ def stage_fact_avgs(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(staged.unionByName(rejected))
 
 
+def staged_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage all tables, then count the rows that each foreign key would lose or multiply."""
+    warehouse = Extract(spark, data_dir).as_warehouse(*FEEDS)
+    steps = [hierarchy.stage_levels, facts.stage_transactions, facts.stage_costs]
+    levels, *_ = run_together(spark, [partial(step, warehouse) for step in steps])
+    hierarchy.require_staged(levels)
+    return integrity.check_foreign_keys(warehouse)
+
+
 def duplicate_product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find products that were entered under more than one id."""
     return products.shared_labels(Extract(spark, data_dir).products)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.retail import fiscal_month, has_key, has_unreadable_amount
 from tillhouse.functions.values import all_of
+from tillhouse.loading.load_log import unloaded_lines
 from tillhouse.loading.loader import load_lines
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.schemas import AUDIT, BOOLEAN, LONG, STAGES, STRING, TRANS, Feed, TableSpec, columns
@@ -22,11 +23,12 @@ from tillhouse.staging.dimensions import months_of, with_product_flag
 from tillhouse.streaming.sinks import once_per_batch
 
 _FAULTS = ("rejected", "keyless", "bad_amounts", "orphans")
+_COUNTS = ("data_lines", *_FAULTS)
 
 SCORECARD = TableSpec(
     AUDIT,
     "fact_trans_scorecard",
-    columns(file_name=STRING, data_lines=LONG, **dict.fromkeys(_FAULTS, LONG), passed=BOOLEAN),
+    columns(file_name=STRING, **dict.fromkeys(_COUNTS, LONG), passed=BOOLEAN),
 )
 
 DISTINCT_TRANS = TableSpec(
@@ -42,7 +44,7 @@ def load_line_stream(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> Data
 def load_landing_folder(
     warehouse: Warehouse, feed: Feed, folder: str, files_per_batch: int = 1000
 ) -> DataStreamWriter:
-    """Load each delimited file that is moved into ``folder``, once.
+    """Load each delimited file that is moved into ``folder``, unless a load has taken it.
 
     The stream carries only the names of new files. Their content is read like any other load's,
     so large files are shared between tasks and rejects get their line numbers.
@@ -58,7 +60,8 @@ def load_landing_folder(
 
     def load(batch: DataFrame, **marks: int) -> None:
         if paths := [row.path for row in batch.take(files_per_batch)]:
-            load_lines(warehouse, feed, read_files(warehouse.spark, folder, paths), **marks)
+            lines = read_files(warehouse.spark, folder, paths)
+            load_lines(warehouse, feed, unloaded_lines(warehouse, feed, lines), **marks)
 
     return once_per_batch(arrivals, warehouse.table(feed.table), load)
 
@@ -83,13 +86,15 @@ def drop_copies(warehouse: Warehouse, trans: DataFrame) -> DataStreamWriter:
     return once_per_batch(trans, table, append_unseen)
 
 
-def monitor_quality(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> DataStreamWriter:
+def monitor_quality(
+    warehouse: Warehouse, lines: DataFrame, products: DataFrame
+) -> DataStreamWriter:
     """Keep a scorecard per transaction file. A file's lines may come in several batches."""
     table = warehouse.table(SCORECARD)
 
     def add(batch: DataFrame, **marks: int) -> None:
         both = _line_scores(batch, products).unionByName(table.read().drop("passed"))
-        files = both.groupBy("file_name").agg(*(F.sum(n).alias(n) for n in ("data_lines", *_FAULTS)))
+        files = both.groupBy("file_name").agg(*(F.sum(n).alias(n) for n in _COUNTS))
         table.replace(files.withColumn("passed", all_of(F.col(n) == 0 for n in _FAULTS)), **marks)
 
     return once_per_batch(lines, table, add)
@@ -108,4 +113,4 @@ def _line_scores(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
     flagged = with_product_flag(judged, products)
     scores = flagged.withColumn("orphans", is_good() & ~F.col("has_product"))
-    return scores.select("file_name", *(F.col(n).cast(LONG) for n in ("data_lines", *_FAULTS)))
+    return scores.select("file_name", *(F.col(n).cast(LONG) for n in _COUNTS))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.frames import greatest_per_key
 from tillhouse.session import with_defaults
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -27,7 +28,7 @@ def with_disk_state(spark: SparkSession) -> SparkSession:
     return with_defaults(spark, _DISK_STATE)
 
 
-def once_per_batch(stream: DataFrame, table: Table, apply: Callable[..., object]) -> DataStreamWriter:
+def once_per_batch(stream: DataFrame, table: Table, apply: Callable) -> DataStreamWriter:
     """A writer that calls ``apply(batch, stream_batch=id)``, which commits that mark with its rows.
 
     After a stop, Spark offers the last batch again unless it had recorded it as done. The mark
@@ -37,7 +38,8 @@ def once_per_batch(stream: DataFrame, table: Table, apply: Callable[..., object]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.marks.get("stream_batch", -1):
-            apply(batch, stream_batch=batch_id)
+            with scratch_scope():
+                apply(batch, stream_batch=batch_id)
         else:
             # A stateful stream saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -55,7 +55,9 @@ CURRENT_COSTS = TableSpec(
 OVER_RETURNS = TableSpec(
     AUDIT,
     "over_returns",
-    columns(order_id=STRING, line_id=INT, sold_units=TOTAL, returned_units=TOTAL, return_lines=LONG),
+    columns(
+        order_id=STRING, line_id=INT, sold_units=TOTAL, returned_units=TOTAL, return_lines=LONG
+    ),
 )
 
 
@@ -66,7 +68,7 @@ def maintain_mart(warehouse: Warehouse, trans: DataFrame) -> DataStreamWriter:
 
 
 def maintain_hourly_sales(warehouse: Warehouse, trans: DataFrame) -> DataStreamWriter:
-    """Keep each site's lines and net dollars by hour of till time. Unreadable times are left out."""
+    """Keep each site's lines and net dollars by hour of till time, where that can be read."""
     till_time = F.col("dt")
     timed = with_columns_once(
         trans, sale_date=date_of_time(till_time), sale_hour=hour_of_time(till_time)
@@ -111,11 +113,12 @@ def watch_over_returns(warehouse: Warehouse, trans: DataFrame) -> DataStreamWrit
     and a later sale withdraws an alert.
     """
     is_return = retail.is_return()
-    relevant = (is_return & retail.names_original()) | (retail.is_outbound() & retail.has_key(TRANS))
+    goes_out = retail.is_outbound() & retail.has_key(TRANS)
+    comes_back = is_return & retail.names_original()
     sold_order = F.when(is_return, retail.original_order()).otherwise(F.col("order_id"))
     sold_line = F.when(is_return, retail.original_line()).otherwise(F.col("line_id"))
     balances = (
-        trans.where(relevant)
+        trans.where(goes_out | comes_back)
         .groupBy(sold_order.alias("order_id"), sold_line.alias("line_id"))
         .agg(
             F.sum(F.when(~is_return, retail.units())).alias("sold_units"),
