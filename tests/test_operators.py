@@ -18,7 +18,7 @@ from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import join_as_of, join_null_safe, lookup
 from tillhouse.operators.keys import duplicate_rows, orphan_rows
 from tillhouse.operators.ordered import OrderedGroups, exact_medians
-from tillhouse.operators.pairs import frequent_pairs
+from tillhouse.operators.pairs import Baskets, frequent_pairs
 
 ROWS = 60_000
 
@@ -135,16 +135,17 @@ def test_frequent_pairs_among_baskets_of_all_sizes(spark, min_baskets):
     baskets = [sorted(random.sample(range(60), size)) for size in sizes]
     counts = Counter(pair for items in baskets for pair in combinations(items, 2))
     members = [(basket, item) for basket, items in enumerate(baskets) for item in items]
-    found = frequent_pairs(
-        spark.createDataFrame(members, "basket int, item int"), min_baskets, block_size=4
-    )
+    repeated = spark.createDataFrame(members + members[::7], "basket int, item int")
+    gathered = Baskets.of(repeated, block_size=4)
+    found = frequent_pairs(gathered, min_baskets)
+    assert gathered.count() == len(baskets)
     assert rows_of(found) == sorted((*pair, n) for pair, n in counts.items() if n >= min_baskets)
 
 
 def test_a_giant_basket_counts_without_being_paired(spark):
     giant = spark.range(300_000).selectExpr("0L AS basket", "id AS item")
     small = spark.range(8).selectExpr("1 + id DIV 2 AS basket", "id % 2 AS item")
-    assert rows_of(frequent_pairs(giant.union(small), min_baskets=5)) == [(0, 1, 5)]
+    assert rows_of(frequent_pairs(Baskets.of(giant.union(small)), min_baskets=5)) == [(0, 1, 5)]
 
 
 def test_frequent_itemsets_of_every_size(spark):

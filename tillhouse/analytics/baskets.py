@@ -10,9 +10,9 @@ from tillhouse.functions.values import is_filled, ratio, sum_or_zero
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import join_null_safe, lookup
 from tillhouse.operators.ordered import exact_medians
-from tillhouse.operators.pairs import frequent_pairs
+from tillhouse.operators.pairs import Baskets, frequent_pairs, with_item_counts
 from tillhouse.schemas import DOUBLE
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_and_total
 from tillhouse.staging.dimensions import with_product_levels
 
 
@@ -50,18 +50,20 @@ def style_pairs(trans: DataFrame, products: DataFrame, min_baskets: int = 5) ->
 
     ``lift`` is how many times more often that happens than if they were bought independently.
     """
-    members = materialize(_basket_items(trans, products, "styl_id").distinct())
-    basket_count = members.agg(F.count_distinct("basket")).scalar()
-    popularity = materialize(members.groupBy("item").count())
-    found = frequent_pairs(members, min_baskets)
-    pairs = materialize(found.toDF("style_a", "style_b", "baskets_both"))
-    described = pairs
-    for side in ("a", "b"):
-        counts = popularity.toDF(f"style_{side}", f"baskets_{side}")
-        described = lookup(described, counts, [f"style_{side}"], keys_like=pairs)
-    observed = F.col("baskets_both").cast(DOUBLE) * basket_count
+    orders = _basket_lines(trans).select(F.col("order_id").alias("basket"))
+    baskets = Baskets.of(_basket_items(trans, products, "styl_id"), ids_like=orders)
+    members = baskets.members()
+    pairs = with_item_counts(frequent_pairs(baskets, min_baskets), members, "baskets", members)
+    observed = F.col("baskets").cast(DOUBLE) * baskets.count()
     expected = F.col("baskets_a").cast(DOUBLE) * F.col("baskets_b")
-    return described.withColumn("lift", ratio(observed, expected))
+    return pairs.select(
+        F.col("item_a").alias("style_a"),
+        F.col("item_b").alias("style_b"),
+        F.col("baskets").alias("baskets_both"),
+        "baskets_a",
+        "baskets_b",
+        ratio(observed, expected).alias("lift"),
+    )
 
 
 def subcategory_sets(
@@ -74,8 +76,8 @@ def subcategory_sets(
         .groupBy("basket")
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
     )
-    baskets = materialize(contents.groupBy("items").agg(F.count("*").alias("baskets")))
-    total = baskets.agg(F.sum("baskets")).first()[0] or 0
+    alike = contents.groupBy("items").agg(F.count("*").alias("baskets"))
+    baskets, (total,) = materialize_and_total(alike, F.coalesce(F.sum("baskets"), F.lit(0)))
     return frequent_itemsets(baskets, max(min_baskets, -(-total // one_in))).select(
         F.array_join("items", "|").alias("subcat_ids"),
         F.size("items").alias("set_size"),

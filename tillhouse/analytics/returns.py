@@ -42,7 +42,7 @@ def match_originals(trans: DataFrame, calendar: DataFrame) -> DataFrame:
         F.min("sold_on").alias("original_date"), F.lit(True).alias("line_found")
     )
     products = sold.select(*_TARGET, "sku_id", F.lit(True).alias("sku_found"))
-    matched = lookup(returns, lines, _TARGET)
+    matched = lookup(returns, lines, _TARGET, size_like=sold)
     matched = lookup(matched, products, [*_TARGET, "sku_id"], keys_like=returns)
 
     status = (
@@ -105,6 +105,6 @@ def _with_target(rows: DataFrame) -> DataFrame:
 
 def _pointed_at(lines: DataFrame, pointers: DataFrame) -> DataFrame:
     """The few ``lines`` that any of the ``pointers`` names, with their key as a target."""
-    targets = materialize(pointers.select(*_TARGET).dropna().distinct())
+    targets = pointers.select(*_TARGET).dropna()
     renamed = lines.withColumnsRenamed(dict(zip(TRANS.key, _TARGET)))
-    return lookup(renamed, targets, _TARGET, "left_semi")
+    return lookup(renamed, targets.distinct(), _TARGET, "left_semi", size_like=targets)

@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.loading.load_log import last_load_no, record_load
 from tillhouse.loading.loader import LINEAGE, write_load
-from tillhouse.operators.frames import greatest_per_key, union_all
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import with_key_flag
 from tillhouse.schemas import DELIVERY_ORDER, Feed
@@ -73,7 +73,10 @@ class MergeResult:
 
 def latest_per_key(changes: DataFrame, feed: Feed) -> DataFrame:
     """Of the lines with one key, the one that was delivered last."""
-    return greatest_per_key(changes, feed.key, DELIVERY_ORDER)
+    # Spark applies the limit on the rank before it shuffles, so a hot key costs no more.
+    latest_first = Window.partitionBy(*feed.key).orderBy(*map(F.desc, DELIVERY_ORDER))
+    ranked = changes.withColumn("rank", F.row_number().over(latest_first))
+    return ranked.where(F.col("rank") == 1).drop("rank")
 
 
 def merge_lines(

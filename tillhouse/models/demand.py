@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.assortment import priced_sales
 from tillhouse.functions.retail import is_sale, units
 from tillhouse.functions.values import ratio, sum_or_zero
-from tillhouse.schemas import DATE, DOUBLE, INT
-from tillhouse.sources.scratch import materialize
+from tillhouse.schemas import DATE, DOUBLE, INT, STRING
+from tillhouse.sources.scratch import materialize_and_total
 from tillhouse.staging.dimensions import product_levels, with_calendar, with_product_levels
 
 WEEKS_PER_YEAR = 52
@@ -32,13 +32,13 @@ def backtest_forecast(
     ``baseline_units``, the plain mean of the recent weeks, is there to be beaten.
     """
     sales = with_calendar(trans.where(is_sale()), calendar, "week_start")
-    weekly = materialize(
+    totals = (
         with_product_levels(sales, products, "cat_id")
         .groupBy("cat_id", "week_start")
         .agg(sum_or_zero(units()).alias("units"))
     )
-    last_week = F.lit(weekly.agg(F.max("week_start")).first()[0]).cast(DATE)
-    origin = F.date_sub(last_week, 7 * (horizon - 1))
+    weekly, (last_week,) = materialize_and_total(totals, F.max("week_start").cast(STRING))
+    origin = F.date_sub(F.lit(last_week).cast(DATE), 7 * (horizon - 1))
     # Weeks count from the first one to be forecast; history is negative.
     week_no = (F.datediff("week_start", origin) / 7).cast(INT)
     series = (

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.assortment import priced_sales
-from tillhouse.analytics.margins import daily_costs, with_cost_and_levels
+from tillhouse.analytics.margins import daily_costs, with_levels
 from tillhouse.functions.retail import landed_cost
 from tillhouse.functions.values import ratio
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_as_of, lookup
 from tillhouse.schemas import DOUBLE, INT
 from tillhouse.sources.scratch import materialize
 from tillhouse.staging.dimensions import with_calendar
@@ -37,7 +37,9 @@ def promotion_effects(
     cost; ``lift`` is extra units per baseline unit. They are null for a style that never sold at
     the regular price, and margins also if it has no cost yet.
     """
-    weeks = materialize(_fill_quiet_weeks(_style_weeks(trans, costs, products, calendar)))
+    category = F.max(F.nullif("cat_id", F.lit(""))).alias("cat_id")
+    all_weeks = _fill_quiet_weeks(_style_weeks(trans, costs, products, calendar))
+    weeks = materialize(all_weeks.join(products.groupBy("styl_id").agg(category), "styl_id"))
     by_week = Window.partitionBy("styl_id").orderBy("week_start")
     state = F.col("price_substate_id")
     events = (
@@ -80,21 +82,22 @@ def _style_weeks(
 ) -> DataFrame:
     """What each style sold in each week, and the price state that most of those lines had."""
     sales = priced_sales(trans.where(F.col("price_substate_id").isin(*PRICE_STATES)))
+    amounts = [F.col(name).cast(DOUBLE) for name in ("units", "dollars")]
     lines = with_calendar(sales, calendar, "cal_date", "week_start").select(
-        "sku_id", "cal_date", "week_start", "price_substate_id", "units", "dollars"
+        "sku_id", "cal_date", "week_start", "price_substate_id", *amounts
     )
-    timeline = daily_costs(costs, calendar, landed_cost()).where(F.col("unit_cost") > 0)
+    daily = daily_costs(costs, calendar, landed_cost().cast(DOUBLE)).where(F.col("unit_cost") > 0)
+    timeline = with_levels(daily, products, "styl_id")
     votes = [
         F.struct(F.count_if(F.col("price_substate_id") == s).alias("n"), F.lit(s).alias("state"))
         for s in PRICE_STATES
     ]
     costed_units = F.when(F.col("unit_cost").isNotNull(), F.col("units"))
     return (
-        with_cost_and_levels(lines, timeline, products, "styl_id", "cat_id")
+        join_as_of(lines, timeline, ["sku_id"], "cal_date", keys_like=trans)
         .where(F.col("styl_id").isNotNull())
         .groupBy("styl_id", "week_start")
         .agg(
-            F.max("cat_id").alias("cat_id"),
             F.greatest(*votes)["state"].alias("price_substate_id"),
             F.count("*").alias("lines"),
             F.sum("units").alias("units"),
@@ -107,18 +110,15 @@ def _style_weeks(
 
 def _fill_quiet_weeks(weeks: DataFrame) -> DataFrame:
     """Add the weeks between a style's sales as regular weeks without any; they count too."""
-    style = Window.partitionBy("styl_id")
-    next_sale = F.lead("week_start").over(style.orderBy("week_start"))
-    until = F.coalesce(F.date_sub(next_sale, 1), "week_start")
-    spans = weeks.withColumns({"cat_id": F.max("cat_id").over(style), "until": until})
+    next_sale = F.lead("week_start").over(Window.partitionBy("styl_id").orderBy("week_start"))
+    spans = weeks.withColumn("until", F.coalesce(F.date_sub(next_sale, 1), "week_start"))
     week = F.explode(F.sequence("week_start", "until", F.expr("INTERVAL 7 DAYS")))
     sold = F.col("week") == F.col("week_start")
     return spans.withColumn("week", week).select(
         "styl_id",
-        "cat_id",
         F.col("week").alias("week_start"),
         F.when(sold, F.col("price_substate_id")).otherwise(REGULAR).alias("price_substate_id"),
-        *(F.when(sold, F.col(m).cast(DOUBLE)).otherwise(0.0).alias(m) for m in _MEASURES),
+        *(F.when(sold, F.col(name)).otherwise(0.0).alias(name) for name in _MEASURES),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import LONG
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_and_total
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -18,8 +18,11 @@ def trace_roots(links: DataFrame) -> DataFrame:
     ends. Each pass points every open node at its ancestor's ancestor, so a chain of n links takes
     about log2(n) passes. Of the open nodes that have a root, the nearest to it always arrives in
     the next pass. So once a pass settles nothing, all that is left leads into a cycle.
+
+    A node only ever takes over a pointer from another open node. A pass therefore needs only the
+    rows that the one before it moved or looked at, and its work shrinks with the open nodes.
     """
-    walking = materialize(
+    walking = within_reach = materialize(
         links.select(
             "node",
             F.col("parent").alias("root"),
@@ -27,20 +30,24 @@ def trace_roots(links: DataFrame) -> DataFrame:
             F.lit(False).alias("arrived"),
         )
     )
+    arrives = F.coalesce("ahead.arrived", F.lit(True))
     settled: list[DataFrame] = []
     while True:
-        ahead = union_all([walking, *settled]).select(
+        ahead = within_reach.select(
             F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("ahead")
         )
-        moved = materialize(
-            lookup(walking, ahead, ["root"]).select(
-                "node",
-                F.coalesce("ahead.root", "root").alias("root"),
-                (F.col("depth") + F.coalesce("ahead.depth", F.lit(0))).alias("depth"),
-                F.coalesce("ahead.arrived", F.lit(True)).alias("arrived"),
-            )
+        steps, (arrivals, walkers) = materialize_and_total(
+            lookup(walking, ahead, ["root"]), F.count_if(arrives), F.count("*")
+        )
+        moved = steps.select(
+            "node",
+            F.coalesce("ahead.root", "root").alias("root"),
+            (F.col("depth") + F.coalesce("ahead.depth", F.lit(0))).alias("depth"),
+            arrives.alias("arrived"),
         )
-        arrived, walking = moved.where("arrived"), moved.where(~F.col("arrived"))
-        settled.append(arrived)
-        if arrived.isEmpty():
+        settled.append(moved.where("arrived"))
+        walking = moved.where(~F.col("arrived"))
+        if arrivals in (0, walkers):
             return union_all([*settled, walking.select("node")]).drop("arrived")
+        looked_at = steps.where("ahead.arrived").select(F.col("root").alias("node"), "ahead.*")
+        within_reach = moved.unionByName(looked_at.distinct())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize_and_total
 
 
 def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
@@ -26,10 +26,11 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
         extended = growing.select("*", F.posexplode("later").alias("position", newest))
         members = [*members, newest]
         counts = extended.groupBy(*members).agg(F.sum("baskets").alias("baskets"))
-        frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
+        is_frequent = F.col("baskets") >= min_baskets
+        frequent, (sets,) = materialize_and_total(counts.where(is_frequent), F.count("*"))
         found.append(frequent.select(F.array(*members).alias("items"), "baskets"))
         # A frequent set of the next size has one frequent subset for each of its members.
-        if frequent.count() <= len(members):
+        if sets <= len(members):
             return union_all(found)
         later = F.slice("later", F.col("position") + 2, F.size("later"))
         growing = lookup(extended, frequent.select(*members), members, "left_semi").select(

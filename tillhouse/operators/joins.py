@@ -68,7 +68,14 @@ def _bytes(value: Column, kind: T.DataType) -> Column:
     return slot + 16 if isinstance(kind, T.DecimalType) and kind.precision > 18 else slot
 
 
-def join_as_of(rows: DataFrame, timeline: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def join_as_of(
+    rows: DataFrame,
+    timeline: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    *,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Give each row the values in force for its key at its ``time``.
 
     Every column of ``timeline`` besides keys and time is added: its latest non-null value at or
@@ -77,9 +84,10 @@ def join_as_of(rows: DataFrame, timeline: DataFrame, keys: Sequence[str], time:
 
     Rows and entries are sorted into one sequence and values are carried forward, so no row meets
     more than one entry. Rows of a hot key are spread over tasks that each get the key's timeline.
+    ``keys_like`` is as for :func:`lookup`.
     """
     values = [name for name in timeline.columns if name not in (*keys, time)]
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows if keys_like is None else keys_like, keys)
     events = union_all(
         [
             hot.scatter(rows).withColumn("_is_row", F.lit(True)),

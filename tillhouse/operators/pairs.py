@@ -9,6 +9,8 @@ were held back. What remains of a large basket is paired block by block, in many
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,37 +19,69 @@ from tillhouse.operators.joins import lookup
 from tillhouse.schemas import INT
 from tillhouse.sources.scratch import materialize
 
-# A basket with more items than this is large, and is never gathered in one row.
+# A basket with more rows than this is large, and is never gathered in one row.
 BLOCK_SIZE = 64
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each pair ``item_a`` < ``item_b`` found together in at least ``min_baskets`` ``baskets``.
+@dataclass(frozen=True)
+class Baskets:
+    """Baskets as rows of distinct ``items``: one for a small basket, one per item for a large one.
 
-    ``members`` has distinct, non-null (``basket``, ``item``) rows, and is read several times.
+    Only the rows of large baskets have a ``basket`` id and a ``size``.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large_baskets = materialize(sizes.where(F.col("size") > block_size))
-    sized = lookup(members, large_baskets, ["basket"])
-    small = sized.where(F.col("size").isNull())
-    large = materialize(sized.where(F.col("size").isNotNull()))
 
+    rows: DataFrame
+    block_size: int
+
+    @classmethod
+    def of(
+        cls, members: DataFrame, block_size: int = BLOCK_SIZE, ids_like: DataFrame | None = None
+    ) -> Baskets:
+        """Gather non-null (``basket``, ``item``) rows, which may repeat.
+
+        If they are costly, name a cheap frame with at least their ``basket`` ids as ``ids_like``.
+        """
+        ids = members if ids_like is None else ids_like
+        sizes = ids.groupBy("basket").agg(F.count("*").alias("size"))
+        large = materialize(sizes.where(F.col("size") > block_size))
+        gathered = (
+            lookup(members, large, ["basket"], keys_like=ids)
+            .groupBy("basket", "size", F.when(_is_large(), F.col("item")))
+            .agg(F.collect_set("item").alias("items"))
+            .select(F.when(_is_large(), F.col("basket")).alias("basket"), "size", "items")
+        )
+        return cls(materialize(gathered), block_size)
+
+    def count(self) -> int:
+        return self.rows.agg(F.count_if(~_is_large()) + F.count_distinct("basket")).first()[0]
+
+    def members(self) -> DataFrame:
+        """A row for each ``item`` of each basket."""
+        return self.rows.select("basket", "size", F.explode("items").alias("item"))
+
+
+def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """Each pair ``item_a`` < ``item_b`` found together in at least ``min_baskets`` ``baskets``."""
+    large = materialize(baskets.members().where(_is_large()))
     # Spark applies the limit on the rank before it shuffles, so a hot item costs nothing here.
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     ranked = large.withColumn("rank", F.row_number().over(largest_first))
     held = materialize(ranked.where(F.col("rank") < min_baskets).select("basket", "item"))
     remaining = large.join(held, ["basket", "item"], "left_anti")
 
-    whole = small.groupBy("basket").agg(F.collect_list("item").alias("left"))
-    tiles = union_all([whole.withColumn("right", F.col("left")), _tiles(remaining, block_size)])
+    whole = baskets.rows.where(~_is_large()).selectExpr("items AS left", "items AS right")
     met = (
-        tiles.select(F.explode("left").alias("item_a"), "right")
+        union_all([whole, _tiles(remaining, baskets.block_size)])
+        .select(F.explode("left").alias("item_a"), "right")
         .select("item_a", F.explode("right").alias("item_b"))
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("baskets"))
     )
-    candidates = materialize(_within_reach(materialize(met), held, min_baskets))
+    # A pair stays in the running if it would be frequent with all the held baskets it could share.
+    counted = with_item_counts(met, held, "held", items_like=baskets.members())
+    at_most = F.col("baskets") + F.least("held_a", "held_b")
+    candidates = materialize(counted.where(at_most >= min_baskets).select(*met.columns))
     return (
         union_all([candidates, _held_meetings(candidates, held, large)])
         .groupBy("item_a", "item_b")
@@ -56,6 +90,21 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
     )
 
 
+def with_item_counts(
+    pairs: DataFrame, members: DataFrame, name: str, items_like: DataFrame
+) -> DataFrame:
+    """Add, as ``<name>_a`` and ``<name>_b``, how many rows of ``members`` have each ``item``.
+
+    ``items_like`` is a cheap frame in which the same items are hot as in the pairs.
+    """
+    counts = materialize(members.groupBy("item").count())
+    for side in ("a", "b"):
+        item, count = f"item_{side}", f"{name}_{side}"
+        mix = items_like.withColumnRenamed("item", item)
+        pairs = lookup(pairs, counts.toDF(item, count), [item], keys_like=mix).fillna({count: 0})
+    return pairs
+
+
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Cut baskets into blocks of items, and give a row for every ``left`` and ``right`` block."""
     members = materialize(members.select("basket", "item"))
@@ -73,17 +122,6 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     return left.join(right.hint("merge"), ["basket", "i", "j"])
 
 
-def _within_reach(met: DataFrame, held: DataFrame, min_baskets: int) -> DataFrame:
-    """The pairs that would be frequent if they shared all the held-back baskets that they can."""
-    held_counts = held.groupBy("item").count()
-    pairs = met
-    for side in ("a", "b"):
-        counts = held_counts.toDF(f"item_{side}", f"held_{side}")
-        pairs = lookup(pairs, counts, [f"item_{side}"], keys_like=met)
-    at_most = F.col("baskets") + F.least(_or_zero("held_a"), _or_zero("held_b"))
-    return pairs.where(at_most >= min_baskets).select(*met.columns)
-
-
 def _held_meetings(candidates: DataFrame, held: DataFrame, large: DataFrame) -> DataFrame:
     """A row for each basket that has both items of a pair, and that either of them held back."""
     probes = []
@@ -95,5 +133,5 @@ def _held_meetings(candidates: DataFrame, held: DataFrame, large: DataFrame) ->
     return shared.select("item_a", "item_b", "basket").distinct().withColumn("baskets", F.lit(1))
 
 
-def _or_zero(name: str) -> Column:
-    return F.coalesce(name, F.lit(0))
+def _is_large() -> Column:
+    return F.col("size").isNotNull()
