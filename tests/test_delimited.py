@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from tests.support import delivery, frame, rows_of
 from tillhouse.schemas import DOUBLE, FILE_LINES, INT, STRING, Feed, columns
-from tillhouse.sources.delimited import is_good, parse_lines, read_files
+from tillhouse.sources.delimited import is_good, parse_lines, read_files, read_other_files
 
 NOTES = Feed("notes", "notes", columns(id=STRING, n=INT, label=STRING, rate=DOUBLE), key=("id",))
 PLACE_AND_TEXT = ("file_name", "line_no", "line_text")
@@ -90,3 +90,13 @@ def test_a_file_arrives_when_it_was_last_written(shuffling, tmp_path):
 
 def test_an_empty_folder_has_no_lines(spark, tmp_path):
     assert rows_of(read_files(spark, str(tmp_path))) == []
+
+
+def test_known_files_are_never_opened(spark, tmp_path):
+    # Made up for the test: this file is no archive, so reading it would fail.
+    (tmp_path / "old 1.dlm.gz").write_text("not compressed")
+    (tmp_path / "new [2].dlm").write_text("header\nrow")
+    known = spark.createDataFrame([("old 1.dlm.gz",), ("new [2].dlm",)], "file_name string")
+    lines = read_other_files(spark, str(tmp_path), known.where("file_name LIKE 'old%'"))
+    assert rows_of(lines, "file_name", "line_no") == [("new [2].dlm", 1), ("new [2].dlm", 2)]
+    assert read_other_files(spark, str(tmp_path), known).isEmpty()

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import (
     Stopped,
+    as_text,
     cost,
     fill,
     land,
@@ -17,6 +18,7 @@ from tests.support import (
     write_extract,
 )
 from tillhouse.cli import main
+from tillhouse.loading.screening import held_files_table
 from tillhouse.marts.sales import MART
 from tillhouse.plans.warehouse_run import RunOptions, run_warehouse
 from tillhouse.quality.report import REPORT
@@ -80,6 +82,18 @@ def test_a_warehouse_takes_new_files_and_then_corrections(source, warehouse, tmp
     assert mart_dollars(warehouse) == [(16,)]
 
 
+def test_screening_holds_back_resends_and_wrong_headers(source, warehouse):
+    land(source, COSTS, "c2_again.dlm", [cost("a"), cost("b")])
+    (source / COSTS.stem / "c3.dlm").write_text(f"costs\n{as_text(cost('c'))}")
+    land(source, COSTS, "c4_header_mended.dlm", [cost("c")])
+    assert command("run", source, warehouse, "--screen-files") == 0
+    assert rows_of(warehouse.table(COSTS.table).read(), "sku_id") == [("a",), ("b",), ("c",)]
+    assert rows_of(warehouse.table(held_files_table(COSTS)).read()) == [
+        ("c2_again.dlm", "resend of c1.dlm"),
+        ("c3.dlm", "unknown header"),
+    ]
+
+
 def test_a_strict_load_stops_the_run(source, warehouse):
     assert command("run", source, warehouse, "--on-bad-line", "fail_load") == 1
     assert not warehouse.table(TRANS.table).has_rows() and warehouse.table(COSTS.table).has_rows()

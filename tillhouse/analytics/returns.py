@@ -18,6 +18,7 @@ from tillhouse.functions.retail import (
 from tillhouse.functions.values import ratio, sum_or_zero
 from tillhouse.operators.chains import trace_roots
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.keys import keep_keys
 from tillhouse.schemas import INT, TRANS
 from tillhouse.sources.scratch import materialize
 from tillhouse.staging.dimensions import product_levels, with_calendar
@@ -105,6 +106,5 @@ def _with_target(rows: DataFrame) -> DataFrame:
 
 def _pointed_at(lines: DataFrame, pointers: DataFrame) -> DataFrame:
     """The few ``lines`` that any of the ``pointers`` names, with their key as a target."""
-    targets = pointers.select(*_TARGET).dropna()
     renamed = lines.withColumnsRenamed(dict(zip(TRANS.key, _TARGET)))
-    return lookup(renamed, targets.distinct(), _TARGET, "left_semi", size_like=targets)
+    return keep_keys(renamed, pointers.select(*_TARGET).dropna())

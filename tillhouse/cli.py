@@ -123,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_choice(run, "--level-rows", LevelRows.DISTINCT, "which rows the level tables get")
     _add_choice(run, "--mart-mode", BuildMode.IF_ABSENT, "what to do if the mart exists")
     for flag, meaning in [
+        ("--screen-files", "hold back resent files, and those with a wrong header"),
         ("--fail-on-violations", "stop after the quality report if any check fails"),
         ("--stage-facts", "also stage transactions and costs"),
         ("--incremental", "append new files, and add them to the mart"),

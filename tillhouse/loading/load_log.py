@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.loading.quarantine import quarantine
-from tillhouse.operators.joins import lookup
 from tillhouse.schemas import AUDIT, LONG, STRING, Feed, TableSpec, columns
 from tillhouse.session import run_together
-from tillhouse.sources.delimited import is_good, is_rejected, is_skipped
+from tillhouse.sources.delimited import is_good, is_rejected, is_skipped, without_files
 from tillhouse.sources.scratch import materialize_and_total
 from tillhouse.sources.warehouse import Table, Warehouse
 
@@ -67,15 +66,16 @@ def load_log(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return warehouse.table(load_log_table(feed)).read({str(n) for n in range(1, last + 1)})
 
 
+def finished_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The ``file_name`` of each file that a load or merge has taken."""
+    return load_log(warehouse, feed).where(F.col("status") == FINISHED).select("file_name")
+
+
 def unloaded_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFrame:
-    """The lines of the files that no load or merge has finished yet."""
+    """The lines of the files that aren't among the :func:`finished_files`."""
     if not last_load_no(warehouse.table(feed.table)):
         return lines
-    return without_files(lines, load_log(warehouse, feed).where(F.col("status") == FINISHED))
-
-
-def without_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    return lookup(lines, files.select("file_name"), ["file_name"], "left_anti")
+    return without_files(lines, finished_files(warehouse, feed))
 
 
 def record_load(

@@ -15,11 +15,10 @@ from tillhouse.loading.load_log import (
     last_load_no,
     record_load,
     unloaded_lines,
-    without_files,
 )
 from tillhouse.schemas import LONG, STRING, Feed, columns
 from tillhouse.session import run_together
-from tillhouse.sources.delimited import is_good, parse_lines
+from tillhouse.sources.delimited import is_good, parse_lines, without_files
 from tillhouse.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)

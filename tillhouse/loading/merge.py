@@ -17,7 +17,7 @@ from tillhouse.loading.load_log import last_load_no, record_load
 from tillhouse.loading.loader import LINEAGE, write_load
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.keys import with_key_flag
+from tillhouse.operators.keys import drop_keys, keep_keys, with_key_flag
 from tillhouse.schemas import DELIVERY_ORDER, Feed
 from tillhouse.session import run_together
 from tillhouse.sources.delimited import keyed_lines, parse_lines
@@ -105,9 +105,7 @@ def merge_lines(
     replaced = materialize(matches.groupBy(*feed.key, *noted, own_load.alias("load_no")).count())
 
     touched = set(replaced.agg(F.collect_set("load_no")).first()[0])
-    keys = replaced.select(*feed.key)
-    stored = raw.read(touched, LINEAGE)
-    survivors = lookup(stored, keys.distinct(), feed.key, "left_anti", size_like=keys)
+    survivors = drop_keys(raw.read(touched, LINEAGE), replaced.select(*feed.key))
     kept = raw.folders_except(touched) | raw.write_split(survivors, own_load)
 
     raw.commit(kept | {str(load_no): folder}, load_no=load_no)
@@ -120,9 +118,7 @@ def preview_merge(stored: DataFrame, lines: DataFrame, feed: Feed) -> DataFrame:
     Nothing is changed. A file can't tell null from ``''``, so for text the two count as equal.
     """
     delivered = materialize(keyed_lines(lines, feed).select("file_name", *feed.names))
-    keys = delivered.select(*feed.key)
-    addressed = lookup(stored, keys.distinct(), feed.key, "left_semi", size_like=keys)
-    rivals = materialize(addressed.fillna("").distinct())
+    rivals = materialize(keep_keys(stored, delivered.select(*feed.key)).fillna("").distinct())
 
     flagged = with_key_flag(delivered, rivals.select(*feed.key).distinct(), "is_known")
     flagged = with_key_flag(flagged, rivals, "is_repeat", keys_like=delivered)

@@ -1,4 +1,5 @@
--- Rows are compared as lists of text, in which null is ''. A line's first three cells are its origin.
+-- Rows are compared as lists of text, in which null is ''.
+-- A line's first three cells are its origin.
 WITH stored (table_name, key, cells) AS (
     SELECT 'fact_trans', [order_id, line_id::VARCHAR], [UNPACK(coalesce(COLUMNS(*)::VARCHAR, ''))]
     FROM fact_trans

@@ -42,6 +42,16 @@ def orphan_rows(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, unknown_keys(rows, known, keys), keys, "left_semi")
 
 
+def keep_keys(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose key is among the ``listed`` ones, which may repeat and are read twice."""
+    return lookup(rows, listed.distinct(), listed.columns, "left_semi", size_like=listed)
+
+
+def drop_keys(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows that :func:`keep_keys` leaves out."""
+    return lookup(rows, listed.distinct(), listed.columns, "left_anti", size_like=listed)
+
+
 def with_key_flag(rows: DataFrame, listed: DataFrame, flag: str, **cheaper: DataFrame) -> DataFrame:
     """All rows, with a ``flag`` saying whether their key is among the distinct ``listed`` ones.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from tillhouse.loading.load_log import unloaded_lines
+from tillhouse.loading.load_log import finished_files
 from tillhouse.loading.merge import merge_lines
 from tillhouse.marts.upkeep import restate
 from tillhouse.schemas import FEEDS, TRANS, Feed
@@ -20,7 +20,7 @@ def merge_new_files(source: Extract, warehouse: Warehouse) -> None:
     """Upsert the files that no load or merge has taken, and restate the mart's touched days."""
 
     def merge(feed: Feed) -> None:
-        lines = unloaded_lines(warehouse, feed, source.lines(feed))
+        lines = source.lines_except(feed, finished_files(warehouse, feed))
         if feed is TRANS:
             restate(warehouse, lines)
         else:

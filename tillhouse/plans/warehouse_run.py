@@ -13,8 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.loading.load_log import OnBadLine
-from tillhouse.loading.loader import load_lines, load_new_files
+from tillhouse.loading.load_log import OnBadLine, finished_files, unloaded_lines
+from tillhouse.loading.loader import load_lines
+from tillhouse.loading.screening import screen_files
 from tillhouse.marts.sales import MART, BuildMode, build_mart
 from tillhouse.marts.upkeep import catch_up
 from tillhouse.operators.frames import count_rows, stack
@@ -36,10 +37,12 @@ class RunOptions:
 
     By default only empty raw tables are loaded, and an existing mart is kept as a snapshot. With
     ``incremental``, files that are new by name are appended and added to the mart, and
-    ``mart_mode`` doesn't apply.
+    ``mart_mode`` doesn't apply. ``screen_files`` holds back resent files and those with a wrong
+    header, at the price of reading the loaded files again.
     """
 
     on_bad_line: OnBadLine = OnBadLine.SKIP_LINE
+    screen_files: bool = False
     fail_on_violations: bool = False
     level_rows: LevelRows = LevelRows.DISTINCT
     stage_facts: bool = False
@@ -68,10 +71,8 @@ def run_warehouse(
     warehouse = Warehouse(spark, warehouse_dir, options.schema_prefix)
 
     loads = run_together(spark, [partial(_load, source, warehouse, f, options) for f in FEEDS])
-    run_together(spark, [partial(_show, warehouse, feed) for feed in (COSTS, PRODUCTS)])
 
-    check = partial(run_checks, warehouse, fail_on_violations=options.fail_on_violations)
-    model = partial(_model, warehouse, options)
+    check, model = partial(_check, warehouse, options), partial(_model, warehouse, options)
     if options.fail_on_violations:
         checks, mart_action = check(), model()
     else:
@@ -94,11 +95,24 @@ def _load(source: Extract, warehouse: Warehouse, feed: Feed, options: RunOptions
     is_due = options.incremental or not warehouse.table(feed.table).has_rows()
     if not (is_due and source.has_deliveries(feed)):
         return "skipped"
-    load = load_new_files if options.incremental else load_lines
-    load(warehouse, feed, source.lines(feed), options.on_bad_line)
+    load_lines(warehouse, feed, _waiting(source, warehouse, feed, options), options.on_bad_line)
     return "loaded"
 
 
+def _waiting(source: Extract, warehouse: Warehouse, feed: Feed, options: RunOptions) -> DataFrame:
+    if options.screen_files:
+        passed = screen_files(warehouse, feed, source.lines(feed))
+        return unloaded_lines(warehouse, feed, passed)
+    if options.incremental:
+        return source.lines_except(feed, finished_files(warehouse, feed))
+    return source.lines(feed)
+
+
+def _check(warehouse: Warehouse, options: RunOptions) -> DataFrame:
+    run_together(warehouse.spark, [partial(_show, warehouse, feed) for feed in (COSTS, PRODUCTS)])
+    return run_checks(warehouse, fail_on_violations=options.fail_on_violations)
+
+
 def _show(warehouse: Warehouse, feed: Feed) -> None:
     rows = preview(warehouse.table(feed.table).read()).take(PREVIEW_ROWS)
     log.info("%s begins:\n%s", feed.name, "\n".join(row.row_text for row in rows))

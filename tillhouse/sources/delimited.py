@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import any_of, is_double, is_int
-from tillhouse.operators.frames import with_columns_once
+from tillhouse.operators.frames import no_rows, with_columns_once
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import DELIVERY_ORDER, DOUBLE, FILE_LINES, INT, TIMESTAMP, Feed
 from tillhouse.session import with_defaults
@@ -58,7 +58,7 @@ def read_files(spark: SparkSession, folder: str, paths: list[str] | None = None)
     )
     of_file = Window.partitionBy("file_name")
     lines_before = F.sum("lines").over(of_file.orderBy("path", "block")) - F.col("lines")
-    numbering = blocks.withColumn("file_name", _entry_name(Folder(spark, folder))).select(
+    numbering = blocks.withColumn("file_name", _entry_name(Folder(spark, folder), "path")).select(
         "path",
         "block",
         "file_name",
@@ -72,18 +72,32 @@ def read_files(spark: SparkSession, folder: str, paths: list[str] | None = None)
     )
 
 
+def read_other_files(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame:
+    """:func:`read_files` without the ``known`` ones, by ``file_name``. Those are never opened."""
+    listing = spark.read.load(_literal_pattern(folder), "binaryFile", recursiveFileLookup=True)
+    name = _entry_name(Folder(spark, folder), "_metadata.file_path")
+    others = without_files(listing.select("path", name.alias("file_name")), known)
+    # A part of the list of paths that Spark has just fetched for itself.
+    paths = [row.path for row in others.collect()]
+    return read_files(spark, folder, paths) if paths else no_rows(spark, FILE_LINES)
+
+
+def without_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return lookup(lines, files.select("file_name"), ["file_name"], "left_anti")
+
+
 def _literal_pattern(path: str) -> str:
     """Spark takes every path for a glob pattern. This one matches just the path as it is."""
     return re.sub(r"[][\\*?{}]", r"\\\g<0>", path)
 
 
-def _entry_name(folder: Folder) -> Column:
-    """The name of the entry of ``folder`` that the URI in ``path`` lies in.
+def _entry_name(folder: Folder, uri: str) -> Column:
+    """The name of the entry of ``folder`` that the file in the column ``uri`` lies in.
 
     Subfolders that Spark wrote with ``partitionBy("file_name")`` lose their prefix.
     """
     depth = urlsplit(folder.path).path.rstrip("/").count("/")
-    entry = F.regexp_extract("path", rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)", 1)
+    entry = F.regexp_extract(uri, rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)", 1)
     decoded = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(decoded, r"\Afile_name=", "")
 

@@ -11,10 +11,13 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.frames import stack
 from tillhouse.schemas import CALENDAR, COSTS, FEEDS, FILE_LINES, PRODUCTS, TRANS, Feed
 from tillhouse.session import run_together
-from tillhouse.sources.delimited import read_files
+from tillhouse.sources.delimited import read_files, read_other_files, without_files
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.warehouse import BASE, Warehouse
 
+# A stream takes a backlog in batches of this size, so that a stop costs no more than one of them.
+STREAM_BATCH_BYTES = 256 * 1024**3
+
 
 class Extract:
     """The inputs under one folder. A job needs only the entries that it reads.
@@ -59,6 +62,12 @@ class Extract:
             return read_files(self.spark, self.folder.child(feed.stem))
         return self._read(_archive_entry(feed), FILE_LINES)
 
+    def lines_except(self, feed: Feed, files: DataFrame) -> DataFrame:
+        """The lines of a feed's delivered files, except those with a ``file_name`` in ``files``."""
+        if self.folder.has(feed.stem):
+            return read_other_files(self.spark, self.folder.child(feed.stem), files)
+        return without_files(self.lines(feed), files)
+
     def row_stream(self, feed: Feed, **options: str) -> DataFrame:
         """A raw table as a stream. ``options`` go to Spark's file source, to size batches."""
         return self._stream(_table_entry(feed), feed.schema, options)
@@ -88,6 +97,7 @@ class Extract:
     def _stream(self, entry: str, schema: StructType, options: dict[str, str]) -> DataFrame:
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         pattern = self.folder.child("{" + entry + "}")
+        options = options or {"maxBytesPerTrigger": str(STREAM_BATCH_BYTES)}
         return self.spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 

@@ -16,6 +16,7 @@ from tillhouse.functions.values import all_of
 from tillhouse.loading.load_log import unloaded_lines
 from tillhouse.loading.loader import load_lines
 from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.keys import keep_keys
 from tillhouse.schemas import AUDIT, BOOLEAN, LONG, STAGES, STRING, TRANS, Feed, TableSpec, columns
 from tillhouse.sources.delimited import is_data_line, is_good, is_rejected, parse_lines, read_files
 from tillhouse.sources.warehouse import Warehouse
@@ -71,14 +72,18 @@ def drop_copies(warehouse: Warehouse, trans: DataFrame) -> DataStreamWriter:
 
     Spark's streaming ``dropDuplicates`` would hold the whole history a second time, as state, and
     send all copies of a row to one task. Here copies within a batch collapse before the shuffle,
-    and the table itself says what was seen. Copies share their day, so only its month is read.
+    and the table itself says what was seen. Copies share their day, so only its month is read, and
+    they share their key, so only the stored rows with one of the batch's keys are compared.
     """
     table = warehouse.table(DISTINCT_TRANS)
 
     def append_unseen(batch: DataFrame, stream_batch: int) -> None:
-        months = months_of(batch) if table.folders else set()
-        seen = table.read({p for p in table.folders if p.partition("-")[0] in months})
-        unseen = join_null_safe(batch.distinct(), seen, TRANS.names, "left_anti")
+        unseen = batch.distinct()
+        if table.folders:
+            months = months_of(batch)
+            stored = table.read({p for p in table.folders if p.partition("-")[0] in months})
+            rivals = keep_keys(stored, batch.select(*TRANS.key))
+            unseen = join_null_safe(unseen, rivals, TRANS.names, "left_anti")
         written = table.write_split(unseen, fiscal_month())
         added = {f"{month}-{stream_batch}": folder for month, folder in written.items()}
         table.commit(table.folders | added, stream_batch=stream_batch)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from tillhouse.analytics.estimates import ORDER_SKETCHES
 from tillhouse.loading.load_log import load_log_table
 from tillhouse.loading.quarantine import quarantine_table
+from tillhouse.loading.screening import held_files_table
 from tillhouse.marts.sales import MART, PUBLIC_MART, WEEK_MART
 from tillhouse.quality.repair import SET_ASIDE, UNIQUE_TRANS
 from tillhouse.quality.report import REPORT, violations_table
@@ -18,12 +19,14 @@ from tillhouse.staging.products import HISTORY
 from tillhouse.streaming.ingest import DISTINCT_TRANS, SCORECARD
 from tillhouse.streaming.totals import CURRENT_COSTS, HOURLY_SALES, OVER_RETURNS
 
+_PER_FEED = (load_log_table, held_files_table, quarantine_table, violations_table)
+
 ALL_TABLES = (
     *(feed.table for feed in FEEDS),
     *(level.table for level in ALL_LEVELS),
     *(STAGED_TRANS, STAGED_COSTS, UNIQUE_TRANS, DISTINCT_TRANS, HISTORY, CURRENT_COSTS),
     *(MART, PUBLIC_MART, WEEK_MART, HOURLY_SALES, ORDER_SKETCHES),
-    *(of(feed) for of in (load_log_table, quarantine_table, violations_table) for feed in FEEDS),
+    *(of(feed) for of in _PER_FEED for feed in FEEDS),
     *(REPORT, SCORECARD, TRANS_REJECTS, COST_REJECTS, SET_ASIDE, OVER_RETURNS),
 )
 
