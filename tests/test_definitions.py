@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_same_table, run_sql
 from tillhouse.definitions import definition_of
+from tillhouse.operators.skew import SAMPLE_FRACTION
 from tillhouse.registry import named_queries
 
 QUERIES = named_queries()
@@ -17,8 +18,12 @@ DEFINED = [name for name, query in QUERIES.items() if definition_of(query)]
 
 @pytest.fixture(scope="module")
 def unusual(spark):
-    """A session without broadcasts or ANSI mode, in a time zone with daylight saving."""
+    """A session without broadcasts or ANSI mode, in a time zone with daylight saving.
+
+    It looks for hot keys in all rows, so that even small tables are salted and sliced.
+    """
     session = spark.newSession()
+    session.conf.set(SAMPLE_FRACTION, "1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.ansi.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")

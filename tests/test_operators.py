@@ -62,9 +62,10 @@ def test_a_lookup_spreads_even_identical_rows(skewed, side):
     assert largest_task_share(lookup(copies, side, ["key"])) < 1 / 4
 
 
-def test_only_a_side_of_measured_small_size_is_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10_000)
-    rows, short = spark.range(100), spark.range(50).withColumn("note", F.lit("x"))
+def test_only_a_side_of_measured_small_size_is_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(joins.BROADCAST_LIMIT, "10000")
+    rows, short = session.range(100), session.range(50).withColumn("note", F.lit("x"))
     long = short.withColumn("note", F.repeat("note", 1000))
     assert "BroadcastHashJoin" in plan_of(lookup(rows, short, ["id"]))
     assert "Broadcast" not in plan_of(lookup(rows, long, ["id"]))

@@ -72,7 +72,8 @@ def load_lines(
             raise LoadError(f"{feed.name}: {counts.rejected} bad lines; nothing is loaded")
         folder = write_load(raw, without_files(good, failed_files), load_no)
 
-    raw.commit(raw.folders | {str(load_no): folder}, load_no=load_no, **marks)
+    added = {str(load_no): folder} if counts.loaded else {}
+    raw.commit(raw.folders | added, load_no=load_no, **marks)
     log.info("%s, load %d: %s", feed.name, load_no, counts)
     return counts
 

@@ -12,7 +12,8 @@ from tillhouse.functions.values import all_of
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.skew import SALT, find_hot_keys
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT = "spark.tillhouse.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def join_null_safe(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -50,10 +51,11 @@ def lookup(
 
 def fits_broadcast(side: DataFrame) -> bool:
     """Whether the rows' measured, uncompressed size allows a broadcast, and the session does."""
-    if side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    conf = side.sparkSession.conf
+    if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     size = side.agg(F.sum(_bytes(F.struct("*"), side.schema))).first()[0]
-    return (size or 0) <= BROADCAST_LIMIT_BYTES
+    return (size or 0) <= int(conf.get(BROADCAST_LIMIT, None) or DEFAULT_BROADCAST_LIMIT)
 
 
 def _bytes(value: Column, kind: T.DataType) -> Column:

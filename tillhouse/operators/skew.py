@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
-SAMPLE_FRACTION = 0.01
+SAMPLE_FRACTION = "spark.tillhouse.hotKeySampleFraction"
+DEFAULT_SAMPLE_FRACTION = 0.01
 # A key seen less often than this in the sample is too small to matter, whatever its share.
 MIN_SAMPLED_ROWS = 50
 # Hot keys are cut until this many pieces fill an average shuffle partition.
@@ -44,6 +45,7 @@ class HotKeys:
 
         The salt follows the row's input partition. Unlike a hash of the row, that separates
         identical copies; unlike a random number, it is the same when a lost task is run again.
+        A piece of a hot key thus holds what a few tasks read, however large the key is.
         """
         salt = F.pmod(F.spark_partition_id(), self.pieces()) if self else F.lit(0)
         return rows.withColumn(SALT, salt)
@@ -60,9 +62,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     Fewer than n keys can each hold over 1/n of the rows, so what is fetched is bounded by the
     number of shuffle partitions and not by the data.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_pieces = partitions * PIECES_PER_PARTITION
-    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
+    conf = rows.sparkSession.conf
+    all_pieces = int(conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
+    fraction = float(conf.get(SAMPLE_FRACTION, None) or DEFAULT_SAMPLE_FRACTION)
+    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0)
     frequent = sample.rollup("hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
     counts = dict(frequent.orderBy(F.desc("count")).take(all_pieces + 1))
     total = counts.pop(None, 0)

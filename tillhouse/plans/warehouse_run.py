@@ -95,8 +95,9 @@ def _load(source: Extract, warehouse: Warehouse, feed: Feed, options: RunOptions
     is_due = options.incremental or not warehouse.table(feed.table).has_rows()
     if not (is_due and source.has_deliveries(feed)):
         return "skipped"
-    load_lines(warehouse, feed, _waiting(source, warehouse, feed, options), options.on_bad_line)
-    return "loaded"
+    lines = _waiting(source, warehouse, feed, options)
+    counts = load_lines(warehouse, feed, lines, options.on_bad_line)
+    return "skipped" if options.incremental and not counts.loaded else "loaded"
 
 
 def _waiting(source: Extract, warehouse: Warehouse, feed: Feed, options: RunOptions) -> DataFrame:

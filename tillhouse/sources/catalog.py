@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from tillhouse.schemas import TableSpec
+from tillhouse.sources.folders import Folder
 
 
 def _quoted(text: str) -> str:
@@ -34,6 +35,7 @@ class CatalogEntry:
         declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema)
         layout = f"PARTITIONED BY (`{self._column}` string)" if self._column else ""
         if not spark.catalog.tableExists(self._name):
+            Folder(spark, empty_folder).create()
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._name} ({declared}) USING parquet {layout} "
                 f"LOCATION {_quoted(empty_folder)}"

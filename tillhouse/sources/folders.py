@@ -23,6 +23,9 @@ class Folder:
         """Whether this path is a folder, rather than a file or nothing."""
         return self._fs.isDirectory(self._new_path(self.path))
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._new_path(self.path))
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self.child(name)))
 
@@ -60,7 +63,7 @@ class TemporaryFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, Folder(spark, parent).new_child(label))
         self._made = self._new_path(self.path)
-        self._fs.mkdirs(self._made)
+        self.create()
         self._fs.deleteOnExit(self._made)
 
     def remove(self) -> None:

@@ -157,7 +157,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"), f"tmp_{uuid.uuid4().hex[:12]}_")
 
     def has(self, spec: TableSpec) -> bool:
-        """Whether a job has ever begun to write this table."""
+        """Whether any job has created this table."""
         return Folder(self.spark, self.path).has(f"{spec.namespace}/{spec.name}")
 
     def table(self, spec: TableSpec) -> Table:
