@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, plan_of, run_sql
 from tillhouse.definitions import definition_of
 from tillhouse.operators.skew import SAMPLE_FRACTION
 from tillhouse.registry import named_queries
@@ -35,9 +36,10 @@ def results(request) -> Iterator[dict[str, Future]]:
     """The selected cases, started several at a time, as small jobs mostly wait for planning."""
 
     def run(name, session, data_dir):
-        return QUERIES[name](session, data_dir).toArrow()
+        result = QUERIES[name](session, data_dir)
+        return result, result.toArrow()
 
-    pool, started = ThreadPoolExecutor(4), {}
+    pool, started = ThreadPoolExecutor(6), {}
     for item in request.session.items:
         if item.module is request.module and "results" in item.fixturenames:
             case = item.callspec.params
@@ -55,4 +57,6 @@ def results(request) -> Iterator[dict[str, Future]]:
 def test_query_returns_what_its_definition_says(request, results, name, data, session):
     expected = run_sql(request.getfixturevalue(data), definition_of(QUERIES[name]))
     assert expected.num_rows > 0 or data != "awkward_data", "the query should find something here"
-    assert_same_table(results[request.node.name].result(), expected)
+    result, rows = results.pop(request.node.name).result()
+    assert_same_table(rows, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))

@@ -44,8 +44,8 @@ def check_headers(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _header_grade(feed: Feed) -> Column:
-    bare = F.lower(F.regexp_replace("line_text", "\\A\ufeff", ""))
-    cleaned = F.transform(split_fields(bare), lambda name: F.trim(name))
+    bare = F.trim(F.lower(F.regexp_replace("line_text", "\\A\ufeff", "")))
+    cleaned = split_fields(F.regexp_replace(bare, f" *\\{DELIMITER} *", DELIMITER))
     return (
         F.when(F.col("line_text") == DELIMITER.join(feed.names), 3)
         .when(cleaned == F.lit(feed.names), 2)

@@ -34,9 +34,9 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Slice the hot groups of ``rows``, which are read several times and should be cheap."""
         hot = find_hot_keys(rows, keys)
-        sliced = rows.where(hot.pieces() == 1).withColumn(_SLICE, F.lit(None).cast(INT))
+        sliced = rows.where(~hot.is_hot()).withColumn(_SLICE, F.lit(None).cast(INT))
         if hot:
-            ranges = rows.where(hot.pieces() > 1).repartitionByRange(*keys, *order)
+            ranges = rows.where(hot.is_hot()).repartitionByRange(*keys, *order)
             # Range borders come from a sample, so they are fixed by writing the slices down.
             slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
             sliced = sliced.unionByName(slices)

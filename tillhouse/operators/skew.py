@@ -40,6 +40,9 @@ class HotKeys:
             pieces = F.when(F.xxhash64(*self.keys).isin(hashes), count).otherwise(pieces)
         return pieces
 
+    def is_hot(self) -> Column:
+        return self.pieces() > 1
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts.
 

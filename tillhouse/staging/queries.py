@@ -91,10 +91,14 @@ def duplicate_product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def inferred_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a placeholder product for each SKU that only the facts know, and return those SKUs."""
     data = Extract(spark, data_dir)
-    missing = materialize(
-        products.missing_products(data.trans, data.costs, data.products, data.calendar)
-    )
-    products.add_placeholders(_staged(data, LevelRows.DISTINCT, [PRODUCT]), missing)
+
+    def find() -> DataFrame:
+        inputs = (data.trans, data.costs, data.products, data.calendar)
+        return materialize(products.missing_products(*inputs))
+
+    stage = partial(_staged, data, LevelRows.DISTINCT, [PRODUCT])
+    warehouse, missing = run_together(spark, [stage, find])
+    products.add_placeholders(warehouse, missing)
     return missing
 
 
