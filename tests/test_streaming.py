@@ -130,6 +130,17 @@ def test_a_later_sale_withdraws_an_alert(spark, warehouse, tmp_path):
         assert rows_of(warehouse.table(totals.OVER_RETURNS).read()) == alerts
 
 
+def test_a_crowded_month_is_compacted_without_losing_a_row(spark, warehouse, tmp_path):
+    for n in range(3):
+        rows = [sale("copy"), sale(f"o{n}")]
+        write_parquet(tmp_path / "fact_trans.parquet" / f"{n}.parquet", TRANS.schema, rows)
+    stream = Extract(spark, str(tmp_path)).row_stream(TRANS, maxFilesPerTrigger="1")
+    drain(ingest.drop_copies(warehouse, stream, folders_per_month=2))
+    table = warehouse.table(ingest.DISTINCT_TRANS)
+    assert rows_of(table.read(), "order_id") == [("copy",), ("o0",), ("o1",), ("o2",)]
+    assert len(table.folders) == 1
+
+
 def test_files_are_loaded_once_as_they_land(warehouse, tmp_path):
     def watch() -> None:
         folder = str(tmp_path / TRANS.stem)

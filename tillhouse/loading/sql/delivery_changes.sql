@@ -22,10 +22,10 @@ delivered (table_name, file_name, key, cells) AS (
     FROM good_products WHERE sku_id <> ''
 ),
 judged AS (
-    SELECT table_name, file_name,
-        EXISTS (FROM stored s WHERE s.table_name = d.table_name AND s.key = d.key) AS is_known,
-        EXISTS (FROM stored s WHERE s.cells = d.cells[4:]) AS is_repeat
-    FROM delivered d
+    SELECT table_name, file_name, k.key IS NOT NULL AS is_known, s.cells IS NOT NULL AS is_repeat
+    FROM (SELECT * REPLACE (cells[4:] AS cells) FROM delivered)
+    LEFT JOIN (SELECT DISTINCT table_name, key FROM stored) k USING (table_name, key)
+    LEFT JOIN (SELECT DISTINCT table_name, cells FROM stored) s USING (table_name, cells)
 )
 SELECT table_name, file_name, count(*) FILTER (NOT is_known) AS new_lines,
     count(*) FILTER (is_repeat) AS repeats,

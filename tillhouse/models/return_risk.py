@@ -1,17 +1,13 @@
 """How likely a sold line is to come back, learned from earlier fiscal years.
 
-A logistic regression learns the effects of subcategory, site and price state. It is fitted to
-counts per combination of them, so its passes don't grow with the number of sales. Styles are too
-many for that; each gets a correction of its own that stays small until it has sold enough.
+The model adds up log odds. Subcategory, site and price state each shift the overall rate of returns
+as their own rates do, as in naive Bayes. Each style then gets a correction for what those leave
+unexplained, which stays small until it has sold enough. All of it is learned from counts.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import (
@@ -25,14 +21,16 @@ from tillhouse.functions.retail import (
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import TRANS
-from tillhouse.sources.scratch import materialize, materialize_and_total, scratch_folder
-from tillhouse.staging.dimensions import product_levels, with_calendar
+from tillhouse.sources.scratch import materialize, materialize_and_total
+from tillhouse.staging.dimensions import with_calendar, with_product_levels
 
 FACTORS = ["subcat_id", "pos_site_id", "price_substate_id"]
+# The rate of returns that is assumed before any sale is seen.
+UNINFORMED_RATE = 0.1
+# A rate starts from what is assumed for it with the weight of this many sales.
+PRIOR_SALES = 50
 # One over the variance expected between styles of a subcategory, in log odds.
 STYLE_SHRINKAGE = 6.0
-# The score of every line when there is no earlier year to learn from.
-UNINFORMED_SCORE = 0.1
 
 
 def labelled_sales(trans: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -56,47 +54,37 @@ def score_latest_year(trans: DataFrame, products: DataFrame, calendar: DataFrame
 
     ``returned`` is given for judging the scores, and plays no part in them.
     """
-    sales, (first_year, last_year) = materialize_and_total(
-        labelled_sales(trans, calendar), F.min("fiscal_year"), F.max("fiscal_year")
+    labelled = labelled_sales(trans, calendar)
+    described = with_product_levels(labelled, products, "styl_id", "subcat_id", keys_like=trans)
+    sales, (last_year,) = materialize_and_total(described.drop("sku_id"), F.max("fiscal_year"))
+
+    # The latest year adds its combinations of factors to the history, but none of its counts.
+    is_past = F.col("fiscal_year") < F.lit(last_year)
+    counts = sales.groupBy(F.when(is_past, F.col("styl_id")).alias("styl_id"), *FACTORS).agg(
+        F.count_if(is_past).alias("sold"),
+        F.count_if(is_past & F.col("returned")).alias("came_back"),
     )
-    if first_year == last_year:
-        return sales.select(*TRANS.key, "returned", F.lit(UNINFORMED_SCORE).alias("score"))
-
-    levels = materialize(product_levels(products, "styl_id", "subcat_id"))
-    earlier = sales.where(F.col("fiscal_year") < last_year)
-    history = materialize(
-        lookup(earlier, levels, ["sku_id"])
-        .groupBy("styl_id", *FACTORS)
-        .agg(F.count("*").alias("sold"), F.count_if("returned").alias("came_back"))
-    )
-    model = _fit(history)
+    history, (sold, came_back) = materialize_and_total(counts, F.sum("sold"), F.sum("came_back"))
+    overall = _steadied_rate(F.lit(came_back or 0), F.lit(sold or 0), F.lit(UNINFORMED_RATE))
+    chances = materialize(_chances(history, overall))
+    corrections = materialize(_style_corrections(lookup(history, chances, FACTORS)))
 
-    latest = sales.where(F.col("fiscal_year") == last_year)
-    corrections = materialize(_style_corrections(_with_chance(model, history)))
-    described = lookup(latest, lookup(levels, corrections, ["styl_id"]), ["sku_id"])
-    chance, odds_factor = F.col("chance"), F.exp(F.coalesce("correction", F.lit(0.0)))
-    score = chance * odds_factor / (chance * odds_factor + (1 - chance))
-    return _with_chance(model, described).select(*TRANS.key, "returned", score.alias("score"))
+    latest = sales.where(~is_past)
+    rated = lookup(lookup(latest, chances, FACTORS), corrections, ["styl_id"], keys_like=latest)
+    score = _chance(_log_odds(F.col("chance")) + F.coalesce("correction", F.lit(0.0)))
+    return rated.select(*TRANS.key, "returned", score.alias("score"))
 
 
-def _fit(history: DataFrame) -> PipelineModel:
-    cells = history.groupBy(*FACTORS).agg(
-        F.sum("came_back").alias("1"), F.sum(F.col("sold") - F.col("came_back")).alias("0")
+def _chances(history: DataFrame, overall: Column) -> DataFrame:
+    """The ``chance`` of a return for each combination of factors. Their number doesn't grow."""
+    combinations = history.groupBy(*FACTORS).agg(
+        F.sum("sold").alias("sold"), F.sum("came_back").alias("came_back")
     )
-    outcomes = cells.unpivot(FACTORS, ["0", "1"], "label", "weight")
-    hasher = FeatureHasher(inputCols=FACTORS, outputCol="features", numFeatures=2**14)
-    examples = hasher.transform(outcomes.withColumn("label", F.col("label").cast("double")))
-    regression = LogisticRegression(weightCol="weight", family="binomial", regParam=1e-3, tol=1e-4)
-    # A freshly fitted model holds on to the session through its training summary, and a session
-    # that has observed metrics can't be sent to executors. A stored model has no such ties.
-    path = f"{scratch_folder(history.sparkSession, 'model')}/regression"
-    regression.fit(examples).save(path)
-    return PipelineModel([hasher, LogisticRegressionModel.load(path)])
-
-
-def _with_chance(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    chance = vector_to_array(F.col("probability"))[1].alias("chance")
-    return model.transform(rows).select(*rows.columns, chance)
+    log_odds = _log_odds(overall)
+    for alike in map(Window.partitionBy, FACTORS):
+        rate = _steadied_rate(F.sum("came_back").over(alike), F.sum("sold").over(alike), overall)
+        log_odds += _log_odds(rate) - _log_odds(overall)
+    return combinations.select(*FACTORS, _chance(log_odds).alias("chance"))
 
 
 def _style_corrections(history: DataFrame) -> DataFrame:
@@ -106,3 +94,15 @@ def _style_corrections(history: DataFrame) -> DataFrame:
     information = F.sum(expected * (1 - F.col("chance"))) + STYLE_SHRINKAGE
     step = F.greatest(F.least(surprise / information, F.lit(3.0)), F.lit(-3.0))
     return history.dropna(subset="styl_id").groupBy("styl_id").agg(step.alias("correction"))
+
+
+def _steadied_rate(came_back: Column, sold: Column, assumed: Column) -> Column:
+    return (came_back + PRIOR_SALES * assumed) / (sold + PRIOR_SALES)
+
+
+def _log_odds(chance: Column) -> Column:
+    return F.log(chance / (1 - chance))
+
+
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

@@ -26,10 +26,13 @@ def product_levels(products: DataFrame, *names: str) -> DataFrame:
     return products.where(is_filled("sku_id")).groupBy("sku_id").agg(*greatest)
 
 
-def with_product_levels(rows: DataFrame, products: DataFrame, *names: str) -> DataFrame:
+def with_product_levels(
+    rows: DataFrame, products: DataFrame, *names: str, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add :func:`product_levels` by ``sku_id``; they are null for a blank or unknown one."""
     source = products.select("sku_id", *names)
-    return lookup(rows, product_levels(source, *names), ["sku_id"], size_like=source)
+    levels = product_levels(source, *names)
+    return lookup(rows, levels, ["sku_id"], size_like=source, keys_like=keys_like)
 
 
 def with_product_flag(rows: DataFrame, products: DataFrame) -> DataFrame:

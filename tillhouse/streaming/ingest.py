@@ -67,26 +67,31 @@ def load_landing_folder(
     return once_per_batch(arrivals, warehouse.table(feed.table), load)
 
 
-def drop_copies(warehouse: Warehouse, trans: DataFrame) -> DataStreamWriter:
+def drop_copies(
+    warehouse: Warehouse, trans: DataFrame, folders_per_month: int = 32
+) -> DataStreamWriter:
     """Store each distinct transaction when it is first seen, however late its copies come.
 
     Spark's streaming ``dropDuplicates`` would hold the whole history a second time, as state, and
     send all copies of a row to one task. Here copies within a batch collapse before the shuffle,
     and the table itself says what was seen. Copies share their day, so only its month is read, and
     they share their key, so only the stored rows with one of the batch's keys are compared.
+
+    Each batch adds a folder to its months. One that has ``folders_per_month`` is compacted.
     """
     table = warehouse.table(DISTINCT_TRANS)
 
     def append_unseen(batch: DataFrame, stream_batch: int) -> None:
-        unseen = batch.distinct()
+        rows, compacted = batch.distinct(), set()
         if table.folders:
-            months = months_of(batch)
-            stored = table.read({p for p in table.folders if p.partition("-")[0] in months})
-            rivals = keep_keys(stored, batch.select(*TRANS.key))
-            unseen = join_null_safe(unseen, rivals, TRANS.names, "left_anti")
-        written = table.write_split(unseen, fiscal_month())
+            months = [{p for p in table.folders if p.startswith(f"{m}-")} for m in months_of(batch)]
+            compacted = set().union(*(month for month in months if len(month) >= folders_per_month))
+            rivals = keep_keys(table.read(set().union(*months)), batch.select(*TRANS.key))
+            unseen = join_null_safe(rows, rivals, TRANS.names, "left_anti")
+            rows = unseen.unionByName(table.read(compacted))
+        written = table.write_split(rows, fiscal_month())
         added = {f"{month}-{stream_batch}": folder for month, folder in written.items()}
-        table.commit(table.folders | added, stream_batch=stream_batch)
+        table.commit(table.folders_except(compacted) | added, stream_batch=stream_batch)
 
     return once_per_batch(trans, table, append_unseen)
 
