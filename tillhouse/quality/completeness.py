@@ -1,10 +1,11 @@
-"""The facts against the calendar: days without rows, and rows without a day."""
+"""What is missing from the facts: days without rows, rows without a day, and lines of orders."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.values import is_filled
 from tillhouse.staging.dimensions import with_calendar
 
 
@@ -43,3 +44,17 @@ def unknown_days(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return with_calendar(respelled, calendar, "cal_date", keep_undated=True).select(
         F.col("as_written").alias("fscldt_id"), "row_count", F.col("cal_date").alias("likely_date")
     )
+
+
+def orders_with_gaps(trans: DataFrame) -> DataFrame:
+    """The orders that lack some of the line numbers from 1 to their last, and how many."""
+    last = F.max("line_id")
+    return (
+        trans.where(is_filled("order_id") & (F.col("line_id") > 0))
+        .groupBy("order_id")
+        .agg(
+            last.alias("last_line_id"),
+            (last - F.count_distinct("line_id")).alias("missing_lines"),
+        )
+        .where(F.col("missing_lines") > 0)
+    )

@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.retail import landed_cost, standard_cost
+from tillhouse.functions.retail import (
+    dollars,
+    is_outbound,
+    is_return,
+    landed_cost,
+    standard_cost,
+    units,
+)
 from tillhouse.functions.values import is_filled
 from tillhouse.operators.frames import with_columns_once
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import exact_medians
-from tillhouse.schemas import COSTS
+from tillhouse.schemas import COSTS, TRANS
 from tillhouse.sources.scratch import materialize
 
 # The mart groups by these codes as they are written, so each other spelling splits a group.
@@ -36,6 +43,22 @@ def misspelled_codes(trans: DataFrame) -> DataFrame:
     return compared.where(F.col("raw_value") != F.col("usual_value"))
 
 
+def wrongly_signed(trans: DataFrame) -> DataFrame:
+    """Returns with positive units or dollars, and sales or exchanges with negative ones.
+
+    The mart sums signs as given, so a return without its minus counts twice over: net sales are
+    too high by its ``overstated_dollars``.
+    """
+    direction = F.when(is_return(), -1).otherwise(1)
+    known = trans.where(is_return() | is_outbound())
+    valued = with_columns_once(known, units=units(), dollars=dollars())
+    units_wrong, dollars_wrong = (F.col(name) * direction < 0 for name in ("units", "dollars"))
+    overstated = F.when(dollars_wrong, F.col("dollars") * 2).otherwise(0)
+    return valued.where(units_wrong | dollars_wrong).select(
+        *TRANS.key, "type", "units", "dollars", overstated.alias("overstated_dollars")
+    )
+
+
 def implausible_costs(costs: DataFrame, factor: int = 10) -> DataFrame:
     """The cost rows that would distort margins, each with the first ``finding`` that applies.
 

@@ -100,6 +100,16 @@ def site_trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.trading_gaps(data.trans, data.calendar)
 
 
+def incomplete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders with gaps in their line numbers, a sign of lines lost on the way."""
+    return completeness.orders_with_gaps(Extract(spark, data_dir).trans)
+
+
+def sign_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List returns without their minus and sales with one, which distort net sales."""
+    return decimals_as_doubles(plausibility.wrongly_signed(Extract(spark, data_dir).trans))
+
+
 def code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find type, site and price state codes whose case or padding splits the mart's groups."""
     return plausibility.misspelled_codes(Extract(spark, data_dir).trans)
