@@ -8,7 +8,6 @@ which line. So files are read as text and split here.
 from __future__ import annotations
 
 import re
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,21 +43,25 @@ def read_files(spark: SparkSession, folder: str, paths: list[str] | None = None)
     parallelism = str(spark.sparkContext.defaultParallelism)
     session = with_defaults(spark, {"spark.sql.files.minPartitionNum": parallelism})
     patterns = [_literal_pattern(path) for path in paths or [folder]]
+    home = Folder(spark, folder)
+    # Without the beginning that all paths share, some 700,000 blocks fit into one broadcast.
+    path_end = F.substr("_metadata.file_path", F.lit(len(home.path_on_host)))
     text = session.read.text(patterns, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_path").alias("uri"),
+        path_end.alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
-    blocks = text.groupBy("path", "block").agg(
+    blocks = text.groupBy("uri", "path", "block").agg(
         F.count("*").alias("lines"),
         F.min("position").alias("first_position"),
         F.max("modified").alias("modified"),
     )
     of_file = Window.partitionBy("file_name")
     lines_before = F.sum("lines").over(of_file.orderBy("path", "block")) - F.col("lines")
-    numbering = blocks.withColumn("file_name", _entry_name(Folder(spark, folder), "path")).select(
+    numbering = blocks.withColumn("file_name", _entry_name(home, "uri")).select(
         "path",
         "block",
         "file_name",
@@ -96,7 +99,7 @@ def _entry_name(folder: Folder, uri: str) -> Column:
 
     Subfolders that Spark wrote with ``partitionBy("file_name")`` lose their prefix.
     """
-    depth = urlsplit(folder.path).path.rstrip("/").count("/")
+    depth = folder.path_on_host.rstrip("/").count("/")
     entry = F.regexp_extract(uri, rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)", 1)
     decoded = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(decoded, r"\Afile_name=", "")

@@ -16,6 +16,11 @@ class Folder:
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(given).toString()
 
+    @property
+    def path_on_host(self) -> str:
+        """The path without its scheme and host."""
+        return self._new_path(self.path).toUri().getPath()
+
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
