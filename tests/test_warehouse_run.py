@@ -82,6 +82,17 @@ def test_a_warehouse_takes_new_files_and_then_corrections(source, warehouse, tmp
     assert mart_dollars(warehouse) == [(16,)]
 
 
+def test_runs_without_new_files_leave_the_data_where_it_is(source, warehouse):
+    def folders() -> list[dict]:
+        return [reopen(warehouse).table(spec).folders for spec in (TRANS.table, COSTS.table, MART)]
+
+    run(source, warehouse)
+    before = folders()
+    assert command("run", source, warehouse, "--incremental") == 0
+    assert command("merge", source, warehouse) == 0
+    assert folders() == before and mart_dollars(warehouse) == [(20,)]
+
+
 def test_screening_holds_back_resends_and_wrong_headers(source, warehouse):
     land(source, COSTS, "c2_again.dlm", [cost("a"), cost("b")])
     (source / COSTS.stem / "c3.dlm").write_text(f"costs\n{as_text(cost('c'))}")

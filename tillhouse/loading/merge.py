@@ -90,7 +90,7 @@ def merge_lines(
     """
     raw = warehouse.table(feed.table)
     load_no = last_load_no(raw) + 1
-    folder, _ = run_together(
+    folder, (counts, _) = run_together(
         warehouse.spark,
         [
             partial(write_load, raw, latest_per_key(keyed_lines(lines, feed), feed), load_no),
@@ -108,7 +108,8 @@ def merge_lines(
     survivors = drop_keys(raw.read(touched, LINEAGE), replaced.select(*feed.key))
     kept = raw.folders_except(touched) | raw.write_split(survivors, own_load)
 
-    raw.commit(kept | {str(load_no): folder}, load_no=load_no)
+    added = {str(load_no): folder} if counts.loaded else {}
+    raw.commit(kept | added, load_no=load_no)
     return MergeResult(feed, noted, raw.scan(list(kept.values())), applied, replaced)
 
 
