@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from datetime import timedelta
 from random import Random
 
-from tests.support import as_text, day, delivery, header, product, sale
+from tests.support import FIRST_DAY, as_text, day, delivery, header, planned, product, sale
 from tillhouse.schemas import COSTS, PRODUCTS, TRANS, Feed
 
 BLANKS = [None, ""]
@@ -52,6 +53,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "trans_file_lines": _deliveries(random, TRANS, _transaction),
         "avgs_file_lines": _deliveries(random, COSTS, _cost),
         "hier_file_lines": _deliveries(random, PRODUCTS, lambda r: r.choice(known)),
+        "promo_calendar": [_plan_entry(random, 2**40 - n) for n in range(60)],
     }
 
 
@@ -78,6 +80,16 @@ def _cost(random: Random) -> dict:
     return dict(zip(COSTS.names, map(random.choice, (DAYS, SKUS, AMOUNTS, AMOUNTS))))
 
 
+def _plan_entry(random: Random, entry_id: int) -> dict:
+    return planned(
+        entry_id,
+        random.choice(AMOUNTS),
+        styl_id=random.choice([*BLANKS, "1", "01", "2", "Z", " z"]),
+        week_start=random.choice([None, *(FIRST_DAY + timedelta(n) for n in (0, 0, 1, 42))]),
+        price_substate_id=random.choice([*BLANKS, "REG", "reg", "PRM"]),
+    )
+
+
 def _product(random: Random) -> dict:
     labels = [*BLANKS, " ", "Clog", " clog ", "Red  Clog", "RED CLOG", "Crème", "CRÈME", '5" \\']
     row = {"sku_id": random.choice(SKUS), "sku_label": random.choice(labels)}

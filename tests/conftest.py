@@ -42,13 +42,20 @@ def warehouse(spark) -> Warehouse:
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def sample_data() -> Path:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
-def large_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def small_data(sample_data) -> str:
+    return str(sample_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data(sample_data) -> str:
+    return str(sample_data / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import CALENDAR, FEEDS, FILE_LINES, Feed, TableSpec
-from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.schemas import CALENDAR, FEEDS, FILE_LINES, PRICE_PLAN, Feed, TableSpec
+from tillhouse.sources.warehouse import Table, Warehouse, span_of
 
 SCHEMAS = {
     **{feed.name: feed.schema for feed in FEEDS},
     **{f"{feed.stem}_file_lines": FILE_LINES for feed in FEEDS},
     "fiscal_calendar": CALENDAR,
+    "promo_calendar": PRICE_PLAN,
 }
 
 FIRST_DAY = date(2023, 1, 29)
@@ -102,6 +103,17 @@ def product(sku_id: str | None = "a", **changes) -> dict:
     } | changes
 
 
+def planned(entry_id: int = 1, price: str | None = "10", **changes) -> dict:
+    return {
+        "entry_id": entry_id,
+        "styl_id": "s1",
+        "week_start": FIRST_DAY,
+        "price_substate_id": "REG",
+        "regular_price": "10",
+        "selling_price": price,
+    } | changes
+
+
 def as_text(row: dict | str) -> str:
     if isinstance(row, str):
         return row
@@ -161,6 +173,25 @@ def reopen(warehouse: Warehouse, new_catalog: bool = False) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.path, prefix)
 
 
+def rewritten_spans(before: dict[str, str], table: Table) -> set[str]:
+    """The spans in which a table no longer has a folder that it had ``before``."""
+    return {span_of(name) for name, _ in before.items() - table.folders.items()}
+
+
+@contextmanager
+def recording_writes(spec: TableSpec) -> Iterator[list[DataFrame]]:
+    """Collect the frames that are written into this table's partitions."""
+    written, write = [], Table.write_split
+
+    def record(table: Table, rows: DataFrame, by) -> dict[str, str]:
+        if table.spec == spec:
+            written.append(rows)
+        return write(table, rows, by)
+
+    with mock.patch.object(Table, "write_split", record):
+        yield written
+
+
 class Stopped(RuntimeError):
     """Stands for a job being killed."""
 

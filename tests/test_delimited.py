@@ -6,9 +6,13 @@ import gzip
 import os
 from datetime import UTC, datetime
 
-from tests.support import delivery, frame, rows_of
-from tillhouse.schemas import DOUBLE, FILE_LINES, INT, STRING, Feed, columns
+from tests.support import cost, delivery, frame, header, land, rows_of
+from tillhouse.loading.load_log import finished_files, load_log
+from tillhouse.loading.loader import load_lines
+from tillhouse.loading.queries import file_header_check
+from tillhouse.schemas import COSTS, DOUBLE, FILE_LINES, INT, STRING, Feed, columns
 from tillhouse.sources.delimited import is_good, parse_lines, read_files, read_other_files
+from tillhouse.sources.extract import Extract
 
 NOTES = Feed("notes", "notes", columns(id=STRING, n=INT, label=STRING, rate=DOUBLE), key=("id",))
 PLACE_AND_TEXT = ("file_name", "line_no", "line_text")
@@ -97,6 +101,43 @@ def test_known_files_are_never_opened(spark, tmp_path):
     (tmp_path / "old 1.dlm.gz").write_text("not compressed")
     (tmp_path / "new [2].dlm").write_text("header\nrow")
     known = spark.createDataFrame([("old 1.dlm.gz",), ("new [2].dlm",)], "file_name string")
-    lines = read_other_files(spark, str(tmp_path), known.where("file_name LIKE 'old%'"))
+    (lines,) = read_other_files(spark, str(tmp_path), known.where("file_name LIKE 'old%'"))
     assert rows_of(lines, "file_name", "line_no") == [("new [2].dlm", 1), ("new [2].dlm", 2)]
-    assert read_other_files(spark, str(tmp_path), known).isEmpty()
+    assert not list(read_other_files(spark, str(tmp_path), known))
+
+
+def test_new_files_come_in_batches_of_bounded_size(spark, tmp_path):
+    for name in "abc":
+        (tmp_path / name).write_text("header")
+    none_known = spark.createDataFrame([], "file_name string")
+    batches = read_other_files(spark, str(tmp_path), none_known, files_per_batch=2)
+    assert [rows_of(lines, "file_name") for lines in batches] == [[("a",), ("b",)], [("c",)]]
+
+
+def test_the_header_check_sees_byte_order_marks_and_empty_files(spark, tmp_path):
+    for stem in ("trans", "avgs/in parts", "hier"):
+        (tmp_path / stem).mkdir(parents=True)
+    content = {"plain": "", "marked": "\ufeff", "in parts/part-0": "\ufeff"}
+    for name, mark in content.items():
+        (tmp_path / "avgs" / name).write_text(f"{mark}{header(COSTS)}\nrow", "utf-8")
+    (tmp_path / "avgs" / "empty").touch()
+    assert rows_of(file_header_check(spark, str(tmp_path)).drop("table_name")) == [
+        ("empty", "unknown", 0),
+        ("in parts", "cosmetic", 1),
+        ("marked", "cosmetic", 1),
+        ("plain", "exact", 1),
+    ]
+
+
+def test_files_that_cannot_be_read_are_logged_and_tried_again(spark, warehouse, tmp_path):
+    def load_new() -> list[tuple]:
+        data = Extract(spark, str(tmp_path))
+        for lines in data.lines_except(COSTS, finished_files(warehouse, COSTS)):
+            load_lines(warehouse, COSTS, lines)
+        return rows_of(load_log(warehouse, COSTS), "file_name", "status", "loaded_rows")
+
+    land(tmp_path, COSTS, "_late.dlm", [cost("a")])
+    (tmp_path / "avgs" / "slow.dlm").touch()
+    assert load_new() == [("_late.dlm", "IGNORED", 0), ("slow.dlm", "EMPTY", 0)]
+    land(tmp_path, COSTS, "slow.dlm", [cost("b")])
+    assert load_new()[-1] == ("slow.dlm", "FINISHED", 1)

@@ -7,20 +7,24 @@ import pytest
 from tests.support import (
     Stopped,
     as_text,
+    cost,
     fill,
     lines_of,
     product,
     reopen,
+    rewritten_spans,
     rows_of,
     sale,
     stopping_before_commit,
+    write_extract,
 )
 from tillhouse.loading.deliveries import earliest_files, find_resent_files
 from tillhouse.loading.load_log import LoadCounts, OnBadLine, load_log, load_log_table
 from tillhouse.loading.loader import LoadError, load_if_empty, load_new_files, rows_with_origin
 from tillhouse.loading.merge import merge_lines
 from tillhouse.loading.quarantine import quarantine, quarantine_table, rejected_lines
-from tillhouse.schemas import PRODUCTS, TRANS
+from tillhouse.schemas import COSTS, PRODUCTS, TRANS
+from tillhouse.sources.extract import Extract
 
 MISTYPED = as_text(sale("o9", "one"))
 
@@ -129,19 +133,40 @@ def test_a_stopped_or_repeated_merge_ends_with_the_same_table(spark, warehouse):
         assert quarantined(warehouse) == [("z_early", 4, "keyless"), ("z_early", 5, "width")]
 
 
-def test_a_merge_rewrites_only_the_loads_that_it_corrects(spark, warehouse):
-    load_new_files(warehouse, TRANS, lines_of(spark, TRANS, f1=[sale("o1")]))
-    load_new_files(warehouse, TRANS, lines_of(spark, TRANS, f2=[sale("o2"), sale("o3")]))
-    raw = warehouse.table(TRANS.table)
-    before = raw.folders
+def monthly_sales() -> list[dict]:
+    return [sale(f"o{n}", line, fscldt_id=f"20230{n}15") for n in (1, 2, 3) for line in (1, 2)]
 
-    merge_lines(warehouse, TRANS, lines_of(spark, TRANS, f3=[sale("o4")]))
-    assert before.items() < raw.folders.items()
 
-    merge_lines(warehouse, TRANS, lines_of(spark, TRANS, f4=[sale("o3"), sale("o4")]))
-    assert raw.folders["1"] == before["1"] and raw.folders["2"] != before["2"]
-    origins = rows_of(rows_with_origin(warehouse, TRANS), "order_id", "file_name")
-    assert origins == [("o1", "f1"), ("o2", "f2"), ("o3", "f4"), ("o4", "f4")]
+def test_each_merge_rewrites_only_the_months_that_it_corrects(spark, warehouse):
+    fill(warehouse, TRANS, monthly_sales())
+    raw = warehouse.table(TRANS.table)
+    steps = [("o4", set()), ("o2", {"202302"}), ("o3", {"202303"}), ("o4", {"202304"})]
+    for n, (order, months) in enumerate(steps):
+        before, change = raw.folders, {f"f{n}": [sale(order, fscldt_id="20230401")]}
+        merge_lines(warehouse, TRANS, lines_of(spark, TRANS, **change))
+        assert rewritten_spans(before, raw) == months
+    origins = rows_of(rows_with_origin(warehouse, TRANS), "order_id", "line_id", "file_name")
+    assert [origin[-1] for origin in origins] == [None, None, "f1", None, "f2", None, "f3"]
+
+
+def test_attached_history_is_sorted_into_months_by_its_first_correction(spark, tmp_path):
+    data = Extract(spark, write_extract(tmp_path, fact_trans=monthly_sales()))
+    warehouse = data.as_warehouse(TRANS)
+    merge_lines(warehouse, TRANS, lines_of(spark, TRANS, f1=[sale("o1")]))
+    before = warehouse.table(TRANS.table).folders
+    merge_lines(warehouse, TRANS, lines_of(spark, TRANS, f2=[sale("o2")]))
+    assert rewritten_spans(before, warehouse.table(TRANS.table)) == {"202302"}
+
+
+def test_an_older_file_never_replaces_a_newer_row(spark, warehouse):
+    files = {"older": [cost("a", landed="1"), cost("b")], "newer": [cost("a", landed="2")]}
+    lines = lines_of(spark, COSTS, **files)
+    merge_lines(warehouse, COSTS, lines.where("file_name = 'newer'"))
+    merged = merge_lines(reopen(warehouse), COSTS, lines.where("file_name = 'older'")).rows()
+    assert rows_of(merged, "sku_id", "average_unit_landedcost", "action") == [
+        ("a", "2", "kept"),
+        ("b", "5", "inserted"),
+    ]
 
 
 def test_a_merged_file_is_not_appended_by_a_later_load(spark, warehouse):

@@ -11,7 +11,9 @@ from tests.support import (
     fill,
     lines_of,
     product,
+    recording_writes,
     reopen,
+    rewritten_spans,
     rows_of,
     sale,
     stopping_before_commit,
@@ -20,6 +22,7 @@ from tillhouse.marts.reconciliation import reconcile
 from tillhouse.marts.sales import MART, BuildMode, MartExistsError, build_mart, sum_sales
 from tillhouse.marts.upkeep import add_deliveries, catch_up, restate
 from tillhouse.schemas import PRODUCTS, TRANS
+from tillhouse.sources.warehouse import Grain, span_of
 from tillhouse.staging.facts import stage_transactions
 
 JAN, FEB, LATE_FEB, MAR = "20230130", "20230201", "20230227", "20230301"
@@ -68,8 +71,7 @@ def test_even_an_empty_mart_is_kept_or_protected(warehouse):
 def test_a_delivery_rewrites_only_its_months(spark, built):
     before = built.table(MART).folders
     add_deliveries(built, lines_of(spark, TRANS, f1=[sale("o9", fscldt_id=FEB)]))
-    after = built.table(MART).folders
-    assert [month for month in after if after[month] != before[month]] == ["202302"]
+    assert rewritten_spans(before, built.table(MART)) == {"202302"}
     assert_equals_a_full_build(built)
     assert catch_up(built) == "kept"
 
@@ -89,13 +91,26 @@ def test_no_file_counts_twice_after_a_stop(spark, built, table):
 def test_a_correction_empties_the_day_that_it_leaves(spark, built):
     before = built.table(MART).folders
     changed = restate(built, lines_of(spark, TRANS, f1=[sale("o1", fscldt_id=FEB)]))
-    after = built.table(MART).folders
     assert rows_of(changed, "fscldt_id", "total_sales_units") == [(FEB, 2)]
-    assert "202301" not in after and after["202303"] == before["202303"]
+    assert "202301" not in map(span_of, built.table(MART).folders)
+    assert rewritten_spans(before, built.table(MART)) == {"202301", "202302"}
     assert_equals_a_full_build(built)
     assert catch_up(built) == "kept"
 
 
+def test_restating_reads_only_touched_months_and_leaves_other_days_as_stored(spark, built):
+    mart = built.table(MART)
+    mart.grain = Grain.DAY
+    build_mart(built)
+    before = mart.folders
+    with recording_writes(MART) as writes:
+        restate(built, lines_of(spark, TRANS, f1=[sale("o2", fscldt_id=FEB, sales_units="7")]))
+    read = [path for rows in writes for path in rows.inputFiles() if TRANS.table.name in path]
+    assert read and all("part=202302" in path for path in read)
+    assert rewritten_spans(before, mart) == {FEB}
+    assert_equals_a_full_build(built)
+
+
 @pytest.mark.parametrize("table", [TRANS.table, MART], ids=lambda t: t.name)
 def test_a_stopped_restatement_ends_the_same_when_run_again(spark, built, table):
     corrections = lines_of(spark, TRANS, f1=[sale("o1", fscldt_id=MAR), sale("o5", fscldt_id=MAR)])
@@ -111,5 +126,5 @@ def test_reconciliation_shows_what_a_table_has_lost(built):
     fill(built, PRODUCTS, [product()])
     stage_transactions(built)
     mart = built.table(MART)
-    mart.commit({month: folder for month, folder in mart.folders.items() if month != "202303"})
+    mart.commit(mart.folders_except(mart.partitions_for([MAR])))
     assert rows_of(reconcile(built).where("NOT balanced"), "fscldt_id", "mart_rows") == [(MAR, 0)]

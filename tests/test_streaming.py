@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
 from random import Random
@@ -15,9 +17,16 @@ from tests.support import (
     SCHEMAS,
     Stopped,
     assert_same_table,
+    cost,
+    day,
+    fill,
     land,
+    lines_of,
+    plan_of,
+    recording_writes,
     refund,
     reopen,
+    rewritten_spans,
     rows_of,
     run_sql,
     sale,
@@ -25,15 +34,16 @@ from tests.support import (
     write_parquet,
 )
 from tillhouse.definitions import definition_of
-from tillhouse.loading.loader import rows_with_origin
+from tillhouse.loading.loader import load_new_files, rows_with_origin
 from tillhouse.loading.quarantine import quarantine_table
-from tillhouse.marts.sales import MART
+from tillhouse.marts.sales import MART, build_mart
+from tillhouse.marts.upkeep import MartWriterError, add_deliveries, catch_up
 from tillhouse.operators.frames import decimals_as_doubles
 from tillhouse.schemas import COSTS, TRANS, TableSpec
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.warehouse import Table
 from tillhouse.streaming import ingest, queries, totals
-from tillhouse.streaming.sinks import drain, with_disk_state
+from tillhouse.streaming.sinks import drain, forget_stream, with_disk_state
 
 # Per query: the table that streams in, the one that is written, and how to set the job up from a
 # warehouse, the arriving data and the fixed data.
@@ -135,7 +145,7 @@ def test_a_crowded_month_is_compacted_without_losing_a_row(spark, warehouse, tmp
         rows = [sale("copy"), sale(f"o{n}")]
         write_parquet(tmp_path / "fact_trans.parquet" / f"{n}.parquet", TRANS.schema, rows)
     stream = Extract(spark, str(tmp_path)).row_stream(TRANS, maxFilesPerTrigger="1")
-    drain(ingest.drop_copies(warehouse, stream, folders_per_month=2))
+    drain(ingest.drop_copies(warehouse, stream, folders_per_span=2))
     table = warehouse.table(ingest.DISTINCT_TRANS)
     assert rows_of(table.read(), "order_id") == [("copy",), ("o0",), ("o1",), ("o2",)]
     assert len(table.folders) == 1
@@ -159,3 +169,86 @@ def test_files_are_loaded_once_as_they_land(warehouse, tmp_path):
     ]
     rejects = warehouse.table(quarantine_table(TRANS)).read()
     assert rows_of(rejects, "file_name", "line_no") == [("week 1.dlm", 3)]
+
+
+def stream_sales(warehouse, folder, name: str, rows: list[dict]) -> None:
+    write_parquet(folder / "fact_trans.parquet" / f"{name}.parquet", TRANS.schema, rows)
+    drain(totals.maintain_mart(warehouse, Extract(warehouse.spark, str(folder)).row_stream(TRANS)))
+
+
+def mart_total(warehouse) -> int:
+    return warehouse.table(MART).read().selectExpr("sum(total_sales_dollars)").first()[0]
+
+
+def test_rows_under_a_new_checkpoint_are_refused_and_never_dropped(warehouse, tmp_path):
+    stream_sales(warehouse, tmp_path / "first", "a", [sale("o1"), sale("o2")])
+    shutil.rmtree(warehouse.table(MART).home.child("stream").removeprefix("file:"))
+    with pytest.raises(StreamingQueryException, match="StreamChangedError"):
+        stream_sales(warehouse, tmp_path / "second", "b", [sale("o3")])
+    forget_stream(warehouse.table(MART))
+    stream_sales(warehouse, tmp_path / "second", "c", [])
+    assert mart_total(warehouse) == 30
+
+
+def test_a_mart_that_a_stream_adds_to_takes_no_raw_rows_as_well(spark, warehouse, tmp_path):
+    fill(warehouse, TRANS, [sale("o1")])
+    build_mart(warehouse)
+    load_new_files(warehouse, TRANS, lines_of(spark, TRANS, f1=[sale("o2"), sale("o3")]))
+    stream_sales(warehouse, tmp_path, "a", [sale("o2"), sale("o3")])
+    with pytest.raises(MartWriterError):
+        catch_up(warehouse)
+    with pytest.raises(MartWriterError):
+        add_deliveries(warehouse, lines_of(spark, TRANS, f2=[sale("o4")]))
+    assert mart_total(warehouse) == 30 and warehouse.table(TRANS.table).read().count() == 3
+
+    build_mart(warehouse)
+    with pytest.raises(StreamingQueryException, match="MartWriterError"):
+        stream_sales(warehouse, tmp_path, "b", [sale("o4")])
+    assert catch_up(warehouse) == "kept" and mart_total(warehouse) == 30
+
+
+def test_a_loading_stream_and_batch_jobs_may_update_the_mart_in_turn(spark, warehouse, tmp_path):
+    def watch(run) -> None:
+        drain(ingest.load_landing_folder(run, TRANS, str(tmp_path / "trans"), update_mart=True))
+
+    land(tmp_path, TRANS, "f1", [sale("o1"), sale("o2")])
+    with stopping_after_commit(TRANS.table), pytest.raises(StreamingQueryException):
+        watch(warehouse)
+    later = reopen(warehouse)
+    add_deliveries(later, lines_of(spark, TRANS, f2=[sale("o3")]))
+    land(tmp_path, TRANS, "f2", [sale("o3")])
+    watch(later)
+    assert mart_total(later) == 30
+
+
+@pytest.mark.parametrize("name", ["stream_weekly_sales", "stream_latest_cost"])
+def test_a_batch_neither_shuffles_unchanged_rows_nor_leaves_old_copies(
+    spark, warehouse, awkward_data, tmp_path, name
+):
+    source, target, set_up = JOBS[name]
+    table, fixed = warehouse.table(target), Extract(spark, awkward_data)
+
+    def deliver(batch: int, **days: int) -> None:
+        rows = [sale(sku_id=sku) | cost(sku, day(number)) for sku, number in days.items()]
+        write_parquet(tmp_path / f"{source}.parquet" / f"{batch}.parquet", SCHEMAS[source], rows)
+        drain(set_up(warehouse, Extract(spark, str(tmp_path)), fixed))
+
+    deliver(0, a=10, b=10, c=40)
+    before = table.folders
+    with recording_writes(target) as writes:
+        deliver(1, a=10)
+    (passed_on,) = [rows for rows in writes if any(target.name in f for f in rows.inputFiles())]
+    assert not re.search(r"\) Exchange", plan_of(passed_on))
+    assert rewritten_spans(before, table) == {"202302"}
+    first_replaced = table.unused_folders()
+    deliver(2, c=40)
+    assert first_replaced and not set(first_replaced) & set(table.unused_folders())
+
+
+def test_watching_returns_keeps_no_state_for_sales(spark, warehouse, tmp_path):
+    sales = [sale(f"o{n}") for n in range(50)]
+    write_parquet(tmp_path / "fact_trans.parquet" / "a.parquet", TRANS.schema, sales)
+    writer = totals.watch_over_returns(warehouse, Extract(spark, str(tmp_path)).row_stream(TRANS))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 50 and not query.lastProgress.stateOperators

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from importlib import import_module
 from pathlib import Path
 from pkgutil import walk_packages
@@ -13,14 +14,17 @@ from pyspark.sql import functions as F
 
 import tillhouse
 from tests.support import Stopped, reopen, rows_of, stopping_before_commit, write_parquet
-from tillhouse.schemas import LONG, TableSpec, columns
+from tillhouse.schemas import LONG, STRING, TableSpec, columns
 from tillhouse.session import run_together, with_defaults
+from tillhouse.sources.compaction import stored_file_count
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
+from tillhouse.sources.warehouse import Grain, Warehouse, span_of
 from tillhouse.tables import ALL_TABLES
 
 NUMBERS = TableSpec("stages", "numbers", columns(id=LONG))
-BATCHES = TableSpec("stages", "batches", columns(id=LONG), partition_column="batch")
+BATCHES = TableSpec("stages", "batches", columns(id=LONG), appendable=True)
+DAYS = TableSpec("stages", "days", columns(id=LONG, day=STRING), dated_by="day")
 
 
 def ids(rows) -> list[int]:
@@ -100,6 +104,62 @@ def test_attached_data_is_never_changed(spark, warehouse, tmp_path):
     assert path.read_bytes() == original
 
 
+def two_months(spark, first_id: int = 0):
+    day = F.expr("string(20230101 + id % 2 * 100 + id % 3)").alias("day")
+    return spark.range(first_id, first_id + 120, numPartitions=12).select("id", day)
+
+
+def test_sql_sees_the_old_rows_or_the_new_between_any_two_statements(spark, warehouse, monkeypatch):
+    table, run, seen = warehouse.table(DAYS), spark.sql, []
+    table.replace(two_months(spark))
+
+    def run_and_look(statement: str):
+        result = run(statement)
+        seen.append(ids_by_sql(warehouse, DAYS))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    for first_id in (1000, 2000):
+        table.replace(two_months(spark, first_id))
+    versions = [list(range(first, first + 120)) for first in (0, 1000, 2000)]
+    assert [versions.index(rows) for rows in seen] == [0, 1, 1, 2, 2]
+
+
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
+    warehouse.table(DAYS).replace(two_months(spark))
+    shutil.copytree(warehouse.path.removeprefix("file:"), tmp_path / "copy")
+    copy = Warehouse(spark, str(tmp_path / "copy"), warehouse.schema_prefix + "copy_")
+    assert ids(copy.table(DAYS).read()) == ids_by_sql(copy, DAYS) == list(range(120))
+    assert all(str(tmp_path) in path for path in copy.table(DAYS).read().inputFiles())
+
+
+def test_files_follow_the_spans_and_not_the_tasks(spark, warehouse):
+    table = warehouse.table(DAYS)
+    table.replace(two_months(spark))
+    assert stored_file_count(table) == 2
+
+
+def test_months_and_days_can_make_up_one_table(spark, warehouse):
+    table = warehouse.table(DAYS)
+    table.replace(two_months(spark))
+    table.grain = Grain.DAY
+    table.commit(table.rewrite(table.partitions_for(["20230101"]), lambda rows: rows))
+    assert sorted(map(span_of, table.folders)) == ["20230101", "20230102", "20230103", "202302"]
+    reached = table.partitions_for(["20230102", "20230203"])
+    assert sorted(map(span_of, reached)) == ["20230102", "202302"]
+    assert ids(table.read()) == list(range(120))
+
+
+def test_only_folders_of_the_same_run_are_freed(spark, warehouse):
+    warehouse.table(NUMBERS).replace(spark.range(1))
+    earlier = list(warehouse.table(NUMBERS).folders.values())
+    later = reopen(warehouse).table(NUMBERS)
+    for size in (2, 3):
+        later.replace(spark.range(size))
+    later.free_replaced()
+    assert later.unused_folders() == earlier and ids(later.read()) == [0, 1, 2]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     root = Path(shared_root(spark).removeprefix("file:"))
     files = materialize(spark.range(3)).inputFiles()

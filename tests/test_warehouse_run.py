@@ -20,11 +20,14 @@ from tests.support import (
 from tillhouse.cli import main
 from tillhouse.loading.screening import held_files_table
 from tillhouse.marts.sales import MART
+from tillhouse.plans import queries
 from tillhouse.plans.warehouse_run import RunOptions, run_warehouse
+from tillhouse.plans.warehouse_update import category_totals, update_warehouse
 from tillhouse.quality.report import REPORT
 from tillhouse.registry import named_queries
 from tillhouse.schemas import COSTS, PRODUCTS, TRANS
 from tillhouse.staging.facts import STAGED_TRANS, TRANS_REJECTS, stage_transactions
+from tillhouse.staging.hierarchy import STYLE
 
 
 @pytest.fixture
@@ -38,7 +41,7 @@ def source(tmp_path):
 def run(source, warehouse) -> dict[str, tuple]:
     options = RunOptions(schema_prefix=warehouse.schema_prefix)
     report = run_warehouse(warehouse.spark, str(source), warehouse.path, options)
-    return {name: (action, count) for name, action, count in report.tables.collect()}
+    return {name: (action, count) for name, action, count, *_ in report.tables.collect()}
 
 
 def command(name, source, warehouse, *flags) -> int:
@@ -105,6 +108,45 @@ def test_screening_holds_back_resends_and_wrong_headers(source, warehouse):
     ]
 
 
+def test_a_failed_staging_table_is_reported_and_stops_nothing_else(spark, source, warehouse):
+    report = queries.warehouse_failure_report(spark, str(source)).collect()
+    assert [tuple(row[:4]) for row in report] == [
+        ("fact_trans", "loaded", 2, 1),
+        ("fact_avgs", "loaded", 2, 0),
+        ("hier_prod", "loaded", 1, 0),
+        ("product_tbl", "replaced", 1, None),
+        ("style_tbl", "failed", None, None),
+        ("styleclr_tbl", "replaced", 1, None),
+        ("subcategory_tbl", "replaced", 1, None),
+        ("category_tbl", "replaced", 1, None),
+        ("dept_tbl", "replaced", 1, None),
+        ("mview_weekly_sales", "built", 1, None),
+    ]
+    assert [row.table_name for row in report if row.error] == ["style_tbl"]
+
+    with stopping_before_commit(STYLE.table):
+        assert command("run", source, warehouse) == 1
+    assert mart_dollars(warehouse) == [(20,)]
+
+
+def test_an_update_vets_merges_and_restages_and_a_repeat_skips(source, warehouse):
+    def update() -> dict[str, tuple]:
+        options = RunOptions(schema_prefix=warehouse.schema_prefix)
+        report = update_warehouse(warehouse.spark, str(source), warehouse.path, options)
+        return {row.table_name: tuple(row[1:4]) for row in report.tables.collect()}
+
+    fill(warehouse, TRANS, [sale("o1", sales_dollars="99"), sale("o3", sku_id="unknown")])
+    (source / COSTS.stem / "c2.dlm").write_text(f"no header\n{as_text(cost('a', landed='9'))}")
+    first, again = update(), update()
+
+    assert [first["fact_trans"], first[MART.name]] == [("merged", 3, 1), ("restated", 2, None)]
+    assert [again["fact_avgs"], again[MART.name]] == [("skipped", 2, 0), ("kept", 2, None)]
+    assert again["style_tbl"] == ("replaced", 1, None)
+    later = reopen(warehouse)
+    assert rows_of(later.table(held_files_table(COSTS)).read()) == [("c2.dlm", "unknown header")]
+    assert rows_of(category_totals(later)) == [(None, 0, 1, 1, 1, 5, 10), ("c1", 1, 1, 2, 1, 5, 20)]
+
+
 def test_a_strict_load_stops_the_run(source, warehouse):
     assert command("run", source, warehouse, "--on-bad-line", "fail_load") == 1
     assert not warehouse.table(TRANS.table).has_rows() and warehouse.table(COSTS.table).has_rows()

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from tillhouse.loading.load_log import OnBadLine
 from tillhouse.loading.loader import LoadError
 from tillhouse.marts.sales import MART, PUBLIC_MART, BuildMode, MartExistsError, build_mart
-from tillhouse.plans.corrections import merge_new_files
-from tillhouse.plans.warehouse_run import RunOptions, run_warehouse
+from tillhouse.marts.upkeep import MartWriterError
+from tillhouse.plans.housekeeping import compact_warehouse
+from tillhouse.plans.warehouse_run import RunOptions, RunReport, run_warehouse
+from tillhouse.plans.warehouse_update import update_warehouse
 from tillhouse.quality.report import QualityError
 from tillhouse.registry import named_queries
 from tillhouse.session import build_session
@@ -25,6 +27,15 @@ from tillhouse.tables import open_warehouse, unused_folders
 
 log = logging.getLogger("tillhouse")
 
+_REFUSALS = (
+    FileNotFoundError,
+    LoadError,
+    MartExistsError,
+    MartWriterError,
+    QualityError,
+    StagingError,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command, and return its exit status: 1 if the data or the warehouse stopped it."""
@@ -33,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.command(args)
-    except (LoadError, QualityError, StagingError, MartExistsError, FileNotFoundError) as error:
+    except _REFUSALS as error:
         log.error("stopped: %s", error)
         return 1
     return 0
@@ -41,15 +52,26 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(args: argparse.Namespace) -> None:
     """Load, check and stage the data, and build the mart."""
-    options = RunOptions(**{field.name: getattr(args, field.name) for field in fields(RunOptions)})
-    report = run_warehouse(build_session(args.master), args.source, args.warehouse, options)
+    _run_and_report(run_warehouse, args)
+
+
+def _merge(args: argparse.Namespace) -> None:
+    """Apply new files as corrections, restate the mart, and check and stage again."""
+    _run_and_report(update_warehouse, args)
+
+
+def _run_and_report(job: Callable[..., RunReport], args: argparse.Namespace) -> None:
+    given = {f.name: getattr(args, f.name) for f in fields(RunOptions) if f.name in args}
+    report = job(build_session(args.master), args.source, args.warehouse, RunOptions(**given))
     report.tables.show(truncate=False)
     report.checks.show(truncate=False)
+    report.require_success()
 
 
-def _merge(args: argparse.Namespace) -> None:
-    """Apply new files as corrections, and restate the mart."""
-    merge_new_files(_source(args), _warehouse(args))
+def _compact(args: argparse.Namespace) -> None:
+    """Combine small files, and list the folders that can then be removed."""
+    for folder in compact_warehouse(_warehouse(args)):
+        print(folder)
 
 
 def _adopt(args: argparse.Namespace) -> None:
@@ -118,19 +140,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=action)
         return added
 
-    run = command("run", _run, source, warehouse)
+    modelling = argparse.ArgumentParser(add_help=False)
+    _add_choice(modelling, "--level-rows", LevelRows.DISTINCT, "which rows the level tables get")
+    _add_flag(modelling, "--fail-on-violations", "stop after the quality report if any check fails")
+    _add_flag(modelling, "--stage-facts", "also stage transactions and costs")
+
+    run = command("run", _run, source, warehouse, modelling)
     _add_choice(run, "--on-bad-line", OnBadLine.SKIP_LINE, "what a bad line takes with it")
-    _add_choice(run, "--level-rows", LevelRows.DISTINCT, "which rows the level tables get")
     _add_choice(run, "--mart-mode", BuildMode.IF_ABSENT, "what to do if the mart exists")
-    for flag, meaning in [
-        ("--screen-files", "hold back resent files, and those with a wrong header"),
-        ("--fail-on-violations", "stop after the quality report if any check fails"),
-        ("--stage-facts", "also stage transactions and costs"),
-        ("--incremental", "append new files, and add them to the mart"),
-    ]:
-        run.add_argument(flag, action="store_true", help=meaning)
-
-    command("merge", _merge, source, warehouse)
+    _add_flag(run, "--screen-files", "hold back resent files, and those with a wrong header")
+    _add_flag(run, "--incremental", "append new files, and add them to the mart")
+
+    command("merge", _merge, source, warehouse, modelling)
+    command("compact", _compact, warehouse)
     command("adopt", _adopt, source, warehouse)
 
     mart = command("mart", _mart, warehouse)
@@ -148,6 +170,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_flag(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    parser.add_argument(flag, action="store_true", help=meaning)
+
+
 def _add_choice(parser: argparse.ArgumentParser, flag: str, default: StrEnum, meaning: str) -> None:
     kind, explained = type(default), f"{meaning} (default: {default})"
     parser.add_argument(flag, type=kind, choices=list(kind), default=default, help=explained)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import amount, any_of, is_blank, is_filled, is_unreadable
-from tillhouse.schemas import COSTS, INT, TRANS, Feed
+from tillhouse.schemas import COSTS, INT, STRING, TRANS, Feed
 
 
 def units() -> Column:
@@ -42,13 +42,14 @@ def is_outbound() -> Column:
     return F.col("type").isin("sale", "exchange")
 
 
-def fiscal_month() -> Column:
-    """The ``yyyyMM`` of a row's fiscal day as a number, by which large tables are partitioned.
+def day_key(day: Column) -> Column:
+    """A date or fiscal day id as ``yyyyMMdd``, by which large tables are partitioned.
 
-    It is 0 for an id that doesn't begin like a day, so there are at most 2,401 such values.
+    It is all zeros for a value that doesn't begin like a day, so there are under 100,000 keys.
     """
-    begins_like_day = F.col("fscldt_id").rlike(r"\A(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])")
-    return F.when(begins_like_day, F.substring("fscldt_id", 1, 6).try_cast(INT)).otherwise(0)
+    digits = F.substring(F.replace(day.cast(STRING), F.lit("-")), 1, 8)
+    is_like_day = digits.rlike(r"\A(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])[0-3][0-9]")
+    return F.when(is_like_day, digits).otherwise("00000000")
 
 
 def has_key(feed: Feed) -> Column:

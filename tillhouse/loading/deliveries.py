@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import is_int, text_amount
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, stored_side
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.schemas import INT, STRING, Feed
 from tillhouse.sources.delimited import (
@@ -16,7 +18,8 @@ from tillhouse.sources.delimited import (
     split_fields,
     with_fields,
 )
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 
 def earliest_files(lines: DataFrame, share: float) -> DataFrame:
@@ -27,6 +30,19 @@ def earliest_files(lines: DataFrame, share: float) -> DataFrame:
     return lookup(lines, materialize(earliest), ["file_name"], "left_semi")
 
 
+def by_arrival_date(lines: DataFrame) -> Iterator[DataFrame]:
+    """A backlog as it came: for each date in turn, the files that began to arrive on it.
+
+    The lines are sorted into a folder per date first, so that no step reads the others' lines.
+    """
+    spark, date = lines.sparkSession, F.to_date(F.min("arrived_at")).alias("date")
+    dated = lookup(lines, stored_side(lines.groupBy("file_name").agg(date)), ["file_name"])
+    folder = Folder(spark, scratch_folder(spark, "backlog"))
+    dated.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(folder.path)
+    for name in folder.names("date=*"):
+        yield spark.read.schema(lines.schema).parquet(folder.child(name))
+
+
 def check_headers(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per file, how its first line compares with the table's columns, and its ``data_lines``.
 

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from tillhouse.loading.quarantine import quarantine
 from tillhouse.schemas import AUDIT, LONG, STRING, Feed, TableSpec, columns
 from tillhouse.session import run_together
-from tillhouse.sources.delimited import is_good, is_rejected, is_skipped, without_files
+from tillhouse.sources.delimited import (
+    UNREAD_LINE,
+    is_good,
+    is_rejected,
+    is_skipped,
+    without_files,
+)
 from tillhouse.sources.scratch import materialize_and_total
 from tillhouse.sources.warehouse import Table, Warehouse
 
@@ -49,21 +55,37 @@ class LoadCounts:
     loaded: int
     rejected: int
     withheld: int  # good lines of files that failed
-    skipped: int  # headers and empty lines
+    skipped: int  # headers, empty lines, and one for each entry that couldn't be read
 
 
 def load_log_table(feed: Feed) -> TableSpec:
-    return TableSpec(AUDIT, f"{feed.name}_loads", _COLUMNS, partition_column="load_no")
+    return TableSpec(AUDIT, f"{feed.name}_loads", _COLUMNS, appendable=True)
 
 
 def last_load_no(raw: Table) -> int:
     return raw.marks.get("load_no", 0)
 
 
-def load_log(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The status of each file in each load that ran to its end."""
+def finished_loads(warehouse: Warehouse, feed: Feed) -> set[str]:
+    """The partitions of the log whose loads ran to their end."""
     last = last_load_no(warehouse.table(feed.table))
-    return warehouse.table(load_log_table(feed)).read({str(n) for n in range(1, last + 1)})
+    return {name for name in warehouse.table(load_log_table(feed)).folders if int(name) <= last}
+
+
+def load_log(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The status of each file in each load that ran to its end.
+
+    A file is FINISHED or FAILED, or else EMPTY or IGNORED if it couldn't be read. All but finished
+    files are tried again by the next load.
+    """
+    return warehouse.table(load_log_table(feed)).read(finished_loads(warehouse, feed))
+
+
+def rejected_since(warehouse: Warehouse, feed: Feed, load_no: int) -> int:
+    """The number of lines that the latest loads, those after ``load_no``, have rejected."""
+    latest = {name for name in finished_loads(warehouse, feed) if int(name) > load_no}
+    files = warehouse.table(load_log_table(feed)).read(latest)
+    return files.agg(F.sum("bad_lines")).first()[0] or 0
 
 
 def finished_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -112,7 +134,9 @@ def _inspect(parsed: DataFrame) -> DataFrame:
     """In one pass, a row for each rejected line, and per file a count of the others by verdict."""
     details = ("line_no", "field_count", "line_text")
     if_rejected = [F.when(is_rejected(), F.col(name)).alias(name) for name in details]
-    return parsed.groupBy("file_name", "verdict", *if_rejected).agg(F.count("*").alias("lines"))
+    unread = F.when(F.col("line_no") == UNREAD_LINE, F.col("line_text")).alias("unread")
+    findings = parsed.groupBy("file_name", "verdict", unread, *if_rejected)
+    return findings.agg(F.count("*").alias("lines"))
 
 
 def _statuses(findings: DataFrame, fails: Column) -> DataFrame:
@@ -120,9 +144,10 @@ def _statuses(findings: DataFrame, fails: Column) -> DataFrame:
         _lines(~is_skipped()).alias("data_lines"),
         _lines(is_rejected()).alias("bad_lines"),
         F.min("line_no").alias("first_bad_line"),
+        F.max("unread").alias("unread"),
     )
     outcome = {
-        "status": F.when(fails, FAILED).otherwise(FINISHED),
+        "status": F.coalesce("unread", F.when(fails, FAILED).otherwise(FINISHED)),
         "loaded_rows": F.when(fails, 0).otherwise(F.col("data_lines") - F.col("bad_lines")),
     }
     return files.withColumns(outcome).select(*_COLUMNS.names)

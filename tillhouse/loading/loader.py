@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,15 +15,15 @@ from tillhouse.loading.load_log import (
     record_load,
     unloaded_lines,
 )
-from tillhouse.schemas import LONG, STRING, Feed, columns
-from tillhouse.session import run_together
+from tillhouse.schemas import INT, LINEAGE, STRING, Feed, columns
 from tillhouse.sources.delimited import is_good, parse_lines, without_files
-from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.sources.warehouse import Warehouse, span_of
 
 log = logging.getLogger(__name__)
 
-# Stored beside a raw table's own columns: where each row came from, and with which load.
-LINEAGE = columns(file_name=STRING, line_no=LONG, load_no=STRING)
+# The part of a load's write that holds its other lines, and what is written about every line.
+_SET_ASIDE = "aside"
+_FINDINGS = columns(verdict=STRING, field_count=INT, line_text=STRING)
 
 
 class LoadError(RuntimeError):
@@ -55,33 +54,35 @@ def load_lines(
     on_bad_line: OnBadLine = OnBadLine.SKIP_LINE,
     **marks: Any,
 ) -> LoadCounts:
-    """Append lines as one load. ``marks`` are committed to the raw table with the rows."""
-    on_bad_line = OnBadLine(on_bad_line)
-    raw, parsed = warehouse.table(feed.table), parse_lines(lines, feed)
+    """Append lines as one load. ``marks`` are committed to the raw table with the rows.
+
+    The lines are parsed and written once, good ones by date and the others aside. The log and the
+    quarantine are made from a few columns of what was written.
+    """
+    on_bad_line, raw = OnBadLine(on_bad_line), warehouse.table(feed.table)
     load_no = last_load_no(raw) + 1
-    record = partial(record_load, warehouse, feed, parsed, load_no, on_bad_line)
-    good = parsed.where(is_good())
-
-    if on_bad_line is OnBadLine.SKIP_LINE:
-        write = partial(write_load, raw, good, load_no)
-        (counts, _), folder = run_together(warehouse.spark, [record, write])
-    else:
-        counts, failed_files = record()
-        if counts.rejected and on_bad_line is OnBadLine.FAIL_LOAD:
-            raw.commit(raw.folders, load_no=load_no)
-            raise LoadError(f"{feed.name}: {counts.rejected} bad lines; nothing is loaded")
-        folder = write_load(raw, without_files(good, failed_files), load_no)
-
-    added = {str(load_no): folder} if counts.loaded else {}
+    span = F.when(is_good(), raw.span()).otherwise(_SET_ASIDE)
+    written = raw.write_spans(parse_load(lines, feed, load_no), span)
+    parsed = raw.scan(written.values(), also=[*LINEAGE, *_FINDINGS])
+    counts, failed_files = record_load(warehouse, feed, parsed, load_no, on_bad_line)
+
+    if counts.rejected and on_bad_line is OnBadLine.FAIL_LOAD:
+        raw.commit(raw.folders, load_no=load_no)
+        raise LoadError(f"{feed.name}: {counts.rejected} bad lines; nothing is loaded")
+    added = {name: folder for name, folder in written.items() if span_of(name) != _SET_ASIDE}
+    if counts.withheld:
+        added = raw.write_spans(without_files(raw.scan(added.values(), LINEAGE), failed_files))
     raw.commit(raw.folders | added, load_no=load_no, **marks)
+    raw.discard(written.values())
     log.info("%s, load %d: %s", feed.name, load_no, counts)
     return counts
 
 
-def write_load(raw: Table, lines: DataFrame, load_no: int) -> str:
-    """Write good, parsed lines with their lineage into a folder that is ready to be committed."""
-    rows = lines.withColumn("load_no", F.lit(str(load_no)))
-    return raw.write(rows.select(*raw.spec.names, *LINEAGE.names))
+def parse_load(lines: DataFrame, feed: Feed, load_no: int, *, need_key: bool = False) -> DataFrame:
+    """Parsed lines as they are stored: with their load, and their text only if they aren't good."""
+    return parse_lines(lines, feed, need_key=need_key).withColumns(
+        {"load_no": F.lit(str(load_no)), "line_text": F.when(~is_good(), F.col("line_text"))}
+    )
 
 
 def rows_with_origin(warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -1,7 +1,7 @@
 """Upserting deliveries into a raw table, so that corrections replace what they correct.
 
 A merge first looks for the stored rows that it replaces, reading little more than their keys. Only
-the loads that hold such rows are rewritten; a delivery of new keys alone rewrites nothing.
+the months that hold such rows are rewritten; a delivery of new keys alone rewrites nothing.
 """
 
 from __future__ import annotations
@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.loading.load_log import last_load_no, record_load
-from tillhouse.loading.loader import LINEAGE, write_load
+from tillhouse.loading.loader import parse_load
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, stored_side_and_total
 from tillhouse.operators.keys import drop_keys, keep_keys, with_key_flag
-from tillhouse.schemas import DELIVERY_ORDER, Feed
+from tillhouse.schemas import DELIVERY_ORDER, LINEAGE, Feed
 from tillhouse.session import run_together
-from tillhouse.sources.delimited import keyed_lines, parse_lines
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import BASE, Warehouse
+from tillhouse.sources.delimited import is_good, keyed_lines
+from tillhouse.sources.scratch import materialize, materialize_and_total
+from tillhouse.sources.warehouse import Table, Warehouse
 
 KEPT = "kept"
 INSERTED = "inserted"
@@ -84,33 +84,60 @@ def merge_lines(
 ) -> MergeResult:
     """Replace the stored rows of each delivered key by its latest line, and add new keys.
 
-    A merge is logged like a load, and its bad and keyless lines are quarantined. The table switches
-    to its merged state in one step, so a merge that stopped or ran before can simply be run again.
-    ``note`` names the columns of the replaced rows that the result should remember.
+    A line that was delivered before the one that a stored row came from changes nothing, so files
+    may be merged in any order. A merge is logged like a load, and its bad and keyless lines are
+    quarantined. The table switches to its merged state in one step, so a merge that stopped or ran
+    before can simply be run again. ``note`` names the columns of the replaced rows that the result
+    should remember.
     """
-    raw = warehouse.table(feed.table)
+    raw, noted = warehouse.table(feed.table), [name for name in note if name not in feed.key]
     load_no = last_load_no(raw) + 1
-    folder, (counts, _) = run_together(
+    parsed, (days,) = materialize_and_total(
+        parse_load(lines, feed, load_no, need_key=True), F.collect_set(raw.day())
+    )
+    # Where the day is part of the key, other days can't hold a row with a delivered key.
+    within_reach = raw.partitions_for(days) if raw.spec.dated_by in feed.key else None
+    latest = latest_per_key(parsed.where(is_good()).select(*feed.names, *LINEAGE.names), feed)
+    (kept, added, replaced), _ = run_together(
         warehouse.spark,
         [
-            partial(write_load, raw, latest_per_key(keyed_lines(lines, feed), feed), load_no),
-            partial(record_load, warehouse, feed, parse_lines(lines, feed, need_key=True), load_no),
+            partial(_apply, raw, feed, latest, within_reach, noted),
+            partial(record_load, warehouse, feed, parsed, load_no),
         ],
     )
-    applied = raw.scan([folder], also=LINEAGE)
-
-    noted = [name for name in note if name not in feed.key]
-    own_load = F.coalesce("load_no", F.lit(BASE))
-    matches = lookup(raw.read(also=LINEAGE), applied.select(*feed.key), feed.key, "left_semi")
-    replaced = materialize(matches.groupBy(*feed.key, *noted, own_load.alias("load_no")).count())
-
-    touched = set(replaced.agg(F.collect_set("load_no")).first()[0])
-    survivors = drop_keys(raw.read(touched, LINEAGE), replaced.select(*feed.key))
-    kept = raw.folders_except(touched) | raw.write_split(survivors, own_load)
-
-    added = {str(load_no): folder} if counts.loaded else {}
-    raw.commit(kept | added, load_no=load_no)
-    return MergeResult(feed, noted, raw.scan(list(kept.values())), applied, replaced)
+    marks = {} if kept == raw.folders else {"replaced_in": raw.version + 1}
+    raw.commit(kept | added, load_no=load_no, **marks)
+    applied = raw.scan(added.values(), LINEAGE)
+    return MergeResult(feed, noted, raw.scan(kept.values()), applied, replaced)
+
+
+def _apply(
+    raw: Table, feed: Feed, latest: DataFrame, partitions: set[str] | None, noted: Sequence[str]
+) -> tuple[dict[str, str], dict[str, str], DataFrame]:
+    """Write what the merged table needs. Returns its old and new folders, and the replaced rows."""
+    added = raw.write_spans(latest)
+    changes, origin = raw.scan(added.values(), LINEAGE), F.struct(*DELIVERY_ORDER)
+    offers = changes.select(*feed.key, origin.alias("offered"))
+    matches = lookup(raw.read(partitions, LINEAGE), offers, feed.key, "inner")
+    replaced, (days, outdated_changes) = stored_side_and_total(
+        matches.groupBy(*feed.key, *noted, raw.day().alias("day")).agg(
+            F.count("*").alias("count"), F.bool_or(origin > F.col("offered")).alias("is_newer")
+        ),
+        F.collect_set("day"),
+        F.count_if("is_newer"),
+    )
+    if outdated_changes:
+        settled, superseded = replaced.where("is_newer").select(*feed.key), added
+        added = raw.write_spans(drop_keys(changes, settled))
+        raw.discard(superseded.values())
+        still_replaced = drop_keys(replaced, settled)
+        replaced, (days,) = stored_side_and_total(still_replaced, F.collect_set("day"))
+
+    def survivors(rows: DataFrame) -> DataFrame:
+        keys = replaced.select(*feed.key).distinct()
+        return lookup(rows, keys, feed.key, "left_anti", size_like=replaced)
+
+    return raw.rewrite(raw.partitions_for(days), survivors), added, replaced
 
 
 def preview_merge(stored: DataFrame, lines: DataFrame, feed: Feed) -> DataFrame:

@@ -12,7 +12,7 @@ _COLUMNS = columns(file_name=STRING, line_no=LONG, reason=STRING, field_count=IN
 
 
 def quarantine_table(feed: Feed) -> TableSpec:
-    return TableSpec(AUDIT, f"{feed.name}_quarantine", _COLUMNS, partition_column="batch_no")
+    return TableSpec(AUDIT, f"{feed.name}_quarantine", _COLUMNS, appendable=True)
 
 
 def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -53,7 +53,9 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every delivered file's header with the columns of its table."""
     data = Extract(spark, data_dir)
-    return for_each_feed(spark, lambda feed: check_headers(data.lines(feed), feed))
+    return for_each_feed(
+        spark, lambda feed: check_headers(data.lines(feed, exact_headers=True), feed)
+    )
 
 
 def type_violations_files(spark: SparkSession, data_dir: str) -> DataFrame:

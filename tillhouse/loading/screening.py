@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.loading.deliveries import check_headers, find_resent_files
 from tillhouse.schemas import AUDIT, STRING, Feed, TableSpec, columns
 from tillhouse.sources.delimited import without_files
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_and_total
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -22,12 +22,30 @@ def screen_files(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFram
     The other files are listed in the feed's :func:`held_files_table`. ``lines`` should include the
     files that are loaded already, so that a resend of one is noticed.
     """
-    headers = check_headers(lines, feed).where(F.col("verdict").isin("reordered", "unknown"))
-    misfit = F.format_string("%s header", "verdict").alias("reason")
-    misfits = materialize(headers.select("file_name", misfit))
+    misfits = materialize(_judged_by_header(lines, feed).dropna())
 
     resent = F.format_string("resend of %s", "first_file").alias("reason")
     resends = find_resent_files(without_files(lines, misfits)).where("is_resend")
 
     held = misfits.unionByName(resends.select("file_name", resent))
     return without_files(lines, warehouse.table(held_files_table(feed)).replace(held))
+
+
+def hold_back_misfits(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFrame | None:
+    """The lines of the files whose header fits, or None if there is no such file.
+
+    The other files join the feed's :func:`held_files_table`, which a mended one leaves again.
+    """
+    files, (fitting,) = materialize_and_total(
+        _judged_by_header(lines, feed), F.count_if(F.isnull("reason"))
+    )
+    table = warehouse.table(held_files_table(feed))
+    held = table.replace(table.read().join(files, "file_name", "left_anti").union(files.dropna()))
+    return without_files(lines, held) if fitting else None
+
+
+def _judged_by_header(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Each file, with the ``reason`` if a load by position would misread it."""
+    misfits = F.col("verdict").isin("reordered", "unknown")
+    reason = F.when(misfits, F.format_string("%s header", "verdict"))
+    return check_headers(lines, feed).select("file_name", reason.alias("reason"))

@@ -1,7 +1,7 @@
 """The sales mart: units, dollars and discounts by site, product, day, price state and type.
 
 Despite its name, ``mview_weekly_sales`` has a row per fiscal day; :func:`sum_by_week` makes weeks
-of them. It is stored by month, so that late rows and corrections rewrite only the months they hit.
+of them. It is stored by date, so that late rows and corrections rewrite only what they hit.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.retail import discount, dollars, fiscal_month, units
+from tillhouse.functions.retail import discount, dollars, units
+from tillhouse.loading.load_log import last_load_no
 from tillhouse.schemas import DATE, INT, PUBLIC, STAGES, STRING, TOTAL, TRANS, TableSpec, columns
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.staging.dimensions import with_calendar
 
 MART_KEYS = ("pos_site_id", "sku_id", "fscldt_id", "price_substate_id", "type")
@@ -24,7 +25,7 @@ MART = TableSpec(
     STAGES,
     "mview_weekly_sales",
     columns(**dict.fromkeys(MART_KEYS, STRING), **dict.fromkeys(TOTALS, TOTAL)),
-    partition_column="month",
+    dated_by="fscldt_id",
 )
 
 # A separate snapshot of the same shape, for readers who see only the raw tables' schema.
@@ -71,9 +72,14 @@ def sums_of_totals() -> list[Column]:
     return [F.sum(name).cast(TOTAL).alias(name) for name in TOTALS]
 
 
+def sum_amounts(amounts: DataFrame) -> DataFrame:
+    """Rows of the mart's shape, added up by its keys."""
+    return amounts.groupBy(*MART_KEYS).agg(*sums_of_totals())
+
+
 def sum_sales(trans: DataFrame) -> DataFrame:
     """The mart's rows. No transaction is left out, and returns keep rows of their own."""
-    return line_amounts(trans).groupBy(*MART_KEYS).agg(*sums_of_totals())
+    return sum_amounts(line_amounts(trans))
 
 
 def build_mart(
@@ -81,7 +87,7 @@ def build_mart(
 ) -> str:
     """Build the mart from the raw transactions, and say whether it was 'built' or 'kept'.
 
-    The mart records which folders of the raw table it has ``summed``, to be extended later.
+    The mart records the state of the raw table that it has ``summed``, to be extended later.
     """
     mode, mart = BuildMode(mode), warehouse.table(spec)
     if mart.is_written and mode is BuildMode.IF_ABSENT:
@@ -89,10 +95,19 @@ def build_mart(
     if mart.is_written and mode is BuildMode.CREATE:
         raise MartExistsError(f"{spec.namespace}.{spec.name} exists already")
     raw = warehouse.table(TRANS.table)
-    mart.commit(mart.write_split(sum_sales(raw.read()), fiscal_month()), summed=raw.folders)
+    mart.commit(mart.write_spans(sum_sales(raw.read())), summed=state_of(raw))
     return BUILT
 
 
+def state_of(raw: Table) -> dict:
+    """What tells later on whether a raw table has only gained rows since now, and which."""
+    return {
+        "replaced_in": raw.marks.get("replaced_in", 0),
+        "load_no": last_load_no(raw),
+        "partitions": list(raw.folders),
+    }
+
+
 def sum_by_week(amounts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Roll the mart's rows, or :func:`line_amounts`, up to fiscal weeks in a single shuffle.
 

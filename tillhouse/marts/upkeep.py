@@ -5,9 +5,9 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.retail import fiscal_month
-from tillhouse.loading.load_log import LoadCounts
+from tillhouse.loading.load_log import LoadCounts, last_load_no
 from tillhouse.loading.loader import load_new_files
 from tillhouse.loading.merge import merge_lines
 from tillhouse.marts.sales import (
@@ -16,44 +16,50 @@ from tillhouse.marts.sales import (
     MART_KEYS,
     build_mart,
     line_amounts,
+    state_of,
+    sum_amounts,
     sum_sales,
-    sums_of_totals,
 )
-from tillhouse.operators.joins import lookup
-from tillhouse.schemas import TRANS
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.joins import lookup, stored_side_and_total
+from tillhouse.schemas import LINEAGE, LONG, TRANS
+from tillhouse.session import run_together
+from tillhouse.sources.upserts import upsert
 from tillhouse.sources.warehouse import Table, Warehouse
-from tillhouse.staging.dimensions import months_of
 
 EXTENDED = "extended"
 
 
+class MartWriterError(RuntimeError):
+    """The mart follows the raw table or a stream of its own, and was given rows the other way."""
+
+
 def add_amounts(mart: Table, amounts: DataFrame, **marks: Any) -> None:
-    """Add ``line_amounts`` to the stored totals, reading and rewriting only their months."""
-    months = months_of(amounts) if mart.folders else set()
-    totals = mart.read(months).unionByName(amounts).groupBy(*MART_KEYS).agg(*sums_of_totals())
-    mart.commit(mart.folders | mart.write_split(totals, fiscal_month()), **marks)
+    """Add ``line_amounts`` to the stored totals. Only the groups among them are summed again."""
+    upsert(mart, sum_amounts(amounts), MART_KEYS, sum_amounts, **marks)
 
 
 def catch_up(warehouse: Warehouse) -> str:
     """Bring the mart level with the raw table; says if it was 'kept', 'extended' or 'built'.
 
-    The mart records the loads that it has summed in the same commit as the sums, so no load counts
-    twice. It is built anew only if it is absent, or one of those loads was rewritten since.
+    The mart records the last load that it has summed in the same commit as the sums, so no load
+    counts twice. It is built anew only if it is absent, or raw rows were replaced behind its back.
     """
-    raw, mart = warehouse.table(TRANS.table), warehouse.table(MART)
-    summed = mart.marks.get("summed")
-    if summed is None or not summed.items() <= raw.folders.items():
+    raw, mart = warehouse.table(TRANS.table), _mart_of_raw_table(warehouse)
+    summed, now = mart.marks.get("summed", {}), state_of(raw)
+    if summed.get("replaced_in") != now["replaced_in"]:
         return build_mart(warehouse)
-    new_loads = raw.folders.keys() - summed.keys()
-    if not new_loads:
+    unseen = raw.folders.keys() - set(summed["partitions"])
+    if not unseen or summed["load_no"] == last_load_no(raw):
         return KEPT
-    add_amounts(mart, line_amounts(raw.read(new_loads)), summed=raw.folders)
+    # A compacted partition is new by name, and may still hold loads that were summed before.
+    new_rows = raw.read(unseen, LINEAGE).where(F.col("load_no").cast(LONG) > summed["load_no"])
+    add_amounts(mart, line_amounts(new_rows), summed=now)
     return EXTENDED
 
 
 def add_deliveries(warehouse: Warehouse, lines: DataFrame) -> LoadCounts:
     """Load the transaction files that are new by name, and add their rows to the mart."""
+    _mart_of_raw_table(warehouse)
     counts = load_new_files(warehouse, TRANS, lines)
     catch_up(warehouse)
     return counts
@@ -62,18 +68,34 @@ def add_deliveries(warehouse: Warehouse, lines: DataFrame) -> LoadCounts:
 def restate(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Merge corrections into the raw table, and rebuild the mart's days that they touch.
 
-    A correction touches its own day and the day of each row that it replaces. Returns the mart's
-    rows for those days. If the job stops after the merge, the next :func:`catch_up` sees that the
-    raw table has changed and makes up for it.
+    A correction touches its own day and the day of each row that it replaces. Amounts are read only
+    from the raw partitions of those days. Returns the mart's rows for them. If the job stops after
+    the merge, the next :func:`catch_up` sees that the raw table has changed and makes up for it.
     """
     catch_up(warehouse)
     raw, mart, day = warehouse.table(TRANS.table), warehouse.table(MART), ["fscldt_id"]
     merged = merge_lines(warehouse, TRANS, lines, note=day)
-    days = materialize(merged.applied.select(day).union(merged.replaced.select(day)).distinct())
-
-    months = months_of(days)
-    rebuilt = sum_sales(lookup(raw.read(), days, day, "left_semi"))
-    untouched = lookup(mart.read(months), days, day, "left_anti")
-    rewritten = mart.write_split(untouched.unionByName(rebuilt), fiscal_month())
-    mart.commit(mart.folders_except(months) | rewritten, summed=raw.folders)
-    return lookup(mart.read(months), days, day, "left_semi")
+    touched = merged.applied.select(day).union(merged.replaced.select(day)).distinct()
+    days, (day_keys,) = stored_side_and_total(touched, F.collect_set(mart.day()))
+
+    def rebuild() -> dict[str, str]:
+        rows = lookup(raw.read(raw.partitions_for(day_keys)), days, day, "left_semi")
+        return mart.write_spans(sum_sales(rows))
+
+    def keep_other_days() -> dict[str, str]:
+        partitions = mart.partitions_for(day_keys)
+        return mart.rewrite(partitions, lambda rows: lookup(rows, days, day, "left_anti"))
+
+    rebuilt, others = run_together(warehouse.spark, [rebuild, keep_other_days])
+    mart.commit(others | rebuilt, summed=state_of(raw))
+    return mart.scan(rebuilt.values())
+
+
+def _mart_of_raw_table(warehouse: Warehouse) -> Table:
+    mart = warehouse.table(MART)
+    if mart.is_written and mart.marks.get("summed") is None:
+        raise MartWriterError(
+            "a stream has added to the mart, so it isn't known which raw rows it holds; "
+            "rebuild it to let it follow the raw table again"
+        )
+    return mart

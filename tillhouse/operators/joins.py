@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,10 +12,13 @@ from pyspark.sql import types as T
 from tillhouse.functions.values import all_of
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.skew import SALT, find_hot_keys
+from tillhouse.sources.scratch import materialize_and_total
 
 BROADCAST_LIMIT = "spark.tillhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_measured: WeakKeyDictionary[DataFrame, int | None] = WeakKeyDictionary()
+
 
 def join_null_safe(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null and nothing else. Key columns appear once."""
@@ -37,9 +41,9 @@ def lookup(
     The side is measured. If it is small, it is broadcast and ``rows`` aren't shuffled at all.
     Otherwise both are shuffled, with the hot keys of ``rows`` salted.
 
-    Measuring evaluates the side. If that is costly, materialize it, or name a cheap frame that is
-    at least as large as ``size_like``. Finding hot keys evaluates ``rows``; if they are costly,
-    name a cheap frame with the same mix of keys as ``keys_like``.
+    Measuring evaluates the side. If that is costly, use :func:`stored_side`, or name a cheap frame
+    that is at least as large as ``size_like``. Finding hot keys evaluates ``rows``; if they are
+    costly, name a cheap frame with the same mix of keys as ``keys_like``.
     """
     if fits_broadcast(side if size_like is None else size_like):
         return join_null_safe(rows, F.broadcast(side), keys, how)
@@ -54,10 +58,26 @@ def fits_broadcast(side: DataFrame) -> bool:
     conf = side.sparkSession.conf
     if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    size = side.agg(F.sum(_bytes(F.struct("*"), side.schema))).first()[0]
+    size = _measured[side] if side in _measured else side.agg(_total_bytes(side)).first()[0]
     return (size or 0) <= int(conf.get(BROADCAST_LIMIT, None) or DEFAULT_BROADCAST_LIMIT)
 
 
+def stored_side(rows: DataFrame) -> DataFrame:
+    """Materialize a lookup side, measuring it on the way so that no lookup has to."""
+    return stored_side_and_total(rows)[0]
+
+
+def stored_side_and_total(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """:func:`stored_side`, and the values of some aggregates that are taken while writing."""
+    stored, (size, *values) = materialize_and_total(rows, _total_bytes(rows), *totals)
+    _measured[stored] = size
+    return stored, values
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.sum(_bytes(F.struct("*"), rows.schema))
+
+
 def _bytes(value: Column, kind: T.DataType) -> Column:
     """What a value takes in a row: an eight-byte slot, and any content of variable length."""
     slot = F.lit(8).cast("long")

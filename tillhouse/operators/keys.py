@@ -11,14 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, join_null_safe, lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.joins import fits_broadcast, join_null_safe, lookup, stored_side
+
+# A key filter has this many words of 64 bits, whatever the number of keys: 32 MB with their index.
+FILTER_WORDS = 1 << 21
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key that more than one row has."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
-    return materialize(counts.where(F.col("_copies") > 1).select(*keys))
+    return stored_side(counts.where(F.col("_copies") > 1).select(*keys))
 
 
 def unknown_keys(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,7 +28,7 @@ def unknown_keys(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> Da
     used = rows.select(*keys, F.lit(False).alias("_is_known"))
     known = parents.select(*keys, F.lit(True).alias("_is_known"))
     both = used.unionByName(known).groupBy(*keys).agg(F.bool_or("_is_known").alias("_is_known"))
-    return materialize(both.where(~F.col("_is_known")).select(*keys))
+    return stored_side(both.where(~F.col("_is_known")).select(*keys))
 
 
 def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,5 +59,24 @@ def with_key_flag(rows: DataFrame, listed: DataFrame, flag: str, **cheaper: Data
 
     ``cheaper`` takes the ``size_like`` and ``keys_like`` of :func:`lookup`.
     """
-    flagged = lookup(rows, listed.withColumn(flag, F.lit(True)), listed.columns, **cheaper)
-    return flagged.withColumn(flag, F.col(flag).isNotNull())
+    flags, cheaper = listed.withColumn(flag, F.lit(True)), {"size_like": listed} | cheaper
+    return lookup(rows, flags, listed.columns, **cheaper).withColumn(flag, F.isnotnull(flag))
+
+
+def with_key_suspicion(rows: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
+    """All rows, unshuffled, with a ``flag`` that is true for the ``listed`` keys and a few others.
+
+    This is a Bloom filter with both of a key's bits in one word. Among ten million listed keys, one
+    other key in forty passes; with many more it passes most, and is still never wrong.
+    """
+    hashed = F.xxhash64(*listed.columns)
+    word = F.pmod(F.shiftright(hashed, 12), FILTER_WORDS).alias("_word")
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bits, 64).cast("int"))
+        for bits in (hashed, F.shiftright(hashed, 6))
+    )
+    bits = first.bitwiseOR(second)
+    words = listed.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.select(*rows.columns, passes.alias(flag))

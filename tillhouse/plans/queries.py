@@ -1,18 +1,26 @@
-"""The whole job on an input folder, in a temporary warehouse and from three starting points."""
+"""The whole job on an input folder, in a temporary warehouse."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.retail import dollars
+from tillhouse.functions.values import sum_or_zero
+from tillhouse.loading.deliveries import by_arrival_date
+from tillhouse.loading.loader import load_lines, load_new_files
+from tillhouse.loading.quarantine import quarantine_table
 from tillhouse.marts.sales import MART
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import stack, union_all
+from tillhouse.plans.housekeeping import compact_warehouse
 from tillhouse.plans.warehouse_run import RunOptions, RunReport, run_warehouse
-from tillhouse.schemas import COSTS, FEEDS, PRODUCTS
+from tillhouse.schemas import COSTS, DOUBLE, FEEDS, LONG, PRODUCTS, STAGES, TRANS
+from tillhouse.sources.compaction import stored_file_count
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging.hierarchy import PRODUCT
+from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.staging.hierarchy import PRODUCT, STYLE
 
 # The findings that a run's summary names, by table and check.
 _HEADLINES = {
@@ -38,11 +46,48 @@ def warehouse_run_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job twice where only the transactions are missing, and return what each run did."""
     warehouse = Extract(spark, data_dir).as_warehouse(COSTS, PRODUCTS)
-    runs = [_run(data_dir, warehouse).tables.select(F.lit(n).alias("run_no"), "*") for n in (1, 2)]
+    reported = ("table_name", "action", "row_count")
+    runs = [
+        _run(data_dir, warehouse).tables.select(F.lit(n).alias("run_no"), *reported) for n in (1, 2)
+    ]
     main_tables = [*(feed.name for feed in FEEDS), PRODUCT.name, MART.name]
     return union_all(runs).where(F.col("table_name").isin(main_tables))
 
 
+def warehouse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a failure: run the job with the style table blocked, and return its report."""
+    warehouse = Warehouse.temporary(spark)
+    stages = Folder(spark, f"{warehouse.path}/{STAGES}")
+    stages.add_note(STYLE.name, "This file stands where the table's folder belongs.")
+    return _run(data_dir, warehouse).tables.withColumnRenamed("action", "status")
+
+
+def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the transaction files day by day, compact, offer them again; count rows and files."""
+    data = Extract(spark, data_dir)
+    warehouse = data.as_warehouse(TRANS)
+    for lines in by_arrival_date(data.lines(TRANS)):
+        load_lines(warehouse, TRANS, lines)
+
+    raw, rejects = warehouse.table(TRANS.table), warehouse.table(quarantine_table(TRANS))
+    before = {table: (table.read().count(), stored_file_count(table)) for table in (raw, rejects)}
+    compact_warehouse(warehouse)
+    load_new_files(warehouse, TRANS, data.lines(TRANS))
+
+    def figures(table: Table, total: Column) -> DataFrame:
+        rows_before, files_before = before[table]
+        return table.read().agg(
+            F.lit(rows_before).cast(LONG).alias("rows_before"),
+            F.count("*").alias("rows_after"),
+            total.cast(DOUBLE).alias("dollars"),
+            F.lit(files_before).cast(LONG).alias("files_before"),
+            F.lit(stored_file_count(table)).cast(LONG).alias("files_after"),
+        )
+
+    both = figures(raw, sum_or_zero(dollars())), figures(rejects, F.lit(None))
+    return stack("table_name", dict(zip((TRANS.name, "quarantine"), both)))
+
+
 def _run(source_dir: str, warehouse: Warehouse) -> RunReport:
     options = RunOptions(schema_prefix=warehouse.schema_prefix)
     return run_warehouse(warehouse.spark, source_dir, warehouse.path, options)

@@ -7,6 +7,7 @@ So the same call serves a first run, a repeated run and a restart after a stop.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,10 +19,10 @@ from tillhouse.loading.loader import load_lines
 from tillhouse.loading.screening import screen_files
 from tillhouse.marts.sales import MART, BuildMode, build_mart
 from tillhouse.marts.upkeep import catch_up
-from tillhouse.operators.frames import count_rows, stack
+from tillhouse.operators.frames import count_rows, literal_rows, union_all
 from tillhouse.quality.profile import PREVIEW_ROWS, preview
 from tillhouse.quality.report import run_checks
-from tillhouse.schemas import COSTS, FEEDS, PRODUCTS, Feed
+from tillhouse.schemas import COSTS, FEEDS, LONG, PRODUCTS, STRING, Feed, TableSpec, columns
 from tillhouse.session import run_together
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.warehouse import Warehouse
@@ -30,6 +31,11 @@ from tillhouse.staging.hierarchy import ALL_LEVELS, LevelRows, require_staged, s
 
 log = logging.getLogger(__name__)
 
+LOADED = "loaded"
+SKIPPED = "skipped"
+REPLACED = "replaced"
+FAILED = "failed"
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -51,62 +57,103 @@ class RunOptions:
     schema_prefix: str = ""
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """What a run did with one table."""
+
+    name: str
+    table: TableSpec
+    action: str
+    rejected_lines: int | None = None
+    error: Exception | None = None
+
+
 @dataclass(frozen=True)
 class RunReport:
     """What a run did and found.
 
-    ``tables`` has each table's ``table_name``, the ``action`` taken and the ``row_count`` that it
-    was left with. ``checks`` is the quality report.
+    ``tables`` has each table's ``table_name``, the ``action`` taken, the ``row_count`` that it was
+    left with, its feed's ``rejected_lines``, and the ``error`` if it failed. ``checks`` is the
+    quality report. ``failures`` has the exception of each failed table.
     """
 
     tables: DataFrame
     checks: DataFrame
+    failures: dict[str, Exception]
+
+    def require_success(self) -> None:
+        """Raise unless every table was written."""
+        require_staged(self.failures)
 
 
 def run_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str, options: RunOptions = RunOptions()
 ) -> RunReport:
-    """Bring the warehouse in ``warehouse_dir`` up to date with the deliveries in ``source_dir``."""
+    """Bring the warehouse in ``warehouse_dir`` up to date with the deliveries in ``source_dir``.
+
+    A hierarchy table that can't be staged stops nothing else. It is among the report's failures.
+    """
     source = Extract(spark, source_dir)
     warehouse = Warehouse(spark, warehouse_dir, options.schema_prefix)
-
     loads = run_together(spark, [partial(_load, source, warehouse, f, options) for f in FEEDS])
+    update_mart = catch_up if options.incremental else partial(build_mart, mode=options.mart_mode)
+    return check_and_model(warehouse, loads, partial(update_mart, warehouse), options)
+
 
-    check, model = partial(_check, warehouse, options), partial(_model, warehouse, options)
+def check_and_model(
+    warehouse: Warehouse,
+    loads: Sequence[Outcome],
+    update_mart: Callable[[], str],
+    options: RunOptions,
+) -> RunReport:
+    """The second half of a run: check and stage the raw tables, update the mart, and report."""
+    check = partial(_check, warehouse, options)
+    model = partial(_model, warehouse, update_mart, options)
     if options.fail_on_violations:
-        checks, mart_action = check(), model()
+        checks, modelled = check(), model()
     else:
-        checks, mart_action = run_together(spark, [check, model])
+        checks, modelled = run_together(warehouse.spark, [check, model])
+    if failures := {outcome.name: outcome.error for outcome in modelled if outcome.error}:
+        log.error("the run has failed: could not stage %s", ", ".join(failures))
+    tables = union_all(_report_row(warehouse, outcome) for outcome in (*loads, *modelled))
+    return RunReport(tables, checks, failures)
 
-    outcomes = [
-        *((feed.name, feed.table, action) for feed, action in zip(FEEDS, loads)),
-        *((level.name, level.table, "replaced") for level in ALL_LEVELS),
-        (MART.name, MART, mart_action),
-    ]
-    sizes = {
-        name: count_rows(warehouse.table(spec).read()).select(F.lit(action).alias("action"), "*")
-        for name, spec, action in outcomes
-    }
-    return RunReport(stack("table_name", sizes), checks)
 
+def _report_row(warehouse: Warehouse, outcome: Outcome) -> DataFrame:
+    if outcome.error:
+        size = literal_rows(warehouse.spark, columns(row_count=LONG), [[None]])
+        message = " ".join(f"{type(outcome.error).__name__}: {outcome.error}".splitlines()[:2])
+    else:
+        size, message = count_rows(warehouse.table(outcome.table).read()), None
+    return size.select(
+        F.lit(outcome.name).alias("table_name"),
+        F.lit(outcome.action).alias("action"),
+        "row_count",
+        F.lit(outcome.rejected_lines).cast(LONG).alias("rejected_lines"),
+        F.lit(message).cast(STRING).alias("error"),
+    )
 
-def _load(source: Extract, warehouse: Warehouse, feed: Feed, options: RunOptions) -> str:
+
+def _load(source: Extract, warehouse: Warehouse, feed: Feed, options: RunOptions) -> Outcome:
     """Each raw table is judged on its own, so an empty one never gets a full one loaded again."""
     is_due = options.incremental or not warehouse.table(feed.table).has_rows()
     if not (is_due and source.has_deliveries(feed)):
-        return "skipped"
-    lines = _waiting(source, warehouse, feed, options)
-    counts = load_lines(warehouse, feed, lines, options.on_bad_line)
-    return "skipped" if options.incremental and not counts.loaded else "loaded"
+        return Outcome(feed.name, feed.table, SKIPPED, rejected_lines=0)
+    batches = _waiting(source, warehouse, feed, options)
+    counts = [load_lines(warehouse, feed, lines, options.on_bad_line) for lines in batches]
+    action = SKIPPED if options.incremental and not any(c.loaded for c in counts) else LOADED
+    return Outcome(feed.name, feed.table, action, sum(count.rejected for count in counts))
 
 
-def _waiting(source: Extract, warehouse: Warehouse, feed: Feed, options: RunOptions) -> DataFrame:
+def _waiting(
+    source: Extract, warehouse: Warehouse, feed: Feed, options: RunOptions
+) -> Iterable[DataFrame]:
     if options.screen_files:
         passed = screen_files(warehouse, feed, source.lines(feed))
-        return unloaded_lines(warehouse, feed, passed)
+        return [unloaded_lines(warehouse, feed, passed)]
     if options.incremental:
         return source.lines_except(feed, finished_files(warehouse, feed))
-    return source.lines(feed)
+    return [source.lines(feed)]
 
 
 def _check(warehouse: Warehouse, options: RunOptions) -> DataFrame:
@@ -119,13 +166,16 @@ def _show(warehouse: Warehouse, feed: Feed) -> None:
     log.info("%s begins:\n%s", feed.name, "\n".join(row.row_text for row in rows))
 
 
-def _model(warehouse: Warehouse, options: RunOptions) -> str:
-    """Write the mart and the staging tables side by side, and return the action on the mart."""
-    update_mart = catch_up if options.incremental else partial(build_mart, mode=options.mart_mode)
-    steps = [
-        partial(update_mart, warehouse),
-        lambda: require_staged(stage_levels(warehouse, options.level_rows)),
-    ]
+def _model(
+    warehouse: Warehouse, update_mart: Callable[[], str], options: RunOptions
+) -> list[Outcome]:
+    """Write the mart and the staging tables side by side."""
+    steps = [update_mart, partial(stage_levels, warehouse, options.level_rows)]
     if options.stage_facts:
         steps += [partial(stage_transactions, warehouse), partial(stage_costs, warehouse)]
-    return run_together(warehouse.spark, steps)[0]
+    mart_action, errors, *_ = run_together(warehouse.spark, steps)
+    levels = [
+        Outcome(level.name, level.table, FAILED if error else REPLACED, error=error)
+        for level, error in zip(ALL_LEVELS, errors.values())
+    ]
+    return [*levels, Outcome(MART.name, MART, mart_action)]

@@ -16,7 +16,7 @@ _SINGLE = "single"
 _CHOSEN = "chosen"
 
 UNIQUE_TRANS = TableSpec(
-    STAGES, "unique_trans_tbl", columns(*TRANS.schema, copies=LONG), partition_column="origin"
+    STAGES, "unique_trans_tbl", columns(*TRANS.schema, copies=LONG), appendable=True
 )
 SET_ASIDE = TRANS.audit_table("set_aside", reason=STRING, copies=LONG)
 

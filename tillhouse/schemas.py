@@ -27,14 +27,30 @@ def columns(*base: T.StructField, **more: T.DataType) -> T.StructType:
     return T.StructType([*base, *(T.StructField(name, kind) for name, kind in more.items())])
 
 
+FILE_LINES = columns(file_name=STRING, line_no=LONG, arrived_at=TIMESTAMP, line_text=STRING)
+
+# Sorting delivered lines by these columns puts the latest last.
+DELIVERY_ORDER = ("arrived_at", "file_name", "line_no")
+
+# Stored beside a raw table's own columns: where and when each row came, and with which load.
+LINEAGE = columns(*(FILE_LINES[name] for name in DELIVERY_ORDER), load_no=STRING)
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """Name and columns of a warehouse table. The partition column is not one of the columns."""
+    """Name, columns and layout of a warehouse table.
+
+    A table is one folder, unless it is ``appendable`` or ``dated_by`` a column. Then it has a
+    folder per write, or per write and span of days. ``hidden`` columns are stored with the rows and
+    move with them, but are read only on request.
+    """
 
     namespace: str
     name: str
     schema: T.StructType
-    partition_column: str | None = None
+    appendable: bool = False
+    dated_by: str | None = None
+    hidden: tuple[T.StructField, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -63,7 +79,9 @@ class Feed:
 
     @property
     def table(self) -> TableSpec:
-        return TableSpec(PUBLIC, f"{self.name}_tbl", self.schema, partition_column="load_no")
+        day = "fscldt_id" if "fscldt_id" in self.names else None
+        layout = {"appendable": True, "dated_by": day, "hidden": tuple(LINEAGE)}
+        return TableSpec(PUBLIC, f"{self.name}_tbl", self.schema, **layout)
 
     def audit_table(self, suffix: str, **more: T.DataType) -> TableSpec:
         """A table for rows of this feed that were set aside, with ``more`` saying why."""
@@ -132,11 +150,6 @@ PRODUCTS = Feed(
 FACTS = (TRANS, COSTS)
 FEEDS = (*FACTS, PRODUCTS)
 
-FILE_LINES = columns(file_name=STRING, line_no=LONG, arrived_at=TIMESTAMP, line_text=STRING)
-
-# Sorting delivered lines by these columns puts the latest last.
-DELIVERY_ORDER = ("arrived_at", "file_name", "line_no")
-
 CALENDAR = columns(
     fscldt_id=STRING,
     cal_date=DATE,
@@ -145,3 +158,12 @@ CALENDAR = columns(
     fiscal_period=INT,
     fiscal_week=INT,
 )
+
+PRICE_PLAN = columns(
+    entry_id=LONG,
+    styl_id=STRING,
+    week_start=DATE,
+    price_substate_id=STRING,
+    regular_price=STRING,
+    selling_price=STRING,
+)

@@ -1,11 +1,13 @@
 """Registers warehouse tables in Spark's catalog, so that they can be queried with SQL.
 
 The tables are external: the catalog only points at folders, and never owns or removes a file.
+Every change takes effect with a single statement, so a query sees the old rows or the new ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -22,48 +24,77 @@ def ensure_schema(spark: SparkSession, name: str, location: str) -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}` LOCATION {_quoted(location)}")
 
 
-class CatalogEntry:
-    """One table of the catalog, created with its declared columns if it is absent."""
+def catalog_entry(
+    spark: SparkSession, schema_name: str, spec: TableSpec, empty_folder: str
+) -> SingleFolderEntry | ManyFoldersEntry:
+    """A table's place in the catalog, created with its declared columns if it is absent."""
+    kind = ManyFoldersEntry if spec.appendable or spec.dated_by else SingleFolderEntry
+    return kind(spark, schema_name, spec, empty_folder)
+
+
+def _create(spark: SparkSession, name: str, spec: TableSpec, layout: str, folder: str) -> bool:
+    """Create an empty external table, and say whether it was absent."""
+    if spark.catalog.tableExists(name):
+        return False
+    Folder(spark, folder).create()
+    declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({declared}) USING parquet {layout} "
+        f"LOCATION {_quoted(folder)}"
+    )
+    return True
+
+
+class SingleFolderEntry:
+    """A table whose location is moved to each new folder."""
 
     def __init__(self, spark: SparkSession, schema_name: str, spec: TableSpec, empty_folder: str):
-        self._spark = spark
+        self._spark, self._empty_folder = spark, empty_folder
         self._name = f"`{schema_name}`.`{spec.name}`"
-        self._column = spec.partition_column
-        self._empty_folder = empty_folder
-        self._published: dict[str, str | None] = {}
-
-        declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema)
-        layout = f"PARTITIONED BY (`{self._column}` string)" if self._column else ""
-        if not spark.catalog.tableExists(self._name):
-            Folder(spark, empty_folder).create()
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._name} ({declared}) USING parquet {layout} "
-                f"LOCATION {_quoted(empty_folder)}"
-            )
-        elif self._column:
-            listed = spark.sql(f"SHOW PARTITIONS {self._name}").collect()
-            self._published = {row.partition.partition("=")[2]: None for row in listed}
-
-    def point_at(self, folders: Mapping[str, str]) -> None:
-        """Make the table consist of these folders, given by partition."""
-        if not self._column:
-            location = next(iter(folders.values()), self._empty_folder)
-            self._alter(f"SET LOCATION {_quoted(location)}")
-            return
-        added = []
-        for value, folder in folders.items():
-            if value not in self._published:
-                added.append(f"{self._partition(value)} LOCATION {_quoted(folder)}")
-            elif self._published[value] != folder:
-                self._alter(f"{self._partition(value)} SET LOCATION {_quoted(folder)}")
-        if added:
-            self._alter("ADD IF NOT EXISTS " + " ".join(added))
-        if gone := [self._partition(value) for value in self._published if value not in folders]:
-            self._alter("DROP IF EXISTS " + ", ".join(gone))
-        self._published = dict(folders)
-
-    def _partition(self, value: str) -> str:
-        return f"PARTITION (`{self._column}` = {_quoted(value)})"
-
-    def _alter(self, change: str) -> None:
-        self._spark.sql(f"ALTER TABLE {self._name} {change}")
+        _create(spark, self._name, spec, "", empty_folder)
+
+    def point_at(self, folders: Collection[str]) -> None:
+        location = next(iter(folders), self._empty_folder)
+        self._spark.sql(f"ALTER TABLE {self._name} SET LOCATION {_quoted(location)}")
+
+
+class ManyFoldersEntry:
+    """A view that picks the current folders from the partitions of a table ``<name>_folders``.
+
+    New folders are added to that table unseen, and replacing the view shows them all at once.
+    """
+
+    def __init__(self, spark: SparkSession, schema_name: str, spec: TableSpec, empty_folder: str):
+        self._spark = spark
+        self._view = f"`{schema_name}`.`{spec.name}`"
+        self._table = f"`{schema_name}`.`{spec.name}_folders`"
+        self._columns = ", ".join(f"`{name}`" for name in spec.names)
+        self._registered: set[str] = set()
+        if _create(spark, self._table, spec, "PARTITIONED BY (folder string)", empty_folder):
+            self._show(set())
+        else:
+            listed = spark.sql(f"SHOW PARTITIONS {self._table}").collect()
+            self._shown = self._registered = {row.partition.partition("=")[2] for row in listed}
+
+    def point_at(self, folders: Collection[str]) -> None:
+        current = {hashlib.sha256(folder.encode()).hexdigest()[:20]: folder for folder in folders}
+        if added := current.keys() - self._registered:
+            located = (f"{_partition(key)} LOCATION {_quoted(current[key])}" for key in added)
+            self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {' '.join(located)}")
+        # The folders shown until now stay for one more change, as a query may just be starting.
+        outdated = self._registered - self._shown - current.keys()
+        self._show(set(current))
+        if outdated:
+            dropped = ", ".join(map(_partition, outdated))
+            self._spark.sql(f"ALTER TABLE {self._table} DROP IF EXISTS {dropped}")
+        self._registered = (self._registered | added) - outdated
+
+    def _show(self, keys: set[str]) -> None:
+        chosen = f"folder IN ({', '.join(map(_quoted, sorted(keys)))})" if keys else "false"
+        select = f"SELECT {self._columns} FROM {self._table} WHERE {chosen}"
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {select}")
+        self._shown = keys
+
+
+def _partition(key: str) -> str:
+    return f"PARTITION (folder = {_quoted(key)})"

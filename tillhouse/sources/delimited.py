@@ -8,17 +8,28 @@ which line. So files are read as text and split here.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import any_of, is_double, is_int
-from tillhouse.operators.frames import no_rows, with_columns_once
-from tillhouse.operators.joins import lookup
-from tillhouse.schemas import DELIVERY_ORDER, DOUBLE, FILE_LINES, INT, TIMESTAMP, Feed
-from tillhouse.session import with_defaults
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.frames import literal_rows, no_rows, with_columns_once
+from tillhouse.operators.joins import lookup, stored_side
+from tillhouse.schemas import (
+    DELIVERY_ORDER,
+    DOUBLE,
+    FILE_LINES,
+    INT,
+    LONG,
+    STRING,
+    TIMESTAMP,
+    Feed,
+    columns,
+)
+from tillhouse.session import run_together, with_defaults
+from tillhouse.sources.folders import Entry, Folder
 
 DELIMITER = "|"
 
@@ -29,6 +40,15 @@ BAD_WIDTH = "width"
 BAD_TYPE = "type"
 KEYLESS = "keyless"
 
+# An entry that can't be read stands as one line with this number, whose text is one of the reasons.
+UNREAD_LINE = 0
+EMPTY = "EMPTY"
+IGNORED = "IGNORED"
+
+BYTE_ORDER_MARK = "\ufeff"
+
+_SPARK_PREFIX = "file_name="
+_SPARK_MARKERS = re.compile(r"_SUCCESS|\..*\.crc")
 _FIELD_RULES = {INT: is_int, DOUBLE: is_double}
 
 
@@ -69,20 +89,83 @@ def read_files(spark: SparkSession, folder: str, paths: list[str] | None = None)
         (lines_before - F.col("first_position") + 1).alias("shift"),
     )
     return (
-        lookup(text, materialize(numbering), ["path", "block"])
+        lookup(text, stored_side(numbering), ["path", "block"])
         .withColumn("line_no", F.col("position") + F.col("shift"))
         .select(*FILE_LINES.names)
     )
 
 
-def read_other_files(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame:
-    """:func:`read_files` without the ``known`` ones, by ``file_name``. Those are never opened."""
-    listing = spark.read.load(_literal_pattern(folder), "binaryFile", recursiveFileLookup=True)
-    name = _entry_name(Folder(spark, folder), "_metadata.file_path")
-    others = without_files(listing.select("path", name.alias("file_name")), known)
-    # A part of the list of paths that Spark has just fetched for itself.
-    paths = [row.path for row in others.collect()]
-    return read_files(spark, folder, paths) if paths else no_rows(spark, FILE_LINES)
+def read_other_files(
+    spark: SparkSession, folder: str, known: DataFrame, files_per_batch: int = 1000
+) -> Iterator[DataFrame]:
+    """The lines of the entries whose ``file_name`` isn't ``known``, a batch of entries at a time.
+
+    Known files are never opened. Those that can't be read come as :func:`with_unread` adds them.
+    """
+    home = Folder(spark, folder)
+    entries = _deliveries(home)
+    for start in range(0, len(entries), files_per_batch):
+        offered = {_file_name(entry): entry for entry in entries[start : start + files_per_batch]}
+        taken = known.where(F.col("file_name").isin(*offered)).select("file_name").distinct()
+        for (name,) in taken.collect():
+            del offered[name]
+        if paths := [home.child(entry.name) for entry in offered.values() if _is_readable(entry)]:
+            yield _with_unread(read_files(spark, folder, paths), list(offered.values()))
+        elif offered:
+            yield _with_unread(no_rows(spark, FILE_LINES), list(offered.values()))
+
+
+def with_unread(lines: DataFrame, folder: str) -> DataFrame:
+    """Add an ``UNREAD_LINE`` for each entry that Spark passes over, so that it gets reported.
+
+    Those are files of zero bytes, and names such as ``_late`` that mark an unfinished upload.
+    """
+    return _with_unread(lines, _deliveries(Folder(lines.sparkSession, folder)))
+
+
+def with_byte_order_marks(lines: DataFrame, folder: str) -> DataFrame:
+    """Put back the marks that the text reader drops from first lines. This opens every file."""
+    spark, mark = lines.sparkSession, BYTE_ORDER_MARK.encode()
+
+    def is_marked(home: Folder, entry: Entry) -> bool:
+        inner = Folder(spark, home.child(entry.name))
+        if entry.size is not None:
+            return inner.first_bytes(len(mark)) == mark
+        return any(is_marked(inner, part) for part in [*filter(_is_readable, inner.entries())][:1])
+
+    home = Folder(spark, folder)
+    entries = list(filter(_is_readable, home.entries()))
+    marked = run_together(spark, [partial(is_marked, home, entry) for entry in entries])
+    firsts = [(_file_name(e), 1, BYTE_ORDER_MARK) for e, found in zip(entries, marked) if found]
+    marks = literal_rows(spark, columns(file_name=STRING, line_no=LONG, mark=STRING), firsts)
+    restored = lookup(lines, marks, ["file_name", "line_no"])
+    return restored.withColumn("line_text", F.concat_ws("", "mark", "line_text")).drop("mark")
+
+
+def _deliveries(home: Folder) -> list[Entry]:
+    return [entry for entry in home.entries() if not _SPARK_MARKERS.fullmatch(entry.name)]
+
+
+def _is_readable(entry: Entry) -> bool:
+    return entry.size != 0 and not entry.is_hidden
+
+
+def _file_name(entry: Entry) -> str:
+    return entry.name.removeprefix(_SPARK_PREFIX)
+
+
+def _with_unread(lines: DataFrame, entries: list[Entry]) -> DataFrame:
+    unread = [
+        (_file_name(entry), UNREAD_LINE, entry.modified, IGNORED if entry.is_hidden else EMPTY)
+        for entry in entries
+        if not _is_readable(entry)
+    ]
+    if not unread:
+        return lines
+    schema = columns(file_name=STRING, line_no=LONG, arrived_at=LONG, line_text=STRING)
+    rows = literal_rows(lines.sparkSession, schema, unread)
+    arrival = F.timestamp_millis("arrived_at").cast(TIMESTAMP)
+    return lines.unionByName(rows.withColumn("arrived_at", arrival))
 
 
 def without_files(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -102,7 +185,7 @@ def _entry_name(folder: Folder, uri: str) -> Column:
     depth = folder.path_on_host.rstrip("/").count("/")
     entry = F.regexp_extract(uri, rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)", 1)
     decoded = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"\Afile_name=", "")
+    return F.regexp_replace(decoded, rf"\A{_SPARK_PREFIX}", "")
 
 
 def is_data_line() -> Column:

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import stack
-from tillhouse.schemas import CALENDAR, COSTS, FEEDS, FILE_LINES, PRODUCTS, TRANS, Feed
+from tillhouse.schemas import CALENDAR, COSTS, FEEDS, FILE_LINES, PRICE_PLAN, PRODUCTS, TRANS, Feed
 from tillhouse.session import run_together
-from tillhouse.sources.delimited import read_files, read_other_files, without_files
+from tillhouse.sources.delimited import (
+    read_files,
+    read_other_files,
+    with_byte_order_marks,
+    with_unread,
+    without_files,
+)
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.warehouse import BASE, Warehouse
 
@@ -22,10 +28,10 @@ STREAM_BATCH_BYTES = 256 * 1024**3
 class Extract:
     """The inputs under one folder. A job needs only the entries that it reads.
 
-    Tables are ``fact_trans.parquet``, ``fact_avgs.parquet``, ``hier_prod.parquet`` and
-    ``fiscal_calendar.parquet``, each a file or a folder. A feed's deliveries are either a folder
-    of delimited files (``trans/``, ``avgs/``, ``hier/``), or an archive of such files with one row
-    per line (``trans_file_lines.parquet`` and so on).
+    Tables are ``fact_trans``, ``fact_avgs``, ``hier_prod``, ``fiscal_calendar`` and
+    ``promo_calendar``, each a file or a folder that ends in ``.parquet``. A feed's deliveries are
+    either a folder of delimited files (``trans/``, ``avgs/``, ``hier/``), or an archive of such
+    files with one row per line (``trans_file_lines.parquet`` and so on).
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -50,23 +56,30 @@ class Extract:
     def calendar(self) -> DataFrame:
         return self._read("fiscal_calendar.parquet", CALENDAR)
 
+    @property
+    def price_plan(self) -> DataFrame:
+        return self._read("promo_calendar.parquet", PRICE_PLAN)
+
     def rows(self, feed: Feed) -> DataFrame:
         return self._read(_table_entry(feed), feed.schema)
 
     def has_deliveries(self, feed: Feed) -> bool:
         return self.folder.has(feed.stem) or self.folder.has(_archive_entry(feed))
 
-    def lines(self, feed: Feed) -> DataFrame:
-        """The lines of a feed's delivered files."""
-        if self.folder.has(feed.stem):
-            return read_files(self.spark, self.folder.child(feed.stem))
-        return self._read(_archive_entry(feed), FILE_LINES)
+    def lines(self, feed: Feed, *, exact_headers: bool = False) -> DataFrame:
+        """The lines of a feed's delivered files. ``exact_headers`` keeps byte order marks."""
+        if not self.folder.has(feed.stem):
+            return self._read(_archive_entry(feed), FILE_LINES)
+        folder = self.folder.child(feed.stem)
+        lines = with_unread(read_files(self.spark, folder), folder)
+        return with_byte_order_marks(lines, folder) if exact_headers else lines
 
-    def lines_except(self, feed: Feed, files: DataFrame) -> DataFrame:
-        """The lines of a feed's delivered files, except those with a ``file_name`` in ``files``."""
+    def lines_except(self, feed: Feed, files: DataFrame) -> Iterator[DataFrame]:
+        """Batches of a feed's delivered lines, except those with a ``file_name`` in ``files``."""
         if self.folder.has(feed.stem):
-            return read_other_files(self.spark, self.folder.child(feed.stem), files)
-        return without_files(self.lines(feed), files)
+            yield from read_other_files(self.spark, self.folder.child(feed.stem), files)
+        elif not (lines := without_files(self.lines(feed), files)).isEmpty():
+            yield lines
 
     def row_stream(self, feed: Feed, **options: str) -> DataFrame:
         """A raw table as a stream. ``options`` go to Spark's file source, to size batches."""

@@ -3,14 +3,29 @@
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file, or a folder if ``size`` is None. ``modified`` is in milliseconds since 1970."""
+
+    name: str
+    size: int | None
+    modified: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over this name."""
+        return self.name.startswith(("_", ".")) or self.name.endswith("._COPYING_")
+
+
 class Folder:
     """A folder that may not exist yet. Only names and small notes go through it, never rows."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -39,6 +54,32 @@ class Folder:
         matches = self._fs.globStatus(self._new_path(self.child(pattern))) or []
         return sorted(match.getPath().getName() for match in matches)
 
+    def entries(self) -> list[Entry]:
+        """What lies directly in this folder. The path of a file lists that file."""
+        entries = []
+        for status in self._fs.listStatus(self._new_path(self.path)):
+            size = status.getLen() if status.isFile() else None
+            entries.append(Entry(status.getPath().getName(), size, status.getModificationTime()))
+        return sorted(entries)
+
+    def data_file_sizes(self) -> list[int]:
+        """The size of each file that Spark would read here, in subfolders too."""
+        sizes = []
+        for entry in self.entries():
+            if entry.size is None and not entry.is_hidden:
+                sizes += Folder(self._spark, self.child(entry.name)).data_file_sizes()
+            elif not entry.is_hidden:
+                sizes.append(entry.size)
+        return sizes
+
+    def first_bytes(self, count: int) -> bytes:
+        """The beginning of the file at this path."""
+        stream = self._fs.open(self._new_path(self.path))
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def read_note(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self.child(name)))
         try:
@@ -57,20 +98,28 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._new_path(self.child(name))):
             raise FileExistsError(self.child(name))
 
-    def new_child(self, label: str) -> str:
-        """The path of an entry that nothing else uses."""
-        return self.child(f"{label}-{uuid.uuid4().hex}")
+
+class NewFolder(Folder):
+    """A folder under ``parent`` with a name that nothing else uses. No other kind is removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._new_path(self.path), True)
+
+    def remove_child(self, name: str) -> None:
+        self._fs.delete(self._new_path(self.child(name)), True)
 
 
-class TemporaryFolder(Folder):
-    """A new folder under ``parent`` that goes when the application ends, if not before."""
+class TemporaryFolder(NewFolder):
+    """A new folder that goes when the application ends, if not before."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, Folder(spark, parent).new_child(label))
-        self._made = self._new_path(self.path)
+        super().__init__(spark, parent, label)
         self.create()
-        self._fs.deleteOnExit(self._made)
+        self._fs.deleteOnExit(self._new_path(self.path))
 
     def remove(self) -> None:
-        self._fs.delete(self._made, True)
-        self._fs.cancelDeleteOnExit(self._made)
+        super().remove()
+        self._fs.cancelDeleteOnExit(self._new_path(self.path))

@@ -12,21 +12,48 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
+from enum import StrEnum
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillhouse.operators.frames import no_rows
+from tillhouse.functions.retail import day_key
+from tillhouse.operators.frames import no_rows, union_all
 from tillhouse.schemas import TableSpec
-from tillhouse.sources.catalog import CatalogEntry, ensure_schema
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.catalog import catalog_entry, ensure_schema
+from tillhouse.sources.folders import Folder, NewFolder
 from tillhouse.sources.scratch import scratch_folder
 
-# The partition that holds all rows of a table after it was written as a whole.
+# The partition that holds all rows of a table with a single folder.
 BASE = "0"
+# The span of a partition that may hold rows of any day.
+ANY_DAY = "any"
+
+GRAIN = "spark.tillhouse.partitionGrain"
+
+
+class Grain(StrEnum):
+    """The span of days in one partition. Partitions of both kinds can make up one table."""
+
+    MONTH = "month"
+    DAY = "day"
+
+
+_SPAN_DIGITS = {Grain.MONTH: len("yyyyMM"), Grain.DAY: len("yyyyMMdd")}
+
+
+def span_of(partition: str) -> str:
+    """What all rows of a partition have in common, such as the beginning of their day key."""
+    return partition.rpartition("@")[0] or ANY_DAY
+
+
+def as_partitions(folders: Mapping[str, str]) -> dict[str, str]:
+    """Folders, given by span, under partition names that no other write has or will have."""
+    write = uuid.uuid4().hex[:16]
+    return {f"{span}@{write}": folder for span, folder in folders.items()}
 
 
 class Table:
@@ -36,14 +63,17 @@ class Table:
     commit together with rows, such as the last batch applied; each stays until it is set again.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str, schema_name: str):
+    def __init__(self, spark: SparkSession, spec: TableSpec, root: str, schema_name: str):
         self.spark = spark
         self.spec = spec
-        self.home = Folder(spark, path)
+        self.home = Folder(spark, f"{root}/{spec.namespace}/{spec.name}")
+        self.grain = Grain(spark.conf.get(GRAIN, None) or Grain.MONTH)
         self.version = 0
         self.folders: dict[str, str] = {}
         self.marks: dict[str, Any] = {}
-        self._entry = CatalogEntry(spark, schema_name, spec, self.home.child("empty"))
+        self._root = root
+        self._written: list[NewFolder] = []
+        self._entry = catalog_entry(spark, schema_name, spec, self.home.child("empty"))
         if notes := self.home.names("commit-*.json"):
             self._switch_to(**json.loads(self.home.read_note(notes[-1])))
 
@@ -72,9 +102,23 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def day(self) -> Column:
+        """A row's day key, which decides its partition."""
+        return day_key(F.col(self.spec.dated_by)) if self.spec.dated_by else F.lit(ANY_DAY)
+
+    def span(self) -> Column:
+        """The span of the partition that a new row goes to."""
+        return F.substring(self.day(), 1, _SPAN_DIGITS[self.grain])
+
+    def partitions_for(self, days: Collection[str]) -> set[str]:
+        """The partitions that may hold rows with one of these values of :meth:`day`."""
+        spans = {day[:digits] for day in days for digits in _SPAN_DIGITS.values()} | {ANY_DAY}
+        return {partition for partition in self.folders if days and span_of(partition) in spans}
+
     def replace(self, rows: DataFrame, **marks: Any) -> DataFrame:
         """Replace all rows, and return the table."""
-        self.commit({BASE: self.write(rows)}, **marks)
+        folders = self.write_spans(rows) if self.spec.dated_by else {BASE: self.write(rows)}
+        self.commit(folders, replaced_in=self.version + 1, **marks)
         return self.read()
 
     def append(self, rows: DataFrame, partition: str, **marks: Any) -> DataFrame:
@@ -85,31 +129,53 @@ class Table:
     def attach(self, path: str) -> None:
         """Make existing Parquet data the table's content, without ever changing that data.
 
-        A folder is used where it lies. A single file is copied, as the catalog takes only folders.
+        A folder is used where it lies, until a job has to replace one of its rows and so copies it
+        into the table's layout. A single file is copied now, as the catalog takes only folders.
         """
-        if Folder(self.spark, path).exists():
-            self.commit({BASE: path})
+        if (given := Folder(self.spark, path)).exists():
+            self.commit({BASE: given.path}, replaced_in=self.version + 1)
         else:
             self.replace(self.scan([path]))
 
     def write(self, rows: DataFrame) -> str:
         """Write rows into a new folder, ready to be committed."""
-        folder = self.home.new_child("data")
-        self._conform(rows).write.parquet(folder)
-        return folder
+        target = self._new_folder()
+        self._conform(rows).write.parquet(target.path)
+        return target.path
 
     def write_split(self, rows: DataFrame, by: Column) -> dict[str, str]:
         """Write rows in one pass into a new folder for each value of ``by``, ready to be committed.
 
-        ``by`` must give a small number of plain words or numbers.
+        ``by`` must give a bounded number of plain words or numbers.
         """
-        target = Folder(self.spark, self.home.new_child("data"))
+        target = self._new_folder()
         self._conform(rows).withColumn("part", by).write.partitionBy("part").parquet(target.path)
         return {name.removeprefix("part="): target.child(name) for name in target.names("part=*")}
 
+    def write_spans(self, rows: DataFrame, span: Column | None = None) -> dict[str, str]:
+        """Write rows as new partitions, in as many files as each one's size calls for."""
+        return as_partitions(self.write_split(self._gathered(rows, span), F.col("part")))
+
+    def rewrite(
+        self, partitions: Collection[str], keep: Callable[[DataFrame], DataFrame]
+    ) -> dict[str, str]:
+        """``folders`` as they are once ``keep`` has picked the rows that stay in these partitions.
+
+        Rows that lie by span already are passed from file to file without being gathered again.
+        """
+        digits = _SPAN_DIGITS[self.grain] if self.spec.dated_by else 0
+        mixed = {partition for partition in partitions if len(span_of(partition)) < digits}
+        parts = [self._gathered(keep(self.read(mixed, self.spec.hidden)))] if mixed else []
+        if in_place := set(partitions) - mixed:
+            staying = keep(self.read(in_place, self.spec.hidden))
+            parts.append(staying.withColumn("part", self.span()))
+        written = self.write_split(union_all(parts), F.col("part")) if parts else {}
+        return self.folders_except(partitions) | as_partitions(written)
+
     def commit(self, folders: Mapping[str, str], **marks: Any) -> None:
         """Switch the table to these folders in one step. Fails if another writer came between."""
-        state = {"version": self.version + 1, "folders": folders, "marks": self.marks | marks}
+        relative = {p: _rebased(folder, self._root, ".") for p, folder in folders.items()}
+        state = {"version": self.version + 1, "folders": relative, "marks": self.marks | marks}
         self.home.add_note(f"commit-{state['version']:010d}.json", json.dumps(state))
         self._switch_to(**state)
 
@@ -118,17 +184,51 @@ class Table:
         return {p: folder for p, folder in self.folders.items() if p not in partitions}
 
     def unused_folders(self, used_elsewhere: Collection[str] = ()) -> list[str]:
-        """Folders of replaced or unfinished writes. Removing them is left to the operator."""
-        in_use, unused = {*self.folders.values(), *used_elsewhere}, []
-        for name in self.home.names("data-*"):
-            written = Folder(self.spark, self.home.child(name))
-            parts = [written.child(part) for part in written.names("part=*")]
-            unused += parts if in_use.intersection(parts) else [written.path]
-        return [folder for folder in unused if folder not in in_use]
+        """Folders of replaced or unfinished writes, by this run or an earlier one."""
+        writes = [Folder(self.spark, self.home.child(name)) for name in self.home.names("data-*")]
+        return [folder for write in writes for folder in self._unused(write, used_elsewhere)]
+
+    def free_replaced(self, used_elsewhere: Collection[str] = ()) -> None:
+        """Remove the unused folders that this very object wrote, while it isn't writing.
+
+        What earlier runs wrote is left to the operator, who knows whether anyone still reads it.
+        """
+        self._free(list(self._written), used_elsewhere)
+
+    def discard(self, folders: Collection[str]) -> None:
+        """Remove what wasn't committed of the split write that gave these folders."""
+        parents = {folder.rpartition("/")[0] for folder in folders}
+        self._free([write for write in self._written if write.path in parents], ())
+
+    def _free(self, writes: list[NewFolder], used_elsewhere: Collection[str]) -> None:
+        for write in writes:
+            unused = self._unused(write, used_elsewhere)
+            if unused == [write.path]:
+                write.remove()
+                self._written.remove(write)
+            else:
+                for folder in unused:
+                    write.remove_child(folder.rpartition("/")[2])
+
+    def _unused(self, write: Folder, used_elsewhere: Collection[str]) -> list[str]:
+        in_use = {*self.folders.values(), *used_elsewhere}
+        if write.path in in_use:
+            return []
+        parts = [write.child(part) for part in write.names("part=*")]
+        return [p for p in parts if p not in in_use] if in_use.intersection(parts) else [write.path]
+
+    def _new_folder(self) -> NewFolder:
+        self._written.append(folder := NewFolder(self.spark, self.home.path, "data"))
+        return folder
+
+    def _gathered(self, rows: DataFrame, span: Column | None = None) -> DataFrame:
+        spanned = rows.withColumn("part", self.span() if span is None else span)
+        return spanned.hint("rebalance", "part") if self.spec.dated_by else spanned
 
     def _switch_to(self, version: int, folders: Mapping[str, str], marks: dict[str, Any]) -> None:
-        self.version, self.folders, self.marks = version, dict(folders), marks
-        self._entry.point_at(self.folders)
+        self.version, self.marks = version, marks
+        self.folders = {p: _rebased(folder, ".", self._root) for p, folder in folders.items()}
+        self._entry.point_at(self.folders.values())
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = rows.schema
@@ -136,6 +236,11 @@ class Table:
         return rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in differing})
 
 
+def _rebased(path: str, old: str, new: str) -> str:
+    """Notes name the warehouse's own folders from its root, so that it can be copied or moved."""
+    return new + path.removeprefix(old) if path.startswith(f"{old}/") else path
+
+
 class Warehouse:
     """The tables under one shared folder.
 
@@ -158,7 +263,7 @@ class Warehouse:
 
     def has(self, spec: TableSpec) -> bool:
         """Whether any job has created this table."""
-        return Folder(self.spark, self.path).has(f"{spec.namespace}/{spec.name}")
+        return Folder(self.spark, f"{self.path}/{spec.namespace}/{spec.name}").exists()
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table as the last finished write left it, creating schema and table if absent."""
@@ -170,5 +275,5 @@ class Warehouse:
                 ensure_schema(self.spark, schema_name, schema_path)
                 self._schemas.add(schema_name)
             if path not in self._tables:
-                self._tables[path] = Table(self.spark, spec, path, schema_name)
+                self._tables[path] = Table(self.spark, spec, self.path, schema_name)
             return self._tables[path]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.retail import fiscal_month
 from tillhouse.functions.values import is_filled
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import with_key_flag
@@ -39,9 +38,3 @@ def with_product_flag(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``has_product``: whether the hierarchy has the row's ``sku_id``, be it null or ``''``."""
     known = products.select("sku_id")
     return with_key_flag(rows, known.distinct(), "has_product", size_like=known)
-
-
-def months_of(rows: DataFrame) -> set[str]:
-    """The monthly partitions that rows fall into."""
-    days = rows.select("fscldt_id").distinct()
-    return {str(month) for month in days.agg(F.collect_set(fiscal_month())).first()[0]}

@@ -5,23 +5,46 @@ Each job returns a writer. Start it with a trigger of your choice, or pass it to
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.retail import fiscal_month, has_key, has_unreadable_amount
+from tillhouse.functions.retail import has_key, has_unreadable_amount
 from tillhouse.functions.values import all_of
-from tillhouse.loading.load_log import unloaded_lines
+from tillhouse.loading.load_log import load_log_table, unloaded_lines
 from tillhouse.loading.loader import load_lines
+from tillhouse.loading.quarantine import quarantine_table
+from tillhouse.marts.sales import MART
+from tillhouse.marts.upkeep import catch_up
+from tillhouse.operators.frames import no_rows
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.keys import keep_keys
-from tillhouse.schemas import AUDIT, BOOLEAN, LONG, STAGES, STRING, TRANS, Feed, TableSpec, columns
-from tillhouse.sources.delimited import is_data_line, is_good, is_rejected, parse_lines, read_files
+from tillhouse.schemas import (
+    AUDIT,
+    BOOLEAN,
+    FILE_LINES,
+    LONG,
+    STAGES,
+    STRING,
+    TRANS,
+    Feed,
+    TableSpec,
+    columns,
+)
+from tillhouse.sources.delimited import (
+    is_data_line,
+    is_good,
+    is_rejected,
+    parse_lines,
+    read_files,
+    with_unread,
+)
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging.dimensions import months_of, with_product_flag
-from tillhouse.streaming.sinks import once_per_batch
+from tillhouse.staging.dimensions import with_product_flag
+from tillhouse.streaming.sinks import FOLDERS_PER_SPAN, once_per_batch
 
 _FAULTS = ("rejected", "keyless", "bad_amounts", "orphans")
 _COUNTS = ("data_lines", *_FAULTS)
@@ -32,23 +55,33 @@ SCORECARD = TableSpec(
     columns(file_name=STRING, **dict.fromkeys(_COUNTS, LONG), passed=BOOLEAN),
 )
 
-DISTINCT_TRANS = TableSpec(
-    STAGES, "distinct_trans_tbl", TRANS.schema, partition_column="month_and_batch"
-)
+DISTINCT_TRANS = TableSpec(STAGES, "distinct_trans_tbl", TRANS.schema, dated_by="fscldt_id")
+
 
+def load_line_stream(
+    warehouse: Warehouse, feed: Feed, lines: DataFrame, *, update_mart: bool = False
+) -> DataStreamWriter:
+    """Append a stream of file lines to the raw table, and its rejects to the quarantine.
 
-def load_line_stream(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataStreamWriter:
-    """Append a stream of file lines to the raw table, and its rejects to the quarantine."""
-    return once_per_batch(lines, warehouse.table(feed.table), partial(load_lines, warehouse, feed))
+    With ``update_mart`` the mart follows each batch. It does so by its record of the loads that it
+    has summed, so this stream and batch jobs may take turns.
+    """
+    return _load_batches(warehouse, feed, lines, lambda batch: batch, update_mart)
 
 
 def load_landing_folder(
-    warehouse: Warehouse, feed: Feed, folder: str, files_per_batch: int = 1000
+    warehouse: Warehouse,
+    feed: Feed,
+    folder: str,
+    files_per_batch: int = 1000,
+    *,
+    update_mart: bool = False,
 ) -> DataStreamWriter:
     """Load each delimited file that is moved into ``folder``, unless a load has taken it.
 
     The stream carries only the names of new files. Their content is read like any other load's,
-    so large files are shared between tasks and rejects get their line numbers.
+    so large files are shared between tasks and rejects get their line numbers. ``update_mart`` is
+    as for :func:`load_line_stream`.
     """
     arrivals = (
         warehouse.spark.readStream.format("binaryFile")
@@ -59,41 +92,55 @@ def load_landing_folder(
         .select("path")
     )
 
-    def load(batch: DataFrame, **marks: int) -> None:
-        if paths := [row.path for row in batch.take(files_per_batch)]:
-            lines = read_files(warehouse.spark, folder, paths)
-            load_lines(warehouse, feed, unloaded_lines(warehouse, feed, lines), **marks)
+    def lines_of(batch: DataFrame) -> DataFrame:
+        spark, paths = warehouse.spark, [row.path for row in batch.take(files_per_batch)]
+        lines = read_files(spark, folder, paths) if paths else no_rows(spark, FILE_LINES)
+        return unloaded_lines(warehouse, feed, with_unread(lines, folder))
+
+    return _load_batches(warehouse, feed, arrivals, lines_of, update_mart)
+
 
-    return once_per_batch(arrivals, warehouse.table(feed.table), load)
+def _load_batches(
+    warehouse: Warehouse,
+    feed: Feed,
+    stream: DataFrame,
+    lines_of: Callable[[DataFrame], DataFrame],
+    update_mart: bool,
+) -> DataStreamWriter:
+    def load(batch: DataFrame, **marks: Any) -> None:
+        load_lines(warehouse, feed, lines_of(batch), **marks)
+        if update_mart:
+            catch_up(warehouse)
+
+    others = [warehouse.table(of(feed)) for of in (load_log_table, quarantine_table)]
+    if update_mart:
+        # The last run may have stopped between a load and the mart.
+        catch_up(warehouse)
+        others.append(warehouse.table(MART))
+    return once_per_batch(stream, warehouse.table(feed.table), load, also_written=others)
 
 
 def drop_copies(
-    warehouse: Warehouse, trans: DataFrame, folders_per_month: int = 32
+    warehouse: Warehouse, trans: DataFrame, folders_per_span: int = FOLDERS_PER_SPAN
 ) -> DataStreamWriter:
     """Store each distinct transaction when it is first seen, however late its copies come.
 
     Spark's streaming ``dropDuplicates`` would hold the whole history a second time, as state, and
     send all copies of a row to one task. Here copies within a batch collapse before the shuffle,
-    and the table itself says what was seen. Copies share their day, so only its month is read, and
-    they share their key, so only the stored rows with one of the batch's keys are compared.
-
-    Each batch adds a folder to its months. One that has ``folders_per_month`` is compacted.
+    and the table itself says what was seen. Copies share their day, so only its partitions are
+    read, and they share their key, so only stored rows with one of the batch's keys are compared.
     """
     table = warehouse.table(DISTINCT_TRANS)
 
-    def append_unseen(batch: DataFrame, stream_batch: int) -> None:
-        rows, compacted = batch.distinct(), set()
+    def append_unseen(batch: DataFrame, **marks: Any) -> None:
+        rows = batch.distinct()
         if table.folders:
-            months = [{p for p in table.folders if p.startswith(f"{m}-")} for m in months_of(batch)]
-            compacted = set().union(*(month for month in months if len(month) >= folders_per_month))
-            rivals = keep_keys(table.read(set().union(*months)), batch.select(*TRANS.key))
-            unseen = join_null_safe(rows, rivals, TRANS.names, "left_anti")
-            rows = unseen.unionByName(table.read(compacted))
-        written = table.write_split(rows, fiscal_month())
-        added = {f"{month}-{stream_batch}": folder for month, folder in written.items()}
-        table.commit(table.folders_except(compacted) | added, stream_batch=stream_batch)
+            days = batch.select("fscldt_id").distinct().agg(F.collect_set(table.day())).first()[0]
+            rivals = keep_keys(table.read(table.partitions_for(days)), batch.select(*TRANS.key))
+            rows = join_null_safe(rows, rivals, TRANS.names, "left_anti")
+        table.commit(table.folders | table.write_spans(rows), **marks)
 
-    return once_per_batch(trans, table, append_unseen)
+    return once_per_batch(trans, table, append_unseen, folders_per_span=folders_per_span)
 
 
 def monitor_quality(
@@ -102,7 +149,7 @@ def monitor_quality(
     """Keep a scorecard per transaction file. A file's lines may come in several batches."""
     table = warehouse.table(SCORECARD)
 
-    def add(batch: DataFrame, **marks: int) -> None:
+    def add(batch: DataFrame, **marks: Any) -> None:
         both = _line_scores(batch, products).unionByName(table.read().drop("passed"))
         files = both.groupBy("file_name").agg(*(F.sum(n).alias(n) for n in _COUNTS))
         table.replace(files.withColumn("passed", all_of(F.col(n) == 0 for n in _FAULTS)), **marks)

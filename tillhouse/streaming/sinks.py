@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.frames import greatest_per_key
 from tillhouse.session import with_defaults
+from tillhouse.sources.compaction import compact_table
 from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.upserts import upsert
 from tillhouse.sources.warehouse import Table
 
+# A stream compacts a span of days once its batches have left this many folders there.
+FOLDERS_PER_SPAN = 16
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _DISK_STATE = {
     f"{_STATE_STORE}.providerClass": (
@@ -23,48 +27,73 @@ _DISK_STATE = {
 }
 
 
+class StreamChangedError(RuntimeError):
+    """A table was offered batches under a new, lost or outdated checkpoint."""
+
+
 def with_disk_state(spark: SparkSession) -> SparkSession:
     """A session whose streams keep their state in RocksDB, unless another store is configured."""
     return with_defaults(spark, _DISK_STATE)
 
 
-def once_per_batch(stream: DataFrame, table: Table, apply: Callable) -> DataStreamWriter:
-    """A writer that calls ``apply(batch, stream_batch=id)``, which commits that mark with its rows.
+def once_per_batch(
+    stream: DataFrame,
+    table: Table,
+    apply: Callable,
+    *,
+    also_written: Sequence[Table] = (),
+    folders_per_span: int = FOLDERS_PER_SPAN,
+) -> DataStreamWriter:
+    """A writer that calls ``apply(batch, stream=mark)``, which commits that mark with its rows.
 
     After a stop, Spark offers the last batch again unless it had recorded it as done. The mark
-    tells whether the table has it already. The checkpoint lies in the table's folder, so the two
-    can't drift apart.
+    tells whether the table has it already. Batch numbers mean something only within one checkpoint,
+    so the mark also names the stream, and any other is refused; see :func:`forget_stream`.
+
+    After each batch, crowded partitions are compacted. The folders that the stream itself wrote are
+    removed one batch after they were replaced, which gives readers time to finish.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.marks.get("stream_batch", -1):
-            with scratch_scope():
-                apply(batch, stream_batch=batch_id)
-        else:
+        stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        mark, tables = {"id": stream_id, "batch": batch_id}, [table, *also_written]
+        if has_batch(table, mark):
             # A stateful stream saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
+            return
+        being_read = {folder for each in tables for folder in each.folders.values()}
+        with scratch_scope():
+            apply(batch, stream=mark)
+        for each in tables:
+            compact_table(each, min_folders=folders_per_span)
+            each.free_replaced(being_read)
 
     checkpoint = table.home.child("stream")
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
 
-def upsert_into(
-    totals: DataFrame, table: Table, keys: Sequence[str], keep: Column | None = None
-) -> DataStreamWriter:
-    """A writer that puts the changed rows of a streaming aggregate in the place of stored ones.
+def has_batch(table: Table, mark: dict) -> bool:
+    """Whether the table holds this batch. Raises if it has followed a different checkpoint."""
+    if not (last := table.marks.get("stream")):
+        return False
+    if last["id"] != mark["id"] or last["batch"] > mark["batch"]:
+        raise StreamChangedError(
+            f"{table.spec.name} was fed up to batch {last['batch']} of stream {last['id']}, and "
+            f"can't tell which rows of batch {mark['batch']} of stream {mark['id']} it holds. "
+            "Restore the checkpoint, or call forget_stream if only new rows will come."
+        )
+    return last == mark
 
-    A changed row that doesn't meet ``keep`` removes its key from the table.
-    """
 
-    def upsert(changes: DataFrame, **marks: int) -> None:
-        if table.has_rows():
-            both = changes.withColumn("_is_new", F.lit(True)).unionByName(
-                table.read().withColumn("_is_new", F.lit(False))
-            )
-            changes = greatest_per_key(both, keys, ["_is_new"]).drop("_is_new")
-        table.replace(changes if keep is None else changes.where(keep), **marks)
+def forget_stream(*tables: Table) -> None:
+    """Let tables follow a stream with a new checkpoint, whose source has only rows they lack."""
+    for table in tables:
+        table.commit(table.folders, stream=None)
+
 
-    return once_per_batch(totals, table, upsert).outputMode("update")
+def upsert_into(totals: DataFrame, table: Table, keys: Sequence[str]) -> DataStreamWriter:
+    """A writer that puts the changed rows of a streaming aggregate in the place of stored ones."""
+    return once_per_batch(totals, table, partial(upsert, table, keys=keys)).outputMode("update")
 
 
 def drain(writer: DataStreamWriter) -> None:

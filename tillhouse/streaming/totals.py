@@ -6,6 +6,7 @@ Each job returns a writer. Start it with a trigger of your choice, or pass it to
 from __future__ import annotations
 
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions import retail
 from tillhouse.functions.values import date_of_time, hour_of_time, is_filled
 from tillhouse.marts.sales import MART, line_amounts
-from tillhouse.marts.upkeep import add_amounts
+from tillhouse.marts.upkeep import MartWriterError, add_amounts
 from tillhouse.operators.frames import greatest_per_key, with_columns_once
+from tillhouse.operators.joins import lookup, stored_side_and_total
+from tillhouse.operators.keys import keep_keys
 from tillhouse.schemas import (
     AMOUNT,
     AUDIT,
@@ -29,9 +32,11 @@ from tillhouse.schemas import (
     TableSpec,
     columns,
 )
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.upserts import upsert
+from tillhouse.sources.warehouse import Warehouse, span_of
 from tillhouse.staging.dimensions import with_calendar
-from tillhouse.streaming.sinks import once_per_batch, upsert_into
+from tillhouse.streaming.sinks import has_batch, once_per_batch, upsert_into
 
 HOURLY_SALES = TableSpec(
     STAGES,
@@ -44,12 +49,14 @@ HOURLY_SALES = TableSpec(
         return_lines=LONG,
         net_dollars=TOTAL,
     ),
+    dated_by="sale_date",
 )
 
 CURRENT_COSTS = TableSpec(
     STAGES,
     "current_cost_tbl",
     columns(sku_id=STRING, cost_date=DATE, standard_cost=AMOUNT, landed_cost=AMOUNT),
+    dated_by="cost_date",
 )
 
 OVER_RETURNS = TableSpec(
@@ -60,11 +67,26 @@ OVER_RETURNS = TableSpec(
     ),
 )
 
+# What each batch added to the balance of each order line. Lines with returns are stored apart.
+LINE_MOVEMENTS = TableSpec(STAGES, "line_movements", OVER_RETURNS.schema, appendable=True)
+_SOLD, _RETURNED = "sold", "returned"
+
 
 def maintain_mart(warehouse: Warehouse, trans: DataFrame) -> DataStreamWriter:
-    """Add each batch of transactions to the stored mart, rewriting only the months in it."""
+    """Add each batch of transactions to the stored mart, which may have been built before.
+
+    These rows bypass the raw table, so from then on the mart is the stream's: jobs that add raw
+    rows to it are refused, and so is the stream once the mart was rebuilt. To have both, load the
+    stream with ``update_mart``.
+    """
     mart = warehouse.table(MART)
-    return once_per_batch(line_amounts(trans), mart, partial(add_amounts, mart))
+
+    def add(amounts: DataFrame, **marks: Any) -> None:
+        if mart.marks.get("stream") and mart.marks.get("summed"):
+            raise MartWriterError("the mart was rebuilt from the raw table under this stream")
+        add_amounts(mart, amounts, summed=None, **marks)
+
+    return once_per_batch(line_amounts(trans), mart, add)
 
 
 def maintain_hourly_sales(warehouse: Warehouse, trans: DataFrame) -> DataStreamWriter:
@@ -91,8 +113,9 @@ def maintain_current_costs(
 ) -> DataStreamWriter:
     """Keep each product's costs of its latest day. An older day never overwrites a newer one."""
     table = warehouse.table(CURRENT_COSTS)
+    latest = partial(greatest_per_key, keys=["sku_id"], order=["cost_date", "landed_cost"])
 
-    def upsert(batch: DataFrame, **marks: int) -> None:
+    def apply(batch: DataFrame, **marks: Any) -> None:
         dated = with_calendar(batch.where(is_filled("sku_id")), calendar, "cal_date")
         valued = with_columns_once(
             dated.withColumnRenamed("cal_date", "cost_date"),
@@ -100,24 +123,51 @@ def maintain_current_costs(
             landed_cost=retail.landed_cost(),
         )
         offers = valued.where(F.coalesce("landed_cost", "standard_cost").isNotNull())
-        both = offers.select(*CURRENT_COSTS.names).unionByName(table.read())
-        table.replace(greatest_per_key(both, ["sku_id"], ["cost_date", "landed_cost"]), **marks)
+        upsert(table, latest(offers.select(*CURRENT_COSTS.names)), ["sku_id"], latest, **marks)
 
-    return once_per_batch(costs, table, upsert)
+    return once_per_batch(costs, table, apply)
 
 
 def watch_over_returns(warehouse: Warehouse, trans: DataFrame) -> DataStreamWriter:
     """Keep an alert for each order line of which more has come back than was sold.
 
-    Sales and returns add to one balance under the sold line's key, so either may arrive first,
-    and a later sale withdraws an alert.
+    The stream has no state. Each batch is appended to ``LINE_MOVEMENTS``, and balances are worked
+    out again only for those of its lines that a return has ever named. So a sale and its return may
+    arrive in either order, and a later sale withdraws an alert.
     """
+    alerts, ledger = warehouse.table(OVER_RETURNS), warehouse.table(LINE_MOVEMENTS)
+    key = list(TRANS.key)
+
+    def apply(batch: DataFrame, stream: dict) -> None:
+        moved = materialize(_movements(batch))
+        if not has_batch(ledger, stream):
+            kind = F.when(F.col("return_lines") > 0, _RETURNED).otherwise(_SOLD)
+            ledger.commit(ledger.folders | ledger.write_spans(moved, kind), stream=stream)
+
+        returned = ledger.read({name for name in ledger.folders if span_of(name) == _RETURNED})
+        affected, (any_affected,) = stored_side_and_total(
+            keep_keys(returned.select(key), moved.select(key)).distinct(), F.count("*")
+        )
+        if not any_affected:
+            alerts.commit(alerts.folders, stream=stream)
+            return
+        totals = [F.sum(name).alias(name) for name in OVER_RETURNS.names if name not in key]
+        balances = lookup(ledger.read(), affected, key, "left_semi").groupBy(key).agg(*totals)
+        raised = balances.where(F.col("returned_units") > F.col("sold_units"))
+        standing = lookup(alerts.read(), affected, key, "left_anti")
+        alerts.replace(standing.unionByName(raised), stream=stream)
+
+    return once_per_batch(trans, alerts, apply, also_written=[ledger])
+
+
+def _movements(trans: DataFrame) -> DataFrame:
+    """What transactions add to each order line's units sold and returned."""
     is_return = retail.is_return()
     goes_out = retail.is_outbound() & retail.has_key(TRANS)
     comes_back = is_return & retail.names_original()
     sold_order = F.when(is_return, retail.original_order()).otherwise(F.col("order_id"))
     sold_line = F.when(is_return, retail.original_line()).otherwise(F.col("line_id"))
-    balances = (
+    return (
         trans.where(goes_out | comes_back)
         .groupBy(sold_order.alias("order_id"), sold_line.alias("line_id"))
         .agg(
@@ -126,5 +176,3 @@ def watch_over_returns(warehouse: Warehouse, trans: DataFrame) -> DataStreamWrit
             F.count_if(is_return).alias("return_lines"),
         )
     )
-    is_alert = F.col("returned_units") > F.col("sold_units")
-    return upsert_into(balances, warehouse.table(OVER_RETURNS), TRANS.key, keep=is_alert)

@@ -12,12 +12,12 @@ from tillhouse.marts.sales import MART, PUBLIC_MART, WEEK_MART
 from tillhouse.quality.repair import SET_ASIDE, UNIQUE_TRANS
 from tillhouse.quality.report import REPORT, violations_table
 from tillhouse.schemas import FEEDS
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.staging.facts import COST_REJECTS, STAGED_COSTS, STAGED_TRANS, TRANS_REJECTS
 from tillhouse.staging.hierarchy import ALL_LEVELS
 from tillhouse.staging.products import HISTORY
 from tillhouse.streaming.ingest import DISTINCT_TRANS, SCORECARD
-from tillhouse.streaming.totals import CURRENT_COSTS, HOURLY_SALES, OVER_RETURNS
+from tillhouse.streaming.totals import CURRENT_COSTS, HOURLY_SALES, LINE_MOVEMENTS, OVER_RETURNS
 
 _PER_FEED = (load_log_table, held_files_table, quarantine_table, violations_table)
 
@@ -25,7 +25,7 @@ ALL_TABLES = (
     *(feed.table for feed in FEEDS),
     *(level.table for level in ALL_LEVELS),
     *(STAGED_TRANS, STAGED_COSTS, UNIQUE_TRANS, DISTINCT_TRANS, HISTORY, CURRENT_COSTS),
-    *(MART, PUBLIC_MART, WEEK_MART, HOURLY_SALES, ORDER_SKETCHES),
+    *(MART, PUBLIC_MART, WEEK_MART, HOURLY_SALES, ORDER_SKETCHES, LINE_MOVEMENTS),
     *(of(feed) for of in _PER_FEED for feed in FEEDS),
     *(REPORT, SCORECARD, TRANS_REJECTS, COST_REJECTS, SET_ASIDE, OVER_RETURNS),
 )
@@ -34,16 +34,20 @@ ALL_TABLES = (
 def open_warehouse(spark: SparkSession, path: str, schema_prefix: str = "") -> Warehouse:
     """Open all tables that exist under ``path``, so that ``spark.sql`` knows them by name."""
     warehouse = Warehouse(spark, path, schema_prefix)
-    for spec in filter(warehouse.has, ALL_TABLES):
-        warehouse.table(spec)
+    existing_tables(warehouse)
     return warehouse
 
 
-def unused_folders(warehouse: Warehouse) -> list[str]:
-    """Folders of replaced or unfinished writes, to be removed while no job is running.
+def existing_tables(warehouse: Warehouse) -> list[Table]:
+    return [warehouse.table(spec) for spec in filter(warehouse.has, ALL_TABLES)]
+
+
+def folders_in_use(tables: list[Table]) -> set[str]:
+    """One write may feed two tables, so a folder is unused only if no table at all lists it."""
+    return {folder for table in tables for folder in table.folders.values()}
 
-    One write may feed two tables, so a folder is unused only if no table at all lists it.
-    """
-    tables = [warehouse.table(spec) for spec in filter(warehouse.has, ALL_TABLES)]
-    in_use = {folder for table in tables for folder in table.folders.values()}
-    return [folder for table in tables for folder in table.unused_folders(in_use)]
+
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """Folders of replaced or unfinished writes, to be removed while no job is running."""
+    tables = existing_tables(warehouse)
+    return [folder for table in tables for folder in table.unused_folders(folders_in_use(tables))]
