@@ -70,11 +70,30 @@ def test_repairing_keys_accounts_for_every_row(warehouse):
     ]
 
 
-def test_a_gap_lies_between_a_sites_own_trading_days(spark, tmp_path):
-    days = {"WEB": [0, 0, 0, 1, 4, 4], "late opener": [3, 4]}
+def test_only_lost_uploads_are_gaps_among_dirty_codes_and_quiet_shops(spark, tmp_path):
+    days = {
+        "ST1": 9 * [n for n in range(60) if n not in (2, 3, 30)],
+        " st1": 9 * [30],
+        "ST2": 5 * list(range(53)),
+        "late opener": 9 * list(range(50, 60)),
+        "quiet": [0, 4, 5, 13, 20, 31, 33, 45, 52],
+        "ST999": [1],
+        "": 9 * [0, 1, 2, 59],
+        None: 9 * [0, 1, 2, 59],
+    }
     sales = [sale(pos_site_id=site, fscldt_id=day(n)) for site in days for n in days[site]]
     gaps = queries.site_trading_gaps(spark, write_extract(tmp_path, fact_trans=sales))
-    assert rows_of(gaps) == [("WEB", date(2023, 1, 31), date(2023, 2, 1), 2, 4.0)]
+    assert rows_of(gaps) == [
+        ("ST1", date(2023, 1, 31), date(2023, 2, 1), 2, 18.0, False),
+        ("ST2", date(2023, 3, 23), date(2023, 3, 29), 7, 35.0, True),
+    ]
+
+
+def test_an_unnumbered_line_is_not_a_lost_one(spark, tmp_path):
+    lines = {"whole": [1, 2, 2], "filled": [1, None, 3], "short": [None, 2, 5, -1], "": [9]}
+    sales = [sale(order, line) for order in lines for line in lines[order]]
+    found = queries.incomplete_orders(spark, write_extract(tmp_path, fact_trans=sales))
+    assert rows_of(found) == [("short", 5, 1, 2)]
 
 
 def test_a_cost_of_exactly_ten_times_the_usual_is_still_plausible(spark, tmp_path):

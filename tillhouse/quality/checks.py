@@ -14,8 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import has_blank, has_unreadable_amount, landed_cost, standard_cost
-from tillhouse.functions.values import is_unreadable
-from tillhouse.operators.keys import duplicate_rows, repeated_keys, unknown_keys, with_key_flag
+from tillhouse.functions.values import any_of, is_unreadable
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import fits_broadcast
+from tillhouse.operators.keys import (
+    duplicate_rows,
+    repeated_keys,
+    unknown_keys,
+    with_key_flag,
+    with_key_suspicion,
+)
 from tillhouse.schemas import COSTS, FACTS, FEEDS, PRODUCTS, STRING, Feed
 from tillhouse.session import run_together
 
@@ -80,14 +88,28 @@ def judged_rows(read: Reader, feed: Feed) -> DataFrame:
     rows = read(feed)
     key_rules = [rule for rule in KEY_RULES if feed in rule.feeds]
     searches = [partial(rule.offending_keys, read, feed) for rule in key_rules]
-    judged = rows
-    for rule, keys in zip(key_rules, run_together(rows.sparkSession, searches)):
-        judged = with_key_flag(judged, keys, breaks(rule.name), keys_like=rows)
+    flags = [breaks(rule.name) for rule in key_rules]
+    judged = _with_key_flags(rows, dict(zip(flags, run_together(rows.sparkSession, searches))))
     return judged.withColumns(
         {breaks(rule.name): rule.is_broken(feed) for rule in ROW_RULES if feed in rule.feeds}
     )
 
 
+def _with_key_flags(rows: DataFrame, offending: dict[str, DataFrame]) -> DataFrame:
+    """Flag rows by their keys. If these are too many to broadcast, only suspects are shuffled."""
+    suspects, cleared = rows, []
+    if not all(map(fits_broadcast, offending.values())):
+        screened, is_suspect = rows, any_of(map(F.col, offending))
+        for flag, keys in offending.items():
+            screened = with_key_suspicion(screened, keys, flag)
+        suspects = screened.where(is_suspect).drop(*offending)
+        cleared = [screened.where(~is_suspect)]
+    judged = suspects
+    for flag, keys in offending.items():
+        judged = with_key_flag(judged, keys, flag, keys_like=suspects)
+    return union_all([judged, *cleared])
+
+
 def unreadable_cells(rows: DataFrame, feed: Feed) -> DataFrame:
     """A row for each amount that would drop out of sums: its ``column_name`` and ``raw_value``.
 

@@ -6,28 +6,50 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import is_filled
+from tillhouse.schemas import DATE, STRING
+from tillhouse.sources.scratch import materialize_and_total
 from tillhouse.staging.dimensions import with_calendar
 
+# How often a site that trades at a steady rate may be flagged for a gap that is mere chance.
+FALSE_ALARM_RATE = 0.01
+
 
 def trading_gaps(trans: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each run of days on which a site booked nothing, between days on which it did.
+    """The runs of days on which a site booked nothing, and which are too long to be chance.
 
     A till upload that never came breaks no rule of a row or a key. ``expected_lines`` is what the
-    site books in as many trading days, which tells a lost upload from a quiet day in a small shop.
+    site books in as many of its other open days, quiet ones included. A gap is ``still_open`` if it
+    lasts until the latest day of any site, as it also does for a shop that has closed. Sites that
+    differ only in case or padding are one, and blank ones are left out.
     """
-    days = with_calendar(trans, calendar, "cal_date").groupBy("pos_site_id", "cal_date").count()
+    code = F.upper(F.trim("pos_site_id"))
+    orders = F.greatest(F.count_if(F.col("line_id") == 1), F.lit(1))
+    booked = with_calendar(trans.where(code != ""), calendar, "cal_date")
+    days, (latest_day,) = materialize_and_total(
+        booked.groupBy(code.alias("pos_site_id"), "cal_date").agg(
+            F.count("*").alias("lines"), orders.alias("orders")
+        ),
+        F.max("cal_date").cast(STRING),
+    )
     # A site has at most as many of these rows as the calendar has days.
     site = Window.partitionBy("pos_site_id")
     next_day = F.lead("cal_date").over(site.orderBy("cal_date"))
-    missing_days = F.datediff(next_day, "cal_date") - 1
+    last_day = F.coalesce(F.date_sub(next_day, 1), F.lit(latest_day).cast(DATE))
+    missing_days = F.datediff(last_day, "cal_date")
+    open_days = F.datediff(F.max("cal_date").over(site), F.min("cal_date").over(site)) + 1
+    other_days = open_days - F.when(F.isnull(next_day), 0).otherwise(missing_days)
+    # The first and last orders mark the open days. Each of the others could have hit the gap.
+    all_miss = (other_days / (other_days + missing_days)) ** (F.sum("orders").over(site) - 2)
     gaps = days.select(
         "pos_site_id",
         F.date_add("cal_date", 1).alias("first_day"),
-        F.date_sub(next_day, 1).alias("last_day"),
+        last_day.alias("last_day"),
         missing_days.alias("missing_days"),
-        (missing_days * F.avg("count").over(site)).alias("expected_lines"),
+        (missing_days * F.sum("lines").over(site) / other_days).alias("expected_lines"),
+        F.isnull(next_day).alias("still_open"),
+        (F.count("*").over(site) * all_miss).alias("chance"),
     )
-    return gaps.where(F.col("missing_days") > 0)
+    return gaps.where(F.col("chance") < FALSE_ALARM_RATE).drop("chance")
 
 
 def unknown_days(rows: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -47,14 +69,18 @@ def unknown_days(rows: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def orders_with_gaps(trans: DataFrame) -> DataFrame:
-    """The orders that lack some of the line numbers from 1 to their last, and how many."""
-    last = F.max("line_id")
+    """The orders that lack some of the lines from 1 to their last, and how many.
+
+    A row without a line number did arrive, so each of the ``unnumbered_rows`` makes up for one.
+    """
+    last, unnumbered = F.max("line_id"), F.count_if(F.isnull("line_id"))
     return (
-        trans.where(is_filled("order_id") & (F.col("line_id") > 0))
+        trans.where(is_filled("order_id") & (F.isnull("line_id") | (F.col("line_id") > 0)))
         .groupBy("order_id")
         .agg(
             last.alias("last_line_id"),
-            (last - F.count_distinct("line_id")).alias("missing_lines"),
+            unnumbered.alias("unnumbered_rows"),
+            (last - F.count_distinct("line_id") - unnumbered).alias("missing_lines"),
         )
         .where(F.col("missing_lines") > 0)
     )

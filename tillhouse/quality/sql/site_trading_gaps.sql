@@ -1,18 +1,32 @@
 WITH days AS (
-    SELECT pos_site_id, cal_date, count(*) AS lines
-    FROM fact_trans JOIN fiscal_calendar USING (fscldt_id) GROUP BY ALL
+    SELECT upper(trim(pos_site_id, ' ')) AS site, cal_date, count(*) AS lines,
+        greatest(count(*) FILTER (line_id = 1), 1) AS orders
+    FROM fact_trans JOIN fiscal_calendar USING (fscldt_id)
+    WHERE site <> '' GROUP BY ALL
 ),
 sites AS (
-    SELECT pos_site_id, min(cal_date) AS opened, max(cal_date) AS closed, avg(lines) AS daily_lines
+    SELECT site, min(cal_date) AS opened, max(cal_date) AS last_seen, count(*) AS trading_days,
+        sum(lines) AS lines, sum(orders) AS orders
     FROM days GROUP BY ALL
 ),
 silent AS (
-    SELECT s.pos_site_id, daily_lines, c.cal_date,
-        c.cal_date - row_number() OVER (PARTITION BY s.pos_site_id ORDER BY c.cal_date)::INT AS run
+    SELECT s.site, c.cal_date,
+        c.cal_date - row_number() OVER (PARTITION BY s.site ORDER BY c.cal_date)::INT AS run
     FROM sites s
-    JOIN fiscal_calendar c ON c.cal_date BETWEEN opened AND closed
-    ANTI JOIN days d ON d.pos_site_id IS NOT DISTINCT FROM s.pos_site_id AND d.cal_date = c.cal_date
+    JOIN fiscal_calendar c ON c.cal_date BETWEEN opened AND (SELECT max(cal_date) FROM days)
+    ANTI JOIN days d ON d.site = s.site AND d.cal_date = c.cal_date
+),
+gaps AS (
+    SELECT site, min(cal_date) AS first_day, max(cal_date) AS last_day,
+        count(*)::INT AS missing_days
+    FROM silent GROUP BY site, run
+),
+rated AS (
+    SELECT *, first_day > last_seen AS still_open,
+        last_seen - opened + 1 - if(still_open, 0, missing_days) AS other_days
+    FROM gaps JOIN sites USING (site)
 )
-SELECT pos_site_id, min(cal_date) AS first_day, max(cal_date) AS last_day,
-    count(*)::INT AS missing_days, count(*) * daily_lines AS expected_lines
-FROM silent GROUP BY pos_site_id, daily_lines, run
+SELECT site AS pos_site_id, first_day, last_day, missing_days,
+    missing_days * lines / other_days AS expected_lines, still_open
+FROM rated
+WHERE trading_days * pow(other_days / (other_days + missing_days), orders - 2) < 0.01
