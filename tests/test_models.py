@@ -23,7 +23,7 @@ from tests.support import (
     write_extract,
 )
 from tillhouse.definitions import with_common_views
-from tillhouse.models import queries, seasons
+from tillhouse.models import queries, return_risk, seasons
 from tillhouse.models.promotions import promotion_effects
 from tillhouse.schemas import PRODUCTS
 from tillhouse.sources.extract import Extract
@@ -129,6 +129,17 @@ def test_return_scores_ignore_what_became_of_the_scored_lines(spark, tmp_path, e
     assert scores("returned", refund("r9", "new")) == pytest.approx(expected)
 
 
+def test_a_further_step_would_not_change_a_styles_correction(spark):
+    cells = {"usual": [(90, 9, 0.1), (10, 5, 0.3)], "always back": [(10**6, 10**6, 0.001)]}
+    rows = [(style, *cell) for style in cells for cell in cells[style]]
+    history = spark.createDataFrame(rows, ["styl_id", "sold", "came_back", "chance"])
+    for style, shift in return_risk.style_corrections(history).collect():
+        sold, came_back, prior = np.array(cells[style]).T
+        chance = 1 / (1 + (1 / prior - 1) * np.exp(-shift))
+        slope = (came_back - sold * chance).sum() - return_risk.STYLE_SHRINKAGE * shift
+        assert abs(slope) < 1e-6
+
+
 def test_lines_are_scored_in_a_session_that_has_observed_metrics(spark, tmp_path):
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()
@@ -149,7 +160,7 @@ def test_season_clusters_are_tight_and_settled(request, spark, data):
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
 
     assert set(ids) <= set(range(8)) and np.allclose(points.sum(axis=1), 1)
-    assert (distances.argmin(axis=1) == own).mean() >= 0.95
+    assert (distances.argmin(axis=1) == own).all(), "a further pass would move a product"
     assert ((points - means[own]) ** 2).sum() <= 0.7 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
@@ -197,6 +208,26 @@ def test_a_promotion_gets_no_credit_for_the_season(spark, tmp_path):
     ]
 
 
+def test_a_quiet_week_does_not_split_a_promotion(spark, tmp_path):
+    states = ["REG", "REG", "PRM", None, "PRM", None, "REG", "MKD"]
+    weeks = [(day(7 * week), state) for week, state in enumerate(states) if state]
+    sales = [sale(fscldt_id=on, price_substate_id=state) for on, state in weeks]
+    unplaced = sale(sku_id="unknown", price_substate_id="PRM", sales_units="3")
+    data = write_extract(tmp_path, fact_trans=[*sales, unplaced], hier_prod=[product()])
+    events = rows_of(queries.promotion_lift(spark, data), "price_substate_id", "weeks", "units")
+    assert events == [(None, None, 3), ("MKD", 1, 1), ("PRM", 3, 2)]
+
+
+def test_further_passes_do_not_change_the_baselines(spark, small_data):
+    data = Extract(spark, small_data)
+    inputs = data.trans, data.costs, data.products, data.calendar
+    usual, finer = (
+        rows_of(events.dropna(subset="baseline_units"), "styl_id", "first_week", "baseline_units")
+        for events in (promotion_effects(*inputs), promotion_effects(*inputs, tolerance=1e-5))
+    )
+    assert [row[-1] for row in usual] == pytest.approx([row[-1] for row in finer], rel=0.005)
+
+
 def test_sham_promotions_show_far_less_lift_than_real_ones(spark, large_data):
     data = Extract(spark, large_data)
 

@@ -13,7 +13,8 @@ from tillhouse.analytics.assortment import priced_sales
 from tillhouse.analytics.margins import daily_costs, with_levels
 from tillhouse.functions.retail import landed_cost
 from tillhouse.functions.values import ratio
-from tillhouse.operators.joins import join_as_of, lookup
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import join_as_of, lookup, stored_side_and_total
 from tillhouse.schemas import DOUBLE, INT
 from tillhouse.sources.scratch import materialize
 from tillhouse.staging.dimensions import with_calendar
@@ -22,28 +23,36 @@ from tillhouse.staging.dimensions import with_calendar
 REGULAR = "REG"
 PRICE_STATES = (REGULAR, "PRM", "MKD", "CLR")
 
-# Rates and indexes are each fitted given the other, in turn, this many times.
-FITTING_PASSES = 2
+# Rates and indexes are each fitted given the other, in turn, until no index moves by this share.
+SETTLED = 1e-3
+MAX_PASSES = 500
 
 _MEASURES = ("lines", "units", "dollars", "costed_units", "cost")
 
 
 def promotion_effects(
-    trans: DataFrame, costs: DataFrame, products: DataFrame, calendar: DataFrame
+    trans: DataFrame,
+    costs: DataFrame,
+    products: DataFrame,
+    calendar: DataFrame,
+    tolerance: float = SETTLED,
 ) -> DataFrame:
     """A row per event: a run of weeks in which a style sold mostly in one reduced price state.
 
     ``extra_units`` and ``extra_margin`` are what it sold and earned beyond the baseline, at landed
     cost; ``lift`` is extra units per baseline unit. They are null for a style that never sold at
-    the regular price, and margins also if it has no cost yet.
+    the regular price, and margins also if it has no cost yet. The reduced sales of products without
+    a style make up one more row, which has only their ``units``.
     """
     category = F.max(F.nullif("cat_id", F.lit(""))).alias("cat_id")
-    all_weeks = _fill_quiet_weeks(_style_weeks(trans, costs, products, calendar))
+    selling_weeks = materialize(_style_weeks(trans, costs, products, calendar))
+    unplaced = selling_weeks.where(F.isnull("styl_id") & (F.col("reduced_units") > 0))
+    all_weeks = _fill_quiet_weeks(selling_weeks.where(F.isnotnull("styl_id")))
     weeks = materialize(all_weeks.join(products.groupBy("styl_id").agg(category), "styl_id"))
     by_week = Window.partitionBy("styl_id").orderBy("week_start")
     state = F.col("price_substate_id")
     events = (
-        _with_baseline(weeks)
+        _with_baseline(weeks, tolerance)
         .withColumn("is_start", ~state.eqNullSafe(F.lag(state).over(by_week)))
         .withColumn("event_no", F.count_if("is_start").over(by_week))
         .where(~_is_regular())
@@ -60,7 +69,7 @@ def promotion_effects(
     sold, baseline, cost = F.col("units"), F.col("baseline_units"), F.col("unit_cost")
     margin = F.col("dollars") - sold * cost
     baseline_margin = baseline * (F.col("regular_price") - cost)
-    return events.select(
+    effects = events.select(
         "styl_id",
         "cat_id",
         "price_substate_id",
@@ -75,6 +84,8 @@ def promotion_effects(
         baseline_margin.alias("baseline_margin"),
         (margin - baseline_margin).alias("extra_margin"),
     )
+    remainder = unplaced.groupBy("styl_id").agg(F.sum("reduced_units").alias("units"))
+    return union_all([effects, remainder])
 
 
 def _style_weeks(
@@ -95,13 +106,13 @@ def _style_weeks(
     costed_units = F.when(F.col("unit_cost").isNotNull(), F.col("units"))
     return (
         join_as_of(lines, timeline, ["sku_id"], "cal_date", keys_like=trans)
-        .where(F.col("styl_id").isNotNull())
         .groupBy("styl_id", "week_start")
         .agg(
             F.greatest(*votes)["state"].alias("price_substate_id"),
             F.count("*").alias("lines"),
             F.sum("units").alias("units"),
             F.sum("dollars").alias("dollars"),
+            F.sum(F.when(~_is_regular(), F.col("units"))).alias("reduced_units"),
             F.sum(costed_units).alias("costed_units"),
             F.sum(F.col("units") * F.col("unit_cost")).alias("cost"),
         )
@@ -109,27 +120,39 @@ def _style_weeks(
 
 
 def _fill_quiet_weeks(weeks: DataFrame) -> DataFrame:
-    """Add the weeks between a style's sales as regular weeks without any; they count too."""
-    next_sale = F.lead("week_start").over(Window.partitionBy("styl_id").orderBy("week_start"))
-    spans = weeks.withColumn("until", F.coalesce(F.date_sub(next_sale, 1), "week_start"))
+    """Add the weeks between a style's sales, as weeks without any; they count too.
+
+    They keep the state of the weeks around them if those agree, and are regular otherwise.
+    """
+    by_week, state = Window.partitionBy("styl_id").orderBy("week_start"), F.col("price_substate_id")
+    spans = weeks.withColumns(
+        {
+            "until": F.coalesce(F.date_sub(F.lead("week_start").over(by_week), 1), "week_start"),
+            "quiet_state": F.when(F.lead(state).over(by_week) == state, state).otherwise(REGULAR),
+        }
+    )
     week = F.explode(F.sequence("week_start", "until", F.expr("INTERVAL 7 DAYS")))
     sold = F.col("week") == F.col("week_start")
     return spans.withColumn("week", week).select(
         "styl_id",
         F.col("week").alias("week_start"),
-        F.when(sold, F.col("price_substate_id")).otherwise(REGULAR).alias("price_substate_id"),
+        F.when(sold, state).otherwise(F.col("quiet_state")).alias("price_substate_id"),
         *(F.when(sold, F.col(name)).otherwise(0.0).alias(name) for name in _MEASURES),
     )
 
 
-def _with_baseline(weeks: DataFrame) -> DataFrame:
-    """Add each style's ``regular_price``, and the ``baseline_units`` of each week with a sale."""
-    # A reduced price shows only in weeks with a sale. So the fair baseline is what a regular week
-    # sells given that it sells at all, with lines taken to be Poisson. Otherwise every promotion
-    # of a slow seller would look like a success.
-    expected_lines = _regular_rate("lines", per="index") * F.col("index")
-    lines_if_any = F.when(F.col("lines") > 0, ratio(expected_lines, -F.expm1(-expected_lines)))
-    expected = _with_season_index(weeks).withColumn("expected", lines_if_any)
+def _with_baseline(weeks: DataFrame, tolerance: float) -> DataFrame:
+    """Add each style's ``regular_price``, and each week's ``baseline_units``."""
+    # An event begins and ends with a sale, or it wouldn't show. So the fair baseline of those weeks
+    # is what a regular week sells given that it sells at all, with lines taken to be Poisson.
+    # Otherwise every promotion of a slow seller would look like a success.
+    by_week, state = Window.partitionBy("styl_id").orderBy("week_start"), F.col("price_substate_id")
+    is_inner = (F.lag(state).over(by_week) == state) & (F.lead(state).over(by_week) == state)
+    usual_lines = _regular_rate("lines", per="index") * F.col("index")
+    expected_lines = F.when(is_inner & ~_is_regular(), usual_lines).when(
+        F.col("lines") > 0, ratio(usual_lines, -F.expm1(-usual_lines))
+    )
+    expected = _with_season_index(weeks, tolerance).withColumn("expected", expected_lines)
     return expected.select(
         "*",
         _regular_rate("dollars", per="units").alias("regular_price"),
@@ -137,24 +160,32 @@ def _with_baseline(weeks: DataFrame) -> DataFrame:
     )
 
 
-def _with_season_index(weeks: DataFrame) -> DataFrame:
+def _with_season_index(weeks: DataFrame, tolerance: float) -> DataFrame:
     """Add the ``index`` of each category and week, by iterative proportional fitting.
 
     After a single pass, a style that was reduced all through the high season would look like a
     slow seller, and would inflate the index of its other weeks.
     """
     season = ["cat_id", "week_start"]
+    # Rates could grow as indexes shrink without end, so a category's indexes are held to average 1.
+    centred = F.col("index") / F.avg("index").over(Window.partitionBy("cat_id"))
     indexed = weeks.withColumn("index", F.lit(1.0))
-    for _ in range(FITTING_PASSES):
+    for _ in range(MAX_PASSES):
         totals = (
             indexed.where(_is_regular())
             .withColumn("usual", _regular_rate("lines", per="index"))
-            .groupBy(*season)
+            .groupBy(*season, F.col("index").alias("before"))
             .agg(F.sum("lines").alias("lines"), F.sum("usual").alias("usual"))
         )
-        indexes = materialize(totals.select(*season, _steadied_index().alias("index")))
-        indexed = lookup(weeks, indexes, season).fillna({"index": 1.0})
-    return indexed
+        indexes, (moved,) = stored_side_and_total(
+            totals.withColumn("index", _steadied_index()).withColumn("index", centred),
+            F.max(F.abs(F.col("index") / F.col("before") - 1)),
+        )
+        indexed = lookup(weeks, indexes.select(*season, "index"), season, size_like=indexes)
+        indexed = indexed.fillna({"index": 1.0})
+        if (moved or 0) < tolerance:
+            return indexed
+    raise ArithmeticError(f"the season indexes still move by {moved:.2%} after {MAX_PASSES} passes")
 
 
 def _steadied_index() -> Column:

@@ -31,6 +31,10 @@ UNINFORMED_RATE = 0.1
 PRIOR_SALES = 50
 # One over the variance expected between styles of a subcategory, in log odds.
 STYLE_SHRINKAGE = 6.0
+# A style's correction is sought within these log odds either way, which no count of sales can
+# exceed. So many halvings of that range pin it down to nine decimals.
+WIDEST_CORRECTION = 64.0
+HALVINGS = 38
 
 
 def labelled_sales(trans: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def score_latest_year(trans: DataFrame, products: DataFrame, calendar: DataFrame
     history, (sold, came_back) = materialize_and_total(counts, F.sum("sold"), F.sum("came_back"))
     overall = _steadied_rate(F.lit(came_back or 0), F.lit(sold or 0), F.lit(UNINFORMED_RATE))
     chances = materialize(_chances(history, overall))
-    corrections = materialize(_style_corrections(lookup(history, chances, FACTORS)))
+    corrections = materialize(style_corrections(lookup(history, chances, FACTORS)))
 
     latest = sales.where(~is_past)
     rated = lookup(lookup(latest, chances, FACTORS), corrections, ["styl_id"], keys_like=latest)
@@ -87,13 +91,26 @@ def _chances(history: DataFrame, overall: Column) -> DataFrame:
     return combinations.select(*FACTORS, _chance(log_odds).alias("chance"))
 
 
-def _style_corrections(history: DataFrame) -> DataFrame:
-    """Per style, one penalised Newton step in log odds towards the returns that it really had."""
-    expected = F.col("sold") * F.col("chance")
-    surprise = F.sum(F.col("came_back") - expected)
-    information = F.sum(expected * (1 - F.col("chance"))) + STYLE_SHRINKAGE
-    step = F.greatest(F.least(surprise / information, F.lit(3.0)), F.lit(-3.0))
-    return history.dropna(subset="styl_id").groupBy("styl_id").agg(step.alias("correction"))
+def style_corrections(history: DataFrame) -> DataFrame:
+    """Per style, the shift in log odds with the greatest penalised likelihood.
+
+    The likelihood is concave, so bisection on its slope finds the top. A style has a row for each
+    combination of factors at most, and is solved within its own row.
+    """
+    cell = F.struct("sold", "came_back", _log_odds(F.col("chance")).alias("log_odds"))
+    styles = history.dropna(subset="styl_id").groupBy("styl_id")
+
+    def halve(shift: Column, halving: Column) -> Column:
+        slope = F.aggregate(
+            "cells",
+            -STYLE_SHRINKAGE * shift,
+            lambda total, c: total + c["came_back"] - c["sold"] * _chance(c["log_odds"] + shift),
+        )
+        return shift + F.signum(slope) * WIDEST_CORRECTION / F.pow(2, halving)
+
+    correction = F.aggregate(F.sequence(F.lit(1), F.lit(HALVINGS)), F.lit(0.0), halve)
+    gathered = styles.agg(F.collect_list(cell).alias("cells"))
+    return gathered.select("styl_id", correction.alias("correction"))
 
 
 def _steadied_rate(came_back: Column, sold: Column, assumed: Column) -> Column:

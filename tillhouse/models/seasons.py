@@ -13,6 +13,9 @@ from tillhouse.sources.scratch import materialize_and_total
 from tillhouse.staging.dimensions import with_calendar
 
 PERIODS = range(1, 13)
+# k-means has converged once no centre moves further than this, which is down to rounding.
+SETTLED = 1e-9
+MAX_PASSES = 10_000
 
 
 def season_profiles(trans: DataFrame, calendar: DataFrame, min_lines: int = 20) -> DataFrame:
@@ -33,5 +36,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 8) -> DataFrame:
     if not any_differ:
         return stored.select("sku_id", "lines", F.lit(0).alias("cluster_id"))
     points = stored.withColumn("features", array_to_vector(F.col("profile")))
-    k_means = KMeans(k=clusters, seed=1, maxIter=40, tol=2e-3, predictionCol="cluster_id")
-    return k_means.fit(points).transform(points).select("sku_id", "lines", "cluster_id")
+    k_means = KMeans(k=clusters, seed=1, maxIter=MAX_PASSES, tol=SETTLED)
+    model = k_means.setPredictionCol("cluster_id").fit(points)
+    if model.summary.numIter == MAX_PASSES:
+        raise ArithmeticError(f"the clusters still move after {MAX_PASSES} passes")
+    return model.transform(points).select("sku_id", "lines", "cluster_id")
