@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import assortment, baskets, estimates, margins, returns, trends
+from tillhouse.analytics import assortment, baskets, estimates, margins, pricing, returns, trends
 from tillhouse.operators.frames import decimals_as_doubles
 from tillhouse.schemas import PRODUCTS
 from tillhouse.sources.extract import Extract
@@ -41,6 +41,19 @@ def price_state_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(trends.price_mix(data.trans, data.products, data.calendar))
 
 
+def price_plan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every sale against the planned price and price state of its week."""
+    data = Extract(spark, data_dir)
+    audit = pricing.audit_prices(data.trans, data.products, data.calendar, data.price_plan)
+    return decimals_as_doubles(audit)
+
+
+def price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bridge each category's sales from last year's period to this year's."""
+    data = Extract(spark, data_dir)
+    return decimals_as_doubles(pricing.sales_bridge(data.trans, data.products, data.calendar))
+
+
 def posting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each site books its transactions."""
     data = Extract(spark, data_dir)
