@@ -13,9 +13,15 @@ from importlib.resources import files
 
 def definition_of(query: Callable) -> str | None:
     """One SELECT statement for what a query function returns; None where SQL can't say."""
+    select = own_sql(query)
+    return with_common_views(select) if select else None
+
+
+def own_sql(query: Callable) -> str | None:
+    """A query's SQL file as it stands, which is complete if it uses none of the common views."""
     package = query.__module__.rpartition(".")[0]
     body = files(package) / "sql" / f"{query.__name__}.sql"
-    return with_common_views(body.read_text("utf-8")) if body.is_file() else None
+    return body.read_text("utf-8") if body.is_file() else None
 
 
 def with_common_views(select: str) -> str:
