@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, sha256, with_clashing_columns
-from tillhouse.definitions import definition_of
+from tillhouse.definitions import own_sql
 from tillhouse.llm import queries
 from tillhouse.llm.exact_dedup import (
     drop_exact_duplicates,
@@ -69,5 +69,5 @@ def test_kept_rows_come_back_unchanged(spark):
 def test_the_query_equals_its_definition(spark, small_data):
     database = duckdb.connect()
     database.read_parquet(f"{small_data}/documents.parquet").create_view("documents")
-    expected = database.sql(definition_of(queries.exact_duplicates)).fetchall()
+    expected = database.sql(own_sql(queries.exact_duplicates)).fetchall()
     assert sorted(queries.exact_duplicates(spark, small_data).collect()) == sorted(expected)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.llm.support import prose, with_clashing_columns
-from tillhouse.definitions import definition_of
+from tillhouse.definitions import own_sql
 from tillhouse.llm import queries
 from tillhouse.llm.warc import list_archives, read_archives, write_archives
 from tillhouse.llm.warc_format import read_records
@@ -105,5 +105,5 @@ def test_a_stream_is_read_only_as_far_as_needed():
 def test_the_query_equals_its_definition(spark, large_data):
     database = duckdb.connect()
     database.read_parquet(f"{large_data}/pages.parquet").create_view("pages")
-    expected = database.sql(definition_of(queries.archived_pages)).fetchall()
+    expected = database.sql(own_sql(queries.archived_pages)).fetchall()
     assert sorted(queries.archived_pages(spark, large_data).collect()) == sorted(expected)
