@@ -35,6 +35,15 @@ LAYOUTS = {
         <div class="site_footer">{CHATTER}</div>""",
     "nameless": f"""<div><ul>{LINKS}</ul></div><div class="x7"><h1>Title</h1>{PARAGRAPHS}</div>
         <div><a href="/terms">Terms</a> <a href="/privacy">Privacy</a></div>""",
+    "nameless prose": f"""<div>This site keeps a note of your visit.</div><ul>{LINKS}</ul>
+        <div><h1>Title</h1>{PARAGRAPHS}</div>
+        <div><div><a href="/ann">Ann</a><p>Well put, and thank you for writing it.</div></div>
+        <div>&copy; The Site. All rights reserved.</div>""",
+    "table in a form": f"""<form><table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{PARAGRAPHS}
+        <tr><td colspan=2>&copy; The Site</table></form>""",
+    "within the article": f"""<article><h1>Title</h1><aside>{CHATTER}</aside>{PARAGRAPHS}
+        <div class="comments"><p>{CHATTER}</div><footer>Filed under news</footer></article>""",
+    "bare": f"<h1>Title</h1>{PARAGRAPHS}",
 }
 
 

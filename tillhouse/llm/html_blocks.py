@@ -7,7 +7,9 @@ swallows the rest. Nothing raises, and the time is linear in the length of the p
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -52,12 +54,17 @@ _HIDDEN = "[hidden]"
 class Block(NamedTuple):
     """A run of text. Its ``path`` holds the names of the elements around all of it.
 
-    An element is named by its tag, and by the words of its class, id and role after a dot.
+    An element is named by its tag, and by the words of its class, id and role after a dot. The two
+    shares of the page's unlinked text are the block's own, and that of it and its siblings. The
+    core is the element whose children hold the most of that text.
     """
 
     text: str
     path: frozenset[str]
     link_share: float
+    own_share: float
+    sibling_share: float
+    in_core: bool
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -78,22 +85,32 @@ def split_blocks(html: str) -> list[Block]:
         elif not attributes.endswith("/"):
             position = _RAW_TEXT_END[tag].search(html, position).end()
     page.add_text(html[position:])
-    page.end_block()
-    return page.blocks
+    return page.finish()
+
+
+@dataclass(slots=True)
+class _Box:
+    """A block element: the range of blocks within it, and its children's unlinked characters."""
+
+    tag: str
+    parent: _Box | None
+    first: int
+    end: int = sys.maxsize
+    prose: int = 0
 
 
 class _Element(NamedTuple):
     tag: str
     path: frozenset[str]
-    block_tag: str
+    box: _Box
 
 
 class _Page:
     """The open elements, and the text of the block that is being read."""
 
     def __init__(self):
-        self.blocks: list[Block] = []
-        self._stack = [_Element("", frozenset(), "")]
+        self._blocks: list[tuple[str, frozenset[str], int, _Box]] = []
+        self._stack = [_Element("", frozenset(), _Box("", None, 0))]
         self._open: Counter[str] = Counter()
         self._texts: list[str] = []
         self._path: frozenset[str] | None = None
@@ -113,13 +130,26 @@ class _Page:
     def end_block(self) -> None:
         if self._path is not None:
             text = " ".join("".join(self._texts).split())
-            self.blocks.append(Block(text, self._path, min(self._linked / len(text), 1.0)))
+            prose, box = max(len(text) - self._linked, 0), self._stack[-1].box
+            parent = box.parent or box
+            parent.prose += prose
+            self._blocks.append((text, self._path, prose, parent))
         self._texts, self._path, self._linked = [], None, 0
 
+    def finish(self) -> list[Block]:
+        self.end_block()
+        total = sum(prose for _, _, prose, _ in self._blocks) or 1
+        core = max((parent for *_, parent in self._blocks), key=lambda box: box.prose, default=None)
+        blocks = []
+        for n, (text, path, prose, parent) in enumerate(self._blocks):
+            shares = 1 - prose / len(text), prose / total, parent.prose / total
+            blocks.append(Block(text, path, *shares, in_core=core.first <= n < core.end))
+        return blocks
+
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-            while (inner := self._stack[-1].block_tag) == "p" or inner in _ENDS.get(tag, ()):
+            while (inner := self._stack[-1].box.tag) == "p" or inner in _ENDS.get(tag, ()):
                 self._pop_through(inner)
         elif tag == "br":
             self._texts.append(" ")
@@ -130,7 +160,8 @@ class _Page:
         above = self._stack[-1]
         names = _names(tag, attributes) if len(attributes) > 200 else _usual_names(tag, attributes)
         path = above.path if names <= above.path else above.path | names
-        self._stack.append(_Element(tag, path, tag if tag in BLOCK_TAGS else above.block_tag))
+        box = _Box(tag, above.box, len(self._blocks)) if tag in BLOCK_TAGS else above.box
+        self._stack.append(_Element(tag, path, box))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -143,8 +174,10 @@ class _Page:
 
     def _pop_through(self, tag: str) -> None:
         while True:
-            closed = self._stack.pop().tag
+            closed, _, box = self._stack.pop()
             self._open[closed] -= 1
+            if closed in BLOCK_TAGS:
+                box.end = len(self._blocks)
             if closed == tag:
                 return
 
@@ -157,8 +190,8 @@ def _names(tag: str, attributes: str) -> frozenset[str]:
             names.add(_HIDDEN)
         elif name in ("class", "id", "role"):
             names.update("." + word.lower() for word in _NAME_WORD.findall(value))
-    # The classes of the whole page, such as "has-sidebar", say nothing about any part of it.
-    return frozenset([tag] if tag in ("body", "html") else names)
+    # The names of the whole page, such as "has-sidebar", say nothing about any part of it.
+    return frozenset(() if tag in ("body", "html") else names)
 
 
 _usual_names = lru_cache(maxsize=4096)(_names)

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from html import escape
 from random import Random
 
-from tillhouse.llm.html_blocks import Block
+from tillhouse.llm.html_blocks import Block, split_blocks
 
 MAIN, FURNITURE, UNKNOWN = 1.0, 0.0, math.nan
 
 # A page's blocks, each with its label.
 Example = list[tuple[Block, float]]
 
-# Tags, and words in classes, ids and roles, by which pages commonly name their parts.
+# Tags, and words in classes, ids and roles, by which pages name their parts; usual ones first.
 ARTICLE_NAMES = "article main .article .content .entry .main .post .story".split()
 FURNITURE_NAMES = {
     "menu": "nav menu .nav .navbar .navigation .menu .breadcrumb .breadcrumbs .pagination .pager",
@@ -32,21 +33,52 @@ FURNITURE_NAMES = {
     "comments": ".comment .comments .reply .replies .respond .discussion",
 }
 NEUTRAL_NAMES = (
-    "div section center table tr td .container .wrapper .wrap .page .row .col .inner .box .block "
-    ".body .text .item .list .site .layout"
+    "section center .container .wrapper .wrap .page .row .col .inner .box .block .body .text .item"
 ).split()
 
 _FURNITURE = frozenset(" ".join(FURNITURE_NAMES.values()).split())
+_WITHIN_ARTICLES = [kind for kind in FURNITURE_NAMES if kind != "header"]
 _HEADERS = frozenset({"header", ".header"})
-_TEXT_PATHS = ("p",) * 12 + ("p b", "p em", "div", "blockquote p", "pre code", "figure figcaption")
-_LIST_PATHS = ("ul li", "ol li", "table tbody tr td", "table tr th", "dl dd")
-
-
-def label_by_markup(blocks: Iterable[Block]) -> Example:
-    """Furniture where a name says so, else main within an article, else unknown."""
+# The class by which a composed page marks its furniture. The network never sees it.
+_TELLTALE = "telltale"
+_FILLER = "Plain words stand in for the text of a sample that has too little of its own."
+# An element, the form of its items, and at most how many words and items it has.
+_INSERTS = (
+    ("h2", "{}", 8, 1),
+    ("h3", "{}", 8, 1),
+    ("ul", "<li>{}", None, 5),
+    ("ol", "<li>{}", 12, 4),
+    ("table", "<tr><td>{}", 8, 4),
+    ("blockquote", "<p>{}", None, 2),
+    ("pre", "<code>{}</code>", None, 1),
+    ("figure", "<figcaption>{}", 12, 1),
+)
+_COMMENTS = (
+    "<div><a>{}</a><p>{}</div>",
+    "<div><div>{}</div><div>{}</div></div>",
+    "<article><b>{}</b><p>{}</article>",
+    "<p>{}: {}</p>",
+    '<div>{}<div class="content"><p>{}</div></div>',
+)
+
+
+def examples_from(pages: Iterable[str], composed_pages: int, seed: int) -> list[Example]:
+    """These pages as their markup labels them, and so many more that are made of their texts."""
+    marked = [label_by_markup(blocks) for blocks in map(split_blocks, pages)]
+    texts = [block.text for page in marked for block, label in page if label != FURNITURE]
+    composer = _Composer([*texts, _FILLER, " ".join([_FILLER] * 4)], Random(seed))
+    return marked + [composer.example() for _ in range(composed_pages)]
+
+
+def label_by_markup(blocks: Sequence[Block]) -> Example:
+    """Furniture where a name says so, else main within an article, else unknown.
+
+    A name around every block says nothing: some sites wrap whole pages in a form.
+    """
+    everywhere = frozenset.intersection(*(block.path for block in blocks)) if blocks else set()
 
     def label(path: frozenset[str]) -> float:
-        furniture = path & _FURNITURE
+        furniture = (path & _FURNITURE) - everywhere
         is_headline = {"article", "h1"} <= path and furniture <= _HEADERS
         if furniture and not is_headline:
             return FURNITURE
@@ -55,86 +87,109 @@ def label_by_markup(blocks: Iterable[Block]) -> Example:
     return [(block, label(block.path)) for block in blocks]
 
 
-class PageComposer:
+class _Composer:
     """Sets given texts into pages of random structure, whose labels are known."""
 
     def __init__(self, texts: Sequence[str], rng: Random):
         self._texts, self._rng = texts, rng
 
-    def page(self) -> Example:
+    def example(self) -> Example:
+        mark = f".{_TELLTALE}"
+        return [
+            (block._replace(path=block.path - {mark}), FURNITURE if mark in block.path else MAIN)
+            for block in split_blocks(self._page())
+        ]
+
+    def _page(self) -> str:
         rng = self._rng
+        if self._chance(0.06):
+            return self._story(rng.choice([1, 1, 2, 6]))
         # On some pages all parts bear telling names, on some a few, and on some none.
-        naming = rng.choice([1.0, 1.0, 0.6, 0.0])
-        root = frozenset(rng.choice([["html", "body"]] * 9 + [[]])) | self._neutral()
-        named = rng.random() < naming
-        frame = root | {rng.choice(ARTICLE_NAMES[1:])} if named and rng.random() < 0.3 else root
-        name = rng.choice(["article"] * 6 + ARTICLE_NAMES) if named else "div"
-        before = ["header", "menu", "menu", "notice", "advert", "form", "sidebar"]
-        beside = ["sharing", "sidebar", "comments", "advert", "form"]
-        after = ["sidebar", "menu", "footer", "footer", "notice"]
-
-        def some(kinds: list[str], most: int, path: frozenset[str]) -> Example:
-            chosen, outside = rng.sample(kinds, rng.randint(0, most)), named and path == root
-            return [item for kind in chosen for item in self._part(kind, path, naming, outside)]
-
-        article = self._article(frame | {name} | self._neutral())
-        return some(before, 4, root) + article + some(beside, 3, frame) + some(after, 3, root)
-
-    def _article(self, path: frozenset[str]) -> Example:
-        rng, items = self._rng, []
-        if rng.random() < 0.85:
-            in_header = "article" in path and rng.random() < 0.3
-            above = rng.choice(["header ", "div .header ", "header .header "]) if in_header else ""
-            items.append((self._block(path, above + "h1", words=12), MAIN))
-        for _ in range(rng.choice([0, 1, 2, 3, 5, 8, 12, 20])):
-            chance = rng.random()
-            if chance < 0.08:
-                kind = rng.choice([kind for kind in FURNITURE_NAMES if kind != "header"])
-                items += self._part(kind, path, naming=1.0, outside=False)
-            elif chance < 0.16:
-                items.append((self._block(path, rng.choice(["h2", "h3", "h4"]), words=8), MAIN))
-            elif chance < 0.22:
-                tags = rng.choice(_LIST_PATHS)
-                items += [(self._block(path, tags, words=12), MAIN) for _ in range(3)]
-            else:
-                links = rng.choice([0, 0, 0, rng.random() * 0.5])
-                items.append((self._block(path, rng.choice(_TEXT_PATHS), links=links), MAIN))
-        return items
-
-    def _part(self, kind: str, above: frozenset[str], naming: float, outside: bool) -> Example:
-        """A piece of furniture. Prose goes unnamed only ``outside`` a named article."""
-        rng, path = self._rng, above | self._neutral()
-        is_prose = kind in ("notice", "advert", "comments", "form")
-        if rng.random() < naming or (is_prose and not outside):
-            name = rng.choice(FURNITURE_NAMES[kind].split())
-            path |= {name, "div"} if name.startswith(".") else {name}
+        naming = rng.choice([1.0, 1.0, 0.6, 0.0, 0.0])
+
+        def some(kinds: str, most: int, naming: float = naming) -> str:
+            chosen = rng.sample(kinds.split(), rng.randint(0, most))
+            return "".join(self._furniture(kind, self._chance(naming)) for kind in chosen)
+
+        if self._chance(naming * 0.9):
+            name = rng.choice(["article"] * 6 + ARTICLE_NAMES)
+            article = _element(name, self._story(rng.choice([1, 1, 2, 3, 5, 8, 14])))
         else:
-            path |= {"div"}
-        any_text = outside or not path.isdisjoint(_FURNITURE)
-
-        blocks = []
-        if kind != "menu" and rng.random() < 0.3:
-            headings = ["h2", "h3", "h4"] + ["h1"] * (3 if kind == "header" and any_text else 0)
-            blocks.append(self._block(path, rng.choice(headings), words=4))
-        if is_prose or (any_text and kind != "menu" and rng.random() < 0.6):
-            tags = rng.choice(["", "", "p", "p", "div p", "span", "ul li", "blockquote p"])
-            if kind in ("comments", "sidebar") and not path.isdisjoint(_FURNITURE):
-                tags += rng.choice(["", "", " article", " .content"])
-            blocks += [self._block(path, tags) for _ in range(rng.choice([1, 1, 2, 5]))]
+            story = self._story(rng.choice([3, 5, 8, 14]))
+            article = story if naming == 1 else self._box(story)
+
+        beside = "sharing sidebar comments comments advert form"
+        if self._chance(naming * 0.3):
+            middle = _element(rng.choice(ARTICLE_NAMES[1:]), article + some(beside, 3, naming=1.0))
+        else:
+            middle = self._maybe_boxed(article + some(beside, 3))
+        before = some("header menu menu notice advert form sidebar", 4)
+        page = self._maybe_boxed(before + middle + some("comments menu footer footer notice", 3))
+        return _element("form", page) if before and self._chance(0.03) else page
+
+    def _story(self, length: int) -> str:
+        rng, pieces = self._rng, []
+        paragraph = rng.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br>"])
+        for _ in range(length):
+            link = f" <a>{self._text(3)}</a>" if self._chance(0.15) else ""
+            text = self._text() + link
+            pieces.append(paragraph.format(f"<b>{text}</b>" if self._chance(0.05) else text))
+            if length > 1 and self._chance(0.12):
+                pieces.append(self._insert())
+        for kind in rng.sample(_WITHIN_ARTICLES, rng.choice([0, 0, 1, 3])):
+            place = rng.choice([0, rng.randint(0, len(pieces)), len(pieces)])
+            pieces.insert(place, self._furniture(kind, named=True))
+        title = _element(rng.choice(["h1"] * 5 + ["h2"]), self._text(12)) * self._chance(0.8)
+        if title.startswith("<h1") and self._chance(0.1):
+            header = _element(rng.choice(sorted(_HEADERS)), title)
+            return _element("article", header + "".join(pieces))
+        return title + self._maybe_boxed("".join(pieces))
+
+    def _insert(self) -> str:
+        """Something other than a paragraph within an article."""
+        outer, each, words, most = self._rng.choice(_INSERTS)
+        items = (each.format(self._text(words)) for _ in range(self._rng.randint(1, most)))
+        return _element(outer, "".join(items))
+
+    def _furniture(self, kind: str, named: bool) -> str:
+        """Without a name, only what is short or full of links can be told from the article."""
+        rng = self._rng
+        heading = rng.choice(["h2", "h3", "h4"] + ["h1"] * 3 * (named and kind == "header"))
+        content = _element(heading, self._text(4)) * self._chance(0.3)
+        if kind == "comments":
+            each = rng.choice(_COMMENTS if named else _COMMENTS[:2])
+            for _ in range(rng.randint(1, 4)):
+                content += each.format(self._text(2), self._text(None if named else 40))
+        elif kind == "menu" or (kind in ("sidebar", "sharing", "footer") and self._chance(0.4)):
+            each = rng.choice(["<li><a>{}</a>"] * 2 + ["<a>{}</a> | ", "<p><a>{}</a></p>"])
+            links = "".join(each.format(self._text(5)) for _ in range(rng.randint(2, 6)))
+            content += _element("ul", links) if each.startswith("<li>") else links
         else:
-            tags = rng.choice(["ul li a", "ul li a", "a", "p a", ""])
-            for _ in range(rng.randint(1, 6)):
-                links = rng.choice([1.0, 1.0, rng.uniform(0.7, 1)])
-                blocks.append(self._block(path, tags, rng.choice([2, 8]), links))
-        return [(block, FURNITURE) for block in blocks]
-
-    def _block(
-        self, above: frozenset[str], tags: str, words: int | None = None, links: float = 0.0
-    ) -> Block:
+            each = rng.choice(["{} ", "{} ", "<p>{}</p>", "<p>{}</p>", "<ul><li>{}</ul>"])
+            for _ in range(rng.choice([1, 1, 2, 4]) if named else 1):
+                content += each.format(self._text(rng.choice([None, 25]) if named else 25))
+        usual, *others = FURNITURE_NAMES[kind].split()
+        name = rng.choice([usual] * 4 + others) if named else None
+        return self._box(self._maybe_boxed(content), name, _TELLTALE)
+
+    def _box(self, content: str, name: str | None = None, mark: str = "") -> str:
+        if not name and self._chance(0.1):
+            return f"<table><tr>{_element('td', content, mark)}</table>"
+        return _element(name or self._rng.choice(["div"] * 14 + NEUTRAL_NAMES), content, mark)
+
+    def _maybe_boxed(self, content: str) -> str:
+        return self._box(content) if self._chance(0.25) else content
+
+    def _text(self, words: int | None = None) -> str:
         text = self._rng.choice(self._texts)
         if words:
             text = " ".join(text.split(" ", words)[: self._rng.randint(1, words)])
-        return Block(text, above.union(tags.split()), links)
+        return escape(text, quote=False)
+
+    def _chance(self, probability: float) -> bool:
+        return self._rng.random() < probability
+
 
-    def _neutral(self) -> frozenset[str]:
-        return frozenset(self._rng.sample(NEUTRAL_NAMES, self._rng.choice([0, 0, 1, 2])))
+def _element(name: str, content: str, mark: str = "") -> str:
+    tag, word = ("div", name[1:]) if name.startswith(".") else (name, "")
+    return f'<{tag} class="{word} {mark}">{content}</{tag}>'

@@ -12,7 +12,6 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, compress
-from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import bounded_slices, flat_bytes, map_column, offsets_of
 from tillhouse.llm.columns import text_of
 from tillhouse.llm.html_blocks import Block, split_blocks
-from tillhouse.llm.html_examples import FURNITURE, Example, PageComposer, label_by_markup
+from tillhouse.llm.html_examples import Example, examples_from
 from tillhouse.llm.lstm import Adam, BiLstm
 from tillhouse.schemas import STRING, columns
 
@@ -30,14 +29,13 @@ WORD_BUCKETS = 64
 MAX_PATH_NAMES = 384
 WIDTH = 24
 
-_SHAPE_FEATURES = 4
+_SHAPE_FEATURES = 7
 _MIN_PAGES_PER_NAME = 3
 _PAGES_PER_STEP = 24
 _LEARNING_RATE = 0.02
 _TRAINING_BLOCKS = 48
 _BLOCKS_AT_ONCE = 4096
 _HTML_BYTES_AT_ONCE = 4 * 1024 * 1024
-_FILLER = "Plain words stand in for the text of a sample that has too little of its own."
 
 
 @dataclass(frozen=True)
@@ -60,7 +58,7 @@ class BlockLabeller:
 
 def _features(blocks: Sequence[Block], path_names: dict[str, int]) -> np.ndarray:
     """A row per block: which names are on its path, its words' shares by hash, and its shape."""
-    texts, paths, link_shares = zip(*blocks)
+    texts, paths, *placing = zip(*blocks)
     distinct = {path: n for n, path in enumerate(dict.fromkeys(paths))}
     path_vectors = np.zeros((len(distinct), len(path_names)), np.float32)
     for path, n in distinct.items():
@@ -72,7 +70,7 @@ def _features(blocks: Sequence[Block], path_names: dict[str, int]) -> np.ndarray
     words = np.bincount(cells, minlength=len(texts) * WORD_BUCKETS).reshape(len(texts), -1)
 
     ends_sentence = [text[-1] in ".!?。" for text in texts]
-    shape = np.column_stack([np.log(counts) / 3, link_shares, ends_sentence, np.ones(len(texts))])
+    shape = np.column_stack([np.log(counts) / 3, *placing, ends_sentence, np.ones(len(texts))])
     parts = [path_vectors[list(map(distinct.get, paths))], words / (counts[:, None] + 4), shape]
     return np.hstack(parts, dtype=np.float32)
 
@@ -96,12 +94,7 @@ def fit_block_labeller(
     small = html.where(F.octet_length("html") <= max_sample_page_bytes)
     drawn = small.where(draw < 2 * sample_pages / max(pages.count(), 1)).distinct()
     sample = [row.html for row in drawn.orderBy(draw).take(sample_pages)]
-
-    marked = [label_by_markup(blocks) for blocks in map(split_blocks, sample)]
-    texts = [block.text for page in marked for block, label in page if label != FURNITURE]
-    composer = PageComposer([*texts, _FILLER, " ".join([_FILLER] * 4)], Random(seed))
-    composed = [composer.page() for _ in range(4 * steps)]
-    return train_block_labeller([*marked, *composed], steps=steps, seed=seed)
+    return train_block_labeller(examples_from(sample, 4 * steps, seed), steps, seed)
 
 
 def train_block_labeller(examples: Sequence[Example], steps: int, seed: int = 0) -> BlockLabeller:
