@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize, materialize_and_total
+from tillhouse.operators.joins import lookup, stored_side, stored_side_and_total
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -15,13 +15,13 @@ def component_roots(links: DataFrame) -> DataFrame:
     The roots themselves have no row. Small-star and large-star steps alternate until all components
     are stars (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), so even a long
     chain takes few passes, and the links never grow in number. A step is a minimum, which combines
-    within tasks, and a join, which Spark splits where it is skewed: no task gathers a hub's links.
+    within tasks, and a lookup, which salts hot keys: no task gathers a hub's links.
     """
-    links = materialize(links.select("node", "parent").distinct())
+    links = stored_side(links.select("node", "parent").distinct())
     while True:
-        moved = _large_star(_small_star(links))
+        moved = _large_star(_small_star(links), like=links)
         distinct = moved.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
-        links, (moves,) = materialize_and_total(distinct, F.count_if("moved"))
+        links, (moves,) = stored_side_and_total(distinct, F.count_if("moved"))
         if not moves:
             return links.select("node", F.col("parent").alias("root"))
 
@@ -33,17 +33,17 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node, and all its other parents, under its lowest parent."""
     moved = F.col("parent") != F.col("lowest")
-    return links.join(_lowest_parents(links), "node").select(
+    return lookup(links, _lowest_parents(links), ["node"], size_like=links).select(
         F.when(moved, F.col("parent")).otherwise(F.col("node")).alias("node"),
         F.col("lowest").alias("parent"),
         moved.alias("moved"),
     )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hang each node's children under its lowest parent."""
+def _large_star(links: DataFrame, like: DataFrame) -> DataFrame:
+    """Hang each node's children under its lowest parent. ``like`` are stored links of that size."""
     above = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return links.join(above, "parent", "left").select(
+    return lookup(links, above, ["parent"], size_like=like, keys_like=like).select(
         "node",
         F.coalesce("lowest", "parent").alias("parent"),
         (F.col("moved") | F.isnotnull("lowest")).alias("moved"),

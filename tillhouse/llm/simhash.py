@@ -18,7 +18,7 @@ from tillhouse.llm.batches import batch_function
 from tillhouse.llm.columns import bytes_of, column, tie_breaker
 from tillhouse.llm.components import component_roots
 from tillhouse.llm.pivot_search import BITS, link_fingerprints
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, stored_side
 from tillhouse.schemas import LONG
 from tillhouse.sources.scratch import materialize, materialize_and_total
 
@@ -77,8 +77,10 @@ def find_near_duplicates(
     groups = members.groupBy("root").agg(
         F.min("id").alias("component_id"), (F.sum("rows") > 1).alias("shared")
     )
-    labels = members.join(groups.where("shared"), "root").select("fingerprint", "component_id")
-    return lookup(prints, materialize(labels), ["fingerprint"]).select(
+    shared = stored_side(groups.where("shared"))
+    grouped = lookup(members, shared, ["root"], "inner", keys_like=roots)
+    labels = stored_side(grouped.select("fingerprint", "component_id"))
+    return lookup(prints, labels, ["fingerprint"]).select(
         F.col("id").alias(id_column),
         "fingerprint",
         F.coalesce("component_id", "id").alias("component_id"),
