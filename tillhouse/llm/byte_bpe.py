@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StructType
+from pyspark.sql.types import ArrayType, BinaryType
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from tillhouse.llm.batches import (
@@ -38,7 +38,9 @@ GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 _CHARACTERS_PER_CALL = 32 * 1024
 _TOKENS_AT_ONCE = 256 * 1024
-_ENCODED = columns(ids=ArrayType(INT), starts=ArrayType(INT), ends=ArrayType(INT))
+_IDS = columns(ids=ArrayType(INT))
+_OFFSETS = columns(starts=ArrayType(INT), ends=ArrayType(INT))
+_DECODED = columns(decoded=BinaryType())
 
 
 def byte_characters() -> list[str]:
@@ -89,19 +91,23 @@ def encode(
     text_column: str = "text",
     keep: Sequence[str] = ("doc_id",),
     offsets: bool = True,
+    decoded: bool = False,
 ) -> DataFrame:
     """Per row: the columns ``keep`` and its whole text's token ``ids``; none for a null text.
 
     With ``offsets``, token i comes from the characters ``starts[i]`` up to ``ends[i]``. Tokens that
     share a split character all cover it. Special strings are ordinary text. Nothing is shuffled.
+    With ``decoded``, the ids are decoded again in the same pass, as :func:`decode` would do it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, token_bytes(tokenizer)))
 
     def compute(texts: pa.Array) -> Iterator[list[pa.Array]]:
+        encoder, table = shared.value
         for chunks in chunk_texts(texts):
-            yield from _encode_chunks(shared.value, chunks, offsets)
+            for tokens in _encode_chunks(encoder, chunks, offsets):
+                yield [*tokens, _join_tokens(table, tokens[0])] if decoded else tokens
 
-    outputs = _ENCODED if offsets else StructType([_ENCODED["ids"]])
+    outputs = columns(*_IDS, *(_OFFSETS if offsets else ()), *(_DECODED if decoded else ()))
     return map_column(docs, text_of(text_column), compute, outputs, keep)
 
 
@@ -160,7 +166,7 @@ def decode(
             yield [_join_tokens(table.value, lists[part])]
 
     ids = F.coalesce(column(ids_column), F.array().cast(ArrayType(INT)))
-    decoded = map_column(rows, ids, compute, columns(decoded=BinaryType()), keep)
+    decoded = map_column(rows, ids, compute, _DECODED, keep)
     return decoded.withColumn("text", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 

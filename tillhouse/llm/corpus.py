@@ -77,8 +77,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row's token ``ids``, with digests of them and of the bytes that they decode to."""
     tokenizer = byte_bpe.load_tokenizer(vocabulary_path(ENCODING_VOCABULARY))
-    encoded = byte_bpe.encode(docs, tokenizer, offsets=False)
-    return byte_bpe.decode(encoded, tokenizer, keep=encoded.columns).select(
+    return byte_bpe.encode(docs, tokenizer, offsets=False, decoded=True).select(
         "doc_id",
         F.size("ids").cast(LONG).alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
