@@ -20,7 +20,7 @@ from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.text_chunks import vocabulary_path
 from tillhouse.schemas import LONG
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import scratch_folder, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -37,10 +37,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def run_stages(spark: SparkSession, stages: Iterable[Stage], data_dir: str) -> DataFrame:
-    """Lead the folder's documents through the stages, storing each result in the shared folder."""
+    """Lead the folder's documents through the stages, storing each result in the shared folder.
+
+    What a stage stored on the way is removed as soon as its result is written.
+    """
     docs = read_table(spark, data_dir, "documents")
     for stage in stages:
-        docs = materialize(stage(spark, docs, data_dir))
+        folder = scratch_folder(spark, "stage")
+        with scratch_scope():
+            stage(spark, docs, data_dir).write.mode("append").parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
@@ -49,13 +55,15 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
-    return fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """What the folder's own documents and their labels teach, without the held-out ones."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_quality_model(read_table(spark, data_dir, "documents"), labels)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the classifier accepts, after learning from the folder's labels."""
-    return drop_poor_documents(docs, quality_model(spark, docs, data_dir))
+    return drop_poor_documents(docs, quality_model(spark, data_dir))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -125,7 +125,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, by a model that hasn't seen the ``held_out`` labels."""
     docs = corpus.read_table(spark, data_dir, "documents")
-    return quality.score_quality(docs, corpus.quality_model(spark, docs, data_dir)).select(
+    return quality.score_quality(docs, corpus.quality_model(spark, data_dir)).select(
         "doc_id",
         corpus.is_held_out().alias("held_out"),
         "score",
