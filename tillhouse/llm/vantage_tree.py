@@ -7,6 +7,7 @@ A query skips a half that can't hold anything ``factor`` times nearer than its k
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ NO_ID = np.iinfo(np.int64).max
 _DISTANCE_SLACK = 1e-6
 _COSINE_SLACK = 1e-12
 _NUMBERS_AT_ONCE = 1 << 20
+_VANTAGE_CANDIDATES = 12
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,12 @@ class VantageTree:
         for node in range(2**depth - 1):
             low, high = ranges[node]
             members, half = order[low:high], (high - low) // 2
-            # The member farthest from the parent's vantage point lies at the edge, and splits well.
-            vantages.append(members[-1])
-            distances = _distance(units[members] @ units[members[-1]])
+            # The wider distances spread, the fewer queries lie near the median (Yianilos, 1993).
+            candidates = members[:: math.ceil(len(members) / _VANTAGE_CANDIDATES)]
+            spreads = _distance(units[candidates] @ units[members].T)
+            best = spreads.var(axis=1).argmax()
+            vantages.append(candidates[best])
+            distances = spreads[best]
             outwards = np.argsort(distances, kind="stable")
             radii.append(distances[outwards[half]])
             order[low:high] = members[outwards]
