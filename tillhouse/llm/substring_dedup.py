@@ -184,14 +184,17 @@ def _earliest(passages: DataFrame) -> DataFrame:
 
 
 def _divide_passages(batches: Batches, window: int, anchor_bytes: int) -> Batches:
-    """Make each stretch of the passages a passage of its own, in the shard of its anchor."""
-    for batch in batches:
+    """Make each stretch of the passages a passage of its own, in the shard of its anchor.
+
+    Periodic text falls into the same few pieces over and over, so only the earliest are passed on.
+    """
+    for batch in map(_in_corpus_order, batches):
         data, offsets = flat_bytes(batch["bytes"])
         for found in find_stretches(data, offsets, window, anchor_bytes):
             shift = batch["start"].to_numpy()[found.text]
             sizes = found.end - found.start + window - 1
             content = data[ragged_range(offsets[found.text] + found.start, sizes)]
-            yield pa.record_batch(
+            pieces = pa.record_batch(
                 {
                     **{name: batch[name].take(found.text) for name in DOC},
                     "shard": found.anchor,
@@ -200,6 +203,12 @@ def _divide_passages(batches: Batches, window: int, anchor_bytes: int) -> Batche
                     "bytes": binary_array(content, offsets_of(sizes)),
                 }
             )
+            kinds = pieces["bytes"].dictionary_encode().indices.to_numpy()
+            yield pieces.take(np.unique(kinds, return_index=True)[1])
+
+
+def _in_corpus_order(passages: pa.RecordBatch) -> pa.RecordBatch:
+    return passages.sort_by([(name, "ascending") for name in (*DOC, "start")])
 
 
 def _first_windows(batches: Batches, window: int) -> Batches:
@@ -210,7 +219,7 @@ def _first_windows(batches: Batches, window: int) -> Batches:
         for part in bounded_slices(np.diff(flat_bytes(batch["bytes"])[1]), _BYTES_PER_ARRAY)
     )
     for shards in whole_groups(pieces, "shard"):
-        passages = shards.sort_by([(name, "ascending") for name in (*DOC, "start")])
+        passages = _in_corpus_order(shards)
         data, offsets = flat_bytes(passages["bytes"])
         starts_window = np.zeros(len(data), bool)
         starts_window[ragged_range(offsets[:-1], np.diff(offsets) - window + 1)] = True
