@@ -13,10 +13,11 @@ from tillhouse.llm import corpus, mixing, neighbours, quality, warc
 from tillhouse.llm.exact_dedup import find_exact_duplicates
 from tillhouse.llm.html_extraction import extract_main_text, fit_block_labeller
 from tillhouse.llm.simhash import find_near_duplicates
-from tillhouse.llm.substring_dedup import remove_repeated_substrings
+from tillhouse.llm.substring_dedup import FREE_FINISHED_SHUFFLES, remove_repeated_substrings
 from tillhouse.llm.text_chunks import vocabulary_path
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.schemas import INT, LONG
+from tillhouse.session import with_defaults
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 COUNTING_VOCABULARY = "word_bpe_49k.json"
@@ -75,7 +76,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of what remains."""
-    docs = corpus.read_table(spark, data_dir, "documents")
+    docs = corpus.read_table(with_defaults(spark, FREE_FINISHED_SHUFFLES), data_dir, "documents")
     none = F.lit(0).cast(LONG)
     removed = F.aggregate("removed", none, lambda total, span: total + span["end"] - span["start"])
     return remove_repeated_substrings(docs, min_bytes=REPEAT_BYTES).select(

@@ -51,6 +51,9 @@ LATER_ANCHORS = (0.64, 0.88, 1.0)
 HOT_SAMPLE_FRACTION = 0.01
 HOT_SAMPLE_COUNT = 20
 MAX_HOT_ANCHORS = 65_536
+# Each step stores its result, so its shuffle files can go at once. Without this session setting
+# they wait for the next garbage collection, and those of all steps may pile up.
+FREE_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _BYTES_PER_ARRAY = 128 * 1024
 _SPANS = "array<struct<start: long, end: long>>"
