@@ -81,6 +81,17 @@ def test_paths_follow_implied_end_tags():
     ]
 
 
+def test_a_late_inline_end_tag_does_not_end_the_article():
+    blocks = split_blocks("<i><article><p>one</i><p>two</article><a><p>three</a><p>four")
+    assert ["article" in block.path for block in blocks] == [True, True, False, False]
+    assert [block.link_share for block in blocks] == [0, 0, 1, 0]
+
+
+def test_paths_stay_short_under_endless_nesting():
+    (block,) = split_blocks("".join(f"<x{n}>" for n in range(50_000)) + "<nav>deep")
+    assert "nav" in block.path and len(block.path) < 300
+
+
 @given(st.lists(st.sampled_from([*"<>/=\"'&! -x", "p", "li", "a", "td", "script", "<div>"])))
 def test_any_markup_can_be_read(pieces):
     assert all(text and text == " ".join(text.split()) for text in texts("".join(pieces)))

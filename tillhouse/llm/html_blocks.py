@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -49,6 +49,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Python refuses to read endless numbers. Eight digits are already beyond the last character.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN = "[hidden]"
+# A path with this many names takes only structural ones, so that endless nesting stays cheap.
+_LONG_PATH = 200
+_STRUCTURAL_NAMES = BLOCK_TAGS | {"a", _HIDDEN}
 
 
 class Block(NamedTuple):
@@ -111,7 +114,7 @@ class _Page:
     def __init__(self):
         self._blocks: list[tuple[str, frozenset[str], int, _Box]] = []
         self._stack = [_Element("", frozenset(), _Box("", None, 0))]
-        self._open: Counter[str] = Counter()
+        self._open: dict[str, list[_Box]] = defaultdict(list)
         self._texts: list[str] = []
         self._path: frozenset[str] | None = None
         self._linked = 0
@@ -159,23 +162,30 @@ class _Page:
             return
         above = self._stack[-1]
         names = _names(tag, attributes) if len(attributes) > 200 else _usual_names(tag, attributes)
+        if len(above.path) > _LONG_PATH:
+            names &= _STRUCTURAL_NAMES
         path = above.path if names <= above.path else above.path | names
         box = _Box(tag, above.box, len(self._blocks)) if tag in BLOCK_TAGS else above.box
         self._stack.append(_Element(tag, path, box))
-        self._open[tag] += 1
+        self._open[tag].append(box)
 
     def close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
         elif tag == "br":
             self._texts.append(" ")
-        if self._open[tag] and tag not in ("body", "html"):
+        if not self._open[tag] or tag in ("body", "html"):
+            return
+        # An inline element that ends too late takes at most a paragraph with it.
+        opened_in, box = self._open[tag][-1], self._stack[-1].box
+        is_near = opened_in is box or (box.tag == "p" and opened_in is box.parent)
+        if is_near or tag in BLOCK_TAGS or tag in UNSEEN_TAGS:
             self._pop_through(tag)
 
     def _pop_through(self, tag: str) -> None:
         while True:
             closed, _, box = self._stack.pop()
-            self._open[closed] -= 1
+            self._open[closed].pop()
             if closed in BLOCK_TAGS:
                 box.end = len(self._blocks)
             if closed == tag:
