@@ -145,14 +145,18 @@ def watch_over_returns(warehouse: Warehouse, trans: DataFrame) -> DataStreamWrit
             ledger.commit(ledger.folders | ledger.write_spans(moved, kind), stream=stream)
 
         returned = ledger.read({name for name in ledger.folders if span_of(name) == _RETURNED})
-        affected, (any_affected,) = stored_side_and_total(
-            keep_keys(returned.select(key), moved.select(key)).distinct(), F.count("*")
+        affected, (lowest, highest) = stored_side_and_total(
+            keep_keys(returned.select(key), moved.select(key)).distinct(),
+            F.min("order_id"),
+            F.max("order_id"),
         )
-        if not any_affected:
+        if lowest is None:
             alerts.commit(alerts.folders, stream=stream)
             return
         totals = [F.sum(name).alias(name) for name in OVER_RETURNS.names if name not in key]
-        balances = lookup(ledger.read(), affected, key, "left_semi").groupBy(key).agg(*totals)
+        # Where order ids rise with time, this range lets the scan skip the older files.
+        movements = ledger.read().where(F.col("order_id").between(lowest, highest))
+        balances = lookup(movements, affected, key, "left_semi").groupBy(key).agg(*totals)
         raised = balances.where(F.col("returned_units") > F.col("sold_units"))
         standing = lookup(alerts.read(), affected, key, "left_anti")
         alerts.replace(standing.unionByName(raised), stream=stream)
