@@ -41,6 +41,7 @@ _WITHIN_ARTICLES = [kind for kind in FURNITURE_NAMES if kind != "header"]
 _HEADERS = frozenset({"header", ".header"})
 # The class by which a composed page marks its furniture. The network never sees it.
 _TELLTALE = "telltale"
+_LONGEST_PARAGRAPH = 10_000
 _FILLER = "Plain words stand in for the text of a sample that has too little of its own."
 # An element, the form of its items, and at most how many words and items it has.
 _INSERTS = (
@@ -66,7 +67,8 @@ def examples_from(pages: Iterable[str], composed_pages: int, seed: int) -> list[
     """These pages as their markup labels them, and so many more that are made of their texts."""
     marked = [label_by_markup(blocks) for blocks in map(split_blocks, pages)]
     texts = [block.text for page in marked for block, label in page if label != FURNITURE]
-    composer = _Composer([*texts, _FILLER, " ".join([_FILLER] * 4)], Random(seed))
+    paragraphs = [text for text in texts if len(text) <= _LONGEST_PARAGRAPH]
+    composer = _Composer([*paragraphs, _FILLER, " ".join([_FILLER] * 4)], Random(seed))
     return marked + [composer.example() for _ in range(composed_pages)]
 
 
