@@ -122,7 +122,8 @@ def check_and_model(
 def _report_row(warehouse: Warehouse, outcome: Outcome) -> DataFrame:
     if outcome.error:
         size = literal_rows(warehouse.spark, columns(row_count=LONG), [[None]])
-        message = " ".join(f"{type(outcome.error).__name__}: {outcome.error}".splitlines()[:2])
+        cause = getattr(outcome.error, "java_exception", outcome.error)
+        message = str(cause).strip().partition("\n")[0] or type(cause).__name__
     else:
         size, message = count_rows(warehouse.table(outcome.table).read()), None
     return size.select(

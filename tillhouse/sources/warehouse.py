@@ -73,6 +73,7 @@ class Table:
         self.marks: dict[str, Any] = {}
         self._root = root
         self._written: list[NewFolder] = []
+        self._scans: dict[tuple, DataFrame] = {}
         self._entry = catalog_entry(spark, schema_name, spec, self.home.child("empty"))
         if notes := self.home.names("commit-*.json"):
             self._switch_to(**json.loads(self.home.read_note(notes[-1])))
@@ -100,7 +101,11 @@ class Table:
         schema = StructType([*self.spec.schema, *also])
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        # A folder never changes, so its files are listed once however often a job reads them.
+        key = tuple(folders), tuple(schema.names)
+        if (rows := self._scans.get(key)) is None:
+            rows = self._scans[key] = self.spark.read.schema(schema).parquet(*folders)
+        return rows
 
     def day(self) -> Column:
         """A row's day key, which decides its partition."""
@@ -226,7 +231,7 @@ class Table:
         return spanned.hint("rebalance", "part") if self.spec.dated_by else spanned
 
     def _switch_to(self, version: int, folders: Mapping[str, str], marks: dict[str, Any]) -> None:
-        self.version, self.marks = version, marks
+        self.version, self.marks, self._scans = version, marks, {}
         self.folders = {p: _rebased(folder, ".", self._root) for p, folder in folders.items()}
         self._entry.point_at(self.folders.values())
 
