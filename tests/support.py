@@ -18,7 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import CALENDAR, FEEDS, FILE_LINES, PRICE_PLAN, Feed, TableSpec
-from tillhouse.sources.warehouse import Table, Warehouse, span_of
+from tillhouse.sources.partitions import span_of
+from tillhouse.sources.warehouse import Table, Warehouse
 
 SCHEMAS = {
     **{feed.name: feed.schema for feed in FEEDS},

@@ -16,7 +16,7 @@ from tests.support import (
     rows_of,
     sale,
     stopping_before_commit,
-    write_extract,
+    write_parquet,
 )
 from tillhouse.loading.deliveries import earliest_files, find_resent_files
 from tillhouse.loading.load_log import LoadCounts, OnBadLine, load_log, load_log_table
@@ -24,7 +24,6 @@ from tillhouse.loading.loader import LoadError, load_if_empty, load_new_files, r
 from tillhouse.loading.merge import merge_lines
 from tillhouse.loading.quarantine import quarantine, quarantine_table, rejected_lines
 from tillhouse.schemas import COSTS, PRODUCTS, TRANS
-from tillhouse.sources.extract import Extract
 
 MISTYPED = as_text(sale("o9", "one"))
 
@@ -149,13 +148,19 @@ def test_each_merge_rewrites_only_the_months_that_it_corrects(spark, warehouse):
     assert [origin[-1] for origin in origins] == [None, None, "f1", None, "f2", None, "f3"]
 
 
-def test_attached_history_is_sorted_into_months_by_its_first_correction(spark, tmp_path):
-    data = Extract(spark, write_extract(tmp_path, fact_trans=monthly_sales()))
-    warehouse = data.as_warehouse(TRANS)
-    merge_lines(warehouse, TRANS, lines_of(spark, TRANS, f1=[sale("o1")]))
-    before = warehouse.table(TRANS.table).folders
-    merge_lines(warehouse, TRANS, lines_of(spark, TRANS, f2=[sale("o2")]))
-    assert rewritten_spans(before, warehouse.table(TRANS.table)) == {"202302"}
+def test_adopted_history_gives_up_only_the_months_that_are_corrected(spark, warehouse, tmp_path):
+    write_parquet(tmp_path / "history.parquet", TRANS.schema, monthly_sales())
+    warehouse.table(TRANS.table).attach(str(tmp_path))
+    for n, (order, copied_rows) in enumerate([("o1", 2), ("o2", 4), ("o1", 4)]):
+        change = {f"f{n}": [sale(order, sales_units=f"1{n}")]}
+        merge_lines(warehouse, TRANS, lines_of(spark, TRANS, **change))
+        raw = reopen(warehouse).table(TRANS.table)
+        own = [folder for folder in raw.folders.values() if folder.startswith(warehouse.path)]
+        assert raw.scan(own).count() == copied_rows
+    by_sql = spark.table(f"{warehouse.schema_prefix}public.fact_trans_tbl")
+    assert rows_of(by_sql) == rows_of(raw.read())
+    units = [row[-1] for row in rows_of(raw.read(), "order_id", "line_id", "sales_units")]
+    assert units == ["12", "1", "11", "1", "1", "1"]
 
 
 def test_an_older_file_never_replaces_a_newer_row(spark, warehouse):

@@ -22,7 +22,7 @@ from tillhouse.marts.reconciliation import reconcile
 from tillhouse.marts.sales import MART, BuildMode, MartExistsError, build_mart, sum_sales
 from tillhouse.marts.upkeep import add_deliveries, catch_up, restate
 from tillhouse.schemas import PRODUCTS, TRANS
-from tillhouse.sources.warehouse import Grain, span_of
+from tillhouse.sources.partitions import Grain, span_of
 from tillhouse.staging.facts import stage_transactions
 
 JAN, FEB, LATE_FEB, MAR = "20230130", "20230201", "20230227", "20230301"

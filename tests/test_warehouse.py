@@ -18,8 +18,9 @@ from tillhouse.schemas import LONG, STRING, TableSpec, columns
 from tillhouse.session import run_together, with_defaults
 from tillhouse.sources.compaction import stored_file_count
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.partitions import Grain, span_of
 from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
-from tillhouse.sources.warehouse import Grain, Warehouse, span_of
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import ALL_TABLES
 
 NUMBERS = TableSpec("stages", "numbers", columns(id=LONG))
@@ -142,12 +143,12 @@ def test_files_follow_the_spans_and_not_the_tasks(spark, warehouse):
 def test_months_and_days_can_make_up_one_table(spark, warehouse):
     table = warehouse.table(DAYS)
     table.replace(two_months(spark))
-    table.grain = Grain.DAY
-    table.commit(table.rewrite(table.partitions_for(["20230101"]), lambda rows: rows))
-    assert sorted(map(span_of, table.folders)) == ["20230101", "20230102", "20230103", "202302"]
-    reached = table.partitions_for(["20230102", "20230203"])
-    assert sorted(map(span_of, reached)) == ["20230102", "202302"]
-    assert ids(table.read()) == list(range(120))
+    months, table.grain = set(table.folders.values()), Grain.DAY
+    table.commit(table.rewrite(["20230101"], lambda rows: rows.where("id > 0")))
+    assert months < set(table.folders.values())
+    reached = table.partitions_for(["20230101", "20230203"])
+    assert sorted(map(span_of, reached)) == ["20230101", "202302"]
+    assert ids(table.read()) == ids_by_sql(warehouse, DAYS) == list(range(1, 120))
 
 
 def test_only_folders_of_the_same_run_are_freed(spark, warehouse):

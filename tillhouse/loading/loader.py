@@ -17,7 +17,8 @@ from tillhouse.loading.load_log import (
 )
 from tillhouse.schemas import INT, LINEAGE, STRING, Feed, columns
 from tillhouse.sources.delimited import is_good, parse_lines, without_files
-from tillhouse.sources.warehouse import Warehouse, span_of
+from tillhouse.sources.partitions import span_of
+from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

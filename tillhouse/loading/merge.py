@@ -95,30 +95,30 @@ def merge_lines(
     parsed, (days,) = materialize_and_total(
         parse_load(lines, feed, load_no, need_key=True), F.collect_set(raw.day())
     )
-    # Where the day is part of the key, other days can't hold a row with a delivered key.
-    within_reach = raw.partitions_for(days) if raw.spec.dated_by in feed.key else None
     latest = latest_per_key(parsed.where(is_good()).select(*feed.names, *LINEAGE.names), feed)
     (kept, added, replaced), _ = run_together(
         warehouse.spark,
         [
-            partial(_apply, raw, feed, latest, within_reach, noted),
+            partial(_apply, raw, feed, latest, days, noted),
             partial(record_load, warehouse, feed, parsed, load_no),
         ],
     )
     marks = {} if kept == raw.folders else {"replaced_in": raw.version + 1}
     raw.commit(kept | added, load_no=load_no, **marks)
     applied = raw.scan(added.values(), LINEAGE)
-    return MergeResult(feed, noted, raw.scan(kept.values()), applied, replaced)
+    return MergeResult(feed, noted, raw.read(kept), applied, replaced)
 
 
 def _apply(
-    raw: Table, feed: Feed, latest: DataFrame, partitions: set[str] | None, noted: Sequence[str]
+    raw: Table, feed: Feed, latest: DataFrame, delivered_days: list[str], noted: Sequence[str]
 ) -> tuple[dict[str, str], dict[str, str], DataFrame]:
     """Write what the merged table needs. Returns its old and new folders, and the replaced rows."""
     added = raw.write_spans(latest)
     changes, origin = raw.scan(added.values(), LINEAGE), F.struct(*DELIVERY_ORDER)
     offers = changes.select(*feed.key, origin.alias("offered"))
-    matches = lookup(raw.read(partitions, LINEAGE), offers, feed.key, "inner")
+    # Where the day is part of the key, other days can't hold a row with a delivered key.
+    within_reach = raw.partitions_for(delivered_days) if raw.spec.dated_by in feed.key else None
+    matches = lookup(raw.read(within_reach, LINEAGE), offers, feed.key, "inner")
     replaced, (days, outdated_changes) = stored_side_and_total(
         matches.groupBy(*feed.key, *noted, raw.day().alias("day")).agg(
             F.count("*").alias("count"), F.bool_or(origin > F.col("offered")).alias("is_newer")
@@ -137,7 +137,7 @@ def _apply(
         keys = replaced.select(*feed.key).distinct()
         return lookup(rows, keys, feed.key, "left_anti", size_like=replaced)
 
-    return raw.rewrite(raw.partitions_for(days), survivors), added, replaced
+    return raw.rewrite(days, survivors, also_move=delivered_days), added, replaced
 
 
 def preview_merge(stored: DataFrame, lines: DataFrame, feed: Feed) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.operators.frames import decimals_as_doubles, union_all
 from tillhouse.schemas import PRODUCTS, TRANS
 from tillhouse.session import run_together
 from tillhouse.sources.extract import Extract
-from tillhouse.sources.warehouse import Grain
+from tillhouse.sources.partitions import Grain
 from tillhouse.staging.facts import stage_transactions
 
 
@@ -62,12 +62,12 @@ def weekly_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_sales_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart, apply the deliveries as corrections, and return the days that changed.
 
-    The mart is stored by day, so the files of all other days stay as they are.
+    The mart is restated by day, so no row of another day is written again.
     """
     data = Extract(spark, data_dir)
     warehouse = data.as_warehouse(TRANS)
-    warehouse.table(MART).grain = Grain.DAY
     build_mart(warehouse)
+    warehouse.table(MART).grain = Grain.DAY
     return decimals_as_doubles(upkeep.restate(warehouse, data.lines(TRANS)))
 
 

@@ -83,8 +83,7 @@ def restate(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         return mart.write_spans(sum_sales(rows))
 
     def keep_other_days() -> dict[str, str]:
-        partitions = mart.partitions_for(day_keys)
-        return mart.rewrite(partitions, lambda rows: lookup(rows, days, day, "left_anti"))
+        return mart.rewrite(day_keys, lambda rows: lookup(rows, days, day, "left_anti"))
 
     rebuilt, others = run_together(warehouse.spark, [rebuild, keep_other_days])
     mart.commit(others | rebuilt, summed=state_of(raw))

@@ -7,7 +7,7 @@ Every change takes effect with a single statement, so a query sees the old rows
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -53,7 +53,7 @@ class SingleFolderEntry:
         self._name = f"`{schema_name}`.`{spec.name}`"
         _create(spark, self._name, spec, "", empty_folder)
 
-    def point_at(self, folders: Collection[str]) -> None:
+    def point_at(self, folders: Mapping[str, str | None]) -> None:
         location = next(iter(folders), self._empty_folder)
         self._spark.sql(f"ALTER TABLE {self._name} SET LOCATION {_quoted(location)}")
 
@@ -76,22 +76,25 @@ class ManyFoldersEntry:
             listed = spark.sql(f"SHOW PARTITIONS {self._table}").collect()
             self._shown = self._registered = {row.partition.partition("=")[2] for row in listed}
 
-    def point_at(self, folders: Collection[str]) -> None:
+    def point_at(self, folders: Mapping[str, str | None]) -> None:
+        """Show these folders, each as far as its SQL condition holds if it has one."""
         current = {hashlib.sha256(folder.encode()).hexdigest()[:20]: folder for folder in folders}
         if added := current.keys() - self._registered:
             located = (f"{_partition(key)} LOCATION {_quoted(current[key])}" for key in added)
             self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {' '.join(located)}")
         # The folders shown until now stay for one more change, as a query may just be starting.
         outdated = self._registered - self._shown - current.keys()
-        self._show(set(current))
+        limits = [f"(folder != '{k}' OR {folders[f]})" for k, f in current.items() if folders[f]]
+        self._show(set(current), limits)
         if outdated:
             dropped = ", ".join(map(_partition, outdated))
             self._spark.sql(f"ALTER TABLE {self._table} DROP IF EXISTS {dropped}")
         self._registered = (self._registered | added) - outdated
 
-    def _show(self, keys: set[str]) -> None:
+    def _show(self, keys: set[str], limits: Sequence[str] = ()) -> None:
         chosen = f"folder IN ({', '.join(map(_quoted, sorted(keys)))})" if keys else "false"
-        select = f"SELECT {self._columns} FROM {self._table} WHERE {chosen}"
+        condition = " AND ".join([chosen, *limits])
+        select = f"SELECT {self._columns} FROM {self._table} WHERE {condition}"
         self._spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {select}")
         self._shown = keys
 

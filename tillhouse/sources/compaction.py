@@ -9,7 +9,8 @@ from functools import partial
 
 from tillhouse.session import run_together
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.warehouse import Table, as_partitions, span_of
+from tillhouse.sources.partitions import as_partitions, span_of
+from tillhouse.sources.warehouse import Table
 
 FILE_BYTES = 128 * 1024 * 1024
 # A folder counts as compact if its average file has this share of the size aimed at.

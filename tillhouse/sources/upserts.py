@@ -39,9 +39,6 @@ def upsert(
         return lookup(rows, hit.select(*keys), keys, "left_anti", size_like=hit)
 
     changed = combine(changes.unionByName(hit)) if combine and hit_days else changes
-    steps = [
-        partial(table.rewrite, table.partitions_for(hit_days), unchanged),
-        partial(table.write_spans, changed),
-    ]
+    steps = [partial(table.rewrite, hit_days, unchanged), partial(table.write_spans, changed)]
     kept, added = run_together(table.spark, steps)
     table.commit(kept | added, **marks)

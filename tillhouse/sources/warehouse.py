@@ -13,49 +13,35 @@ import json
 import threading
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
-from enum import StrEnum
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillhouse.functions.retail import day_key
 from tillhouse.operators.frames import no_rows, union_all
 from tillhouse.schemas import TableSpec
 from tillhouse.sources.catalog import catalog_entry, ensure_schema
 from tillhouse.sources.folders import Folder, NewFolder
+from tillhouse.sources.partitions import (
+    ANY_DAY,
+    Grain,
+    as_partitions,
+    day_key,
+    days_within,
+    in_spans,
+    moved_out,
+    span_of,
+    without_spans,
+)
 from tillhouse.sources.scratch import scratch_folder
 
 # The partition that holds all rows of a table with a single folder.
 BASE = "0"
-# The span of a partition that may hold rows of any day.
-ANY_DAY = "any"
 
 GRAIN = "spark.tillhouse.partitionGrain"
 
 
-class Grain(StrEnum):
-    """The span of days in one partition. Partitions of both kinds can make up one table."""
-
-    MONTH = "month"
-    DAY = "day"
-
-
-_SPAN_DIGITS = {Grain.MONTH: len("yyyyMM"), Grain.DAY: len("yyyyMMdd")}
-
-
-def span_of(partition: str) -> str:
-    """What all rows of a partition have in common, such as the beginning of their day key."""
-    return partition.rpartition("@")[0] or ANY_DAY
-
-
-def as_partitions(folders: Mapping[str, str]) -> dict[str, str]:
-    """Folders, given by span, under partition names that no other write has or will have."""
-    write = uuid.uuid4().hex[:16]
-    return {f"{span}@{write}": folder for span, folder in folders.items()}
-
-
 class Table:
     """One stored table.
 
@@ -87,16 +73,18 @@ class Table:
         return bool(self.folders) and not self.read().isEmpty()
 
     def read(
-        self, partitions: Collection[str] | None = None, also: Iterable[StructField] = ()
+        self, partitions: Collection[str] | None = None, also: Collection[StructField] = ()
     ) -> DataFrame:
         """The rows as they are now, of all partitions or some. Later writes don't change them.
 
         ``also`` asks for columns that were written beyond the declared ones, such as lineage.
         """
-        paths = [path for p, path in self.folders.items() if partitions is None or p in partitions]
-        return self.scan(paths, also)
+        chosen = self._conditions(p for p in self.folders if partitions is None or p in partitions)
+        whole = self.scan([folder for folder, counts in chosen.items() if not counts], also)
+        rests = [self.scan([f], also).where(counts) for f, counts in chosen.items() if counts]
+        return union_all([whole, *rests])
 
-    def scan(self, folders: Collection[str], also: Iterable[StructField] = ()) -> DataFrame:
+    def scan(self, folders: Collection[str], also: Collection[StructField] = ()) -> DataFrame:
         """The rows in folders that were written for this table, whether committed or not."""
         schema = StructType([*self.spec.schema, *also])
         if not folders:
@@ -109,16 +97,15 @@ class Table:
 
     def day(self) -> Column:
         """A row's day key, which decides its partition."""
-        return day_key(F.col(self.spec.dated_by)) if self.spec.dated_by else F.lit(ANY_DAY)
+        return F.expr(day_key(self.spec.dated_by)) if self.spec.dated_by else F.lit(ANY_DAY)
 
     def span(self) -> Column:
         """The span of the partition that a new row goes to."""
-        return F.substring(self.day(), 1, _SPAN_DIGITS[self.grain])
+        return F.substring(self.day(), 1, self.grain.digits)
 
     def partitions_for(self, days: Collection[str]) -> set[str]:
         """The partitions that may hold rows with one of these values of :meth:`day`."""
-        spans = {day[:digits] for day in days for digits in _SPAN_DIGITS.values()} | {ANY_DAY}
-        return {partition for partition in self.folders if days and span_of(partition) in spans}
+        return {partition for partition in self.folders if days_within(partition, days)}
 
     def replace(self, rows: DataFrame, **marks: Any) -> DataFrame:
         """Replace all rows, and return the table."""
@@ -134,8 +121,8 @@ class Table:
     def attach(self, path: str) -> None:
         """Make existing Parquet data the table's content, without ever changing that data.
 
-        A folder is used where it lies, until a job has to replace one of its rows and so copies it
-        into the table's layout. A single file is copied now, as the catalog takes only folders.
+        A folder is used where it lies; a job that has to replace one of its rows copies that row's
+        month out of it. A single file is copied now, as the catalog takes only folders.
         """
         if (given := Folder(self.spark, path)).exists():
             self.commit({BASE: given.path}, replaced_in=self.version + 1)
@@ -162,20 +149,31 @@ class Table:
         return as_partitions(self.write_split(self._gathered(rows, span), F.col("part")))
 
     def rewrite(
-        self, partitions: Collection[str], keep: Callable[[DataFrame], DataFrame]
+        self,
+        days: Collection[str],
+        keep: Callable[[DataFrame], DataFrame],
+        also_move: Collection[str] = (),
     ) -> dict[str, str]:
-        """``folders`` as they are once ``keep`` has picked the rows that stay in these partitions.
+        """``folders`` as they are once ``keep`` has picked the rows that stay of these days' spans.
 
-        Rows that lie by span already are passed from file to file without being gathered again.
+        Rows that lie by span already pass from file to file without being gathered again. A wider
+        partition, such as adopted history, stays as it is stored and gives up only those spans.
+        As it has to be read for that, it gives up the spans of ``also_move`` in the same pass.
         """
-        digits = _SPAN_DIGITS[self.grain] if self.spec.dated_by else 0
-        mixed = {partition for partition in partitions if len(span_of(partition)) < digits}
-        parts = [self._gathered(keep(self.read(mixed, self.spec.hidden)))] if mixed else []
-        if in_place := set(partitions) - mixed:
+        touched = self.partitions_for(days)
+        folders, parts = self.folders_except(touched), []
+        digits = self.grain.digits if self.spec.dated_by else 0
+        wider = {partition for partition in touched if len(span_of(partition)) < digits}
+        for partition in wider:
+            spans = {day[:digits] for day in days_within(partition, {*days, *also_move})}
+            moving = self.read([partition], self.spec.hidden).where(self.span().isin(*spans))
+            parts.append(self._gathered(keep(moving)))
+            folders[without_spans(partition, spans)] = self.folders[partition]
+        if in_place := touched - wider:
             staying = keep(self.read(in_place, self.spec.hidden))
             parts.append(staying.withColumn("part", self.span()))
         written = self.write_split(union_all(parts), F.col("part")) if parts else {}
-        return self.folders_except(partitions) | as_partitions(written)
+        return folders | as_partitions(written)
 
     def commit(self, folders: Mapping[str, str], **marks: Any) -> None:
         """Switch the table to these folders in one step. Fails if another writer came between."""
@@ -233,7 +231,15 @@ class Table:
     def _switch_to(self, version: int, folders: Mapping[str, str], marks: dict[str, Any]) -> None:
         self.version, self.marks, self._scans = version, marks, {}
         self.folders = {p: _rebased(folder, ".", self._root) for p, folder in folders.items()}
-        self._entry.point_at(self.folders.values())
+        self._entry.point_at(self._conditions(self.folders))
+
+    def _conditions(self, partitions: Iterable[str]) -> dict[str, str | None]:
+        """These partitions' folders, with SQL for the rows that count unless all of them do."""
+        gone = {self.folders[partition]: moved_out(partition) for partition in partitions}
+        return {
+            folder: f"NOT ({in_spans(self.spec.dated_by, spans)})" if spans else None
+            for folder, spans in gone.items()
+        }
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = rows.schema

@@ -32,9 +32,10 @@ from tillhouse.schemas import (
     TableSpec,
     columns,
 )
+from tillhouse.sources.partitions import span_of
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.upserts import upsert
-from tillhouse.sources.warehouse import Warehouse, span_of
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.dimensions import with_calendar
 from tillhouse.streaming.sinks import has_batch, once_per_batch, upsert_into
 
