@@ -86,8 +86,11 @@ def test_files_of_failed_attempts_are_not_part_of_an_export(spark, tmp_path):
         (record(b"negative", length=-1), "not a number"),
         (gzip.compress(b"plain text\r\n\r\n"), "not a WARC record"),
         (gzip.compress(b"WARC/1.1\r\nno end"), "no end"),
+        (record(b"wrong checksum")[:-8] + bytes(8), "decompressed"),
+        (record(Random(1).randbytes(50_000))[:20_000], "decompressed"),
+        (bytes(16 * 1024), "decompressed"),
     ],
-    ids=["digest", "long", "short", "negative", "foreign", "endless"],
+    ids=["digest", "long", "short", "negative", "foreign", "endless", "checksum", "cut", "zeros"],
 )
 def test_reading_goes_on_after_a_damaged_record(damaged, error):
     first, middle, last = read_records(io.BytesIO(record(b"one") + damaged + record(b"two")))
@@ -96,6 +99,21 @@ def test_reading_goes_on_after_a_damaged_record(damaged, error):
     assert first.headers["note"] == "two lines"
 
 
+def test_a_flipped_bit_anywhere_costs_one_record_at_most():
+    members = [record(b"one"), record(prose(Random(2), 40).encode()), record(b"two")]
+    for position in range(len(members[0]), len(members[0]) + len(members[1])):
+        archive = bytearray(b"".join(members))
+        archive[position] ^= 1 << position % 8
+        first, *_, last = read_records(io.BytesIO(archive))
+        assert (first.payload, last.payload) == (b"one", b"two")
+
+
+def test_a_file_is_read_on_after_a_broken_member(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(record(b"one") + record(b"half")[:40] + record(b"two"))
+    records = read_archives(list_archives(spark, str(tmp_path)), strict=False).collect()
+    assert [row.payload for row in records] == [b"one", None, b"two"]
+
+
 def test_a_stream_is_read_only_as_far_as_needed():
     stream = io.BytesIO(b"".join(record(Random(n).randbytes(50_000)) for n in range(40)))
     assert len(next(read_records(stream)).payload) == 50_000

@@ -7,6 +7,7 @@ record among them.
 
 from __future__ import annotations
 
+import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -123,7 +124,8 @@ def read_archives(archives: DataFrame, *, strict: bool = True) -> DataFrame:
     """A row of ``RECORDS`` for each record in the files at ``path``, with its digests verified.
 
     Header names are in lower case, and ``payload_digest`` is the declared one in hex. Damage fails
-    the job if ``strict``. Otherwise it gives a row with an ``error`` and without a payload.
+    the job if ``strict``. Otherwise it gives a row with an ``error`` and without a payload, and
+    the sound records after it are still read.
     """
     paths = archives.select("path")
     spread = paths.repartition(max(paths.count(), 1))
@@ -195,7 +197,7 @@ def _read_files(batches: Batches, strict: bool) -> Batches:
     schema = to_arrow_schema(RECORDS)
     for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
         files, path = _locate(uri)
-        with files.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+        with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as stream:
             for records in _in_batches(read_records(stream)):
                 rows = [_row_of(uri, record, strict) for record in records]
                 yield pa.RecordBatch.from_pylist(rows, schema)

@@ -12,6 +12,7 @@ from typing import BinaryIO
 BLANK_LINE = b"\r\n\r\n"
 
 _GZIP = zlib.MAX_WBITS | 16
+_MEMBER_START = b"\x1f\x8b\x08"
 _READ_BYTES = 16 * 1024
 _MAX_HEADER_BYTES = 16 * 1024 * 1024
 
@@ -65,7 +66,7 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of an archive in order, holding one at a time in memory.
 
     A damaged record comes with an ``error`` and without a payload. If the compression itself is
-    broken, the next member can't be found, and that record is the last.
+    broken, reading goes on at the next gzip header. Only for that does the stream have to seek.
     """
     members = _Members(stream)
     while members.open_next():
@@ -77,9 +78,8 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
                 record.error = str(damage)
                 members.skip_rest()
         except (zlib.error, EOFError) as damage:
-            record.error = f"the archive can't be read from here on: {damage}"
-            yield record
-            return
+            record.error = f"the member can't be decompressed: {damage}"
+            members.seek_next_header()
         yield record
 
 
@@ -158,6 +158,14 @@ class _Members:
         while self.read(_READ_BYTES):
             pass
 
+    def seek_next_header(self) -> None:
+        """Search from the open member's start, as inflating it may have run into later ones."""
+        self._fetched, seen = self._stream.seek(self.offset + 1), b""
+        while (at := seen.find(_MEMBER_START)) < 0 and (more := self._stream.read(_READ_BYTES)):
+            seen = seen[1 - len(_MEMBER_START) :] + more
+            self._fetched += len(more)
+        self._waiting = seen[at:] if at >= 0 else b""
+
     def _fetch(self) -> bool:
         if not self._waiting:
             self._waiting = self._stream.read(_READ_BYTES)
