@@ -61,6 +61,12 @@ def test_documents_are_emitted_at_their_rate_whatever_the_partitioning(spark, sc
     assert copies(scattered, 7) == emitted
 
 
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    docs = spark.createDataFrame([(None, "web", f"text {n}") for n in range(2000)], SCHEMA)
+    mixed = mix_sources(docs, named_weights({"web": 1}), budget_share=0.5)
+    assert mixed.count() == pytest.approx(1000, rel=0.1)
+
+
 def test_the_query_meets_its_targets_without_python_tasks(spark, large_data):
     mix = queries.source_mix(spark, large_data)
     sources = {row["doc_id"]: row["source"] for row in table_rows(large_data, "documents")}

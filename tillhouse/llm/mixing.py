@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import column, text_of
+from tillhouse.llm.columns import column, text_of, tie_breaker
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import OrderedGroups
@@ -75,10 +75,11 @@ def mix_sources(
 
     Null is a source like any other, and a null size is 0. A source of size 0 yields no copies.
     The extra copy depends on id and seed alone, so reruns and retried tasks agree, and so do
-    rows with the same id, null included.
+    rows with the same id. A row with a null id draws by a hash of all its columns instead.
     """
     size = F.coalesce(word_count() if size is None else size, F.lit(0)).cast(LONG)
-    hashed = F.shiftrightunsigned(F.xxhash64(column(id_column), F.lit(seed)), 64 - _DRAW_BITS)
+    identity = column(id_column), F.when(F.isnull(column(id_column)), tie_breaker(docs))
+    hashed = F.shiftrightunsigned(F.xxhash64(*identity, F.lit(seed)), 64 - _DRAW_BITS)
     rows = docs.select(
         F.struct("*"), column(source_column).cast(STRING), size, hashed / 2.0**_DRAW_BITS
     ).toDF("document", "source", "size", "draw")
