@@ -8,7 +8,7 @@ import pytest
 from tests.llm.support import table_rows, with_clashing_columns
 from tillhouse.llm import queries, vantage_tree
 from tillhouse.llm.neighbours import build_index, recall, search_index
-from tillhouse.llm.vantage_tree import VantageTree
+from tillhouse.llm.vantage_tree import Regions, VantageTree
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -36,6 +36,36 @@ def test_factor_one_is_exact_with_many_copies_of_a_vector(scattered, dimension):
     assert sorted(found.collect()) == plain_search(vectors, range(-50, 850, 10), 5)
 
 
+@pytest.mark.parametrize("k", [5, 90])
+def test_factor_one_is_exact_across_regions(spark, k):
+    # A third are copies, some have another length, and 90 is more than most regions hold.
+    rng = np.random.default_rng(4)
+    matrix = rng.normal(size=(900, 4))
+    matrix[::3] = matrix[0]
+    usual = dict(enumerate(matrix.tolist()))
+    shorter = dict(enumerate(rng.normal(size=(30, 3)).tolist(), 1000))
+    rows = spark.createDataFrame((usual | shorter).items(), SCHEMA)
+    index = build_index(rows, region_numbers=240, shard_numbers=400, leaf_size=8)
+    assert index.select("region").distinct().count() > 8
+    found = search_index(index, rows.where("vec_id % 10 = 0"), k, factor=1, block_numbers=80)
+    assert sorted(found.collect()) == [
+        *plain_search(usual, range(0, 900, 10), k),
+        *plain_search(shorter, range(1000, 1030, 10), k),
+    ]
+
+
+def test_a_query_visits_few_regions_and_all_that_hold_its_neighbours():
+    vectors = np.random.default_rng(5).normal(size=(40_000, 6))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    regions = Regions.fit(np.arange(2048), vectors[-2048:], 64)
+    homes, cosines = regions.homes(vectors), units[:100] @ units.T
+    bars = np.sort(cosines)[:, -6]
+    (is_open,) = regions.within_reach(vectors[:100], bars, factor=1)
+    query, neighbour = np.nonzero(cosines >= bars[:, None])
+    assert is_open[query, homes[neighbour]].all() and is_open.mean() < 0.15
+    assert np.bincount(homes).max() < 2 * len(vectors) / 64
+
+
 def test_a_larger_factor_scans_less_and_keeps_its_bound(monkeypatch):
     rng, scanned = np.random.default_rng(2), []
     vectors, ids = rng.normal(size=(4000, 6)), np.arange(4000)

@@ -1,30 +1,42 @@
 """Approximate nearest neighbours by cosine, with a vantage-point tree per shard.
 
-Vectors are dealt into shards by a hash of their id, so even copies of one vector spread evenly.
-The index is a table with a row per tree. Queries are dealt into blocks in the same way, each task
+A small tree, fitted on a sample, divides the sphere into regions. A region's vectors are dealt into
+shards by a hash of their id, so even copies of one vector spread evenly. The index is a table with
+a row per tree.
+
+A query first searches the region that it lies in. Its k-th best there is a bar for the others, and
+it goes only to those that the triangle inequality leaves open. Queries travel in blocks, each task
 searches one tree for one block, and only the k best of each search are shuffled.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tillhouse.llm.batches import Batches, map_batches
+from tillhouse.llm.batches import Batches, list_array, map_batches, map_column, offsets_of
 from tillhouse.llm.columns import column
-from tillhouse.llm.vantage_tree import VantageTree
+from tillhouse.llm.vantage_tree import Regions, VantageTree
 from tillhouse.operators.joins import lookup
-from tillhouse.schemas import INT, LONG
+from tillhouse.schemas import INT, LONG, columns
 from tillhouse.sources.scratch import materialize
 
-# The number of vector components in an average shard, and in an average block of queries.
+# The number of vector components in an average region, shard and block of queries, and the most
+# in the sample that regions are fitted on.
+REGION_NUMBERS = 1 << 23
 SHARD_NUMBERS = 1 << 19
 BLOCK_NUMBERS = 1 << 18
+SAMPLE_NUMBERS = 1 << 22
 
+_SAMPLED_PER_REGION = 32
+_PLACE = ["dimension", "region"]
 _TREE_COLUMNS = ("ids", "vectors", "vantages", "radii")
 
 
@@ -33,20 +45,36 @@ def build_index(
     *,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    region_numbers: int = REGION_NUMBERS,
     shard_numbers: int = SHARD_NUMBERS,
+    sample_numbers: int = SAMPLE_NUMBERS,
     leaf_size: int = 64,
 ) -> DataFrame:
     """A row per tree, which together hold every usable vector. It can be stored as Parquet.
 
     A vector takes no part if it or its integer id is null, or if it is empty, zero, or has a null
     or non-finite component. Of several vectors with one id, the greatest counts.
+
+    Vectors of the commonest length are divided into regions, by a sample of ``sample_numbers``
+    components at most; the row with a null ``region`` holds that division. Vectors of any other
+    length, and those that are too few to divide, are one region.
     """
-    shards = _packed(_usable(rows, id_column, vector_column), shard_numbers)
+    vectors = _usable(rows, id_column, vector_column)
+    regions = _fit_regions(vectors, region_numbers, sample_numbers)
+    shards = _packed(_at_home(vectors, regions), shard_numbers)
     schema = (
-        "dimension int, shard int, shards int, "
+        "dimension int, region int, shard int, shards int, "
         "ids array<long>, vectors array<double>, vantages array<long>, radii array<double>"
     )
-    return materialize(map_batches(shards, partial(_build_trees, leaf_size=leaf_size), schema))
+    trees = map_batches(shards, partial(_build_trees, leaf_size=leaf_size), schema)
+    if regions:
+        top = {
+            "dimension": regions.dimension,
+            "vectors": regions.vantage_points.ravel().tolist(),
+            "radii": regions.radii.tolist(),
+        }
+        trees = trees.union(rows.sparkSession.createDataFrame([top], schema).coalesce(1))
+    return materialize(trees)
 
 
 def search_index(
@@ -64,29 +92,21 @@ def search_index(
     The score is the cosine in double precision, and ties go to the smaller id. A query doesn't find
     its own id, nor vectors of another length. Unusable queries get no rows, as for the index.
 
-    With ``factor`` 1 the search is exact. A larger one prunes more, and the k-th neighbour found is
-    then at most that many times as far as the true one.
+    With ``factor`` 1 the search is exact. A larger one prunes more, among regions as within trees,
+    and the k-th neighbour found is then at most that many times as far as the true one.
     """
     if k < 1 or factor < 1:
         raise ValueError("k and factor must be at least 1")
-    blocks = materialize(_packed(_usable(queries, id_column, vector_column), block_numbers))
-    blocks = blocks.withColumnsRenamed({"part": "block", "parts": "blocks"})
-
-    def copied(rows: DataFrame, other: DataFrame, number: str, each: str) -> DataFrame:
-        """``rows`` once for each part of the other side."""
-        counted = lookup(rows, other.select("dimension", number).distinct(), ["dimension"], "inner")
-        parts = F.explode(F.sequence(F.lit(0), F.col(number) - 1))
-        return counted.withColumn(each, parts).drop(number)
-
-    cell = ["dimension", "shard", "block"]
-    trees = copied(index, blocks, "blocks", "block").groupBy(cell)
-    found = trees.cogroup(copied(blocks, index, "shards", "shard").groupBy(cell)).applyInArrow(
-        lambda tree, block: _search_tree(tree, block, k, factor),
-        "query_id long, id long, score double",
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
-    return ranked.withColumnRenamed("id", id_column)
+    regions, trees = _stored_regions(index), index.where(F.isnotnull("region"))
+    search = partial(_search_regions, trees, k=k, factor=factor, block_numbers=block_numbers)
+    placed = _at_home(_usable(queries, id_column, vector_column), regions)
+    best = _ranked(search(placed.withColumn("bar", F.lit(-math.inf))), k)
+    if regions:
+        best = materialize(best)
+        bars = best.where(F.col("rank") == k).select("query_id", "score").toDF("id", "bar")
+        visits = _further_visits(placed.join(bars, "id", "left"), regions, factor)
+        best = _ranked(best.drop("rank").union(search(visits)), k)
+    return best.withColumnRenamed("id", id_column)
 
 
 def recall(found: DataFrame, exact: DataFrame, *, id_column: str = "vec_id") -> float:
@@ -108,34 +128,113 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     )
 
 
-def _packed(vectors: DataFrame, numbers: int) -> DataFrame:
-    """The ``members`` of each ``part`` of the ``parts`` that a ``dimension`` is dealt into."""
+def _fit_regions(vectors: DataFrame, region_numbers: int, sample_numbers: int) -> Regions | None:
+    counts = vectors.groupBy("dimension").count().orderBy(F.desc("count"), "dimension")
+    dimension, count = counts.first() or (1, 0)
+    needed = math.ceil(count * dimension / region_numbers)
+    number = min(needed, min(count, sample_numbers // dimension) // _SAMPLED_PER_REGION)
+    if number < 2:
+        return None
+    size, draw = number * _SAMPLED_PER_REGION, F.shiftrightunsigned(F.xxhash64("id"), 11) / 2.0**53
+    drawn = vectors.where((F.col("dimension") == dimension) & (draw < 2 * size / count))
+    sample = drawn.orderBy(draw, "id").limit(size).toArrow()
+    points = _matrix(sample["vector"].combine_chunks())
+    return Regions.fit(sample["id"].to_numpy(), points.astype(np.float64), number)
+
+
+def _stored_regions(index: DataFrame) -> Regions | None:
+    top = index.where(F.isnull("region")).first()
+    return top and Regions(np.reshape(top.vectors, (-1, top.dimension)), np.array(top.radii))
+
+
+def _at_home(vectors: DataFrame, regions: Regions | None) -> DataFrame:
+    """Each vector with the ``region`` that it lies in."""
+    undivided = vectors.withColumn("region", F.lit(0))
+    if not regions:
+        return undivided
+
+    def homes(values: pa.Array) -> Iterator[list[np.ndarray]]:
+        yield [regions.homes(_matrix(values))]
+
+    is_divided = F.col("dimension") == regions.dimension
+    divided = map_column(
+        vectors.where(is_divided), F.col("vector"), homes, columns(region=INT), vectors.columns
+    )
+    return materialize(divided.union(undivided.where(~is_divided)))
+
+
+def _further_visits(queries: DataFrame, regions: Regions, factor: float) -> DataFrame:
+    """Each query once for every other region within reach of its ``bar``; all without a bar."""
+
+    def reachable(values: pa.Array) -> Iterator[list[pa.Array]]:
+        vectors, bars = values.flatten()
+        for is_open in regions.within_reach(_matrix(vectors), bars.to_numpy(), factor):
+            numbers = np.nonzero(is_open)[1].astype(np.int32)
+            yield [list_array(numbers, offsets_of(is_open.sum(axis=1)))]
+
+    divided = queries.where(F.col("dimension") == regions.dimension).fillna({"bar": -math.inf})
+    routes = map_column(
+        divided, F.struct("vector", "bar"), reachable, columns(open=ArrayType(INT)), divided.columns
+    )
+    others = F.explode(F.array_remove("open", F.col("region")))
+    return materialize(routes).withColumn("region", others).drop("open")
+
+
+def _search_regions(
+    trees: DataFrame, visits: DataFrame, k: int, factor: float, block_numbers: int
+) -> DataFrame:
+    """For each visit of a query to a region, the ``k`` best of each of that region's trees."""
+    blocks = materialize(_packed(visits, block_numbers, "bar"))
+    blocks = blocks.withColumnsRenamed({"part": "block", "parts": "blocks"})
+
+    def copied(rows: DataFrame, other: DataFrame, number: str, each: str) -> DataFrame:
+        """``rows`` once for each part that the other side has in their region."""
+        counted = lookup(rows, other.select(*_PLACE, number).distinct(), _PLACE, "inner")
+        parts = F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+        return counted.withColumn(each, parts).drop(number)
+
+    cell = [*_PLACE, "shard", "block"]
+    searched = copied(trees, blocks, "blocks", "block").groupBy(cell)
+    return searched.cogroup(copied(blocks, trees, "shards", "shard").groupBy(cell)).applyInArrow(
+        lambda tree, block: _search_tree(tree, block, k, factor),
+        "query_id long, id long, score double",
+    )
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+
+
+def _packed(vectors: DataFrame, numbers: int, *carried: str) -> DataFrame:
+    """The ``members`` of each ``part`` of the ``parts`` that a region is dealt into."""
     needed = F.least(F.ceil(F.count("*") * F.col("dimension") / numbers), F.count("*"))
-    sizes = vectors.groupBy("dimension").agg(needed.cast(INT).alias("parts"))
+    sizes = vectors.groupBy(_PLACE).agg(needed.cast(INT).alias("parts"))
     part = F.pmod(F.xxhash64("id"), "parts").cast(INT).alias("part")
-    member = F.struct("id", F.col("vector").cast("array<double>").alias("vector"))
-    dealt = lookup(vectors, sizes, ["dimension"]).groupBy("dimension", part, "parts")
+    member = F.struct("id", F.col("vector").cast("array<double>").alias("vector"), *carried)
+    dealt = lookup(vectors, sizes, _PLACE).groupBy(*_PLACE, part, "parts")
     return dealt.agg(F.collect_list(member).alias("members"))
 
 
-def _unpack(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-    ids, vectors = members.values.flatten()
-    return ids.to_numpy(), vectors.flatten().to_numpy().reshape(len(ids), -1)
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
 def _build_trees(batches: Batches, leaf_size: int) -> Batches:
     for batch in batches:
         for row, members in enumerate(batch["members"]):
-            tree = VantageTree.build(*_unpack(members), leaf_size)
+            ids, vectors = members.values.flatten()
+            tree = VantageTree.build(ids.to_numpy(), _matrix(vectors), leaf_size)
             arrays = [pa.array([getattr(tree, name).ravel()]) for name in _TREE_COLUMNS]
-            place = batch.select(["dimension", "part", "parts"]).slice(row, 1).columns
-            yield pa.record_batch(place + arrays, ["dimension", "shard", "shards", *_TREE_COLUMNS])
+            place = batch.select([*_PLACE, "part", "parts"]).slice(row, 1).columns
+            yield pa.record_batch(place + arrays, [*_PLACE, "shard", "shards", *_TREE_COLUMNS])
 
 
 def _search_tree(stored: pa.Table, block: pa.Table, k: int, factor: float) -> pa.Table:
     ids, vectors, vantages, radii = (stored[name][0].values.to_numpy() for name in _TREE_COLUMNS)
     tree = VantageTree(ids, vectors.reshape(len(ids), -1), vantages, radii)
-    query_ids, queries = _unpack(block["members"][0])
-    best_ids, scores = tree.search(query_ids, queries, k, factor)
+    query_ids, queries, bars = block["members"][0].values.flatten()
+    query_ids = query_ids.to_numpy()
+    best_ids, scores = tree.search(query_ids, _matrix(queries), k, factor, bars.to_numpy())
     hits = np.nonzero(np.isfinite(scores))
     return pa.table({"query_id": query_ids[hits[0]], "id": best_ids[hits], "score": scores[hits]})

@@ -1,13 +1,16 @@
 """A vantage-point tree over one shard's vectors, searched by a block of queries at a time.
 
-Among unit vectors, Euclidean distance falls as the cosine rises, and unlike the cosine it obeys the
-triangle inequality. Each node splits its vectors at their median distance to a vantage point.
-A query skips a half that can't hold anything ``factor`` times nearer than its k-th best so far.
+Distance is the angle between vectors. It falls as the cosine rises, and it obeys the triangle
+inequality more tightly than the straight line between unit vectors does.
+
+Each node splits its vectors at their median distance to a vantage point. A query skips a half that
+can't hold anything ``factor`` times nearer than its k-th best so far.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,12 +62,67 @@ class VantageTree:
         return cls(ids[order], vectors[order], positions, np.array(radii, np.float64))
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        factor: float,
+        bars: np.ndarray | float = -np.inf,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and cosines of each query's ``k`` best, other than its own id; -inf where none."""
-        search = _Search(self, query_ids, queries, k, factor)
+        """Ids and cosines of each query's ``k`` best, other than its own id; -inf where none.
+
+        Only cosines that reach a query's bar count, so what was found elsewhere prunes here too.
+        """
+        search, bars = _Search(self, query_ids, queries, k, factor), np.reshape(bars, (-1, 1))
+        search.best_scores[:] = np.nextafter(bars, -np.inf)
         search.descend(0, 0, len(self.ids), np.arange(len(queries)), np.zeros(len(queries)))
-        return search.best_ids, search.best_scores
+        return search.best_ids, np.where(search.best_scores >= bars, search.best_scores, -np.inf)
+
+
+@dataclass(frozen=True)
+class Regions:
+    """The inner nodes of a tree above the shards. Its leaves are regions, numbered from 0."""
+
+    vantage_points: np.ndarray
+    radii: np.ndarray
+
+    @classmethod
+    def fit(cls, ids: np.ndarray, sample: np.ndarray, number: int) -> Regions:
+        """Regions with equal shares of the sample. Their ``number`` is made a power of two."""
+        tree = VantageTree.build(ids, sample, math.ceil(len(ids) / number))
+        return cls(tree.vectors[tree.vantages], tree.radii)
+
+    @property
+    def dimension(self) -> int:
+        return self.vantage_points.shape[1]
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """The region that each vector lies in."""
+        units, vantages = _Directions(vectors).units, _Directions(self.vantage_points).units
+        nodes = np.zeros(len(units), np.int32)
+        for _ in range(len(self.radii).bit_length()):
+            is_far = _distance((units * vantages[nodes]).sum(axis=1)) >= self.radii[nodes]
+            nodes = 2 * nodes + 1 + is_far
+        return nodes - len(self.radii)
+
+    def within_reach(
+        self, queries: np.ndarray, bars: np.ndarray, factor: float
+    ) -> Iterator[np.ndarray]:
+        """Which regions may hold something ``factor`` times nearer than a query's cosine bar.
+
+        Yields a row per query and a column per region, for some queries at a time.
+        """
+        units, vantages = _Directions(queries).units, _Directions(self.vantage_points).units
+        step = max(1, _NUMBERS_AT_ONCE // len(self.radii))
+        for start in range(0, len(units), step):
+            outside = _distance(units[start : start + step] @ vantages.T) - self.radii
+            reach = _reach(bars[start : start + step, None], factor)
+            is_open = np.ones((len(outside), 1), bool)
+            while (width := is_open.shape[1]) <= len(self.radii):
+                level = outside[:, width - 1 : 2 * width - 1]
+                halves = [is_open & (level <= reach), is_open & (-level <= reach)]
+                is_open = np.stack(halves, axis=2).reshape(len(outside), -1)
+            yield is_open
 
 
 class _Directions:
@@ -78,7 +136,12 @@ class _Directions:
 
 
 def _distance(cosines: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+def _reach(bars: np.ndarray, factor: float) -> np.ndarray:
+    """How far queries still have to look, given the cosines to beat: everywhere, if -inf."""
+    return np.where(np.isinf(bars), np.inf, _distance(bars) / factor + _DISTANCE_SLACK)
 
 
 class _Search:
@@ -92,7 +155,7 @@ class _Search:
 
     def descend(self, node: int, low: int, high: int, who: np.ndarray, gaps: np.ndarray) -> None:
         """Lead the queries ``who`` through a node, whose vectors are at least ``gaps`` away."""
-        in_reach = gaps <= _distance(self.best_scores[who, -1]) / self.factor + _DISTANCE_SLACK
+        in_reach = gaps <= _reach(self.best_scores[who, -1], self.factor)
         who, gaps = who[in_reach], gaps[in_reach]
         if not len(who) or low == high:
             return
