@@ -36,17 +36,18 @@ def test_factor_one_is_exact_with_many_copies_of_a_vector(scattered, dimension):
     assert sorted(found.collect()) == plain_search(vectors, range(-50, 850, 10), 5)
 
 
-@pytest.mark.parametrize("k", [5, 90])
-def test_factor_one_is_exact_across_regions(spark, k):
+@pytest.mark.parametrize(("k", "component"), [(5, "double"), (90, "double"), (5, "float")])
+def test_factor_one_is_exact_across_regions(spark, k, component):
     # A third are copies, some have another length, and 90 is more than most regions hold.
     rng = np.random.default_rng(4)
-    matrix = rng.normal(size=(900, 4))
+    matrix = rng.normal(size=(900, 4)).astype(np.float32)
     matrix[::3] = matrix[0]
     usual = dict(enumerate(matrix.tolist()))
     shorter = dict(enumerate(rng.normal(size=(30, 3)).tolist(), 1000))
-    rows = spark.createDataFrame((usual | shorter).items(), SCHEMA)
+    rows = spark.createDataFrame((usual | shorter).items(), SCHEMA.replace("double", component))
     index = build_index(rows, region_numbers=240, shard_numbers=400, leaf_size=8)
     assert index.select("region").distinct().count() > 8
+    assert dict(index.dtypes)["vectors"] == f"array<{component}>"
     found = search_index(index, rows.where("vec_id % 10 = 0"), k, factor=1, block_numbers=80)
     assert sorted(found.collect()) == [
         *plain_search(usual, range(0, 900, 10), k),

@@ -63,8 +63,8 @@ def build_index(
     regions = _fit_regions(vectors, region_numbers, sample_numbers)
     shards = _packed(_at_home(vectors, regions), shard_numbers)
     schema = (
-        "dimension int, region int, shard int, shards int, "
-        "ids array<long>, vectors array<double>, vantages array<long>, radii array<double>"
+        "dimension int, region int, shard int, shards int, ids array<long>, "
+        f"vectors {_stored_type(vectors)}, vantages array<long>, radii array<double>"
     )
     trees = map_batches(shards, partial(_build_trees, leaf_size=leaf_size), schema)
     if regions:
@@ -211,11 +211,16 @@ def _packed(vectors: DataFrame, numbers: int, *carried: str) -> DataFrame:
     needed = F.least(F.ceil(F.count("*") * F.col("dimension") / numbers), F.count("*"))
     sizes = vectors.groupBy(_PLACE).agg(needed.cast(INT).alias("parts"))
     part = F.pmod(F.xxhash64("id"), "parts").cast(INT).alias("part")
-    member = F.struct("id", F.col("vector").cast("array<double>").alias("vector"), *carried)
+    member = F.struct("id", F.col("vector").cast(_stored_type(vectors)).alias("vector"), *carried)
     dealt = lookup(vectors, sizes, _PLACE).groupBy(*_PLACE, part, "parts")
     return dealt.agg(F.collect_list(member).alias("members"))
 
 
+def _stored_type(vectors: DataFrame) -> str:
+    """Floats travel as they are, at half the size. Trees widen them before any arithmetic."""
+    return "array<float>" if dict(vectors.dtypes)["vector"] == "array<float>" else "array<double>"
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
