@@ -65,6 +65,15 @@ def test_unseen_prose_stays_and_spoilt_text_goes(spark, model):
     assert sorted(kept.collect()) == sorted(docs.where("doc_id % 4 > 0").collect())
 
 
+def test_prose_may_quote_itself_once_but_not_over_and_over(spark, model):
+    rng = Random(4)
+    parts = [(prose(rng, 150), prose(rng, 150)) for _ in range(20)]
+    quoting = [f"{passage} {rest} {passage}" for passage, rest in parts]
+    looping = [" ".join(passage.split()[:5] * 40) for passage, _ in parts]
+    kept = drop_poor_documents(documents(spark, enumerate(quoting + looping)), model)
+    assert sorted(row.text for row in kept.collect()) == sorted(quoting)
+
+
 def test_the_model_is_the_same_when_labels_are_too_many_to_broadcast(scattered, model):
     other = fitted(scattered)
     assert other.good.mean == pytest.approx(model.good.mean)

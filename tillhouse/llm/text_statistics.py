@@ -30,6 +30,8 @@ PRIORS = {
 NAMES = (*PRIORS, "log_word_length", "log_words")
 
 SHORT_WORD = 3
+# Prose says things twice, in a summary or a pull quote. Only further uses count as repetition.
+ORDINARY_USES = 2
 # Marks that prose and its numbers and addresses are full of. All others count as symbols.
 ORDINARY_MARKS = ".,;:'\"()-/@’‘“”–—、。，"
 
@@ -61,12 +63,12 @@ def _count(text: str) -> list[tuple[int, int]]:
     kinds = np.bincount(_character_kinds().take(codes), minlength=4).tolist()
     words = text.split()
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    triples = max(len(words) - 2, 0)
+    triple_uses = np.fromiter(Counter(zip(words, words[1:], words[2:])).values(), np.int64)
     return [
         (kinds[_UPPER], kinds[_UPPER] + kinds[_LOWER]),
         (kinds[_SYMBOL], len(text)),
         (sum(map(operator.eq, words, words[1:])), len(words)),
-        (triples - len(set(zip(words, words[1:], words[2:]))), triples),
+        (np.maximum(triple_uses - ORDINARY_USES, 0).sum(), triple_uses.sum()),
         (max(Counter(words).values(), default=0), len(words)),
         (np.count_nonzero(lengths <= SHORT_WORD), len(words)),
         (lengths.sum(), len(words)),
