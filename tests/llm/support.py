@@ -39,7 +39,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns, and some that are awkward to refer to.
 CLASHING_NAMES = (
     "id key row size score kept keep_id count weight target copy_no document fingerprint ids "
-    "content payload bytes start _salt _0 a.b label"
+    "content payload bytes start _salt _0 a.b label copies"
 ).split()
 
 

@@ -67,6 +67,19 @@ def test_documents_without_ids_are_drawn_one_by_one(spark):
     assert mixed.count() == pytest.approx(1000, rel=0.1)
 
 
+def test_the_query_keeps_repeated_rows_and_shared_or_null_ids_apart(spark, tmp_path):
+    # Of the nine words, "a" is to give three and "b" six: half its own, and twice its own.
+    rows = [(1, "a", "x y"), (1, "a", "x y"), (1, "a", "x"), (None, "a", "x"), (None, "a", None)]
+    rows += [(None, "b", "x"), (None, "b", "x y")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    mix = queries.source_mix(spark, str(tmp_path)).collect()
+    halved, doubled = ([row for row in mix if row.source_size == size] for size in (6, 3))
+    sizes = Counter((row.doc_id, row.size) for row in halved)
+    assert sizes == {(1, 2): 2, (1, 1): 1, (None, 1): 1, (None, 0): 1}
+    assert all(row.target == 3 and row.taken in (0, row.size) for row in halved)
+    assert sorted((row.size, row.target, row.taken) for row in doubled) == [(1, 6, 2), (2, 6, 4)]
+
+
 def test_the_query_meets_its_targets_without_python_tasks(spark, large_data):
     mix = queries.source_mix(spark, large_data)
     sources = {row["doc_id"]: row["source"] for row in table_rows(large_data, "documents")}

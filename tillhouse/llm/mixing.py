@@ -68,10 +68,10 @@ def mix_sources(
 ) -> DataFrame:
     """A row per emitted copy: the unchanged ``document`` as a struct, and ``copy_no`` from 1.
 
-    Beside them stand the document's ``size``, in words unless given, and its source's
-    ``source_size`` and ``target``. The targets share ``budget_share`` of all sizes by weight. None
-    goes above ``max_repeats`` times its source's size, and the excess is shared among the rest.
-    With ``list_unused``, a document without copies gets one row with a null ``copy_no``.
+    Beside them stand the document's number of ``copies``, its ``size``, in words unless given, and
+    its source's ``source_size`` and ``target``. The targets share ``budget_share`` of all sizes by
+    weight. None goes above ``max_repeats`` times its source's size, and the excess is shared among
+    the rest. With ``list_unused``, a document without copies gets one row with a null ``copy_no``.
 
     Null is a source like any other, and a null size is 0. A source of size 0 yields no copies.
     The extra copy depends on id and seed alone, so reruns and retried tasks agree, and so do
@@ -90,13 +90,9 @@ def mix_sources(
     rate = F.least(rate, F.lit(float(max_repeats)))
     copies = F.floor(rate).cast(INT) + (F.col("draw") < rate - F.floor(rate)).cast(INT)
     emit = F.explode_outer if list_unused else F.explode
-    return lookup(rows, targets, ["source"]).select(
-        "document",
-        emit(F.when(copies > 0, F.sequence(F.lit(1), copies))).alias("copy_no"),
-        "size",
-        "source_size",
-        "target",
-    )
+    copy_no = emit(F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))).alias("copy_no")
+    drawn = lookup(rows, targets, ["source"]).withColumn("copies", copies)
+    return drawn.select("document", copy_no, "copies", "size", "source_size", "target")
 
 
 def source_targets(weighted: DataFrame, budget_share: float, max_repeats: float) -> DataFrame:

@@ -104,7 +104,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, beside its source's target.
 
-    Rows that share id and source are reported as one document.
+    Every input row gets its own row, also if it is repeated or its id is null or shared.
     """
     docs = corpus.read_table(spark, data_dir, "documents")
     sizes = materialize(docs.select("doc_id", "source", mixing.word_count().alias("words")))
@@ -115,12 +115,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         max_repeats=corpus.MAX_REPEATS,
         list_unused=True,
     )
-    is_first, is_taken = F.coalesce("copy_no", F.lit(1)) == 1, F.isnotnull("copy_no")
-    totals = copies.groupBy("document.doc_id", "document.source", "source_size", "target").agg(
-        F.sum(F.when(is_first, F.col("size"))).alias("size"),
-        F.sum(F.when(is_taken, F.col("size")).otherwise(0)).alias("taken"),
-    )
-    return totals.select("doc_id", "size", "source_size", "target", "taken")
+    emitted = F.coalesce("copy_no", F.lit(0))
+    last_copies = copies.where(emitted == F.col("copies"))
+    taken = (emitted * F.col("size")).alias("taken")
+    return last_copies.select("document.doc_id", "size", "source_size", "target", taken)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
