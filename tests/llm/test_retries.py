@@ -1,7 +1,10 @@
-"""Tasks that die after they have done their work, and are run again, change no result."""
+"""Tasks and jobs that die after they have done their work, and are run again, change no result."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.llm.support import documents
 from tests.test_retries import dying_once
 from tillhouse.llm import warc
@@ -19,6 +22,25 @@ def test_a_retried_task_leaves_no_page_twice_in_an_export(spark, tmp_path, monke
     assert len(list(tmp_path.glob("*.warc.gz"))) == 2 * archives.count()
 
 
+def test_an_export_that_died_is_refused_until_it_is_run_again(spark, tmp_path, monkeypatch):
+    rows = [(n, "https://example.org", f"made-up page {n}") for n in range(20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2)
+    failing = F.when(F.col("records") > 0, F.raise_error("made up for the test")).cast("long")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made up for the test"):
+        patch.setattr(
+            warc, "map_batches", lambda *given: map_batches(*given).withColumn("records", failing)
+        )
+        warc.write_archives(pages, str(tmp_path))
+
+    assert list(tmp_path.glob("*.warc.gz"))
+    with pytest.raises(FileNotFoundError, match="didn't finish"):
+        warc.list_archives(spark, str(tmp_path))
+    warc.write_archives(pages, str(tmp_path))
+    records = warc.read_archives(warc.list_archives(spark, str(tmp_path)))
+    responses = records.where("record_type = 'response'").collect()
+    assert sorted(int(row.headers["page-id"]) for row in responses) == list(range(20))
+
+
 def test_copies_are_counted_once(spark):
     docs = dying_once(documents(spark, [(n, "ab"[n % 2]) for n in range(40)], partitions=2))
     found = find_exact_duplicates(docs).drop("text_sha256").collect()

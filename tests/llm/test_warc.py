@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import shutil
 from pathlib import Path
 from random import Random
 
@@ -77,6 +78,14 @@ def test_files_of_failed_attempts_are_not_part_of_an_export(spark, tmp_path):
         write_archives(pages, str(tmp_path))
 
 
+def test_a_copied_export_reads_its_own_files(spark, tmp_path):
+    write_archives(spark.createDataFrame([(1, "u", "page")], SCHEMA), str(tmp_path / "first"))
+    copy = shutil.copytree(tmp_path / "first", tmp_path / "second")
+    records = read_archives(list_archives(spark, str(copy)))
+    (found,) = records.where("record_type = 'response'").collect()
+    assert (Path(found.path.removeprefix("file:")).parent, found.payload) == (copy, b"page")
+
+
 @pytest.mark.parametrize(
     ("damaged", "error"),
     [

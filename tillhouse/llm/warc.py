@@ -2,7 +2,8 @@
 
 Every attempt of a task writes files under new names. The list of an export's files is committed by
 Spark, so it names only those of attempts that finished: a lost executor leaves no half or double
-record among them.
+record among them. A small note then declares that list final, so a job that dies leaves nothing
+that could be taken for a whole export. The list names files from its folder, which can be moved.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ from tillhouse.llm.warc_format import (
 )
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import LONG, STRING, columns
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import Folder, NewFolder
 from tillhouse.sources.scratch import materialize
 
 ARCHIVES = columns(path=STRING, records=LONG, length=LONG)
@@ -57,7 +58,8 @@ PAGE_ID = "Page-ID"
 REFERS_TO_PAGE_ID = "Refers-To-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_MANIFEST = "manifest"
+_MANIFEST = "export-manifest"
+_FINISHED = "export-finished"
 _BUFFER_BYTES = 1024 * 1024
 _BATCH_BYTES = 8 * 1024 * 1024
 _BATCH_RECORDS = 4096
@@ -82,9 +84,11 @@ def write_archives(
     response and the others revisit it, as does a null id. Rows that repeat the response's id are
     responses too. Null html is empty, and a blank url is ``about:blank``. Spaces and control
     characters in urls are percent-encoded. A file is closed once it has ``archive_bytes``.
+
+    An export that didn't finish can be run again into its folder. Its earlier files are not listed.
     """
     spark, home = pages.sparkSession, Folder(pages.sparkSession, folder)
-    if home.has(_MANIFEST):
+    if home.has(_FINISHED):
         raise FileExistsError(f"{home.path} already holds an export")
     rows = pages.select(column(id_column).cast(LONG), text_of(url_column), bytes_of(html_column))
     rows = rows.toDF("id", "url", "payload")
@@ -106,16 +110,24 @@ def write_archives(
     write = partial(
         _write_files, folder=home.path, date=date, limit=archive_bytes, level=compression_level
     )
-    home.create()
-    map_batches(captures, write, ARCHIVES).write.parquet(home.child(_MANIFEST))
+    manifest = NewFolder(spark, home.path, _MANIFEST)
+    manifest.create()
+    map_batches(captures, write, ARCHIVES).write.mode("append").parquet(manifest.path)
+    home.add_note(_FINISHED, manifest.path.rpartition("/")[2])
     return list_archives(spark, folder)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``length`` of an export's files, or else of all ``*.warc.gz`` under a folder."""
+    """``path`` and ``length`` of an export's files, or else of all ``*.warc.gz`` under a folder.
+
+    An export that was begun and didn't finish is refused, since it lacks pages.
+    """
     home = Folder(spark, folder)
-    if home.has(_MANIFEST):
-        return spark.read.schema(ARCHIVES).parquet(home.child(_MANIFEST))
+    if home.has(_FINISHED):
+        listed = spark.read.schema(ARCHIVES).parquet(home.child(home.read_note(_FINISHED)))
+        return listed.withColumn("path", F.concat(F.lit(home.child("")), "path"))
+    if home.names(f"{_MANIFEST}-*"):
+        raise FileNotFoundError(f"the export to {home.path} didn't finish")
     options = {"pathGlobFilter": "*.warc.gz", "recursiveFileLookup": True}
     return spark.read.load(home.path, "binaryFile", **options).select("path", "length")
 
@@ -144,7 +156,7 @@ def _write_files(batches: Batches, folder: str, date: str, limit: int, level: in
                 records, length = records + 1, length + out.write(member)
                 if length >= limit:
                     break
-        yield pa.record_batch([[f"{folder}/{name}"], [records], [length]], names=ARCHIVES.names)
+        yield pa.record_batch([[name], [records], [length]], names=ARCHIVES.names)
 
 
 def _file_record(name: str, date: str) -> tuple[dict, bytes]:
