@@ -25,6 +25,7 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.dimensions import with_calendar
 from tillhouse.staging.hierarchy import PRODUCT
+from tillhouse.tasks import small_tasks
 
 PLACEHOLDER_LABEL = "(not in hierarchy)"
 
@@ -64,18 +65,24 @@ def missing_products(
             costs.select("sku_id", "fscldt_id", F.lit(False).alias("is_trans")),
         ]
     )
-    used = (
-        with_calendar(uses.where(is_filled("sku_id")), calendar, "cal_date", keep_undated=True)
+    dated = with_calendar(uses.where(is_filled("sku_id")), calendar, "cal_date", keep_undated=True)
+    known = products.where(is_filled("sku_id")).select("sku_id")
+    # Spark would move an anti join below the totals, and sort all rows of a SKU in one task.
+    unknown = (
+        union_all([dated, known.withColumn("is_known", F.lit(True))])
         .groupBy("sku_id")
         .agg(
             F.count_if("is_trans").alias("trans_rows"),
             F.count_if(~F.col("is_trans")).alias("cost_rows"),
             F.min("cal_date").alias("first_date"),
+            F.count("is_known").alias("product_rows"),
         )
+        .where(F.col("product_rows") == 0)
+        .drop("product_rows")
     )
-    known = products.where(is_filled("sku_id")).select("sku_id")
     bare = bare_sku(F.col("sku_id")).alias("bare")
-    missing = materialize(used.join(known.distinct(), "sku_id", "left_anti").select("*", bare))
+    with small_tasks(unknown):
+        missing = materialize(unknown.select("*", bare))
     spellings = known.groupBy(bare).agg(F.min("sku_id").alias("likely_sku_id"))
     return lookup(missing, spellings.where(is_filled("bare")), ["bare"]).drop("bare")
 
