@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.support import Stopped, day, plan_of, product, rows_of, sale, write_extract
+from tillhouse.registry import named_queries
 from tillhouse.sources.extract import Extract
 from tillhouse.staging import products
 from tillhouse.tasks import TASK_INPUT, shuffle_partitions, small_tasks
 
+PIECES = 16
+
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory) -> str:
@@ -19,6 +26,14 @@ def data_dir(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("sizes"), fact_trans=rows, hier_prod=[product()])
 
 
+@pytest.fixture(scope="module")
+def session(spark, data_dir) -> SparkSession:
+    """A session in which the transactions are ``PIECES`` times what one task may read."""
+    session = spark.newSession()
+    session.conf.set(TASK_INPUT, Path(data_dir, "fact_trans.parquet").stat().st_size // PIECES)
+    return session
+
+
 def test_missing_products_are_found_without_joining_facts_by_product(shuffling, data_dir):
     data = Extract(shuffling, data_dir)
     with mock.patch.object(products, "materialize", wraps=products.materialize) as stored:
@@ -40,3 +55,31 @@ def test_a_session_keeps_tighter_settings_and_gets_the_others_back(spark, data_d
         assert own.conf.get("spark.sql.files.openCostInBytes") == "1"
         raise Stopped
     assert own.conf.getAll == before
+
+
+def with_task_counts(spark: SparkSession, job: Callable[[], object]) -> tuple[object, list[int]]:
+    """The job's result, and the number of tasks that each of its stages ran."""
+    context = spark.sparkContext
+    tracker = context.statusTracker()
+
+    def marker_stage() -> int:
+        context.setLocalProperty("spark.jobGroup.id", group := f"marker-{time.time_ns()}")
+        spark.range(1, numPartitions=1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        while not (jobs := tracker.getJobIdsForGroup(group)):
+            time.sleep(0.05)
+        return tracker.getJobInfo(jobs[0]).stageIds[0]
+
+    first, result, last = marker_stage(), job(), marker_stage()
+    stages = filter(None, map(tracker.getStageInfo, range(first + 1, last)))
+    return result, [stage.numCompletedTasks for stage in stages]
+
+
+def assert_runs_in_pieces(session: SparkSession, name: str, data_dir: str, rows: int) -> None:
+    query = named_queries()[name]
+    result, tasks = with_task_counts(session, lambda: query(session, data_dir).collect())
+    assert len(result) == rows and max(tasks) >= PIECES
+
+
+def test_baskets_are_summed_in_small_tasks(session, data_dir):
+    assert_runs_in_pieces(session, "site_basket_metrics", data_dir, rows=1)
