@@ -10,8 +10,9 @@ from unittest import mock
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import Stopped, day, plan_of, product, rows_of, sale, write_extract
+from tests.support import Stopped, day, land, plan_of, product, rows_of, sale, write_extract
 from tillhouse.registry import named_queries
+from tillhouse.schemas import TRANS
 from tillhouse.sources.extract import Extract
 from tillhouse.staging import products
 from tillhouse.tasks import TASK_INPUT, shuffle_partitions, small_tasks
@@ -83,3 +84,14 @@ def assert_runs_in_pieces(session: SparkSession, name: str, data_dir: str, rows:
 
 def test_baskets_are_summed_in_small_tasks(session, data_dir):
     assert_runs_in_pieces(session, "site_basket_metrics", data_dir, rows=1)
+
+
+def test_the_mart_is_built_in_small_tasks(session, data_dir):
+    assert_runs_in_pieces(session, "weekly_sales", data_dir, rows=6)
+
+
+def test_small_tasks_leave_line_numbers_as_they_are(session, tmp_path):
+    land(tmp_path, TRANS, "f1", [sale(f"o{n}") for n in range(2, 101)])
+    lines = Extract(session, str(tmp_path)).lines(TRANS)
+    with small_tasks(lines):
+        assert rows_of(lines, "line_no") == [(n,) for n in range(1, 101)]
