@@ -2,18 +2,34 @@
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable
 from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.sql import SparkSession
-
-from tests.support import Stopped, day, land, plan_of, product, rows_of, sale, write_extract
+from pyspark.sql import DataFrame, SparkSession
+
+from tests.support import (
+    Stopped,
+    day,
+    fill,
+    land,
+    lines_of,
+    plan_of,
+    product,
+    recording_writes,
+    rows_of,
+    sale,
+    write_extract,
+)
+from tillhouse.loading import merge
 from tillhouse.registry import named_queries
 from tillhouse.schemas import TRANS
+from tillhouse.session import with_defaults
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging import products
 from tillhouse.tasks import TASK_INPUT, shuffle_partitions, small_tasks
 
@@ -54,10 +70,37 @@ def test_a_session_keeps_tighter_settings_and_gets_the_others_back(spark, data_d
             assert shuffle_partitions(own) > shuffle_partitions(spark)
         assert own.conf.get("spark.sql.files.maxPartitionBytes") == "1024"
         assert own.conf.get("spark.sql.files.openCostInBytes") == "1"
+        assert with_defaults(own, {}).conf.get("spark.sql.files.maxPartitionBytes") == "1g"
         raise Stopped
     assert own.conf.getAll == before
 
 
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """Compute ``rows``, and count the rows with this column that were shuffled on the way."""
+
+    def below(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        children = step.children()
+        count = sum(below(children.apply(n)) for n in range(children.size()))
+        if step.nodeName() == "Exchange" and re.search(rf"\b{column}#", step.output().toString()):
+            count += step.metrics().apply("shuffleRecordsWritten").value()
+        return count
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_a_large_merge_shuffles_only_the_rows_that_it_may_replace(shuffling):
+    warehouse = Warehouse.temporary(shuffling)
+    fill(warehouse, TRANS, [sale(None), *(sale(f"o{n // 2}") for n in range(200))])
+    corrections = lines_of(shuffling, TRANS, f1=[sale("o1", sales_units="7")])
+    with recording_writes(TRANS.table) as writes:
+        merged = merge.merge_lines(warehouse, TRANS, corrections)
+    assert shuffled_rows(writes[-1], "sales_dollars") == 2
+    assert rows_of(merged.rows().groupBy("action").count()) == [("kept", 199), ("updated", 1)]
+
+
 def with_task_counts(spark: SparkSession, job: Callable[[], object]) -> tuple[object, list[int]]:
     """The job's result, and the number of tasks that each of its stages ran."""
     context = spark.sparkContext

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tillhouse.loading.load_log import last_load_no, record_load
 from tillhouse.loading.loader import parse_load
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup, stored_side_and_total
-from tillhouse.operators.keys import drop_keys, keep_keys, with_key_flag
+from tillhouse.operators.joins import stored_side_and_total
+from tillhouse.operators.keys import drop_few, drop_keys, keep_keys, match_few, with_key_flag
 from tillhouse.schemas import DELIVERY_ORDER, LINEAGE, Feed
 from tillhouse.session import run_together
 from tillhouse.sources.delimited import is_good, keyed_lines
@@ -118,7 +118,7 @@ def _apply(
     offers = changes.select(*feed.key, origin.alias("offered"))
     # Where the day is part of the key, other days can't hold a row with a delivered key.
     within_reach = raw.partitions_for(delivered_days) if raw.spec.dated_by in feed.key else None
-    matches = lookup(raw.read(within_reach, LINEAGE), offers, feed.key, "inner")
+    matches = match_few(raw.read(within_reach, LINEAGE), offers, feed.key)
     replaced, (days, outdated_changes) = stored_side_and_total(
         matches.groupBy(*feed.key, *noted, raw.day().alias("day")).agg(
             F.count("*").alias("count"), F.bool_or(origin > F.col("offered")).alias("is_newer")
@@ -133,10 +133,7 @@ def _apply(
         still_replaced = drop_keys(replaced, settled)
         replaced, (days,) = stored_side_and_total(still_replaced, F.collect_set("day"))
 
-    def survivors(rows: DataFrame) -> DataFrame:
-        keys = replaced.select(*feed.key).distinct()
-        return lookup(rows, keys, feed.key, "left_anti", size_like=replaced)
-
+    survivors = partial(drop_few, side=replaced, keys=feed.key)
     return raw.rewrite(days, survivors, also_move=delivered_days), added, replaced
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import fits_broadcast, join_null_safe, lookup, stored_side
+from tillhouse.tasks import small_tasks
 
 # A key filter has this many words of 64 bits, whatever the number of keys: 32 MB with their index.
 FILTER_WORDS = 1 << 21
@@ -20,7 +21,8 @@ FILTER_WORDS = 1 << 21
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key that more than one row has."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
-    return stored_side(counts.where(F.col("_copies") > 1).select(*keys))
+    with small_tasks(rows):
+        return stored_side(counts.where(F.col("_copies") > 1).select(*keys))
 
 
 def unknown_keys(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,7 +30,8 @@ def unknown_keys(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> Da
     used = rows.select(*keys, F.lit(False).alias("_is_known"))
     known = parents.select(*keys, F.lit(True).alias("_is_known"))
     both = used.unionByName(known).groupBy(*keys).agg(F.bool_or("_is_known").alias("_is_known"))
-    return stored_side(both.where(~F.col("_is_known")).select(*keys))
+    with small_tasks(both):
+        return stored_side(both.where(~F.col("_is_known")).select(*keys))
 
 
 def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,6 +57,26 @@ def drop_keys(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return lookup(rows, listed.distinct(), listed.columns, "left_anti", size_like=listed)
 
 
+def match_few(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup` in which most rows find nothing, and so aren't worth shuffling."""
+    if fits_broadcast(side):
+        return join_null_safe(rows, F.broadcast(side), keys, "inner")
+    suspects = with_key_suspicion(rows, side.select(*keys), "_suspect").where("_suspect")
+    return lookup(suspects.drop("_suspect"), side, keys, "inner")
+
+
+def drop_few(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that :func:`match_few` leaves out. Most stay unshuffled, but may be read twice."""
+    listed = side.select(*keys)
+    if fits_broadcast(side):
+        return join_null_safe(rows, F.broadcast(listed.distinct()), keys, "left_anti")
+    screened = with_key_suspicion(rows, listed, "_listed")
+    suspects = screened.where("_listed").drop("_listed")
+    # Spark would move an anti join below the screening; it leaves a flag where it is.
+    judged = with_key_flag(suspects, listed.distinct(), "_listed", size_like=side)
+    return screened.unionByName(judged).where(~F.col("_listed")).drop("_listed")
+
+
 def with_key_flag(rows: DataFrame, listed: DataFrame, flag: str, **cheaper: DataFrame) -> DataFrame:
     """All rows, with a ``flag`` saying whether their key is among the distinct ``listed`` ones.
 
