@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import time
 from collections.abc import Callable
@@ -10,10 +11,12 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.support import (
     Stopped,
     day,
+    delivery,
     fill,
     land,
     lines_of,
@@ -25,6 +28,7 @@ from tests.support import (
     write_extract,
 )
 from tillhouse.loading import merge
+from tillhouse.loading.deliveries import by_arrival_date
 from tillhouse.registry import named_queries
 from tillhouse.schemas import TRANS
 from tillhouse.session import with_defaults
@@ -138,3 +142,14 @@ def test_small_tasks_leave_line_numbers_as_they_are(session, tmp_path):
     lines = Extract(session, str(tmp_path)).lines(TRANS)
     with small_tasks(lines):
         assert rows_of(lines, "line_no") == [(n,) for n in range(1, 101)]
+
+
+def test_several_tasks_share_the_lines_of_one_date(spark, tmp_path):
+    # These lines are made up for the test, so that they hardly compress.
+    content = [hashlib.sha512(str(n).encode()).hexdigest() for n in range(25_000)]
+    data = Extract(spark, write_extract(tmp_path, trans_file_lines=delivery("f1", content)))
+    (lines,) = by_arrival_date(data.lines(TRANS))
+    with small_tasks(lines):
+        for rows in (lines, lines.hint("rebalance", "file_name")):
+            tasks = [row[0] for row in rows.select(F.spark_partition_id(), "line_text").collect()]
+            assert len(tasks) == len(content) and len(set(tasks)) > 1

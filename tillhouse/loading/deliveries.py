@@ -20,6 +20,10 @@ from tillhouse.sources.delimited import (
 )
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.tasks import small_tasks
+
+# One task reads a whole row group, so those of a backlog are kept small.
+BACKLOG_ROW_GROUP_BYTES = 1024 * 1024
 
 
 def earliest_files(lines: DataFrame, share: float) -> DataFrame:
@@ -34,11 +38,14 @@ def by_arrival_date(lines: DataFrame) -> Iterator[DataFrame]:
     """A backlog as it came: for each date in turn, the files that began to arrive on it.
 
     The lines are sorted into a folder per date first, so that no step reads the others' lines.
+    Many tasks can share the lines of one date.
     """
     spark, date = lines.sparkSession, F.to_date(F.min("arrived_at")).alias("date")
     dated = lookup(lines, stored_side(lines.groupBy("file_name").agg(date)), ["file_name"])
     folder = Folder(spark, scratch_folder(spark, "backlog"))
-    dated.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(folder.path)
+    writer = dated.hint("rebalance", "date").write.mode("append").partitionBy("date")
+    with small_tasks(lines):
+        writer.option("parquet.block.size", BACKLOG_ROW_GROUP_BYTES).parquet(folder.path)
     for name in folder.names("date=*"):
         yield spark.read.schema(lines.schema).parquet(folder.child(name))
 
