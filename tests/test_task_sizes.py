@@ -153,3 +153,7 @@ def test_several_tasks_share_the_lines_of_one_date(spark, tmp_path):
         for rows in (lines, lines.hint("rebalance", "file_name")):
             tasks = [row[0] for row in rows.select(F.spark_partition_id(), "line_text").collect()]
             assert len(tasks) == len(content) and len(set(tasks)) > 1
+
+
+def test_a_stream_adds_its_backlog_to_the_mart_in_small_tasks(session, data_dir):
+    assert_runs_in_pieces(session, "stream_weekly_sales", data_dir, rows=6)

@@ -17,7 +17,8 @@ from tillhouse.streaming.sinks import drain, with_disk_state
 def stream_load_trans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load transaction lines as they land, and return the raw table with each row's origin."""
     data, warehouse = Extract(spark, data_dir), Warehouse.temporary(spark)
-    drain(ingest.load_line_stream(warehouse, TRANS, data.line_stream(TRANS)))
+    writer = ingest.load_line_stream(warehouse, TRANS, data.line_stream(TRANS))
+    drain(writer, size_like=data.archive(TRANS))
     return rows_with_origin(warehouse, TRANS)
 
 
@@ -38,26 +39,27 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the sales mart current from a stream of transactions, and return it."""
     data, warehouse = Extract(spark, data_dir), Warehouse.temporary(spark)
-    drain(totals.maintain_mart(warehouse, data.row_stream(TRANS)))
+    drain(totals.maintain_mart(warehouse, data.row_stream(TRANS)), size_like=data.trans)
     return decimals_as_doubles(warehouse.table(MART).read())
 
 
 def stream_hourly_site_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each site's trade by hour of till time, and return the hourly table."""
     data, warehouse = Extract(with_disk_state(spark), data_dir), Warehouse.temporary(spark)
-    drain(totals.maintain_hourly_sales(warehouse, data.row_stream(TRANS)))
+    drain(totals.maintain_hourly_sales(warehouse, data.row_stream(TRANS)), size_like=data.trans)
     return decimals_as_doubles(warehouse.table(totals.HOURLY_SALES).read())
 
 
 def stream_over_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match streaming returns with their sales, and return the lines returned beyond what sold."""
     data, warehouse = Extract(with_disk_state(spark), data_dir), Warehouse.temporary(spark)
-    drain(totals.watch_over_returns(warehouse, data.row_stream(TRANS)))
+    drain(totals.watch_over_returns(warehouse, data.row_stream(TRANS)), size_like=data.trans)
     return decimals_as_doubles(warehouse.table(totals.OVER_RETURNS).read())
 
 
 def stream_latest_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each product's current cost from a stream of cost rows, and return those costs."""
     data, warehouse = Extract(spark, data_dir), Warehouse.temporary(spark)
-    drain(totals.maintain_current_costs(warehouse, data.row_stream(COSTS), data.calendar))
+    writer = totals.maintain_current_costs(warehouse, data.row_stream(COSTS), data.calendar)
+    drain(writer, size_like=data.costs)
     return decimals_as_doubles(warehouse.table(totals.CURRENT_COSTS).read())
