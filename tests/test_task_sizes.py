@@ -18,6 +18,7 @@ from tests.support import (
     day,
     delivery,
     fill,
+    frame,
     land,
     lines_of,
     plan_of,
@@ -157,3 +158,13 @@ def test_several_tasks_share_the_lines_of_one_date(spark, tmp_path):
 
 def test_a_stream_adds_its_backlog_to_the_mart_in_small_tasks(session, data_dir):
     assert_runs_in_pieces(session, "stream_weekly_sales", data_dir, rows=6)
+
+
+def test_a_preview_shuffles_whole_rows_only_for_delivered_keys(shuffling):
+    stored = frame(shuffling, TRANS.schema, [sale(f"o{n}") for n in range(200)])
+    content = [sale("o1"), sale("o1"), sale("o2", sales_units="7"), sale("new")]
+    kind = type(stored)
+    with mock.patch.object(kind, "fillna", autospec=True, side_effect=kind.fillna) as compared:
+        counts = merge.preview_merge(stored, lines_of(shuffling, TRANS, f1=content), TRANS)
+    assert shuffled_rows(compared.call_args.args[0], "sales_dollars") == 2
+    assert rows_of(counts) == [("f1", 1, 2, 1)]

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from tillhouse.loading.load_log import last_load_no, record_load
 from tillhouse.loading.loader import parse_load
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import stored_side_and_total
-from tillhouse.operators.keys import drop_few, drop_keys, keep_keys, match_few, with_key_flag
+from tillhouse.operators.joins import stored_side, stored_side_and_total
+from tillhouse.operators.keys import drop_few, drop_keys, match_few, shared_keys, with_key_flag
 from tillhouse.schemas import DELIVERY_ORDER, LINEAGE, Feed
 from tillhouse.session import run_together
 from tillhouse.sources.delimited import is_good, keyed_lines
 from tillhouse.sources.scratch import materialize, materialize_and_total
 from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.tasks import small_tasks
 
 KEPT = "kept"
 INSERTED = "inserted"
@@ -141,15 +142,26 @@ def preview_merge(stored: DataFrame, lines: DataFrame, feed: Feed) -> DataFrame:
     """Per file, how many keyed lines are new to the ``stored`` table, repeat it or correct it.
 
     Nothing is changed. A file can't tell null from ``''``, so for text the two count as equal.
+    Keys are compared first, and whole rows only where both sides have the key.
     """
     delivered = materialize(keyed_lines(lines, feed).select("file_name", *feed.names))
-    rivals = materialize(keep_keys(stored, delivered.select(*feed.key)).fillna("").distinct())
-
-    flagged = with_key_flag(delivered, rivals.select(*feed.key).distinct(), "is_known")
-    flagged = with_key_flag(flagged, rivals, "is_repeat", keys_like=delivered)
-    is_known, is_repeat = F.col("is_known"), F.col("is_repeat")
-    return flagged.groupBy("file_name").agg(
-        F.count_if(~is_known).alias("new_lines"),
-        F.count_if(is_repeat).alias("repeats"),
-        F.count_if(is_known & ~is_repeat).alias("corrections"),
+    shared = shared_keys(stored, delivered, feed.key)
+    with small_tasks(stored):
+        rivals = stored_side(match_few(stored, shared, feed.key).fillna("").distinct())
+
+    known = match_few(delivered, shared, feed.key)
+    compared = with_key_flag(known, rivals, "is_repeat", keys_like=delivered)
+    # Every line counts as new, and one whose key is known takes that back.
+    tallies = [
+        delivered.select("file_name", F.lit(1).alias("new")),
+        compared.select("file_name", F.lit(-1).alias("new"), "is_repeat"),
+    ]
+    return (
+        union_all(tallies)
+        .groupBy("file_name")
+        .agg(
+            F.sum("new").alias("new_lines"),
+            F.count_if("is_repeat").alias("repeats"),
+            F.count_if(~F.col("is_repeat")).alias("corrections"),
+        )
     )

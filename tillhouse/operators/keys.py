@@ -34,6 +34,15 @@ def unknown_keys(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> Da
         return stored_side(both.where(~F.col("_is_known")).select(*keys))
 
 
+def shared_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key that both ``rows`` and ``others`` have."""
+    ours = rows.select(*keys, F.lit(1).alias("_sides"))
+    theirs = others.select(*keys, F.lit(2).alias("_sides"))
+    both = ours.unionByName(theirs).groupBy(*keys).agg(F.bit_or("_sides").alias("_sides"))
+    with small_tasks(both):
+        return stored_side(both.where(F.col("_sides") == 3).select(*keys))
+
+
 def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row that shares its key with another, the first one included."""
     return lookup(rows, repeated_keys(rows, keys), keys, "left_semi")
