@@ -168,3 +168,7 @@ def test_a_preview_shuffles_whole_rows_only_for_delivered_keys(shuffling):
         counts = merge.preview_merge(stored, lines_of(shuffling, TRANS, f1=content), TRANS)
     assert shuffled_rows(compared.call_args.args[0], "sales_dollars") == 2
     assert rows_of(counts) == [("f1", 1, 2, 1)]
+
+
+def test_a_stream_drops_the_copies_of_its_backlog_in_small_tasks(session, data_dir):
+    assert_runs_in_pieces(session, "stream_dedupe_trans", data_dir, rows=2000)

@@ -25,7 +25,7 @@ def stream_load_trans(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_trans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop transactions that the stream delivers more than once, and return the rest."""
     data, warehouse = Extract(spark, data_dir), Warehouse.temporary(spark)
-    drain(ingest.drop_copies(warehouse, data.row_stream(TRANS)))
+    drain(ingest.drop_copies(warehouse, data.row_stream(TRANS)), size_like=data.trans)
     return warehouse.table(ingest.DISTINCT_TRANS).read()
 
 
