@@ -172,3 +172,10 @@ def test_a_preview_shuffles_whole_rows_only_for_delivered_keys(shuffling):
 
 def test_a_stream_drops_the_copies_of_its_backlog_in_small_tasks(session, data_dir):
     assert_runs_in_pieces(session, "stream_dedupe_trans", data_dir, rows=2000)
+
+
+def test_the_mart_is_refreshed_in_small_tasks_too(session, data_dir):
+    query = named_queries()["weekly_sales_build_modes"]
+    calls, tasks = with_task_counts(session, lambda: query(session, data_dir))
+    assert rows_of(calls, "mart_rows") == [(6,)] * 4
+    assert sum(count >= PIECES for count in tasks) >= 2
