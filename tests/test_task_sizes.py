@@ -179,3 +179,7 @@ def test_the_mart_is_refreshed_in_small_tasks_too(session, data_dir):
     calls, tasks = with_task_counts(session, lambda: query(session, data_dir))
     assert rows_of(calls, "mart_rows") == [(6,)] * 4
     assert sum(count >= PIECES for count in tasks) >= 2
+
+
+def test_orders_are_searched_for_gaps_in_small_tasks(session, data_dir):
+    assert_runs_in_pieces(session, "incomplete_orders", data_dir, rows=1000)

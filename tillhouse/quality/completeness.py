@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import is_filled
 from tillhouse.schemas import DATE, STRING
-from tillhouse.sources.scratch import materialize_and_total
+from tillhouse.sources.scratch import materialize, materialize_and_total
 from tillhouse.staging.dimensions import with_calendar
+from tillhouse.tasks import small_tasks
 
 # How often a site that trades at a steady rate may be flagged for a gap that is mere chance.
 FALSE_ALARM_RATE = 0.01
@@ -74,7 +75,7 @@ def orders_with_gaps(trans: DataFrame) -> DataFrame:
     A row without a line number did arrive, so each of the ``unnumbered_rows`` makes up for one.
     """
     last, unnumbered = F.max("line_id"), F.count_if(F.isnull("line_id"))
-    return (
+    incomplete = (
         trans.where(is_filled("order_id") & (F.isnull("line_id") | (F.col("line_id") > 0)))
         .groupBy("order_id")
         .agg(
@@ -84,3 +85,5 @@ def orders_with_gaps(trans: DataFrame) -> DataFrame:
         )
         .where(F.col("missing_lines") > 0)
     )
+    with small_tasks(trans):
+        return materialize(incomplete)
