@@ -11,6 +11,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.schemas import AMOUNT, COSTS, PRODUCTS, STAGES, STRING, TRANS, TableSpec, columns
 from tillhouse.sources.warehouse import BASE, Warehouse
 from tillhouse.staging.dimensions import with_product_flag
+from tillhouse.tasks import small_tasks
 
 ORPHAN = "orphan"
 BAD_TYPE = "bad_type"
@@ -37,10 +38,12 @@ def stage_transactions(warehouse: Warehouse) -> None:
     """
     products = warehouse.table(PRODUCTS.table).read().select("sku_id", *LEVEL_KEYS)
     known = greatest_per_key(products, ["sku_id"], LEVEL_KEYS).withColumn("known", F.lit(True))
-    keyed = lookup(warehouse.table(TRANS.table).read(), known, ["sku_id"], size_like=products)
-    reason = F.when(F.col("known").isNull(), ORPHAN)
-    judged = keyed.select(*STAGED_TRANS.names, reason.alias("reason"))
-    _split(warehouse, judged, STAGED_TRANS, TRANS_REJECTS)
+    trans, reason = warehouse.table(TRANS.table).read(), F.when(F.col("known").isNull(), ORPHAN)
+    # Within the block, hot products are cut to the size of the tasks that will sort them.
+    with small_tasks(trans):
+        keyed = lookup(trans, known, ["sku_id"], size_like=products)
+        judged = keyed.select(*STAGED_TRANS.names, reason.alias("reason"))
+        _split(warehouse, judged, STAGED_TRANS, TRANS_REJECTS)
 
 
 def stage_costs(warehouse: Warehouse) -> None:
