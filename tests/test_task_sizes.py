@@ -187,3 +187,7 @@ def test_orders_are_searched_for_gaps_in_small_tasks(session, data_dir):
 
 def test_transactions_are_staged_in_small_tasks(session, data_dir):
     assert_runs_in_pieces(session, "stage_fact_trans", data_dir, rows=1000)
+
+
+def test_transactions_are_rejected_in_small_tasks(session, data_dir):
+    assert_runs_in_pieces(session, "stage_fact_trans_rejects", data_dir, rows=1000)
