@@ -31,11 +31,11 @@ from tests.support import (
 from tillhouse.loading import merge
 from tillhouse.loading.deliveries import by_arrival_date
 from tillhouse.registry import named_queries
-from tillhouse.schemas import TRANS
+from tillhouse.schemas import PRODUCTS, TRANS
 from tillhouse.session import with_defaults
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging import products
+from tillhouse.staging import facts, hierarchy, integrity, products
 from tillhouse.tasks import TASK_INPUT, shuffle_partitions, small_tasks
 
 PIECES = 16
@@ -191,3 +191,12 @@ def test_transactions_are_staged_in_small_tasks(session, data_dir):
 
 def test_transactions_are_rejected_in_small_tasks(session, data_dir):
     assert_runs_in_pieces(session, "stage_fact_trans_rejects", data_dir, rows=1000)
+
+
+def test_foreign_keys_are_counted_in_small_tasks(session, data_dir):
+    warehouse = Extract(session, data_dir).as_warehouse(TRANS, PRODUCTS)
+    facts.stage_transactions(warehouse)
+    found, tasks = with_task_counts(
+        session, lambda: rows_of(integrity.check_foreign_keys(warehouse), "row_count", "dangling")
+    )
+    assert found == [(1000, 1000)] * len(hierarchy.ALL_LEVELS) and max(tasks) > 4

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import join_null_safe
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.facts import STAGED_COSTS, STAGED_TRANS
 from tillhouse.staging.hierarchy import (
@@ -21,6 +22,7 @@ from tillhouse.staging.hierarchy import (
     SUBCATEGORY,
     Level,
 )
+from tillhouse.tasks import small_tasks
 
 # Each staged table, and the levels that it refers to by a column named like their id.
 FOREIGN_KEYS = (
@@ -47,7 +49,7 @@ def check_foreign_keys(warehouse: Warehouse) -> DataFrame:
     }
     target = ["refers_to", "member_id"]
     members = stack("refers_to", ids).groupBy(*target).agg(F.count("*").alias("matches"))
-    return (
+    findings = (
         join_null_safe(references, members, target, "left")
         .groupBy("table_name", "column_name", "refers_to")
         .agg(
@@ -56,6 +58,8 @@ def check_foreign_keys(warehouse: Warehouse) -> DataFrame:
             _rows_where(F.col("matches") > 1).alias("ambiguous"),
         )
     )
+    with small_tasks(findings):
+        return materialize(findings)
 
 
 def _references(rows: DataFrame, levels: Sequence[Level]) -> DataFrame:
