@@ -10,7 +10,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -19,6 +19,7 @@ from tests.support import (
     delivery,
     fill,
     frame,
+    header,
     land,
     lines_of,
     plan_of,
@@ -30,13 +31,15 @@ from tests.support import (
 )
 from tillhouse.loading import merge
 from tillhouse.loading.deliveries import by_arrival_date
+from tillhouse.loading.loader import load_new_files
+from tillhouse.marts import sales
 from tillhouse.registry import named_queries
 from tillhouse.schemas import PRODUCTS, TRANS
 from tillhouse.session import with_defaults
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging import facts, hierarchy, integrity, products
-from tillhouse.tasks import TASK_INPUT, shuffle_partitions, small_tasks
+from tillhouse.tasks import TASK_INPUT, evenly_cut, shuffle_partitions, small_tasks
 
 PIECES = 16
 
@@ -200,3 +203,30 @@ def test_foreign_keys_are_counted_in_small_tasks(session, data_dir):
         session, lambda: rows_of(integrity.check_foreign_keys(warehouse), "row_count", "dangling")
     )
     assert found == [(1000, 1000)] * len(hierarchy.ALL_LEVELS) and max(tasks) > 4
+
+
+def assert_shared_out(rows: DataFrame, piece: Column, total: int) -> None:
+    sizes = [size for (size,) in rows_of(rows.groupBy(piece).count(), "count")]
+    assert sum(sizes) == total and max(sizes) <= total // 4
+
+
+def test_several_tasks_sum_one_large_row_group(session, data_dir):
+    warehouse = Extract(session, data_dir).as_warehouse(TRANS)
+    with mock.patch.object(sales, "sum_amounts", wraps=sales.sum_amounts) as summed:
+        sales.build_mart(warehouse)
+    assert_shared_out(summed.call_args.args[0], F.spark_partition_id(), total=2000)
+    mart = warehouse.table(sales.MART).read()
+    assert rows_of(mart.agg(F.count("*"), *sales.sums_of_totals())) == [(6, 2000, 20000, 0)]
+
+
+def test_several_tasks_load_a_month_from_one_large_row_group(session, tmp_path):
+    lines = delivery("f1", [header(TRANS), *(sale(f"o{n}") for n in range(2000))])
+    data = Extract(session, write_extract(tmp_path, trans_file_lines=lines))
+    warehouse = data.as_warehouse()
+    load_new_files(warehouse, TRANS, data.lines(TRANS))
+    assert_shared_out(warehouse.table(TRANS.table).read(), F.input_file_name(), total=2000)
+
+
+def test_rows_that_tasks_share_already_are_not_shuffled(session):
+    rows = session.range(2000, numPartitions=40)
+    assert evenly_cut(rows) is rows

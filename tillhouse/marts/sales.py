@@ -17,6 +17,7 @@ from tillhouse.loading.load_log import last_load_no
 from tillhouse.schemas import DATE, INT, PUBLIC, STAGES, STRING, TOTAL, TRANS, TableSpec, columns
 from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.staging.dimensions import with_calendar
+from tillhouse.tasks import evenly_cut
 
 MART_KEYS = ("pos_site_id", "sku_id", "fscldt_id", "price_substate_id", "type")
 TOTALS = ("total_sales_units", "total_sales_dollars", "total_discount_dollars")
@@ -95,7 +96,7 @@ def build_mart(
     if mart.is_written and mode is BuildMode.CREATE:
         raise MartExistsError(f"{spec.namespace}.{spec.name} exists already")
     raw = warehouse.table(TRANS.table)
-    mart.commit(mart.write_spans(sum_sales(raw.read())), summed=state_of(raw))
+    mart.commit(mart.write_spans(sum_sales(evenly_cut(raw.read()))), summed=state_of(raw))
     return BUILT
 
 
