@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     Stopped,
+    cost,
     day,
     delivery,
     fill,
@@ -34,7 +35,7 @@ from tillhouse.loading.deliveries import by_arrival_date
 from tillhouse.loading.loader import load_new_files
 from tillhouse.marts import sales
 from tillhouse.registry import named_queries
-from tillhouse.schemas import PRODUCTS, TRANS
+from tillhouse.schemas import COSTS, PRODUCTS, TRANS
 from tillhouse.session import with_defaults
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.warehouse import Warehouse
@@ -230,3 +231,18 @@ def test_several_tasks_load_a_month_from_one_large_row_group(session, tmp_path):
 def test_rows_that_tasks_share_already_are_not_shuffled(session):
     rows = session.range(2000, numPartitions=40)
     assert evenly_cut(rows) is rows
+
+
+def test_several_tasks_stage_the_copies_in_one_large_row_group(spark, tmp_path):
+    skus = ["a", "a", "b", None] * 500
+    trans, costs = [sale(sku_id=sku_id) for sku_id in skus], [cost(sku_id) for sku_id in skus]
+    folder = write_extract(tmp_path, fact_trans=trans, fact_avgs=costs, hier_prod=[product("a")])
+    own = spark.newSession()
+    own.conf.set(TASK_INPUT, "1k")
+    warehouse = Extract(own, folder).as_warehouse(TRANS, COSTS, PRODUCTS)
+    facts.stage_transactions(warehouse)
+    facts.stage_costs(warehouse)
+    for spec in (facts.STAGED_TRANS, facts.TRANS_REJECTS, facts.STAGED_COSTS, facts.COST_REJECTS):
+        assert_shared_out(warehouse.table(spec).read(), F.input_file_name(), total=1000)
+    rejects = warehouse.table(facts.TRANS_REJECTS).read().groupBy("sku_id", "reason").count()
+    assert set(rows_of(rejects)) == {(None, "orphan", 500), ("b", "orphan", 500)}

@@ -11,7 +11,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.schemas import AMOUNT, COSTS, PRODUCTS, STAGES, STRING, TRANS, TableSpec, columns
 from tillhouse.sources.warehouse import BASE, Warehouse
 from tillhouse.staging.dimensions import with_product_flag
-from tillhouse.tasks import small_tasks
+from tillhouse.tasks import evenly_cut, small_tasks
 
 ORPHAN = "orphan"
 BAD_TYPE = "bad_type"
@@ -41,7 +41,7 @@ def stage_transactions(warehouse: Warehouse) -> None:
     trans, reason = warehouse.table(TRANS.table).read(), F.when(F.col("known").isNull(), ORPHAN)
     # Within the block, hot products are cut to the size of the tasks that will sort them.
     with small_tasks(trans):
-        keyed = lookup(trans, known, ["sku_id"], size_like=products)
+        keyed = lookup(evenly_cut(trans), known, ["sku_id"], size_like=products, keys_like=trans)
         judged = keyed.select(*STAGED_TRANS.names, reason.alias("reason"))
         _split(warehouse, judged, STAGED_TRANS, TRANS_REJECTS)
 
@@ -50,7 +50,7 @@ def stage_costs(warehouse: Warehouse) -> None:
     """Turn costs into decimals, and reject those of unknown products or with unreadable text."""
     costs, products = warehouse.table(COSTS.table).read(), warehouse.table(PRODUCTS.table).read()
     reason = F.when(~F.col("has_product"), ORPHAN).when(has_unreadable_amount(COSTS), BAD_TYPE)
-    judged = with_product_flag(costs, products).select(
+    judged = with_product_flag(evenly_cut(costs), products).select(
         *COSTS.names,
         standard_cost().alias("standard_cost"),
         landed_cost().alias("landed_cost"),
