@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     Stopped,
     fill,
     lines_of,
+    plan_of,
     product,
     recording_writes,
     reopen,
@@ -23,7 +26,9 @@ from tillhouse.marts.sales import MART, BuildMode, MartExistsError, build_mart,
 from tillhouse.marts.upkeep import add_deliveries, catch_up, restate
 from tillhouse.schemas import PRODUCTS, TRANS
 from tillhouse.sources.partitions import Grain, span_of
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.facts import stage_transactions
+from tillhouse.tasks import TASK_INPUT
 
 JAN, FEB, LATE_FEB, MAR = "20230130", "20230201", "20230227", "20230301"
 
@@ -57,6 +62,57 @@ def test_totals_may_outgrow_a_single_amount(warehouse):
     assert total == [(20 * Decimal("99999999999999.9999"),)]
 
 
+def shuffles(rows) -> int:
+    return len(re.findall(r"^\(\d+\) Exchange\b", plan_of(rows), re.MULTILINE))
+
+
+@pytest.fixture
+def large(spark):
+    """A warehouse in which a few rows count as many: a task's share is 192 of them."""
+    session = spark.newSession()
+    session.conf.set(TASK_INPUT, "3k")
+    return Warehouse.temporary(session)
+
+
+def recorded_build(warehouse, rows) -> list:
+    """Build the mart of these transactions, and return the frames that were written."""
+    fill(warehouse, TRANS, rows)
+    with recording_writes(MART) as writes:
+        build_mart(warehouse)
+    assert_equals_a_full_build(warehouse)
+    return writes
+
+
+def test_a_large_build_shuffles_once_and_keeps_blank_and_odd_keys_apart(large):
+    days, skus = (JAN, "2023-01-30", FEB, "soon", "", None), ("a", "A", "a ", "", None)
+    rows = [sale(fscldt_id=d, sku_id=s, type=t) for d in days for s in skus for t in ("", None)]
+    writes = recorded_build(large, [*rows, rows[0], rows[-1], sale(sales_dollars=None)])
+    assert list(map(shuffles, writes)) == [1]
+    mart = large.table(MART)
+    sizes = {span_of(partition): mart.read([partition]).count() for partition in mart.folders}
+    assert sizes == {"000000": 30, "202301": 21, "202302": 10}
+
+
+def test_several_tasks_share_a_busy_day_and_product_in_few_files(large):
+    days = [*8 * [FEB], JAN, MAR]
+    rows = [sale(pos_site_id=f"ST{n}", fscldt_id=days[n % 10]) for n in range(320)]
+    assert list(map(shuffles, recorded_build(large, rows))) == [1]
+    files = rows_of(large.table(MART).read().groupBy(F.input_file_name()).count(), "count")
+    assert 10 <= len(files) <= 12 and max(files) < (64,)
+
+
+def test_only_the_month_of_a_hot_key_is_combined_before_it_is_shuffled(large):
+    rows = [sale(sku_id=f"s{n}", fscldt_id=day) for n in range(50) for day in (JAN, FEB)]
+    dealt, combined = recorded_build(large, [*rows, *300 * [sale(sku_id=None, fscldt_id=FEB)]])
+    assert set(rows_of(dealt, "fscldt_id")) == {(JAN,)} and shuffles(dealt) == 1
+    assert set(rows_of(combined, "fscldt_id")) == {(FEB,)} and shuffles(combined) == 2
+
+
+def test_rows_that_combine_well_are_summed_before_they_are_shuffled(large):
+    writes = recorded_build(large, 5 * [sale(sku_id=f"s{n}") for n in range(40)])
+    assert list(map(shuffles, writes)) == [2]
+
+
 def test_even_an_empty_mart_is_kept_or_protected(warehouse):
     assert build_mart(warehouse, BuildMode.CREATE) == "built"
     fill(warehouse, TRANS, [sale()])

Build a large sales mart with one shuffle instead of two

Symptom: weekly_sales_build_modes shuffled 501 MB for 56 MB of input.
Evidence: Each build moved nearly every row twice, once to sum it (98 and 123 MB) and once to gather it by month for writing (99 and 125 MB).
Fix: Measure the months first, then deal the lines to equal tasks that both sum and write them. Small inputs, lines that combine well and months with a hot key are still summed before they move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1490 -> 1535 s, shuffle 4.94 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.45 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 6812 -> 6295 s, shuffle 28.63 -> 15.07 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 8.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 319 -> 185 MB; with hot keys, at 1 GB of input CPU 1374 -> 1419 s, shuffle 4.46 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.36 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -6,6 +6,7 @@ of them. It is stored by date, so that late rows and corrections rewrite only wh
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from enum import StrEnum
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import discount, dollars, units
 from tillhouse.loading.load_log import last_load_no
+from tillhouse.operators.spans import SPAN, TASK, SpanLayout, span_layout
 from tillhouse.schemas import DATE, INT, PUBLIC, STAGES, STRING, TOTAL, TRANS, TableSpec, columns
 from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.staging.dimensions import with_calendar
@@ -73,14 +75,20 @@ def sums_of_totals() -> list[Column]:
     return [F.sum(name).cast(TOTAL).alias(name) for name in TOTALS]
 
 
-def sum_amounts(amounts: DataFrame) -> DataFrame:
-    """Rows of the mart's shape, added up by its keys."""
-    return amounts.groupBy(*MART_KEYS).agg(*sums_of_totals())
+def sum_amounts(amounts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Rows of the mart's shape, added up by its keys and any columns named ``within``."""
+    return amounts.groupBy(*within, *MART_KEYS).agg(*sums_of_totals())
 
 
-def sum_sales(trans: DataFrame) -> DataFrame:
-    """The mart's rows. No transaction is left out, and returns keep rows of their own."""
-    return sum_amounts(line_amounts(trans))
+def sum_sales(trans: DataFrame, layout: SpanLayout | None = None) -> DataFrame:
+    """The mart's rows. No transaction is left out, and returns keep rows of their own.
+
+    With a ``layout``, these are the rows of the spans that it deals out, gathered by ``SPAN``.
+    """
+    amounts = line_amounts(trans)
+    if layout is None:
+        return sum_amounts(amounts)
+    return sum_amounts(layout.deal(amounts), within=[SPAN, TASK]).drop(TASK)
 
 
 def build_mart(
@@ -96,10 +104,22 @@ def build_mart(
     if mart.is_written and mode is BuildMode.CREATE:
         raise MartExistsError(f"{spec.namespace}.{spec.name} exists already")
     raw = warehouse.table(TRANS.table)
-    mart.commit(mart.write_spans(sum_sales(evenly_cut(raw.read()))), summed=state_of(raw))
+    mart.commit(_write_sums(mart, raw.read()), summed=state_of(raw))
     return BUILT
 
 
+def _write_sums(mart: Table, trans: DataFrame) -> dict[str, str]:
+    """Write the mart's partitions, summing in the tasks that write wherever that moves less."""
+    layout = span_layout(trans, MART_KEYS, "fscldt_id", mart.span())
+    trans = evenly_cut(trans)
+    if layout is None:
+        return mart.write_spans(sum_sales(trans))
+    folders = mart.write_spans(sum_sales(trans, layout), dealt_by=SPAN)
+    if layout.hot:
+        folders |= mart.write_spans(sum_sales(layout.hot_rows(trans)))
+    return folders
+
+
 def state_of(raw: Table) -> dict:
     """What tells later on whether a raw table has only gained rows since now, and which."""
     return {

@@ -147,9 +147,15 @@ class Table:
             parted.write.partitionBy("part").parquet(target.path)
         return {name.removeprefix("part="): target.child(name) for name in target.names("part=*")}
 
-    def write_spans(self, rows: DataFrame, span: Column | None = None) -> dict[str, str]:
-        """Write rows as new partitions, in as many files as each one's size calls for."""
-        return as_partitions(self.write_split(self._gathered(rows, span), F.col("part")))
+    def write_spans(
+        self, rows: DataFrame, span: Column | None = None, *, dealt_by: str | None = None
+    ) -> dict[str, str]:
+        """Write rows as new partitions, in as many files as each one's size calls for.
+
+        Rows that lie by span already aren't shuffled again if ``dealt_by`` names that column.
+        """
+        rows = rows.withColumnRenamed(dealt_by, "part") if dealt_by else self._gathered(rows, span)
+        return as_partitions(self.write_split(rows, F.col("part")))
 
     def rewrite(
         self,

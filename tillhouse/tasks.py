@@ -87,19 +87,29 @@ def evenly_cut(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``by`` names columns that tell the rows apart. Without any, rows go by their position. They must
     then come straight from files, so that a task that is run again finds them in the same order.
     """
-    task = _task_bytes(rows.sparkSession)
-    if not task or _source_bytes(rows) <= task:
+    if not needs_cutting(rows):
         return rows
     with small_tasks(rows):
         counts = rows.groupBy(F.spark_partition_id()).count()
         largest, total = counts.agg(F.max("count"), F.sum("count")).first()
-    share = math.ceil(task / _BYTES_PER_ROW)
+    share = rows_per_task(rows.sparkSession)
     if not total or largest <= _TOLERATED_SHARES * share:
         return rows
     run = F.expr(f"monotonically_increasing_id() div {math.ceil(share / _RUNS_PER_SHARE)}")
     return rows.repartition(math.ceil(total / share), *(by or [run]))
 
 
+def needs_cutting(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are more than one task may read."""
+    task = _task_bytes(rows.sparkSession)
+    return bool(task) and _source_bytes(rows) > task
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows in one task's share."""
+    return math.ceil(_task_bytes(spark) / _BYTES_PER_ROW)
+
+
 def own_settings(spark: SparkSession) -> dict[str, str]:
     """A session's settings as they are outside any :func:`small_tasks` block."""
     with _changing:
