@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from unittest import mock
 
 import pytest
 
-from tests.support import cost, day, fill, product, refund, rows_of, sale, write_extract
+from tests.support import cost, day, fill, plan_of, product, refund, rows_of, sale, write_extract
 from tillhouse.quality import queries
+from tillhouse.quality.checks import judged_rows
 from tillhouse.quality.repair import SET_ASIDE, keep_one_per_line
 from tillhouse.quality.report import REPORT, QualityError, run_checks, violations_table
 from tillhouse.schemas import COSTS, PRODUCTS, TRANS
+from tillhouse.sources import scratch
+from tillhouse.sources.extract import Extract
 
 
 @pytest.fixture
@@ -52,6 +56,36 @@ def test_a_strict_run_fails_after_it_has_reported(clean):
     assert clean.table(REPORT).read().count() == 11
 
 
+@pytest.mark.parametrize("feed", [TRANS, COSTS], ids=lambda feed: feed.name)
+def test_all_key_rules_of_a_table_share_one_scan(spark, tmp_path, feed):
+    tables = {"fact_trans": [sale()], "fact_avgs": [cost()], "hier_prod": [product()]}
+    data = Extract(spark, write_extract(tmp_path, **tables))
+    with mock.patch.object(scratch, "materialize", wraps=scratch.materialize) as stored:
+        judged_rows(data.rows, feed)
+    # One scan is of the facts, and the other of the products.
+    assert [plan_of(call.args[0]).count("ReadSchema") for call in stored.call_args_list] == [2]
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling"])
+def test_key_rules_keep_blank_keys_and_each_others_findings_apart(request, tmp_path, session):
+    # Each cost's product and day, and whether it repeats a product, repeats both, or is an orphan.
+    expected = [
+        *2 * [(None, None, True, True, True)],
+        (None, day(0), True, False, True),
+        ("", None, False, False, False),
+        ("a", None, True, False, False),
+        ("a", "", True, False, False),
+        ("b", None, False, False, False),
+        ("c", None, False, False, True),
+    ]
+    costs, products = [cost(*row[:2]) for row in expected], map(product, ["", "a", "b", "b", "d"])
+    folder = write_extract(tmp_path, fact_avgs=costs, hier_prod=list(products))
+    judged = judged_rows(Extract(request.getfixturevalue(session), folder).rows, COSTS)
+    flags = ("breaks_unique_sku", "breaks_unique_grain", "breaks_foreign_key")
+    found = rows_of(judged, "sku_id", "fscldt_id", *flags)
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
 def test_repairing_keys_accounts_for_every_row(warehouse):
     later = sale("o1", dt="2023-01-30 09:00:00")
     tied = [sale("o2", discount_dollars=value) for value in (None, 5.0, math.nan)]

@@ -7,31 +7,80 @@ found first, from the key columns alone. Where they are few, the wide rows are n
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, join_null_safe, lookup, stored_side
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import (
+    fits_broadcast,
+    join_null_safe,
+    lookup,
+    stored_side,
+    stored_sides,
+)
 from tillhouse.tasks import small_tasks
 
 # A key filter has this many words of 64 bits, whatever the number of keys: 32 MB with their index.
 FILTER_WORDS = 1 << 21
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key that more than one row has."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
-    with small_tasks(rows):
-        return stored_side(counts.where(F.col("_copies") > 1).select(*keys))
+@dataclass(frozen=True)
+class KeySearch:
+    """The values of a table's keys that are ``repeated`` or ``unknown``, by the key's columns."""
 
+    repeated: dict[tuple[str, ...], DataFrame]
+    unknown: dict[tuple[str, ...], DataFrame]
 
-def unknown_keys(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key of ``rows`` that no row of ``parents`` has."""
-    used = rows.select(*keys, F.lit(False).alias("_is_known"))
-    known = parents.select(*keys, F.lit(True).alias("_is_known"))
-    both = used.unionByName(known).groupBy(*keys).agg(F.bool_or("_is_known").alias("_is_known"))
-    with small_tasks(both):
-        return stored_side(both.where(~F.col("_is_known")).select(*keys))
+
+def search_keys(
+    rows: DataFrame, unique: Sequence[Sequence[str]] = (), known: DataFrame | None = None
+) -> KeySearch:
+    """In one scan, the repeats of each ``unique`` key and the values that aren't ``known``.
+
+    ``known`` has just the columns of a foreign key.
+    """
+    unique = [tuple(keys) for keys in unique]
+    foreign = [] if known is None else [tuple(known.columns)]
+    key_sets = sorted({tuple(sorted(keys)) for keys in unique + foreign})
+    names = sorted({name for keys in key_sets for name in keys})
+    both = rows.select(*names, F.lit(False).alias("_is_known"))
+    if foreign:
+        both = union_all([both, known.withColumn("_is_known", F.lit(True))])
+    if len(key_sets) == 1:
+        groups, left_out = both.groupBy(*names), F.lit(0)
+    else:
+        groups, left_out = both.groupingSets(key_sets, *names), F.grouping_id()
+    tally = groups.agg(
+        left_out.alias("_left_out"),
+        F.count_if(~F.col("_is_known")).alias("_copies"),
+        F.bool_or("_is_known").alias("_has_parent"),
+    )
+
+    def is_of(keys: Sequence[str]) -> Column:
+        bits = [1 << n for n, name in enumerate(reversed(names)) if name not in keys]
+        return F.col("_left_out") == sum(bits)
+
+    parts = [(is_of(keys) & (F.col("_copies") > 1), keys) for keys in unique]
+    parts += [(is_of(keys) & ~F.col("_has_parent"), keys) for keys in foreign]
+    with small_tasks(both, fan_out=len(key_sets)):
+        sides = stored_sides(tally, parts)
+    return KeySearch(dict(zip(unique, sides)), dict(zip(foreign, sides[len(unique) :])))
+
+
+def repeated_keys(
+    rows: DataFrame, keys: Sequence[str], search: KeySearch | None = None
+) -> DataFrame:
+    """Each key that more than one row has. A ``search`` of the rows that covers it saves a scan."""
+    return (search or search_keys(rows, unique=[keys])).repeated[tuple(keys)]
+
+
+def unknown_keys(
+    rows: DataFrame, parents: DataFrame, keys: Sequence[str], search: KeySearch | None = None
+) -> DataFrame:
+    """Each key of ``rows`` that no row of ``parents`` has, from a ``search`` if there is one."""
+    return (search or search_keys(rows, known=parents.select(*keys))).unknown[tuple(keys)]
 
 
 def shared_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

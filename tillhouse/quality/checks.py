@@ -1,14 +1,13 @@
 """The rules that the raw tables are meant to keep.
 
-A row rule can be judged from a row alone. A key rule needs the whole table: it finds the offending
-keys first, and rows are then looked up in those. So one scan judges a table by all its rules.
+A row rule can be judged from a row alone. A key rule needs the whole table: one scan finds the
+offending keys of all such rules. A second looks the rows up in those, and judges them by all rules.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +19,12 @@ from tillhouse.operators.joins import fits_broadcast
 from tillhouse.operators.keys import (
     duplicate_rows,
     repeated_keys,
+    search_keys,
     unknown_keys,
     with_key_flag,
     with_key_suspicion,
 )
 from tillhouse.schemas import COSTS, FACTS, FEEDS, PRODUCTS, STRING, Feed
-from tillhouse.session import run_together
 
 # Gives a feed's raw table.
 Reader = Callable[[Feed], DataFrame]
@@ -42,23 +41,12 @@ class RowRule:
 
 @dataclass(frozen=True)
 class KeyRule:
-    """A rule for these ``feeds``, and how to find the distinct keys whose rows break it."""
+    """A rule for these ``feeds``: a ``key`` must be unique, or if ``is_foreign`` name a product."""
 
     name: str
     feeds: tuple[Feed, ...]
-    offending_keys: Callable[[Reader, Feed], DataFrame]
-
-
-def _repeated_products(read: Reader, feed: Feed) -> DataFrame:
-    return repeated_keys(read(feed), PRODUCTS.key)
-
-
-def _repeated_grains(read: Reader, feed: Feed) -> DataFrame:
-    return repeated_keys(read(feed), feed.key)
-
-
-def _unknown_products(read: Reader, feed: Feed) -> DataFrame:
-    return unknown_keys(read(feed), read(PRODUCTS), PRODUCTS.key)
+    key: Callable[[Feed], tuple[str, ...]]
+    is_foreign: bool = False
 
 
 NOT_NULL = "not_null"
@@ -68,9 +56,9 @@ ROW_RULES = (
     RowRule("data_type", FACTS, has_unreadable_amount),
 )
 KEY_RULES = (
-    KeyRule("unique_sku", (COSTS, PRODUCTS), _repeated_products),
-    KeyRule("unique_grain", FACTS, _repeated_grains),
-    KeyRule("foreign_key", FACTS, _unknown_products),
+    KeyRule("unique_sku", (COSTS, PRODUCTS), lambda feed: PRODUCTS.key),
+    KeyRule("unique_grain", FACTS, lambda feed: feed.key),
+    KeyRule("foreign_key", FACTS, lambda feed: PRODUCTS.key, is_foreign=True),
 )
 
 
@@ -85,16 +73,24 @@ def breaks(rule_name: str) -> str:
 
 def judged_rows(read: Reader, feed: Feed) -> DataFrame:
     """A raw table with a :func:`breaks` column for each of its rules."""
-    rows = read(feed)
-    key_rules = [rule for rule in KEY_RULES if feed in rule.feeds]
-    searches = [partial(rule.offending_keys, read, feed) for rule in key_rules]
-    flags = [breaks(rule.name) for rule in key_rules]
-    judged = _with_key_flags(rows, dict(zip(flags, run_together(rows.sparkSession, searches))))
+    judged = _with_key_flags(read(feed), _offending_keys(read, feed))
     return judged.withColumns(
         {breaks(rule.name): rule.is_broken(feed) for rule in ROW_RULES if feed in rule.feeds}
     )
 
 
+def _offending_keys(read: Reader, feed: Feed) -> dict[str, DataFrame]:
+    """The distinct keys whose rows break each key rule, by its :func:`breaks` column."""
+    rows, products = read(feed), read(PRODUCTS).select(*PRODUCTS.key)
+    rules = [rule for rule in KEY_RULES if feed in rule.feeds]
+    unique = {breaks(rule.name): rule.key(feed) for rule in rules if not rule.is_foreign}
+    foreign = {breaks(rule.name): rule.key(feed) for rule in rules if rule.is_foreign}
+    search = search_keys(rows, list(unique.values()), products if foreign else None)
+    repeated = {flag: repeated_keys(rows, key, search) for flag, key in unique.items()}
+    unknown = {flag: unknown_keys(rows, products, key, search) for flag, key in foreign.items()}
+    return repeated | unknown
+
+
 def _with_key_flags(rows: DataFrame, offending: dict[str, DataFrame]) -> DataFrame:
     """Flag rows by their keys. If these are too many to broadcast, only suspects are shuffled."""
     suspects, cleared = rows, []
