@@ -184,3 +184,18 @@ def test_reconciliation_shows_what_a_table_has_lost(built):
     mart = built.table(MART)
     mart.commit(mart.folders_except(mart.partitions_for([MAR])))
     assert rows_of(reconcile(built).where("NOT balanced"), "fscldt_id", "mart_rows") == [(MAR, 0)]
+
+
+def test_a_large_warehouse_reconciles_after_one_shuffle_of_its_transactions(large):
+    days, skus = (JAN, "", None), ("a", "unknown", None)
+    rows = [sale(fscldt_id=day, sku_id=sku_id) for day in days for sku_id in skus]
+    (sums,) = recorded_build(large, [*rows, sale(fscldt_id=None, sales_dollars="")])
+    fill(large, PRODUCTS, [product("a"), product("a"), product(None)])
+    stage_transactions(large)
+    names = ("fscldt_id", "staged_rows", "orphan_rows", "mart_rows", "mart_dollars", "balanced")
+    assert set(rows_of(reconcile(large), *names)) == {
+        (JAN, 2, 1, 3, 30, True),
+        ("", 2, 1, 3, 30, True),
+        (None, 3, 1, 3, 30, True),
+    }
+    assert shuffles(sums) == 1
